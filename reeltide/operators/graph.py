@@ -1,0 +1,100 @@
+"""The shape of the graph in which each valid rating links a user to a movie."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reeltide.functions.numbers import or_zero
+from reeltide.operators.exploration import member_degrees
+from reeltide.operators.frames import both_sides, join_lookup, one_side
+from reeltide.operators.ratings import PAIR, rated_pairs
+from reeltide.sources.scratch import Scratch, materialize
+
+MEMBER = ["side", "member_id"]
+# The most ids of dropped members that are broadcast; more are joined by a shuffle.
+_BROADCAST_IDS = 1_000_000
+
+
+def dense_core(ratings: DataFrame, min_partners: int = 5) -> DataFrame:
+    """The members of the largest subgraph in which everyone has `min_partners` partners.
+
+    Members below the minimum are peeled off until none is left. The pairs are written once; each
+    step only looks up the partners of the members it drops and lowers their degrees.
+    """
+    weak = F.col("core_degree") < min_partners
+    with Scratch(ratings.sparkSession) as scratch:
+        pairs = scratch.store(rated_pairs(ratings))
+        degrees = [F.col("degree").alias(name) for name in ("core_degree", "full_degree")]
+        members = scratch.store(member_degrees(pairs).select(*MEMBER, *degrees))
+        while dropped := members.where(weak).count():
+            losses = _lost_partners(pairs, members.where(weak), dropped <= _BROADCAST_IDS)
+            remaining = members.where(~weak).join(losses, MEMBER, "left")
+            lowered = remaining.withColumn("core_degree", F.col("core_degree") - or_zero("count"))
+            members = scratch.store(lowered.drop("count"))
+        return materialize(members)
+
+
+def _lost_partners(pairs: DataFrame, dropped: DataFrame, few: bool) -> DataFrame:
+    """How many of each member's partners are among the dropped."""
+
+    def pairs_of(side: str) -> DataFrame:
+        ids = one_side(dropped, side).select(f"{side}_id")
+        return pairs.join(F.broadcast(ids) if few else ids, f"{side}_id", "left_semi")
+
+    return both_sides(
+        pairs_of("movie").groupBy("user_id").count(), pairs_of("user").groupBy("movie_id").count()
+    )
+
+
+def components(ratings: DataFrame) -> DataFrame:
+    """Each user's and movie's connected component, named by its smallest user id, with its size.
+
+    Users are taken out of the graph first: each hangs on one of their movies, the anchor, and links
+    it to their other movies. What is left to solve is only as large as the catalog.
+    """
+    anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
+    links = ratings.select(PAIR).join(anchors, "user_id").select("movie_id", "anchor").distinct()
+    movies = _connected_labels(links.toDF("node", "other")).toDF("movie_id", "label")
+    users = anchors.join(movies.toDF("anchor", "label"), "anchor").drop("anchor")
+    members, is_user = both_sides(users, movies), F.col("side") == "user"
+    sizes = members.groupBy("label").agg(
+        F.min(F.when(is_user, F.col("member_id"))).alias("component_id"),
+        F.count_if(is_user).alias("component_users"),
+        F.count_if(~is_user).alias("component_movies"),
+    )
+    return join_lookup(members, sizes, "label").drop("label")
+
+
+def _connected_labels(links: DataFrame) -> DataFrame:
+    """A (node, label) row for every `node` of the links, with one label per component.
+
+    In each step every node merges into the neighbour, or itself, with the smallest hash. That
+    shrinks even a long chain by a constant factor, so the steps grow with the logarithm of the
+    nodes (Bögeholz, Brand and Todor 2020, "In-database connected component analysis").
+    """
+    between_nodes = F.col("node") != F.col("other")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links)
+        labels = links.select("node", F.col("node").alias("label")).distinct()
+        links, step = links.where(between_nodes), 0
+        while not links.isEmpty():
+            merges = scratch.store(_choose_leaders(links, seed=step))
+            labels = _relabel(labels, "label", merges)
+            links = _relabel(_relabel(links, "node", merges), "other", merges)
+            links = scratch.store(links.where(between_nodes).distinct())
+            step += 1
+        return materialize(labels)
+
+
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    ends = F.array("node", "other")
+    offers = links.select(F.explode(ends).alias("follower"), ends.alias("ends"))
+    offers = offers.select("follower", F.explode("ends").alias("leader"))
+    choice = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    return offers.groupBy("follower").agg(choice.alias("leader"))
+
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges.withColumnRenamed("follower", column), column, "left")
+    return joined.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
