@@ -7,7 +7,7 @@ loaders have to name the fault of each line, so they split lines with these expr
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import matches
+from reeltide.functions.text import matches
 
 # Possessive quantifiers keep matching linear and off the stack, however long a title is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
@@ -22,8 +22,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def needs_cleaning(line: Column) -> Column:
+    """Whether `field_value` could change any field of the line."""
+    return line.contains('"') | line.contains(" ")
+
+
 def field_value(field: Column) -> Column:
-    """A field unquoted and then trimmed of spaces; null if nothing is left."""
+    """A field unquoted and then trimmed of spaces."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.nullif(F.trim(unquoted.otherwise(field)), F.lit(""))
+    return F.trim(unquoted.otherwise(field))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reeltide.functions.text import non_empty
+
 # Shown before the id of a movie without a title; it means "movie".
 LABEL_PREFIX = "电影"
 # Awards for the first three places of a board.
@@ -21,7 +23,7 @@ def movie_label(
 ) -> Column:
     """The title, or `prefix` and the id where the title is empty or absent."""
     fallback = F.concat(F.lit(prefix), movie_id.cast("string"))
-    return fallback if title is None else F.coalesce(F.nullif(title, F.lit("")), fallback)
+    return fallback if title is None else F.coalesce(non_empty(title), fallback)
 
 
 def shown_score(score: Column) -> Column:

@@ -6,14 +6,11 @@ Spark's casts alone are too forgiving for validation: they accept `4d`, `NaN` an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"[+-]?\d++"
-DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-SCIENTIFIC = rf"{DECIMAL}(?:[eE]{INTEGER})?"
-
+from reeltide.functions.text import matches
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether all of `text` matches the regular expression."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+INTEGER = r"[+-]?\d+"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+SCIENTIFIC = rf"{DECIMAL}(?:[eE]{INTEGER})?"
 
 
 def to_long(text: Column) -> Column:
@@ -31,6 +28,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def rounded_key(number: Column, decimals: int | None) -> Column:
+    """Sorts like the number rounded to `decimals`, if given, without decimal arithmetic."""
+    return number if decimals is None else F.rint(number * 10.0**decimals)
+
+
 def or_zero(number: Column | str) -> Column:
     """Zero in place of null, for counts that an outer join left open."""
     return F.coalesce(number, F.lit(0))

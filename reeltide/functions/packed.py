@@ -37,17 +37,22 @@ def parse_entries(cell: Column) -> Column:
     Trailing colons are ignored. The title is all that lies between the first and the last colon.
     """
 
-    def parse(text: Column, index: Column) -> Column:
-        entry = F.rtrim(text, F.lit(":"))
+    def split(text: Column) -> Column:
+        stripped = F.when(text.endswith(":"), F.rtrim(text, F.lit(":"))).otherwise(text)
+        return F.struct(text.alias("text"), F.split(stripped, ":").alias("fields"))
+
+    def parse(entry: Column, index: Column) -> Column:
+        fields = entry["fields"]
+        inner = F.size(fields) - 2
         return F.struct(
             (index + 1).alias("entry_no"),
-            text.alias("text"),
-            to_long(F.trim(F.substring_index(entry, ":", 1))).alias("movie_id"),
-            F.get(F.regexp_extract_all(entry, F.lit("(?s):(.*):"), 1), 0).alias("title"),
-            to_double(F.trim(F.substring_index(entry, ":", -1))).alias("score"),
+            entry["text"].alias("text"),
+            to_long(F.trim(F.get(fields, 0))).alias("movie_id"),
+            F.when(inner > 0, F.array_join(F.slice(fields, 2, inner), ":")).alias("title"),
+            to_double(F.trim(F.get(fields, inner + 1))).alias("score"),
         )
 
-    return F.transform(F.split(cell, r"\|"), parse)
+    return F.transform(F.transform(F.split(cell, r"\|"), split), parse)
 
 
 def is_recoverable(entry: Column) -> Column:

@@ -6,12 +6,13 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import matches
+from reeltide.functions.text import matches
 
 UTC = "Z"
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _OFFSET = r"Z|[+-]\d\d:\d\d"
@@ -36,11 +37,15 @@ def iso_to_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which a clock in UTC shows this zoneless timestamp of whole seconds."""
+    since_epoch = (wall_clock - F.expr(_EPOCH)).cast("interval second")
+    return F.timestamp_seconds(since_epoch.cast("bigint"))
+
+
 def utc_text(instant: Column) -> Column:
     """An instant as `yyyy-MM-dd HH:mm:ss` in UTC."""
-    since_epoch = F.make_dt_interval(secs=F.lit(1)) * span_number(instant, 1)
-    wall_clock = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + since_epoch
-    return wall_clock.cast("string")
+    return (F.expr(_EPOCH) + span_number(instant, 1).cast("interval second")).cast("string")
 
 
 def span_number(instant: Column | str, seconds: int) -> Column:

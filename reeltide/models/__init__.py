@@ -1,4 +1,4 @@
-"""Recommender models: training, scoring and neighbour search.
+"""Recommender models: training, scoring, neighbour search and the rating graph.
 
 Spark partitions and shuffles the work into pieces of bounded size; numpy does the dense arithmetic
 within each piece.

@@ -10,13 +10,14 @@ moments. A larger catalog is joined to the ratings instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ from reeltide.sources.scratch import Scratch, materialize
 # 300,000 movies, whose vectors make a broadcast of 24 MB.
 TASK_MOMENT_BYTES = 256 << 20
 _SCAN_TASKS_PER_CORE = 4
+_TASK_CELLS_PER_MOVIE = 16
 _START_SPREAD = 0.3
+_PARTIAL_MOMENTS = "movie_id bigint, rating_count bigint, moments array<double>"
 _SOLVED = "rating_count bigint, features array<double>"
 
 
@@ -72,37 +75,45 @@ class Trainer:
     def __init__(self, cells: DataFrame, task_moment_bytes: int = TASK_MOMENT_BYTES):
         self.cells = materialize(cells.drop("rated_at"))
         mean = (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating")
-        self._movies = materialize(self.cells.groupBy("movie_id").agg(mean))
-        self._bytes_per_movie = task_moment_bytes / max(self._movies.count(), 1)
+        movies = self.cells.groupBy("movie_id").agg(mean, F.count("*").alias("raters"))
+        self._movies = materialize(movies)
+        self._movie_count, self._mean_raters = self._movies.agg(F.count("*"), F.avg("raters")).first()
+        self._task_moment_bytes = task_moment_bytes
         self._histories: DataFrame | None = None
         self._lock = Lock()
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train from a random start. Users are solved last, against the final movie vectors."""
-        steps, movies = self._steps(settings), self._random_start(settings)
-        for _ in range(settings.iterations):
-            movies = steps.next_movies(movies)
-        return FactorModel(steps.users(movies), materialize(movies), settings.rank)
+        steps = self._steps(settings)
+        movies = steps.advance(self._random_start(settings), settings.iterations)
+        return FactorModel(steps.users(movies), movies, settings.rank)
 
     def refine(self, start: DataFrame, settings: AlsSettings) -> FactorModel:
         """Train from vectors of all the rated movies. Each iteration solves users, then movies."""
-        steps, movies = self._steps(settings), start.join(self._movies, "movie_id", "left_semi")
-        for _ in range(settings.iterations - 1):
-            movies = steps.next_movies(movies)
-        final = materialize(steps.next_movies(movies))
-        return FactorModel(steps.users(movies), final, settings.rank)
+        steps, rated = self._steps(settings), start.join(self._movies, "movie_id", "left_semi")
+        movies = steps.advance(rated, settings.iterations - 1)
+        return FactorModel(steps.users(movies), steps.advance(movies, 1), settings.rank)
 
     def _steps(self, settings: AlsSettings) -> _BroadcastSteps | _JoinSteps:
-        if settings.rank * (settings.rank + 1) * 8 > self._bytes_per_movie:
+        moment_bytes = self._movie_count * settings.rank * (settings.rank + 1) * 8
+        if not 0 < moment_bytes <= self._task_moment_bytes:
             return _JoinSteps(self.cells, settings)
         with self._lock:
             if self._histories is None:
-                # A user has one cell per movie at most, so the size check bounds these lists too.
-                cells = F.collect_list(F.struct("movie_id", "rating_count", "rating_sum"))
-                histories = self.cells.repartition("user_id").groupBy("user_id")
-                self._histories = materialize(histories.agg(F.sort_array(cells).alias("cells")))
+                self._histories = self._group_by_user()
         return _BroadcastSteps(self._histories, settings)
 
+    def _group_by_user(self) -> DataFrame:
+        """Each user's cells in one row: at most one per movie, so the size check bounds the row.
+
+        Every task of a scan emits a row per movie, so there are no more tasks than pay off.
+        """
+        most = parallelism(self.cells.sparkSession) * _SCAN_TASKS_PER_CORE
+        tasks = min(most, math.ceil(self._mean_raters / _TASK_CELLS_PER_MOVIE))
+        cells = F.sort_array(F.collect_list(F.struct("movie_id", "rating_count", "rating_sum")))
+        users = self.cells.repartition("user_id").groupBy("user_id")
+        return materialize(users.agg(cells.alias("cells"))).coalesce(tasks)
+
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         """A first factor that carries the movie's mean, and small others hashed from its id."""
         draws = [
@@ -123,10 +134,12 @@ class _JoinSteps:
     def users(self, movies: DataFrame) -> DataFrame:
         return materialize(self._solve("user_id", movies))
 
-    def next_movies(self, movies: DataFrame) -> DataFrame:
-        with Scratch(self.cells.sparkSession) as scratch:
-            users = scratch.store(self._solve("user_id", movies))
-            return materialize(self._solve("movie_id", users))
+    def advance(self, movies: DataFrame, iterations: int) -> DataFrame:
+        for _ in range(iterations):
+            with Scratch(self.cells.sparkSession) as scratch:
+                users = scratch.store(self._solve("user_id", movies))
+                movies = materialize(self._solve("movie_id", users))
+        return movies
 
     def _solve(self, member: str, partners: DataFrame) -> DataFrame:
         moments = member_moments(self.cells, partners, member, self.settings.rank)
@@ -141,40 +154,33 @@ class _BroadcastSteps:
     settings: AlsSettings
 
     def users(self, movies: DataFrame) -> DataFrame:
-        shared, settings = _broadcast_vectors(movies), self.settings
-        users = self.histories.mapInArrow(
-            lambda batches: _solved_users(batches, *shared.value, settings),
-            f"user_id bigint, {_SOLVED}",
-        )
-        try:
+        with self._scan(_solved_users, movies.toArrow(), f"user_id bigint, {_SOLVED}") as users:
             return materialize(users)
-        finally:
-            shared.destroy()
 
-    def next_movies(self, movies: DataFrame) -> DataFrame:
-        shared, settings, spark = _broadcast_vectors(movies), self.settings, movies.sparkSession
-        cores = parallelism(spark)
-        partial = self.histories.coalesce(cores * _SCAN_TASKS_PER_CORE).mapInArrow(
-            lambda batches: _partial_movie_moments(batches, *shared.value, settings),
-            "movie_id bigint, rating_count bigint, moments array<double>",
-        )
-        keys = {"task": F.spark_partition_id(), "bucket": F.pmod(F.xxhash64("movie_id"), cores * 4)}
-        solved = partial.withColumns(keys).groupBy("bucket").applyInArrow(
-            lambda bucket: _solved_movies(bucket, settings), f"movie_id bigint, {_SOLVED}"
-        )
+    def advance(self, movies: DataFrame, iterations: int) -> DataFrame:
+        spark, settings, vectors = movies.sparkSession, self.settings, movies.toArrow()
+        bucket = F.pmod(F.xxhash64("movie_id"), parallelism(spark) * _SCAN_TASKS_PER_CORE)
+        for _ in range(iterations):
+            with self._scan(_partial_movie_moments, vectors, _PARTIAL_MOMENTS) as partial:
+                shares = partial.withColumns({"task": F.spark_partition_id(), "bucket": bucket})
+                solved = shares.groupBy("bucket").applyInArrow(
+                    lambda rows: _solved_movies(rows, settings), f"movie_id bigint, {_SOLVED}"
+                )
+                vectors = solved.toArrow()
+        return spark.createDataFrame(vectors)
+
+    @contextmanager
+    def _scan(self, task: Callable, movies: pa.Table, schema: str) -> Iterator[DataFrame]:
+        """What `task` makes of the users' cells, while the movie vectors are broadcast to it."""
+        movies, settings = movies.sort_by("movie_id"), self.settings
+        vectors = np.asarray(movies["movie_id"]), to_matrix(movies["features"])
+        shared = self.histories.sparkSession.sparkContext.broadcast(vectors)
         try:
-            return materialize(solved)
+            yield self.histories.mapInArrow(lambda rows: task(rows, *shared.value, settings), schema)
         finally:
             shared.destroy()
 
 
-def _broadcast_vectors(movies: DataFrame) -> Broadcast:
-    """The sorted ids and the matrix of the vectors."""
-    table = movies.select("movie_id", "features").toArrow().sort_by("movie_id")
-    vectors = to_matrix(table["features"]) if len(table) else np.empty((0, 0))
-    return movies.sparkSession.sparkContext.broadcast((np.asarray(table["movie_id"]), vectors))
-
-
 class _UserBatch:
     """Some users' cells, and the users' vectors as solved against the current movie vectors."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def _lost_partners(pairs: DataFrame, dropped: DataFrame, few: bool) -> DataFrame
     )
 
 
-def components(ratings: DataFrame) -> DataFrame:
+def components(ratings: DataFrame, last_links: int = 10_000) -> DataFrame:
     """Each user's and movie's connected component, named by its smallest user id, with its size.
 
     Users are taken out of the graph first: each hangs on one of their movies, the anchor, and links
@@ -55,7 +57,7 @@ def components(ratings: DataFrame) -> DataFrame:
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
     links = ratings.select(PAIR).join(anchors, "user_id").select("movie_id", "anchor").distinct()
-    movies = _connected_labels(links.toDF("node", "other")).toDF("movie_id", "label")
+    movies = _connected_labels(links.toDF("node", "other"), last_links).toDF("movie_id", "label")
     users = anchors.join(movies.toDF("anchor", "label"), "anchor").drop("anchor")
     members, is_user = both_sides(users, movies), F.col("side") == "user"
     sizes = members.groupBy("label").agg(
@@ -66,25 +68,38 @@ def components(ratings: DataFrame) -> DataFrame:
     return join_lookup(members, sizes, "label").drop("label")
 
 
-def _connected_labels(links: DataFrame) -> DataFrame:
+def _connected_labels(links: DataFrame, last_links: int) -> DataFrame:
     """A (node, label) row for every `node` of the links, with one label per component.
 
     In each step every node merges into the neighbour, or itself, with the smallest hash. That
     shrinks even a long chain by a constant factor, so the steps grow with the logarithm of the
-    nodes (Bögeholz, Brand and Todor 2020, "In-database connected component analysis").
+    nodes (Bögeholz, Brand and Todor 2020, "In-database connected component analysis"). Once at most
+    `last_links` links are left, one task resolves them, which saves the last few steps.
     """
     between_nodes = F.col("node") != F.col("other")
     with Scratch(links.sparkSession) as scratch:
         links = scratch.store(links)
         labels = links.select("node", F.col("node").alias("label")).distinct()
         links, step = links.where(between_nodes), 0
-        while not links.isEmpty():
+        while links.count() > last_links:
             merges = scratch.store(_choose_leaders(links, seed=step))
             labels = _relabel(labels, "label", merges)
             links = _relabel(_relabel(links, "node", merges), "other", merges)
             links = scratch.store(links.where(between_nodes).distinct())
             step += 1
-        return materialize(labels)
+        merges = links.groupBy().applyInArrow(_resolve_links, "follower bigint, leader bigint")
+        return materialize(_relabel(labels, "label", F.broadcast(merges)))
+
+
+def _resolve_links(links: pa.Table) -> pa.Table:
+    """Each node with the smallest node that it is connected to."""
+    nodes, ends = np.unique([links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+    leaders = np.arange(len(nodes))
+    while (leaders[ends[0]] != leaders[ends[1]]).any():
+        np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))
+        while (leaders != leaders[leaders]).any():
+            leaders = leaders[leaders]
+    return pa.table({"follower": nodes, "leader": nodes[leaders]})
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

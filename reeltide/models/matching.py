@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.numbers import rounded_key
 from reeltide.models.arrays import to_matrix, top_cells
 from reeltide.operators.frames import stack
 from reeltide.operators.ranking import top_k
@@ -55,7 +56,9 @@ def best_matches(
         candidates.withColumn("tile", F.explode(whole_column)),
     ]
     if barred is not None:
-        parts.append(barred.toDF("seeker", "candidate").withColumn("tile", row * across + column))
+        # Spark's Arrow writer takes quadratic time on a run of null lists, but not of empty ones.
+        filling = {"vector": F.array(), "tile": row * across + column}
+        parts.append(barred.toDF("seeker", "candidate").withColumns(filling))
     tiles = spread_tiles(stack(*parts), down * across)
     matches = match_tiles(tiles, k, skip_self=skip_self, decimals=decimals)
     return matches if across == 1 else merge_matches(matches, k, decimals)
@@ -82,7 +85,7 @@ def match_tiles(
 
 def merge_matches(matches: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """Each seeker's `k` best among its matches from several tiles."""
-    score = F.col("score") if decimals is None else F.rint(F.col("score") * 10.0**decimals)
+    score = rounded_key(F.col("score"), decimals)
     return top_k(matches, k, [score.desc(), "candidate"], within=["seeker"])
 
 
@@ -111,7 +114,7 @@ def _match_tile(tile: pa.Table, k: int, skip_self: bool, decimals: int | None) -
     rows = places = columns = np.empty(0, dtype=np.int32)
     scores = np.empty(0)
     if len(seekers) and len(candidates):
-        pairs = tile.filter(tile["vector"].is_null()).select(["seeker", "candidate"])
+        pairs = tile.select(["seeker", "candidate"]).drop_null()
         if skip_self:
             pairs = pa.concat_tables([pairs, pa.table([seeker_ids] * 2, schema=pairs.schema)])
         left, right = to_matrix(seekers["vector"]), to_matrix(candidates["vector"])

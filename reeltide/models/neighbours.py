@@ -28,7 +28,7 @@ from reeltide.sources.scratch import materialize
 # Movies per side of a tile. A task's sums take 16 bytes per cell, 64 MB in all.
 TILE_SIDE = 2048
 # Votes that make another task worth its copy of a tile.
-_TASK_VOTES = 250_000
+TASK_VOTES = 250_000
 # Products that a task holds at a time.
 _CHUNK_PRODUCTS = 500_000
 _PARTIAL_SUMS = (
@@ -42,7 +42,12 @@ def mean_votes(ratings: DataFrame) -> DataFrame:
 
 
 def corated_movies(
-    votes: DataFrame, k: int = 10, min_raters: int = 2, tile_side: int = TILE_SIDE
+    votes: DataFrame,
+    k: int = 10,
+    min_raters: int = 2,
+    *,
+    tile_side: int = TILE_SIDE,
+    task_votes: int = TASK_VOTES,
 ) -> DataFrame:
     """Each movie's `k` most similar others among those that share `min_raters` voters with it."""
     movies = votes.groupBy("movie_id").agg(
@@ -54,7 +59,7 @@ def corated_movies(
     movie_count, vote_count = movies.agg(F.count("*"), F.sum("votes")).first()
     blocks = math.ceil(movie_count / tile_side) or 1
     side = math.ceil(movie_count / blocks) or 1
-    tasks = min(4 * parallelism(votes.sparkSession), (vote_count or 1) / _TASK_VOTES)
+    tasks = min(4 * parallelism(votes.sparkSession), (vote_count or 1) / task_votes)
     shards = math.ceil(tasks / blocks**2)
 
     partial = _partial_sums(votes.join(movies, "movie_id"), blocks, side, shards)
@@ -94,8 +99,9 @@ def _partial_sums(votes: DataFrame, blocks: int, side: int, shards: int) -> Data
     A user's votes travel as one basket per block, and only to tiles where they have both baskets.
     """
     entry = F.struct(F.pmod("number", side).cast("int"), F.col("vote") / F.col("length"))
-    by_user = votes.select("user_id", "number", entry.alias("entry")).repartition("user_id")
-    baskets = by_user.groupBy("user_id", F.floor(F.col("number") / side)).agg(F.collect_list("entry"))
+    block = F.floor(F.col("number") / side).alias("block")
+    entries = votes.select("user_id", block, entry.alias("entry")).repartition("user_id", "block")
+    baskets = entries.groupBy("user_id", "block").agg(F.collect_list("entry"))
     visits = baskets.toDF("user_id", "row_block", "rows").join(
         baskets.toDF("user_id", "block", "columns").hint("merge"), "user_id"
     )

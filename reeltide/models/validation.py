@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import product
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,9 +19,15 @@ from reeltide.operators.ranking import top_k
 from reeltide.operators.ratings import PAIR, rating_cells
 from reeltide.sources.scratch import materialize
 
-_TRIALS = (
-    "model_rank int, regularisation double, train_count bigint, test_count bigint, "
-    "train_rmse double, test_rmse double"
+_TRIALS = pa.schema(
+    {
+        "model_rank": pa.int32(),
+        "regularisation": pa.float64(),
+        "train_count": pa.int64(),
+        "test_count": pa.int64(),
+        "train_rmse": pa.float64(),
+        "test_rmse": pa.float64(),
+    }
 )
 
 
@@ -57,7 +64,7 @@ def search_parameters(
     ranks: Sequence[int] = (5, 10, 20),
     regularisations: Sequence[float] = (0.01, 0.1, 1.0),
     base: AlsSettings = AlsSettings(),
-    concurrent_fits: int = 4,
+    concurrent_fits: int = 9,
 ) -> DataFrame:
     """One row of errors per combination; `chosen` marks the best on the held-out ratings.
 
@@ -67,16 +74,18 @@ def search_parameters(
     training, held_out = split_latest(ratings)
     trainer = Trainer(training)
 
-    def trial(rank: int, regularisation: float) -> tuple:
+    def trial(rank: int, regularisation: float) -> dict:
         model = trainer.fit(replace(base, rank=rank, regularisation=regularisation))
         train, test = prediction_error(model, trainer.cells), prediction_error(model, held_out)
-        return rank, float(regularisation), train.ratings, test.ratings, train.rmse, test.rmse
+        result = rank, regularisation, train.ratings, test.ratings, train.rmse, test.rmse
+        return dict(zip(_TRIALS.names, result))
 
     with ThreadPoolExecutor(concurrent_fits) as pool:
         running = [
             pool.submit(inheritable_thread_target(spark)(trial), *combination)
             for combination in product(sorted(ranks, reverse=True), regularisations)
         ]
-        trials = spark.createDataFrame([fit.result() for fit in running], _TRIALS)
+        results = pa.Table.from_pylist([fit.result() for fit in running], _TRIALS)
+    trials = spark.createDataFrame(results)
     order = [F.asc_nulls_last("test_rmse"), "model_rank", F.desc("regularisation")]
     return top_k(trials, len(running), order).withColumn("chosen", F.col("place") == 1).drop("place")

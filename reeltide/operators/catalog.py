@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.text import non_empty
 from reeltide.operators.frames import join_lookup, upsert
 
 
 def catalog_entries(movies: DataFrame) -> DataFrame:
     """One row per movie id, with its smallest non-empty title and category."""
-    texts = [F.min(F.nullif(F.col(name), F.lit(""))).alias(name) for name in ("title", "category")]
+    texts = [F.min(non_empty(F.col(name))).alias(name) for name in ("title", "category")]
     return movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(*texts)
 
 

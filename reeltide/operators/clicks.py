@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import matches, or_zero, to_long
-from reeltide.functions.times import PLAIN_TIME, iso_to_instant, utc_text
+from reeltide.functions.numbers import or_zero, to_long
+from reeltide.functions.text import matches
+from reeltide.functions.times import PLAIN_TIME, iso_to_instant, utc_instant, utc_text
 from reeltide.operators.frames import with_parsed
 
 ADDRESS = ["partition_id", "msg_offset"]
 
 # The exact form that `encode_clicks` writes, which nearly all traffic has.
-_PLAIN_MESSAGE = rf'\{{"movieId":(?:0|-?[1-9]\d*+),"timestamp":"{PLAIN_TIME}"\}}'
+_BEFORE_ID, _BEFORE_TIME, _AFTER_TIME = '{"movieId":', ',"timestamp":"', '"}'
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_PLAIN_MESSAGE = rf"\Q{_BEFORE_ID}\E[1-9]\d*\Q{_BEFORE_TIME}\E{PLAIN_TIME}\Q{_AFTER_TIME}\E"
 _ENVELOPE = "items array<struct<movieId: string, timestamp: string>>, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,11 +25,11 @@ _STRICT_JSON = {
 def encode_clicks(clicks: DataFrame) -> DataFrame:
     """Replace `movie_id` and `click_time` by the JSON `message`, its time in whole UTC seconds."""
     message = F.concat(
-        F.lit('{"movieId":'),
+        F.lit(_BEFORE_ID),
         F.col("movie_id").cast("string"),
-        F.lit(',"timestamp":"'),
+        F.lit(_BEFORE_TIME),
         utc_text(F.col("click_time")),
-        F.lit('"}'),
+        F.lit(_AFTER_TIME),
     )
     return clicks.withColumn("message", message).drop("movie_id", "click_time")
 
@@ -35,27 +38,23 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Add `movie_id` and `click_time`, null where unusable, and whether the payload `is_object`.
 
     Plain messages are cut up by position. Only the others go through the JSON parser, which takes
-    about ten times as long.
+    several times as long.
     """
-    text, plain, envelope = F.col("payload").cast("string"), F.col("_plain"), F.col("_envelope")
-    cut_up = F.struct(
-        F.substring_index(F.substring_index(text, ",", 1), ":", -1).alias("movieId"),
-        F.substring(text, -21, 19).alias("timestamp"),
+    payload, plain, envelope = F.col("payload").cast("binary"), F.col("_plain"), F.col("_envelope")
+    text = payload.cast("string")
+    staged = messages.withColumn("_plain", matches(text, _PLAIN_MESSAGE)).withColumn(
+        "_envelope", F.when(~plain & F.is_valid_utf8(text), _parse_enveloped(text))
     )
     one_value = envelope["broken"].isNull() & (F.size(envelope["items"]) == 2)
-    fields = F.when(plain, cut_up).when(one_value, F.get(envelope["items"], 0))
-    staged = (
-        messages.withColumn("_plain", matches(text, _PLAIN_MESSAGE))
-        .withColumn("_envelope", F.when(~plain & F.is_valid_utf8(text), _parse_enveloped(text)))
-        .withColumn("_fields", fields)
-    )
+    fields = F.when(one_value, F.get(envelope["items"], 0))
+    movie_id, click_time = _cut_up(payload)
     decoded = with_parsed(
         staged,
-        movie_id=to_long(F.col("_fields.movieId")),
-        click_time=iso_to_instant(F.col("_fields.timestamp")),
-        is_object=F.col("_fields").isNotNull(),
+        movie_id=F.when(plain, movie_id).otherwise(to_long(fields["movieId"])),
+        click_time=F.when(plain, click_time).otherwise(iso_to_instant(fields["timestamp"])),
+        is_object=F.when(plain, True).otherwise(fields.isNotNull()),
     )
-    return decoded.drop("_plain", "_envelope", "_fields")
+    return decoded.drop("_plain", "_envelope")
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:
@@ -88,6 +87,15 @@ def _is_click() -> Column:
     return F.col("movie_id").isNotNull() & F.col("click_time").isNotNull()
 
 
+def _cut_up(payload: Column) -> tuple[Column, Column]:
+    """The movie id and the click time of a plain message."""
+    from_end = _TIME_LENGTH + len(_AFTER_TIME)
+    id_length = F.length(payload) - len(_BEFORE_ID + _BEFORE_TIME) - from_end
+    digits = payload.substr(F.lit(len(_BEFORE_ID) + 1), id_length).cast("string")
+    clock = payload.substr(-from_end, _TIME_LENGTH).cast("string")
+    return digits.try_cast("bigint"), utc_instant(clock.try_cast("timestamp_ntz"))
+
+
 def _parse_enveloped(text: Column) -> Column:
     """Parse the text as a list's first item: alone, Spark would ignore junk after the object."""
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))

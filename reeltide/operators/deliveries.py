@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.csv import field_value, split_fields
-from reeltide.functions.numbers import DECIMAL, SCIENTIFIC, matches, or_zero, to_double, to_long
+from reeltide.functions.csv import field_value, needs_cleaning, split_fields
+from reeltide.functions.numbers import DECIMAL, SCIENTIFIC, or_zero, to_double, to_long
+from reeltide.functions.text import matches, non_empty
 from reeltide.functions.times import UTC, plain_to_instant
 from reeltide.operators.frames import with_parsed
 from reeltide.operators.ratings import RATING_COLUMNS, is_on_scale
@@ -36,7 +37,7 @@ def check_rating_lines(lines: DataFrame) -> DataFrame:
         faults={
             "bad_id": F.col("user_id").isNull() | F.col("movie_id").isNull(),
             "bad_rating": ~is_on_scale(F.col("rating")),
-            "bad_time": F.col("rated_at").isNull() & _value(3).isNotNull(),
+            "bad_time": F.col("rated_at").isNull() & (_value(3) != ""),
         },
     )
 
@@ -45,7 +46,11 @@ def check_catalog_lines(lines: DataFrame) -> DataFrame:
     """Read lines of movie id, title and category."""
     return _check(
         lines,
-        columns={"movie_id": to_long(_value(0)), "title": _value(1), "category": _value(2)},
+        columns={
+            "movie_id": to_long(_value(0)),
+            "title": non_empty(_value(1)),
+            "category": non_empty(_value(2)),
+        },
         faults={"bad_id": F.col("movie_id").isNull()},
     )
 
@@ -95,9 +100,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         "file_name", "width", F.posexplode("fields").alias("index", "field")
     )
     cells = cells.withColumn("value", field_value(F.col("field")))
+    value = non_empty(F.col("value"))
     columns = cells.groupBy("file_name", "width", "index").agg(
-        F.max(_type_index(F.col("value"))).alias("type_index"),
-        F.count("value").alias("value_count"),
+        F.max(_type_index(value)).alias("type_index"), F.count(value).alias("value_count")
     )
     inferred = F.get(F.lit(list(COLUMN_TYPES)), F.col("type_index"))
     return headers.join(columns, ["file_name", "width", "index"], "left").select(
@@ -137,7 +142,8 @@ def _check(
     """Split each line into one field per column, type the fields and name the first fault."""
     text, fields = F.col("line_text"), F.col("_fields")
     clean = field_value if quoted else F.trim
-    values = F.array(*(clean(F.get(fields, index)) for index in range(len(columns))))
+    cleaned = F.array(*(clean(F.get(fields, index)) for index in range(len(columns))))
+    values = F.when(needs_cleaning(text), cleaned).otherwise(fields)
     split = (
         _after_header(lines)
         .withColumn("_fields", split_fields(text) if quoted else F.split(text, ","))

@@ -34,6 +34,7 @@ def leaderboard(totals: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 def window_boards(counts: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The top movies of every window, with their share of the window's clicks."""
+    counts = materialize(counts.drop("window_end"))
     totals = counts.groupBy("window_start").agg(F.sum("click_count").alias("window_clicks"))
     boards = top_k(counts, size, most_clicked_first(), within=["window_start"])
     share = (F.col("click_count") / F.col("window_clicks")).alias("click_share")

@@ -6,7 +6,7 @@ They come nested, as (user_id, recs), or flat, as (user_id, rec_rank, movie_id,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import is_finite
+from reeltide.functions.numbers import is_finite, or_zero, rounded_key
 from reeltide.operators.clicks import clicks_per_movie
 from reeltide.operators.frames import stack
 from reeltide.operators.leaderboards import most_clicked_first
@@ -19,31 +19,42 @@ LIST_SIZE = 3
 
 def top_per_user(scored: DataFrame, k: int = LIST_SIZE, decimals: int | None = None) -> DataFrame:
     """Each user's `k` best scored rows, comparing scores to `decimals` places if given."""
-    score = F.col("score") if decimals is None else F.round("score", decimals)
+    score = rounded_key(F.col("score"), decimals)
     ranked = top_k(scored, k, [score.desc(), "movie_id"], within=["user_id"], name="rec_rank")
     return ranked.select("user_id", "rec_rank", "movie_id", "score")
 
 
-def best_entries(recs: Column, k: int = LIST_SIZE) -> Column:
-    """The `k` best (movie_id, score) of a list: finite scores only, each movie at its best."""
+def best_first(recs: Column) -> Column:
+    """A list's entries with a movie and a finite score, by falling score and then by movie."""
     usable = F.filter(recs, lambda rec: rec["movie_id"].isNotNull() & is_finite(rec["score"]))
-    keyed = F.transform(usable, lambda rec: F.struct(-rec["score"], rec.alias("rec")))
 
-    def take(best: Column, rec: Column) -> Column:
-        wanted = (F.size(best) < k) & ~F.array_contains(best["movie_id"], rec["movie_id"])
-        return F.when(wanted, F.array_append(best, rec)).otherwise(best)
+    def keyed(rec: Column) -> Column:
+        fields = [rec[name].alias(name) for name in ("movie_id", "score")]
+        return F.struct((-rec["score"]).alias("key"), *fields)
 
-    return F.aggregate(F.sort_array(keyed)["rec"], F.slice(recs, 1, 0), take)
+    return F.sort_array(F.transform(usable, keyed))
+
+
+def leading_movies(entries: Column, k: int = LIST_SIZE) -> Column:
+    """The first `k` distinct movies of a list."""
+    return F.slice(F.array_distinct(entries["movie_id"]), 1, k)
 
 
 def rank_lists(lists: DataFrame, k: int = LIST_SIZE) -> DataFrame:
-    """Each user's `best_entries` as flat recommendations. Nothing is shuffled."""
-    return _explode(lists, best_entries(F.col("recs"), k), "rec_rank")
+    """Each user's `k` best movies, each at its best score, as flat rows. Nothing is shuffled."""
+    entries = F.col("entries")
+    ranked = lists.select("user_id", best_first(F.col("recs")).alias("entries"))
+    ranked = ranked.select("*", F.posexplode(leading_movies(entries, k)).alias("index", "movie_id"))
+    best = F.element_at(entries, F.array_position(entries["movie_id"], F.col("movie_id")).cast("int"))
+    rank = (F.col("index") + 1).alias("rec_rank")
+    return ranked.select("user_id", rank, "movie_id", best["score"].alias("score"))
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:
     """Every entry of every list as it stands, with its position as `entry_no`."""
-    return _explode(lists, F.col("recs"), "entry_no")
+    rows = lists.select("user_id", F.posexplode("recs").alias("index", "rec"))
+    entry_no = (F.col("index") + 1).alias("entry_no")
+    return rows.select("user_id", entry_no, "rec.movie_id", "rec.score")
 
 
 def listed_pairs(lists: DataFrame) -> DataFrame:
@@ -90,7 +101,7 @@ def _first_free_places(taken: DataFrame, k: int) -> DataFrame:
     user = Window.partitionBy("user_id").orderBy("place")
     whole = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place, filled = F.col("place"), F.col("filled")
-    listed = F.coalesce(F.max("rec_rank").over(whole), F.lit(0))
+    listed = or_zero(F.max("rec_rank").over(whole))
     free_before = place + 1 - F.row_number().over(user)
     gaps = taken.withColumns(
         {"filled": listed + free_before, "gap": F.lead(place).over(user) - place - 1}
@@ -103,8 +114,3 @@ def _first_free_places(taken: DataFrame, k: int) -> DataFrame:
         (filled + F.col("step")).cast("int").alias("rec_rank"),
         (place + F.col("step")).alias("place"),
     )
-
-
-def _explode(lists: DataFrame, entries: Column, position: str) -> DataFrame:
-    rows = lists.select("user_id", F.posexplode(entries).alias("index", "rec"))
-    return rows.select("user_id", (F.col("index") + 1).alias(position), "rec.movie_id", "rec.score")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.display import movie_label, shown_score, stars
-from reeltide.functions.numbers import matches, or_zero
+from reeltide.functions.numbers import or_zero
 from reeltide.functions.packed import (
     is_readable,
     is_recoverable,
@@ -12,11 +12,17 @@ from reeltide.functions.packed import (
     parse_entries,
     readable_entries,
 )
+from reeltide.functions.text import matches, non_empty
 from reeltide.functions.times import utc_hour
 from reeltide.operators.catalog import with_title
 from reeltide.operators.frames import upsert, with_parsed
 from reeltide.operators.ranking import number_rows
-from reeltide.operators.recommendations import LIST_SIZE, best_entries, nest_recommendations
+from reeltide.operators.recommendations import (
+    LIST_SIZE,
+    best_first,
+    leading_movies,
+    nest_recommendations,
+)
 
 
 def row_key(user_id: Column) -> Column:
@@ -49,7 +55,7 @@ def unpack_store(store: DataFrame) -> DataFrame:
         "entry.entry_no",
         (F.col("index") + 1).alias("rec_rank"),
         "entry.movie_id",
-        F.nullif(F.col("entry.title"), F.lit("")).alias("title"),
+        non_empty(F.col("entry.title")).alias("title"),
         "entry.score",
     )
 
@@ -116,7 +122,7 @@ def lookup_outcomes(store: DataFrame, requests: DataFrame) -> DataFrame:
 def refresh_diff(store: DataFrame, lists: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     """Per user of a new run: movies kept, added and dropped, and whether the first one changes."""
     new, old = F.col("new"), F.col("old")
-    run = with_parsed(lists, new=best_entries(F.col("recs"), k)["movie_id"])
+    run = with_parsed(lists, new=leading_movies(best_first(F.col("recs")), k))
     run = run.where(F.size(new) > 0).select("user_id", row_key(F.col("user_id")), new)
     stored = readable_entries(F.coalesce("packed", F.lit("")))["movie_id"]
     return run.join(store, "row_key", "left").withColumn("old", stored).select(

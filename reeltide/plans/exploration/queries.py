@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.jobs.explore import explore_ratings
-from reeltide.operators import estimates, exploration, graph
+from reeltide.models import graph
+from reeltide.operators import estimates, exploration
 from reeltide.operators.catalog import with_title
 from reeltide.operators.clicks import parse_clicks
 from reeltide.operators.ratings import valid_ratings

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
-from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +14,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 def statement_of(query: Query) -> str | None:
     """DuckDB SQL for the query's result over tables of the same names, if SQL can state it."""
     file = resources.files(import_module(query.__module__).__package__) / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
-    views = {
-        view.name.removesuffix(".sql"): "(" + view.read_text(encoding="utf-8") + ")"
-        for view in (resources.files(__package__) / "views").iterdir()
-    }
-    text = file.read_text(encoding="utf-8")
-    while (expanded := Template(text).safe_substitute(views)) != text:
-        text = expanded
-    return text
+    return expand(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def expand(sql: str) -> str:
+    """Put the shared subquery of that name in place of each `$NAME`."""
+
+    def subquery(use: re.Match) -> str:
+        view = resources.files(__package__) / "views" / f"{use[1]}.sql"
+        return f"({expand(view.read_text(encoding='utf-8'))})"
+
+    return re.sub(r"\$(\w+)", subquery, sql)

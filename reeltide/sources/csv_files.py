@@ -19,13 +19,14 @@ CATALOG_HEADER = ("movieId", "title", "category")
 
 
 def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Ratings files as (user_id, movie_id, rating, rated_at); unreadable fields are null."""
-    return _read(spark, path, schemas.RATINGS, infer)
+    """Ratings files as (user_id, movie_id, rating, rated_at). Fields may be padded."""
+    trimmed = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+    return _read(spark, path, schemas.RATINGS, infer, trimmed)
 
 
 def read_catalog(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Catalog files as (movie_id, title, category). A quoted title may span lines."""
-    return _read(spark, path, schemas.MOVIES, infer, multiLine=True)
+    """Catalog files as (movie_id, title, category). Text is unchanged and may span lines."""
+    return _read(spark, path, schemas.MOVIES, infer, {"multiLine": True})
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:
@@ -59,12 +60,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, split).select("file_name", line_no, "line_text")
 
 
-def _read(spark: SparkSession, path: str, schema: str, infer: bool, **options: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str, infer: bool, options: dict) -> DataFrame:
+    """Read with inferred types, or with the declared ones and without the lines that break them."""
     declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**_DIALECT, **options)
+    reader = spark.read.options(**(_DIALECT | options))
     if infer:
         return reader.csv(path, inferSchema=True).toDF(*declared.names)
-    return reader.csv(path, schema=declared)
+    rows = reader.csv(path, schema=declared, mode="DROPMALFORMED")
+    # Spark notices surplus fields, as after a decimal comma, only when it reads whole lines.
+    # Passing the rows through a generator keeps it from pruning columns.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def _write(rows: DataFrame, path: str, schema: str, header: tuple[str, ...]) -> None:

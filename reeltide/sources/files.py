@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on a disk or network mount, as opposed to HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

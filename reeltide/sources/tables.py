@@ -12,13 +12,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltide.sources.files import Folder
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(nulls).limit(0)
 
 
 class NumberedParts:
@@ -82,6 +84,8 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version and return it as read back. `rows` may read the current one."""
+        if any(name.endswith(".parquet") for name in self.versions.folder.names()):
+            raise FileExistsError(f"{self.versions.folder.path} holds data that is not versioned")
         number = self.versions.next_number()
         if not self.versions.add(rows, number, partition_by=partition_by):
             raise OSError(f"another writer took {self.versions.part(number).path}")

@@ -20,6 +20,13 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system, Spark's usual way to rename a checkpoint file starts several processes.
+_MOUNT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,8 @@ def start_writer(spark: SparkSession, writer: DataStreamWriter, setup: StreamSet
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=setup.trigger)
-    with _state_defaults(spark):
+    mounted = Folder(spark, setup.checkpoint).is_mounted()
+    with _defaults(spark, _STATE_DEFAULTS | (_MOUNT_DEFAULTS if mounted else {})):
         return writer.start(checkpointLocation=setup.checkpoint)
 
 
@@ -77,11 +85,11 @@ def start_batches(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Fill in unset options while a stream starts, which is when it copies the session's."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, options[key])
     try:
         yield
     finally:
