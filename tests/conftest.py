@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from reeltide.session import build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -32,3 +33,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does, by a plan that scales."""
 
 import pytest
 
@@ -7,9 +7,15 @@ from reeltide.plans.statements import statement_of
 from tests.comparison import assert_same_table, run_statement
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_statement(spark, small_dir, name):
-    expected = run_statement(statement_of(QUERIES[name]), small_dir)
-    assert_same_table(QUERIES[name](spark, small_dir).toArrow(), expected)
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_query_matches_statement(spark, request, capsys, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_table(result.toArrow(), run_statement(statement_of(QUERIES[name]), data_dir))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [step for step in UNWANTED_STEPS if step in plan]
