@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, and its options are that function's parameters."""
+"""The command line. Each command is a job function, whose parameters are its options."""
 
 from __future__ import annotations
 
@@ -28,6 +28,28 @@ def run_query(spark: SparkSession, name: str, data: str, target: str | None = No
     return write_table(result, target) if target else result
 
 
+STREAM_RESULTS = {
+    "trending": live.read_latest_snapshot,
+    "upsert-windows": live.read_current_windows,
+    "closed-windows": live.read_closed_windows,
+    "category-windows": live.read_category_windows,
+    "live-board": clicks.read_live_board,
+    "archive-clicks": clicks.read_archive,
+    "track-spells": clicks.read_hot_spells,
+    "heavy-hitters": clicks.read_heavy_hitters,
+    "reputation": ratings.read_reputation,
+    "refresh-lists": ratings.read_refreshed_lists,
+    "lookup-outcomes": lookups.read_lookup_outcomes,
+}
+
+
+def stream_results(spark: SparkSession, of: str, source: str) -> DataFrame:
+    """Read what a streaming command has stored so far in its target, given here as the source."""
+    if of not in STREAM_RESULTS:
+        raise ValueError(f"{of!r} is none of {', '.join(STREAM_RESULTS)}")
+    return STREAM_RESULTS[of](spark, source)
+
+
 COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "load-ratings": ingest.load_ratings,
     "load-catalog": ingest.load_catalog,
@@ -39,6 +61,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "trending": live.start_trending,
     "trending-monitored": freshness.run_monitored_trending,
     "trending-from-logs": trending.run_trending_path,
+    "watch": live.start_watching,
     "upsert-windows": live.start_window_upsert,
     "closed-windows": live.start_closed_windows,
     "category-windows": live.start_category_windows,
@@ -62,6 +85,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "lookup": store.look_up,
     "lookup-outcomes": lookups.start_lookup_outcomes,
     "users": store.list_users,
+    "results": stream_results,
     "query": run_query,
 }
 

@@ -1,10 +1,9 @@
 """The offline exploration job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reeltide.operators.exploration import dimension_reports
-from reeltide.operators.frames import stack
+from reeltide.operators.frames import stack_labelled
 from reeltide.operators.ratings import valid_ratings
 from reeltide.sources.csv_files import read_catalog, read_ratings
 from reeltide.sources.tables import write_table
@@ -13,8 +12,6 @@ from reeltide.sources.tables import write_table
 def explore_ratings(spark: SparkSession, ratings: str, catalog: str, target: str) -> DataFrame:
     """Read ratings and catalog files, and replace one report table per dimension under `target`."""
     valid, movies = valid_ratings(read_ratings(spark, ratings)), read_catalog(spark, catalog)
-    stored = [
-        write_table(report, f"{target}/{dimension}").select(F.lit(dimension).alias("dimension"), "*")
-        for dimension, report in dimension_reports(valid, movies).items()
-    ]
-    return stack(*stored)
+    reports = dimension_reports(valid, movies)
+    stored = {name: write_table(report, f"{target}/{name}") for name, report in reports.items()}
+    return stack_labelled("dimension", stored)

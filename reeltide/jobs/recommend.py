@@ -13,6 +13,7 @@ from reeltide.models.least_squares import REGULARISATION, fold_in_users
 from reeltide.operators.catalog import with_title
 from reeltide.operators.evaluation import run_size
 from reeltide.operators.frames import upsert
+from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import valid_ratings
 from reeltide.operators.recommendations import LIST_SIZE
 from reeltide.reporting import report
@@ -68,7 +69,7 @@ def fold_in_new_users(
     movies = read_table(spark, movie_vectors, schemas.MOVIE_VECTORS)
     model = FactorModel.from_vectors(stored, movies, rank)
     valid = valid_ratings(read_table(spark, ratings, schemas.RATINGS))
-    newcomers = valid.join(model.users, "user_id", "left_anti")
+    newcomers = join_salted(valid, model.users.select("user_id"), "user_id", "left_anti")
     folded = materialize(fold_in_users(newcomers, model.movies, rank, regularisation))
     changes = folded.select("user_id", F.col("features").cast("array<float>"))
     write_table(upsert(stored, changes, ["user_id"]).drop("outcome"), target)

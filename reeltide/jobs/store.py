@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltide import schemas
 from reeltide.operators import store as cells
 from reeltide.operators.catalog import with_title
+from reeltide.operators.frames import upsert
 from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations, rank_lists
 from reeltide.sources.tables import read_or_seed, read_table, write_table
 
@@ -36,9 +37,11 @@ def publish_run(
 def build_typed_store(
     spark: SparkSession, source: str, catalog: str, target: str, size: int = LIST_SIZE
 ) -> DataFrame:
-    """Store candidate lists as one typed record per user, in which titles need no escaping."""
+    """Upsert candidate lists as one typed record per user, in which titles need no escaping."""
+    current = read_or_seed(spark, target, None, schemas.TYPED_STORE)
     records = nest_recommendations(_titled_run(spark, source, catalog, size))
-    return write_table(records.sortWithinPartitions("user_id"), target)
+    merged = upsert(current, records, ["user_id"]).drop("outcome")
+    return write_table(merged.sortWithinPartitions("user_id"), target)
 
 
 def import_store(spark: SparkSession, store: str, target: str, quarantine: str) -> DataFrame:

@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Send the task functions along with each job, so that executors need not have the package installed.
+# Send the task functions along with each job, so that executors do not need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

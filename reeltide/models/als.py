@@ -3,14 +3,13 @@
 The objective is that of MLlib's ALS. MLlib is not used because it gathers all ratings of a movie in
 one task, takes only 32-bit ids, and cannot continue from saved vectors.
 
-While the catalog passes a size check, ratings stay grouped by user and are never shuffled again:
+While the catalog passes a size check, ratings are grouped by user once and never shuffled again:
 one scan per iteration solves the users against the broadcast movie vectors and sums up the movies'
 moments. A larger catalog is joined to the ratings instead.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,28 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.models.arrays import to_lists, to_matrix, unnest
+from reeltide.models.arrays import to_lists, to_matrix
+from reeltide.models.blocks import BLOCK_CELLS, BlockSide, pack_blocks, unpack_blocks
 from reeltide.models.factors import RANK, FactorModel
 from reeltide.models.least_squares import (
     REGULARISATION,
     member_moments,
+    moment_count,
     solve,
     solve_members,
-    sum_moments,
 )
+from reeltide.models.tiles import hash_block
+from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import rating_cells
 from reeltide.session import parallelism
 from reeltide.sources.scratch import Scratch, materialize
 
 # The most memory that a task may spend on the moments of all movies. At rank 10 this allows
-# 300,000 movies, whose vectors make a broadcast of 24 MB.
-TASK_MOMENT_BYTES = 256 << 20
+# 258,000 movies, whose vectors make a broadcast of 21 MB.
+TASK_MOMENT_BYTES = 128 << 20
+# Every task of a scan emits a row per movie, so scans use few tasks.
 _SCAN_TASKS_PER_CORE = 4
-_TASK_CELLS_PER_MOVIE = 16
 _START_SPREAD = 0.3
 _PARTIAL_MOMENTS = "movie_id bigint, rating_count bigint, moments array<double>"
 _SOLVED = "rating_count bigint, features array<double>"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -65,21 +69,27 @@ def continue_als(
     ratings: DataFrame, movies: DataFrame, settings: AlsSettings = AlsSettings()
 ) -> FactorModel:
     """Train on from usable movie vectors, with the valid ratings of those movies."""
-    known = ratings.join(movies, "movie_id", "left_semi")
+    known = join_salted(ratings, movies.select("movie_id"), "movie_id", "left_semi")
     return Trainer(rating_cells(known)).refine(movies, settings)
 
 
 class Trainer:
     """Rating cells laid out once, for any number of fits, which may run in parallel threads."""
 
-    def __init__(self, cells: DataFrame, task_moment_bytes: int = TASK_MOMENT_BYTES):
+    def __init__(
+        self,
+        cells: DataFrame,
+        *,
+        task_moment_bytes: int = TASK_MOMENT_BYTES,
+        block_cells: int = BLOCK_CELLS,
+    ):
         self.cells = materialize(cells.drop("rated_at"))
         mean = (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating")
-        movies = self.cells.groupBy("movie_id").agg(mean, F.count("*").alias("raters"))
-        self._movies = materialize(movies)
-        self._movie_count, self._mean_raters = self._movies.agg(F.count("*"), F.avg("raters")).first()
+        self._movies = materialize(self.cells.groupBy("movie_id").agg(mean))
+        self._movie_count = self._movies.count()
         self._task_moment_bytes = task_moment_bytes
-        self._histories: DataFrame | None = None
+        self._block_cells = block_cells
+        self._blocks: DataFrame | None = None
         self._lock = Lock()
 
     def fit(self, settings: AlsSettings) -> FactorModel:
@@ -95,24 +105,13 @@ class Trainer:
         return FactorModel(steps.users(movies), steps.advance(movies, 1), settings.rank)
 
     def _steps(self, settings: AlsSettings) -> _BroadcastSteps | _JoinSteps:
-        moment_bytes = self._movie_count * settings.rank * (settings.rank + 1) * 8
+        moment_bytes = self._movie_count * moment_count(settings.rank) * 8
         if not 0 < moment_bytes <= self._task_moment_bytes:
             return _JoinSteps(self.cells, settings)
         with self._lock:
-            if self._histories is None:
-                self._histories = self._group_by_user()
-        return _BroadcastSteps(self._histories, settings)
-
-    def _group_by_user(self) -> DataFrame:
-        """Each user's cells in one row: at most one per movie, so the size check bounds the row.
-
-        Every task of a scan emits a row per movie, so there are no more tasks than pay off.
-        """
-        most = parallelism(self.cells.sparkSession) * _SCAN_TASKS_PER_CORE
-        tasks = min(most, math.ceil(self._mean_raters / _TASK_CELLS_PER_MOVIE))
-        cells = F.sort_array(F.collect_list(F.struct("movie_id", "rating_count", "rating_sum")))
-        users = self.cells.repartition("user_id").groupBy("user_id")
-        return materialize(users.agg(cells.alias("cells"))).coalesce(tasks)
+            if self._blocks is None:
+                self._blocks = pack_blocks(self.cells, self._block_cells)
+        return _BroadcastSteps(self._blocks, settings)
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         """A first factor that carries the movie's mean, and small others hashed from its id."""
@@ -135,7 +134,7 @@ class _JoinSteps:
         return materialize(self._solve("user_id", movies))
 
     def advance(self, movies: DataFrame, iterations: int) -> DataFrame:
-        for _ in range(iterations):
+        for _ in range(0 if self.cells.isEmpty() else iterations):
             with Scratch(self.cells.sparkSession) as scratch:
                 users = scratch.store(self._solve("user_id", movies))
                 movies = materialize(self._solve("movie_id", users))
@@ -150,86 +149,84 @@ class _JoinSteps:
 class _BroadcastSteps:
     """Iterations for a catalog that has passed the size check."""
 
-    histories: DataFrame
+    blocks: DataFrame
     settings: AlsSettings
 
     def users(self, movies: DataFrame) -> DataFrame:
-        with self._scan(_solved_users, movies.toArrow(), f"user_id bigint, {_SOLVED}") as users:
+        schema = f"user_id bigint, {_SOLVED}"
+        with self._scan(_Scan.user_vectors, movies.toArrow(), schema) as users:
             return materialize(users)
 
     def advance(self, movies: DataFrame, iterations: int) -> DataFrame:
-        spark, settings, vectors = movies.sparkSession, self.settings, movies.toArrow()
-        bucket = F.pmod(F.xxhash64("movie_id"), parallelism(spark) * _SCAN_TASKS_PER_CORE)
+        settings, vectors = self.settings, movies.toArrow()
+        keys = {"task": F.spark_partition_id(), "bucket": hash_block("movie_id", self._tasks)}
         for _ in range(iterations):
-            with self._scan(_partial_movie_moments, vectors, _PARTIAL_MOMENTS) as partial:
-                shares = partial.withColumns({"task": F.spark_partition_id(), "bucket": bucket})
-                solved = shares.groupBy("bucket").applyInArrow(
-                    lambda rows: _solved_movies(rows, settings), f"movie_id bigint, {_SOLVED}"
-                )
-                vectors = solved.toArrow()
-        return spark.createDataFrame(vectors)
+            with self._scan(_Scan.movie_moments, vectors, _PARTIAL_MOMENTS) as shares:
+                buckets = shares.withColumns(keys).groupBy("bucket")
+                vectors = buckets.applyInArrow(
+                    lambda rows: _solve_movies(rows, settings), f"movie_id bigint, {_SOLVED}"
+                ).toArrow()
+        return movies.sparkSession.createDataFrame(vectors)
+
+    @property
+    def _tasks(self) -> int:
+        return parallelism(self.blocks.sparkSession) * _SCAN_TASKS_PER_CORE
 
     @contextmanager
-    def _scan(self, task: Callable, movies: pa.Table, schema: str) -> Iterator[DataFrame]:
-        """What `task` makes of the users' cells, while the movie vectors are broadcast to it."""
+    def _scan(
+        self, task: Callable[[_Scan, Batches], Batches], movies: pa.Table, schema: str
+    ) -> Iterator[DataFrame]:
+        """What `task` makes of the blocks, for as long as the movie vectors are broadcast."""
         movies, settings = movies.sort_by("movie_id"), self.settings
         vectors = np.asarray(movies["movie_id"]), to_matrix(movies["features"])
-        shared = self.histories.sparkSession.sparkContext.broadcast(vectors)
+        shared = self.blocks.sparkSession.sparkContext.broadcast(vectors)
         try:
-            yield self.histories.mapInArrow(lambda rows: task(rows, *shared.value, settings), schema)
+            yield self.blocks.coalesce(self._tasks).mapInArrow(
+                lambda batches: task(_Scan(*shared.value, settings), batches), schema
+            )
         finally:
             shared.destroy()
 
 
-class _UserBatch:
-    """Some users' cells, and the users' vectors as solved against the current movie vectors."""
+@dataclass(frozen=True)
+class _Scan:
+    """One task's pass over its blocks, given all movies' vectors in the order of their ids."""
 
-    def __init__(
-        self, batch: pa.RecordBatch, movie_ids: np.ndarray, vectors: np.ndarray, settings: AlsSettings
-    ):
-        self.sizes, rated, self.counts, self.sums = unnest(batch["cells"])
-        self.movies = np.searchsorted(movie_ids, rated)
-        self.rating_counts = np.add.reduceat(self.counts, np.cumsum(self.sizes) - self.sizes)
-        moments = sum_moments(self.sizes, self.movies, self.counts, self.sums, vectors)
-        self.vectors = solve(moments, self.rating_counts, settings.rank, settings.regularisation)
-
-    def movie_moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row numbers of the movies that these users rated, and their share of the moments."""
-        order = np.argsort(self.movies)
-        users = np.repeat(np.arange(len(self.sizes)), self.sizes)[order]
-        movies, sizes = np.unique(self.movies, return_counts=True)
-        return movies, sum_moments(sizes, users, self.counts[order], self.sums[order], self.vectors)
-
-
-def _solved_users(
-    batches: Iterator[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray, settings: AlsSettings
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        users = _UserBatch(batch, ids, vectors, settings)
-        columns = [batch["user_id"], users.rating_counts, to_lists(users.vectors)]
-        yield pa.record_batch(columns, names=["user_id", "rating_count", "features"])
-
-
-def _partial_movie_moments(
-    batches: Iterator[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray, settings: AlsSettings
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(ids), dtype=np.int64)
-    moments = np.zeros((len(ids), settings.rank * (settings.rank + 3) // 2))
-    for batch in batches:
-        users = _UserBatch(batch, ids, vectors, settings)
-        movies, share = users.movie_moments()
-        moments[movies] += share
-        np.add.at(counts, users.movies, users.counts)
-    rated = counts > 0
-    columns = [ids[rated], counts[rated], to_lists(moments[rated])]
-    yield pa.record_batch(columns, names=["movie_id", "rating_count", "moments"])
-
-
-def _solved_movies(partial: pa.Table, settings: AlsSettings) -> pa.Table:
+    movie_ids: np.ndarray
+    vectors: np.ndarray
+    settings: AlsSettings
+
+    def user_vectors(self, batches: Batches) -> Batches:
+        for users, movies in unpack_blocks(batches):
+            columns = [users.ids, users.rating_counts, to_lists(self._solve_users(users, movies))]
+            yield pa.record_batch(columns, names=["user_id", "rating_count", "features"])
+
+    def movie_moments(self, batches: Batches) -> Batches:
+        counts = np.zeros(len(self.movie_ids), dtype=np.int64)
+        moments = np.zeros((len(self.movie_ids), moment_count(self.settings.rank)))
+        for users, movies in unpack_blocks(batches):
+            rows = np.searchsorted(self.movie_ids, movies.ids)
+            counts[rows] += movies.rating_counts
+            for members, share in movies.moments(self._solve_users(users, movies)):
+                moments[rows[members]] += share
+        rated = counts > 0
+        columns = [self.movie_ids[rated], counts[rated], to_lists(moments[rated])]
+        yield pa.record_batch(columns, names=["movie_id", "rating_count", "moments"])
+
+    def _solve_users(self, users: BlockSide, movies: BlockSide) -> np.ndarray:
+        rank, regularisation = self.settings.rank, self.settings.regularisation
+        rated = self.vectors[np.searchsorted(self.movie_ids, movies.ids)]
+        solved = np.empty((len(users.ids), rank))
+        for members, moments in users.moments(rated):
+            solved[members] = solve(moments, users.rating_counts[members], rank, regularisation)
+        return solved
+
+
+def _solve_movies(shares: pa.Table, settings: AlsSettings) -> pa.Table:
     # Adding in task order makes the result independent of the order in which shuffle blocks arrive.
-    partial = partial.sort_by([("movie_id", "ascending"), ("task", "ascending")])
-    ids, starts = np.unique(partial["movie_id"], return_index=True)
-    counts = np.add.reduceat(np.asarray(partial["rating_count"]), starts)
-    moments = np.add.reduceat(to_matrix(partial["moments"]), starts)
+    shares = shares.sort_by([("movie_id", "ascending"), ("task", "ascending")])
+    ids, starts = np.unique(shares["movie_id"], return_index=True)
+    counts = np.add.reduceat(np.asarray(shares["rating_count"]), starts)
+    moments = np.add.reduceat(to_matrix(shares["moments"]), starts)
     vectors = solve(moments, counts, settings.rank, settings.regularisation)
     return pa.table({"movie_id": ids, "rating_count": counts, "features": to_lists(vectors)})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,12 @@ def recommend_from_shortlist(
     """
     fraction = _FIRST_PILOT / max(model.users.count(), 1)
     while True:
-        pilot = FactorModel(model.users.where(_draw("user_id") < fraction), model.movies, model.rank)
+        pilot = replace(model, users=model.users.where(_draw("user_id") < fraction))
         winners = materialize(pilot.recommend(k).groupBy("movie_id").count())
         rare, total = winners.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
         if fraction >= 1 or rare <= max_miss_rate * total:
             shortlist = model.movies.join(winners, "movie_id", "left_semi")
-            return FactorModel(model.users, shortlist, model.rank).recommend(k)
+            return replace(model, movies=shortlist).recommend(k)
         fraction *= _PILOT_GROWTH
 
 
@@ -97,7 +98,9 @@ def _pivot_fractions(directions: int, cell_size: int) -> list[float]:
     return fractions
 
 
-def _cell_tiles(users: DataFrame, layer: DataFrame, nearest: DataFrame, tile_side: int) -> DataFrame:
+def _cell_tiles(
+    users: DataFrame, layer: DataFrame, nearest: DataFrame, tile_side: int
+) -> DataFrame:
     """File the layer under its nearest pivots, and send each user to the cells of all of theirs.
 
     A cell with too many visitors, such as a crowd of equal users, is copied to several tiles.

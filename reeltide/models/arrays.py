@@ -30,6 +30,11 @@ def unnest(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
     return np.asarray(lists.value_lengths(), dtype=np.int64), *map(np.asarray, fields)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integer ranges of the given starts and sizes, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, place, column) of each row's `k` highest scores, which are overwritten.
 

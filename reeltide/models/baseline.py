@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.operators.frames import both_sides
+from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import PAIR, rating_cells
 from reeltide.sources.scratch import Scratch, materialize
 
@@ -35,7 +36,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
             with_user_bias = cells.withColumn("bias", F.lit(0.0))
             for _ in range(iterations):
                 movies = scratch.store(biases(with_user_bias, "movie_id"))
-                with_movie_bias = cells.join(movies.select("movie_id", "bias"), "movie_id")
+                with_movie_bias = join_salted(cells, movies.select("movie_id", "bias"), "movie_id")
                 with_user_bias = with_movie_bias.withColumn("bias", user_bias)
             members = both_sides(biases(with_movie_bias, "user_id"), movies)
             return materialize(members.withColumn("global_mean", mean))

@@ -12,6 +12,7 @@ from reeltide.functions.vectors import components, dot, is_usable
 from reeltide.models.matching import best_matches
 from reeltide.operators.catalog import with_category
 from reeltide.operators.frames import both_sides, one_side
+from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import TIE_DECIMALS
 from reeltide.operators.ratings import rated_pairs
 from reeltide.operators.recommendations import LIST_SIZE
@@ -59,8 +60,8 @@ class FactorModel:
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """The model last saved at `path`."""
         members = read_table(spark, path)
-        first = members.select(F.size("features")).first()
-        return cls(one_side(members, "user"), one_side(members, "movie"), first[0] if first else RANK)
+        (rank,) = members.select(F.size("features")).first() or (RANK,)
+        return cls(one_side(members, "user"), one_side(members, "movie"), rank)
 
     def save(self, path: str) -> None:
         """Store both sides in one table version, so that no reader mixes two models."""
@@ -74,8 +75,10 @@ class FactorModel:
     def score(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add each row's unclipped `score`. Unknown users and movies are dropped, or get null."""
         how = "left" if keep_unknown else "inner"
-        joined = pairs.join(self._user_vectors.toDF("user_id", "_user"), "user_id", how)
-        joined = joined.join(self._movie_vectors.toDF("movie_id", "_movie"), "movie_id", how)
+        users = self._user_vectors.toDF("user_id", "_user")
+        movies = self._movie_vectors.toDF("movie_id", "_movie")
+        joined = join_salted(pairs, users, "user_id", how)
+        joined = join_salted(joined, movies, "movie_id", how, keys_from=pairs)
         score = dot(F.col("_user"), F.col("_movie"), self.rank)
         return joined.select(*pairs.columns, score.alias("score"))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
 from reeltide.operators.exploration import member_degrees
-from reeltide.operators.frames import both_sides, join_lookup, one_side
-from reeltide.operators.ratings import PAIR, rated_pairs
+from reeltide.operators.frames import both_sides, one_side
+from reeltide.operators.joins import join_salted
+from reeltide.operators.ratings import rated_pairs
 from reeltide.sources.scratch import Scratch, materialize
 
 MEMBER = ["side", "member_id"]
@@ -56,16 +57,16 @@ def components(ratings: DataFrame, last_links: int = 10_000) -> DataFrame:
     it to their other movies. What is left to solve is only as large as the catalog.
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    links = ratings.select(PAIR).join(anchors, "user_id").select("movie_id", "anchor").distinct()
+    links = join_salted(ratings, anchors, "user_id").select("movie_id", "anchor").distinct()
     movies = _connected_labels(links.toDF("node", "other"), last_links).toDF("movie_id", "label")
-    users = anchors.join(movies.toDF("anchor", "label"), "anchor").drop("anchor")
-    members, is_user = both_sides(users, movies), F.col("side") == "user"
+    users = join_salted(anchors, movies.toDF("anchor", "label"), "anchor").drop("anchor")
+    members, is_user = materialize(both_sides(users, movies)), F.col("side") == "user"
     sizes = members.groupBy("label").agg(
         F.min(F.when(is_user, F.col("member_id"))).alias("component_id"),
         F.count_if(is_user).alias("component_users"),
         F.count_if(~is_user).alias("component_movies"),
     )
-    return join_lookup(members, sizes, "label").drop("label")
+    return join_salted(members, materialize(sizes), "label").drop("label")
 
 
 def _connected_labels(links: DataFrame, last_links: int) -> DataFrame:
@@ -93,7 +94,8 @@ def _connected_labels(links: DataFrame, last_links: int) -> DataFrame:
 
 def _resolve_links(links: pa.Table) -> pa.Table:
     """Each node with the smallest node that it is connected to."""
-    nodes, ends = np.unique([links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+    both_ends = np.stack([links["node"], links["other"]])
+    nodes, ends = np.unique(both_ends, return_inverse=True)
     leaders = np.arange(len(nodes))
     while (leaders[ends[0]] != leaders[ends[1]]).any():
         np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))

@@ -18,10 +18,20 @@ from pyspark.sql import functions as F
 from reeltide.functions.vectors import components
 from reeltide.models.arrays import to_lists, to_matrix
 from reeltide.models.factors import RANK
+from reeltide.operators.joins import join_salted
 
 REGULARISATION = 0.1
 
 
+def moment_positions(rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of each moment in [YᵀY | Yᵀr]."""
+    return np.triu_indices(rank, m=rank + 1)
+
+
+def moment_count(rank: int) -> int:
+    return rank * (rank + 3) // 2
+
+
 def single_cells(ratings: DataFrame) -> DataFrame:
     """Each rating as a cell of its own, where condensing repeats is not worth a shuffle."""
     one = F.lit(1).alias("rating_count")
@@ -33,8 +43,8 @@ def member_moments(cells: DataFrame, partners: DataFrame, member: str, rank: int
     partner = "movie_id" if member == "user_id" else "user_id"
     vector = components(F.col("features"), rank)
     weighted = [*(number * F.col("rating_count") for number in vector), F.col("rating_sum")]
-    sums = [F.sum(vector[row] * weighted[column]) for row, column in zip(*_triangle(rank))]
-    joined = cells.join(partners.select(partner, "features"), partner)
+    sums = [F.sum(vector[row] * weighted[column]) for row, column in zip(*moment_positions(rank))]
+    joined = join_salted(cells, partners.select(partner, "features"), partner)
     return joined.groupBy(member).agg(
         F.sum("rating_count").alias("rating_count"), F.array(*sums).alias("moments")
     )
@@ -58,36 +68,11 @@ def fold_in_users(
     return solve_members(moments, rank, regularisation)
 
 
-def sum_moments(
-    sizes: np.ndarray, partners: np.ndarray, counts: np.ndarray, sums: np.ndarray, vectors: np.ndarray
-) -> np.ndarray:
-    """The moments of members whose cells lie in consecutive stretches of the given `sizes`.
-
-    `partners` are row numbers of `vectors`. Members of equal size share one stacked product.
-    """
-    rank = vectors.shape[1]
-    products = np.empty((len(sizes), rank, rank + 1))
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes):
-        members = np.flatnonzero(sizes == size)
-        cells = starts[members, None] + np.arange(size)
-        stacked = vectors.take(partners[cells], axis=0)
-        transposed = stacked.swapaxes(1, 2)
-        products[members, :, :rank] = transposed @ (stacked * counts[cells, None])
-        products[members, :, rank:] = transposed @ sums[cells, None]
-    rows, columns = _triangle(rank)
-    return products.reshape(len(sizes), -1).take(rows * (rank + 1) + columns, axis=1)
-
-
 def solve(moments: np.ndarray, counts: np.ndarray, rank: int, regularisation: float) -> np.ndarray:
     """One vector per row of `moments`, for members with `counts` ratings."""
-    rows, columns = _triangle(rank)
-    position = np.zeros((rank + 1, rank + 1), dtype=np.int64)
-    position[rows, columns] = position[columns, rows] = np.arange(len(rows))
-    system = moments.take(position[:rank], axis=1)
-    system[:, range(rank), range(rank)] += regularisation * counts[:, None]
+    # Mirror the triangle: each entry of the full system is the moment at (upper, right).
+    rows, columns = np.ogrid[:rank, : rank + 1]
+    upper, right = np.minimum(rows, columns), np.maximum(rows, columns)
+    system = moments.take(upper * (2 * rank + 1 - upper) // 2 + right, axis=1)
+    system[:, rows, rows] += regularisation * counts[:, None, None]
     return np.linalg.solve(system[..., :rank], system[..., rank:])[..., 0]
-
-
-def _triangle(rank: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.triu_indices(rank, m=rank + 1)

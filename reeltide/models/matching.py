@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import rounded_key
 from reeltide.models.arrays import to_matrix, top_cells
+from reeltide.models.tiles import MAX_TASKS, hash_block, spread_tiles
 from reeltide.operators.frames import stack
 from reeltide.operators.ranking import top_k
 from reeltide.session import parallelism
@@ -27,7 +28,8 @@ _TILE_BARRED = 2_000_000
 _TASK_SCORES = 4_000_000
 # Scores held at a time, which keeps them in the processor's cache.
 _STRIP_SCORES = 250_000
-_MAX_TASKS = 100_000
+# Copies of vectors that one task makes.
+_TASK_COPIES = 2_000_000
 
 
 def best_matches(
@@ -47,13 +49,15 @@ def best_matches(
     given, and ties go to the smaller candidate id.
     """
     seekers, candidates = seekers.toDF("seeker", "vector"), candidates.toDF("candidate", "vector")
-    down, across = _grid_shape(seekers, candidates, barred, tile_side)
-    row, column = _block("seeker", down), _block("candidate", across)
-    whole_row = F.sequence(row * across, row * across + across - 1)
-    whole_column = F.sequence(column, F.lit(down * across - 1), F.lit(across))
+    height, width = max(seekers.count(), 1), max(candidates.count(), 1)
+    fewest = min(parallelism(seekers.sparkSession), height * width / _TASK_SCORES)
+    if barred is not None:
+        fewest = max(fewest, barred.count() / _TILE_BARRED)
+    down, across = _grid_shape(height, width, tile_side, fewest)
+    row, column = hash_block("seeker", down), hash_block("candidate", across)
     parts = [
-        seekers.withColumn("tile", F.explode(whole_row)),
-        candidates.withColumn("tile", F.explode(whole_column)),
+        _copy_to_tiles(seekers, height, first=row * across, step=1, copies=across),
+        _copy_to_tiles(candidates, width, first=column, step=across, copies=down),
     ]
     if barred is not None:
         # Spark's Arrow writer takes quadratic time on a run of null lists, but not of empty ones.
@@ -64,12 +68,6 @@ def best_matches(
     return matches if across == 1 else merge_matches(matches, k, decimals)
 
 
-def spread_tiles(rows: DataFrame, tiles: int) -> DataFrame:
-    """Deal tiles numbered from 0 evenly to tasks. By size, Spark would merge these costly rows."""
-    numbered = rows.withColumn("tile", F.col("tile").cast("int"))
-    return numbered.repartitionById(min(tiles, _MAX_TASKS), "tile")
-
-
 def match_tiles(
     rows: DataFrame, k: int, *, skip_self: bool = False, decimals: int | None = None
 ) -> DataFrame:
@@ -89,22 +87,21 @@ def merge_matches(matches: DataFrame, k: int, decimals: int | None = None) -> Da
     return top_k(matches, k, [score.desc(), "candidate"], within=["seeker"])
 
 
-def _block(ids: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(ids), blocks)
-
-
-def _grid_shape(
-    seekers: DataFrame, candidates: DataFrame, barred: DataFrame | None, tile_side: int
-) -> tuple[int, int]:
-    """Blocks per side: enough to bound a tile, and more on the longer side to use every core."""
-    height, width = max(seekers.count(), 1), max(candidates.count(), 1)
+def _grid_shape(height: int, width: int, tile_side: int, fewest: float) -> tuple[int, int]:
+    """Blocks per side: enough to bound a tile, and on the longer side enough for `fewest` tiles."""
     down, across = math.ceil(height / tile_side), math.ceil(width / tile_side)
-    tiles = min(parallelism(seekers.sparkSession), height * width / _TASK_SCORES)
-    if barred is not None:
-        tiles = max(tiles, barred.count() / _TILE_BARRED)
     if height >= width:
-        return max(down, math.ceil(tiles / across)), across
-    return down, max(across, math.ceil(tiles / down))
+        return max(down, math.ceil(fewest / across)), across
+    return down, max(across, math.ceil(fewest / down))
+
+
+def _copy_to_tiles(rows: DataFrame, count: int, first: Column, step: int, copies: int) -> DataFrame:
+    """Copy each of `count` rows to its tiles. Many copies are shared among many tasks."""
+    if copies > 1 and count * copies > _TASK_COPIES:
+        tasks = min(math.ceil(count * copies / _TASK_COPIES), MAX_TASKS)
+        rows = rows.repartition(tasks, rows.columns[0])
+    tiles = F.sequence(first, first + step * (copies - 1), F.lit(step))
+    return rows.withColumn("tile", F.explode(tiles))
 
 
 def _match_tile(tile: pa.Table, k: int, skip_self: bool, decimals: int | None) -> pa.Table:
@@ -121,6 +118,10 @@ def _match_tile(tile: pa.Table, k: int, skip_self: bool, decimals: int | None) -
         barred = _cell_numbers(pairs, seeker_ids, candidate_ids)
         rows, places, columns = _best_cells(left, right, barred, k, decimals)
         scores = (left[rows] * right[columns]).sum(axis=1)
+        # Unlike those of BLAS, these scores are the same in every tile, so they decide the order.
+        keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
+        order = np.lexsort((columns, -keys, rows))
+        columns, scores = columns[order], scores[order]
     found = [seeker_ids.take(rows), places, candidate_ids.take(columns), scores]
     return pa.table(found, names=["seeker", "place", "candidate", "score"])
 

@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.models.arrays import ragged_lists, top_cells, unnest
-from reeltide.models.matching import merge_matches, spread_tiles
+from reeltide.models.arrays import ragged_lists, ranges, top_cells, unnest
+from reeltide.models.matching import merge_matches
+from reeltide.models.tiles import hash_block, spread_tiles
 from reeltide.operators.frames import stack
+from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import TIE_DECIMALS, number_rows
 from reeltide.operators.ratings import PAIR
 from reeltide.operators.recommendations import LIST_SIZE, top_per_user
@@ -62,7 +64,7 @@ def corated_movies(
     tasks = min(4 * parallelism(votes.sparkSession), (vote_count or 1) / task_votes)
     shards = math.ceil(tasks / blocks**2)
 
-    partial = _partial_sums(votes.join(movies, "movie_id"), blocks, side, shards)
+    partial = _partial_sums(join_salted(votes, movies, "movie_id"), blocks, side, shards)
     tile = F.floor(F.col("movie") / side) * blocks + F.col("block")
     stripes = partial.withColumn("tile", tile * shards + F.pmod("movie", shards))
     matches = spread_tiles(stripes, blocks**2 * shards).groupBy("tile").applyInArrow(
@@ -79,13 +81,15 @@ def corated_movies(
     )
 
 
-def recommend_from_neighbours(votes: DataFrame, similar: DataFrame, k: int = LIST_SIZE) -> DataFrame:
+def recommend_from_neighbours(
+    votes: DataFrame, similar: DataFrame, k: int = LIST_SIZE
+) -> DataFrame:
     """Each user's `k` best unvoted movies: votes pass to similar movies, weighed by similarity."""
     # Every movie also links to itself without a similarity, which marks it as voted on.
     itself = votes.select("movie_id", F.col("movie_id").alias("similar_id")).distinct()
     links = materialize(stack(similar.select("movie_id", "similar_id", "similarity"), itself))
     # Grouping the votes by user before they fan out spares the larger shuffles afterwards.
-    reached = votes.repartition("user_id").join(links, "movie_id")
+    reached = join_salted(votes.repartition("user_id"), links, "movie_id", keys_from=votes)
     scored = reached.groupBy("user_id", F.col("similar_id").alias("movie_id")).agg(
         F.sum(F.col("vote") * F.col("similarity")).alias("score"),
         F.bool_or(F.col("similarity").isNull()).alias("voted"),
@@ -106,7 +110,7 @@ def _partial_sums(votes: DataFrame, blocks: int, side: int, shards: int) -> Data
         baskets.toDF("user_id", "block", "columns").hint("merge"), "user_id"
     )
     tile = F.col("row_block") * blocks + F.col("block")
-    visits = visits.withColumn("tile", tile * shards + F.pmod(F.xxhash64("user_id"), shards))
+    visits = visits.withColumn("tile", tile * shards + hash_block("user_id", shards))
 
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _sum_tile(batches, side)
@@ -129,12 +133,17 @@ def _sum_tile(batches: Iterator[pa.RecordBatch], side: int) -> pa.RecordBatch:
     slots = np.flatnonzero(sizes)
     fields = [(filled % side).astype(np.int32), cosines[filled], raters[filled]]
     sums = pa.StructArray.from_arrays(fields, names=["slot", "cosine", "raters"])
-    columns = [row_block * side + slots, np.full(len(slots), block), ragged_lists(sums, sizes[slots])]
-    return pa.record_batch(columns, names=["movie", "block", "cells"])
+    return pa.record_batch(
+        {
+            "movie": row_block * side + slots,
+            "block": np.full(len(slots), block),
+            "cells": ragged_lists(sums, sizes[slots]),
+        }
+    )
 
 
 def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of (cell number, product): each vote of a row basket times its user's column basket."""
+    """Chunks of (cell number, product): each vote of a row basket times the column basket."""
     heights, row_slots, row_votes = unnest(batch["rows"])
     widths, column_slots, column_votes = unnest(batch["columns"])
     # Going through the tile row by row keeps the sums being updated in the processor's cache.
@@ -145,7 +154,7 @@ def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[tuple[np.ndarra
     cuts = np.searchsorted(work, np.arange(_CHUNK_PRODUCTS, work[-1], _CHUNK_PRODUCTS))
     for votes in np.split(order, cuts):
         sizes = widths[votes]
-        partners = np.arange(sizes.sum()) + np.repeat(starts[votes] - np.cumsum(sizes) + sizes, sizes)
+        partners = ranges(starts[votes], sizes)
         cells = np.repeat(row_slots[votes].astype(np.int64) * side, sizes) + column_slots[partners]
         yield cells, np.repeat(row_votes[votes], sizes) * column_votes[partners]
 

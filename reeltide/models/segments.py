@@ -1,5 +1,7 @@
 """Taste segments: k-means clusters of the users' vectors."""
 
+from __future__ import annotations
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,20 +17,27 @@ def taste_segments(users: DataFrame, k: int = 8, rank: int = RANK, seed: int = 4
 
     All `k` segments occur if there are that many distinct vectors.
     """
-    users = users.select("user_id", "features")
-    if users.isEmpty():
-        return _with_distance(users.withColumn("segment", F.lit(0)), rank).drop("features")
-    points = users.withColumn("point", array_to_vector("features"))
-    means = KMeans(featuresCol="point", predictionCol="segment", k=k, seed=seed, maxIter=30)
-    members = materialize(means.fit(points).transform(points).drop("point"))
+    members = materialize(_cluster(users.select("user_id", "features"), k, seed))
     used = members.agg(F.collect_set("segment")).first()[0]
-    for segment in sorted(set(range(k)) - set(used)):
-        members = _open_segment(members, segment, rank)
+    for empty in sorted(set(range(k)) - set(used)):
+        if (outlier := _worst_fit(members, rank)) is None:
+            break
+        segment = F.when(F.col("features") == F.lit(outlier), empty).otherwise(F.col("segment"))
+        members = materialize(members.withColumn("segment", segment))
     return _with_distance(members, rank).drop("features")
 
 
+def _cluster(users: DataFrame, k: int, seed: int) -> DataFrame:
+    if users.isEmpty():
+        return users.withColumn("segment", F.lit(0))
+    points = users.withColumn("point", array_to_vector("features"))
+    # The block solver fails on fewer than k distinct points.
+    means = KMeans(k=k, seed=seed, solver="row", featuresCol="point", predictionCol="segment")
+    return means.setMaxIter(30).fit(points).transform(points).drop("point")
+
+
 def _with_distance(members: DataFrame, rank: int) -> DataFrame:
-    """Measure each member against its segment's mean. There is one such mean per segment."""
+    """Measure each member against its segment's mean. Only the `k` means are broadcast."""
     features = F.col("features")
     mean = F.array(*(F.avg(number) for number in components(features, rank)))
     centres = F.broadcast(members.groupBy("segment").agg(mean.alias("centre")))
@@ -36,10 +45,10 @@ def _with_distance(members: DataFrame, rank: int) -> DataFrame:
     return members.join(centres, "segment").select("user_id", "segment", gap, features)
 
 
-def _open_segment(members: DataFrame, segment: int, rank: int) -> DataFrame:
-    """Fill a segment that k-means left empty with the worst fitting vector of a mixed segment."""
-    mixed = members.groupBy("segment").agg((F.min("features") != F.max("features")).alias("mixed"))
-    movable = _with_distance(members, rank).join(F.broadcast(mixed.where("mixed")), "segment")
-    outlier = movable.orderBy(F.desc("distance"), "user_id").limit(1).select("features").scalar()
-    moved = F.when(F.col("features") == outlier, segment).otherwise(F.col("segment"))
-    return materialize(members.withColumn("segment", moved))
+def _worst_fit(members: DataFrame, rank: int) -> list[float] | None:
+    """The vector farthest from its mean, among the segments that hold different vectors."""
+    segments = _with_distance(members, rank).groupBy("segment").agg(
+        F.max(F.struct("distance", "features")).alias("farthest"),
+        (F.min("features") != F.max("features")).alias("mixed"),
+    )
+    return segments.where("mixed").agg(F.max("farthest")["features"]).first()[0]

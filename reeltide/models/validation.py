@@ -56,7 +56,8 @@ def prediction_error(model: FactorModel, cells: DataFrame) -> Row:
     score, count = F.col("score"), F.col("rating_count")
     squared = count * score * score - 2 * score * F.col("rating_sum") + F.col("square_sum")
     rmse = F.sqrt(F.sum(F.greatest(squared, F.lit(0.0))) / F.sum(count))
-    return model.score(cells).agg(or_zero(F.sum(count)).alias("ratings"), rmse.alias("rmse")).first()
+    ratings = or_zero(F.sum(count)).alias("ratings")
+    return model.score(cells).agg(ratings, rmse.alias("rmse")).first()
 
 
 def search_parameters(
@@ -88,4 +89,5 @@ def search_parameters(
         results = pa.Table.from_pylist([fit.result() for fit in running], _TRIALS)
     trials = spark.createDataFrame(results)
     order = [F.asc_nulls_last("test_rmse"), "model_rank", F.desc("regularisation")]
-    return top_k(trials, len(running), order).withColumn("chosen", F.col("place") == 1).drop("place")
+    ranked = top_k(trials, len(results), order)
+    return ranked.select(*trials.columns, (F.col("place") == 1).alias("chosen"))

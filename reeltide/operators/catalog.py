@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.text import non_empty
-from reeltide.operators.frames import join_lookup, upsert
+from reeltide.operators.frames import upsert
+from reeltide.operators.joins import join_lookup, join_salted
 
 
 def catalog_entries(movies: DataFrame) -> DataFrame:
@@ -23,6 +24,12 @@ def with_category(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return _with_entry(rows, movies, "category")
 
 
+def categorise_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """As `with_category`, for stored ratings that have not been summed up per movie."""
+    categories = catalog_entries(movies).select("movie_id", "category")
+    return join_salted(ratings, categories, "movie_id", "left")
+
+
 def with_every_title(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The plain left join to the catalog: a row appears once per catalog row of its movie."""
     titled = rows.join(movies.select("movie_id", "title"), "movie_id", "left")

@@ -125,7 +125,8 @@ def _type_index(value: Column) -> Column:
 
 
 def _after_header(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") > 1)
+    """Lines without a number all stay; a header among them fails the check of its id."""
+    return lines.where(~F.col("line_no").eqNullSafe(1))
 
 
 def _value(index: int) -> Column:

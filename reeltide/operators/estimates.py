@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
-from reeltide.operators.catalog import with_category
+from reeltide.operators.catalog import categorise_ratings
 from reeltide.operators.exploration import sparsity
 from reeltide.operators.frames import both_sides
 from reeltide.operators.ratings import with_month
@@ -22,7 +22,7 @@ _QUANTILE_ACCURACY = 10_000
 
 def category_reach(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per category and UTC month: its ratings, and its raters in that month and so far."""
-    months = with_category(with_month(ratings), movies).groupBy("category", "month_start").agg(
+    months = categorise_ratings(with_month(ratings), movies).groupBy("category", "month_start").agg(
         F.count("*").alias("rating_count"),
         F.hll_sketch_agg("user_id", _REACH_BITS).alias("raters"),
     )

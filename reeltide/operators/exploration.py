@@ -1,7 +1,7 @@
 """Exploration of the ratings by category, movie, user and month.
 
-Every operator expects valid ratings and the raw catalog. Ratings are aggregated before they are
-shuffled or joined, so one blockbuster or one tireless user never fills a task.
+Every operator expects valid ratings and the raw catalog. Ratings are summed up before they are
+shuffled, or else salted, so one blockbuster or one tireless user never fills a task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
-from reeltide.operators.catalog import catalog_entries, with_category
+from reeltide.operators.catalog import catalog_entries, categorise_ratings, with_category
 from reeltide.operators.clicks import clicks_per_movie
 from reeltide.operators.frames import both_sides, side_by_side, total_of
 from reeltide.operators.ranking import TIE_DECIMALS, place_by_count, top_k
@@ -54,7 +54,7 @@ def movie_reputation(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: how much and how generously they rate, and their most rated category."""
-    tastes = with_category(ratings, movies).groupBy("user_id", "category").agg(
+    tastes = categorise_ratings(ratings, movies).groupBy("user_id", "category").agg(
         *_tally(),
         F.count_distinct("movie_id").alias("movie_count"),
         F.min("rating").alias("min_rating"),
@@ -170,7 +170,7 @@ def long_tail(ratings: DataFrame) -> DataFrame:
 
 def category_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and category: share of their ratings, its lift over everyone's, and the mean gap."""
-    categorised = with_category(ratings, movies).where(F.col("category").isNotNull())
+    categorised = categorise_ratings(ratings, movies).where(F.col("category").isNotNull())
     tastes = categorised.groupBy("user_id", "category").agg(*_tally())
     sizes = materialize(categorised.groupBy("category").agg(F.count("*").alias("size")))
     usual = sizes.select("category", (F.col("size") / total_of(sizes, "size")).alias("usual_share"))
@@ -208,7 +208,7 @@ def dimension_reports(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFr
     one category: totals per movie, and totals per user and category.
     """
     cells = rating_cells(ratings).select("user_id", "movie_id", "rating_count", "rating_sum")
-    cells = with_category(materialize(cells), movies).withColumn("pair_count", F.lit(1))
+    cells = categorise_ratings(materialize(cells), movies).withColumn("pair_count", F.lit(1))
     sums = [F.sum(name).alias(name) for name in ("rating_count", "rating_sum", "pair_count")]
     per_movie = materialize(cells.groupBy("movie_id", "category").agg(*sums))
     per_taste = materialize(cells.groupBy("user_id", "category").agg(*sums))
@@ -248,4 +248,5 @@ def _tally() -> list[Column]:
 def _pooled() -> list[Column]:
     """Count and mean of the ratings behind several tallies."""
     count = F.sum("rating_count")
-    return [or_zero(count).alias("rating_count"), (F.sum("rating_sum") / count).alias("mean_rating")]
+    mean = F.sum("rating_sum") / count
+    return [or_zero(count).alias("rating_count"), mean.alias("mean_rating")]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.numbers import or_zero
+
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
@@ -19,21 +21,9 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
-) -> DataFrame:
-    """Join rows, in which one key may be very hot, to a lookup with few rows per key.
-
-    Spark broadcasts the lookup if it measures small, and otherwise splits hot partitions of `rows`
-    over many tasks. It only splits a join that reads straight from two shuffles, which the join to
-    an aggregate on the same key does not; rebalancing the lookup gives the plan that shape.
-    """
-    return rows.join(lookup.hint("rebalance"), on, how)
-
-
 def total_of(rows: DataFrame, value: Column | str) -> Column:
-    """The sum of `value` over all the rows, for use in any expression."""
-    return rows.agg(F.sum(value)).scalar()
+    """The sum of `value` over all the rows, 0 if there are none, for use in any expression."""
+    return rows.agg(or_zero(F.sum(value))).scalar()
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -41,6 +31,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named frames, with each frame's name in a first `column`."""
+    return stack(*(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items()))
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     rows = stack(*summaries)
@@ -49,13 +44,11 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """A table per `user_id` and one per `movie_id` as one table per (side, member_id)."""
-
-    def labelled(side: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(side).alias("side"), "*").withColumnRenamed(
-            f"{side}_id", "member_id"
-        )
-
-    return stack(labelled("user", users), labelled("movie", movies))
+    sides = {
+        "user": users.withColumnRenamed("user_id", "member_id"),
+        "movie": movies.withColumnRenamed("movie_id", "member_id"),
+    }
+    return stack_labelled("side", sides)
 
 
 def one_side(members: DataFrame, side: str) -> DataFrame:

@@ -1,39 +1,47 @@
 """The most clicked movies from a summary of fixed size (Misra and Gries 1982).
 
-A summary of k counters underestimates a movie by at most 1/(k + 1) of all clicks, however they
-were ordered and batched (Agarwal et al. 2012, "Mergeable summaries"). It is a table of one row,
-with the counters and the exact number of clicks.
+A summary is one row: the counters, the exact number of clicks, and the most by which a movie is
+undercounted. With k counters that is at most 1/(k + 1) of the clicks, however they were ordered
+and batched (Agarwal et al. 2012, "Mergeable summaries").
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
 from reeltide.operators.frames import stack, total_of
 from reeltide.operators.leaderboards import most_clicked_first, movie_totals
 
-SUMMARY = "counters array<struct<movie_id: bigint, click_count: bigint>>, total_clicks bigint"
+SUMMARY = (
+    "counters array<struct<movie_id: bigint, click_count: bigint>>, "
+    "total_clicks bigint, undercount bigint"
+)
 COUNTERS = 1000
 
 
 def merge_summary(summary: DataFrame, counts: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Add further clicks per movie to a summary, which may be empty."""
+    """Add further clicks per movie to a summary, which may have no row yet."""
     merged = movie_totals(stack(summary.select(F.inline("counters")), counts))
     largest = merged.orderBy(*most_clicked_first()).limit(counters + 1)
-    cut = or_zero(F.when(F.count("*") > counters, F.min("click_count")))
     gathered = largest.agg(
-        F.collect_list(F.struct("movie_id", "click_count")).alias("counters"), cut.alias("cut")
+        F.collect_list(F.struct("movie_id", "click_count")).alias("counters"),
+        or_zero(F.when(F.count("*") > counters, F.min("click_count"))).alias("cut"),
     )
-    kept = F.filter("counters", lambda counter: counter["click_count"] > F.col("cut"))
-    lowered = F.transform(
-        kept, lambda counter: counter.withField("click_count", counter["click_count"] - F.col("cut"))
+
+    def lowered(counter: Column) -> Column:
+        return counter.withField("click_count", counter["click_count"] - F.col("cut"))
+
+    kept = F.filter(F.transform("counters", lowered), lambda counter: counter["click_count"] > 0)
+    return gathered.select(
+        kept.alias("counters"),
+        (total_of(summary, "total_clicks") + total_of(counts, "click_count")).alias("total_clicks"),
+        (total_of(summary, "undercount") + F.col("cut")).alias("undercount"),
     )
-    total = or_zero(total_of(summary, "total_clicks")) + or_zero(total_of(counts, "click_count"))
-    return gathered.select(lowered.alias("counters"), total.alias("total_clicks"))
 
 
-def heavy_hitters(summary: DataFrame, share: float = 0.01, counters: int = COUNTERS) -> DataFrame:
-    """All movies with `share` of the clicks, and maybe some within the summary's error of it."""
-    movies = summary.select(F.inline("counters"), "total_clicks")
-    heavy = movies.where(F.col("click_count") >= F.col("total_clicks") * (share - 1 / counters))
-    return heavy.withColumnRenamed("click_count", "estimated_clicks")
+def heavy_hitters(summary: DataFrame, share: float) -> DataFrame:
+    """Every counted movie that may have `share` of all clicks."""
+    movies = summary.select(F.inline("counters"), "total_clicks", "undercount")
+    at_most = F.col("click_count") + F.col("undercount")
+    heavy = movies.where(at_most >= F.floor(F.col("total_clicks") * share))
+    return heavy.select("movie_id", F.col("click_count").alias("estimated_clicks"), "total_clicks")

@@ -58,7 +58,9 @@ def daily_boards(clicks: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     return boards.join(day_before, ["click_day", "movie_id"], "left")
 
 
-def compare_boards(previous: DataFrame, current: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def compare_boards(
+    previous: DataFrame, current: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Set two boards side by side per place; `changed` tells where movie or count differ."""
     keys = [*within, "place"]
     before = previous.select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import or_zero
 from reeltide.functions.times import utc_hour
 from reeltide.operators.clicks import ADDRESS
-from reeltide.operators.frames import join_lookup, stack
+from reeltide.operators.frames import stack_labelled
+from reeltide.operators.joins import join_lookup
 from reeltide.operators.ranking import number_rows
 from reeltide.operators.ratings import has_ids, is_on_scale
 from reeltide.sources.scratch import materialize
@@ -20,11 +21,8 @@ _DELAY_PERCENTILES = {"median_delay": 50, "p99_delay": 99}
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) for each of the named tables."""
-    counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    ]
-    return stack(*counts)
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    return stack_labelled("table_name", counts)
 
 
 def input_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -129,7 +127,10 @@ def _delay_percentiles(delays: DataFrame) -> DataFrame:
     seconds = seconds.withColumns(
         {"total": F.sum(size).over(hour), "before": F.sum(size).over(hour.orderBy("second")) - size}
     )
-    crossings = [~reaches(before, p) & reaches(before + size, p) for p in _DELAY_PERCENTILES.values()]
+    crossings = [
+        ~reaches(before, percent) & reaches(before + size, percent)
+        for percent in _DELAY_PERCENTILES.values()
+    ]
     deciding = seconds.where(F.array_contains(F.array(*crossings), True)).drop("size")
     close = join_lookup(delays, deciding, band, "inner").withColumn(
         "so_far", before + F.sum(size).over(Window.partitionBy(band).orderBy("delay"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.operators.frames import join_lookup
+from reeltide.operators.joins import join_lookup
 from reeltide.sources.scratch import materialize
 
 # Computed scores are compared to this many decimals, so that the order of a sum decides no tie.

@@ -11,6 +11,8 @@ PAIR = ["user_id", "movie_id"]
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 # Plausible epoch seconds end with the year 2099; larger times are usually milliseconds.
 LAST_PLAUSIBLE_SECOND = 4_102_444_799
+# Running sums are decimals, so that taking a rating out again leaves no rounding error behind.
+EXACT_SUM = "decimal(38, 18)"
 
 
 def is_on_scale(rating: Column) -> Column:
@@ -75,3 +77,19 @@ def merge_ratings(history: DataFrame, delivery: DataFrame) -> DataFrame:
     merged = valid_ratings(versions).groupBy(PAIR).agg(winner, F.count("*").alias("versions"))
     source = F.when(F.col("winner.delivered"), "delivery").otherwise("history").alias("source")
     return merged.select(*PAIR, "winner.rating", "winner.rated_at", source, "versions")
+
+
+def replace_votes(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Movies' (rater_count, rating_sum, mean_rating) with the `old` votes out and the `new` in."""
+
+    def signed(votes: DataFrame, sign: int) -> DataFrame:
+        value = (F.col("rating") * sign).cast(EXACT_SUM)
+        return votes.select("movie_id", F.lit(sign).alias("rater_count"), value.alias("rating_sum"))
+
+    raters, total = F.sum("rater_count"), F.sum("rating_sum")
+    movies = stack(totals, signed(old, -1), signed(new, 1)).groupBy("movie_id")
+    return movies.agg(
+        raters.alias("rater_count"),
+        total.alias("rating_sum"),
+        (total.cast("double") / raters).alias("mean_rating"),
+    )

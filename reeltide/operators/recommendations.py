@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import is_finite, or_zero, rounded_key
 from reeltide.operators.clicks import clicks_per_movie
 from reeltide.operators.frames import stack
+from reeltide.operators.joins import join_salted
 from reeltide.operators.leaderboards import most_clicked_first
 from reeltide.operators.ranking import number_rows, top_k
 from reeltide.operators.ratings import PAIR
@@ -45,9 +46,9 @@ def rank_lists(lists: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     entries = F.col("entries")
     ranked = lists.select("user_id", best_first(F.col("recs")).alias("entries"))
     ranked = ranked.select("*", F.posexplode(leading_movies(entries, k)).alias("index", "movie_id"))
-    best = F.element_at(entries, F.array_position(entries["movie_id"], F.col("movie_id")).cast("int"))
-    rank = (F.col("index") + 1).alias("rec_rank")
-    return ranked.select("user_id", rank, "movie_id", best["score"].alias("score"))
+    first_entry = F.array_position(entries["movie_id"], F.col("movie_id")).cast("int")
+    score = F.element_at(entries, first_entry)["score"].alias("score")
+    return ranked.select("user_id", (F.col("index") + 1).alias("rec_rank"), "movie_id", score)
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def fill_with_trending(
     chart = number_rows(clicks_per_movie(clicks), most_clicked_first())
     chart = materialize(chart.select("movie_id", "place"))
     known = stack(ratings.select(PAIR), lists.select("user_id"), personal)
-    known = known.where(F.col("user_id").isNotNull()).join(chart, "movie_id", "left")
+    known = join_salted(known.where(F.col("user_id").isNotNull()), chart, "movie_id", "left")
     # Place 0 opens the gap before a user's first taken place.
     places = F.explode(F.array_compact(F.array(F.lit(0), "place"))).alias("place")
     taken = known.select("user_id", "rec_rank", places).groupBy("user_id", "place").agg(

@@ -30,23 +30,24 @@ def hot_spells(slots: DataFrame, gap_seconds: int = GAP_SECONDS, min_clicks: int
     Each day is united by itself. Only stretches near midnight go on to meet those of other days.
     """
     days = slots.withColumn("day", span_number("first_click", DAY_SECONDS))
-    stretches = _unite(days, "day", gap_seconds)
+    stretches = _unite(days, gap_seconds)
     # The day before may end with a slot that reaches one gap into this day.
     midnight, margin = F.col("day") * DAY_SECONDS, 2 * gap_seconds
     inside_day = (F.unix_seconds("first_click") > midnight + margin) & (
         F.unix_seconds("last_click") < midnight + DAY_SECONDS - margin
     )
-    regrouped = stretches.withColumn("day", F.when(inside_day, F.col("day")))
-    spells = _unite(regrouped, "day", gap_seconds)
-    return spells.where(F.col("click_count") >= min_clicks).drop("day")
+    is_hot = F.col("click_count") >= min_clicks
+    kept = stretches.where(is_hot | ~inside_day).withColumn("day", F.when(inside_day, F.col("day")))
+    return _unite(kept, gap_seconds).where(is_hot).drop("day")
 
 
-def _unite(stretches: DataFrame, within: str, gap_seconds: int) -> DataFrame:
-    timeline = Window.partitionBy("movie_id", within).orderBy("first_click")
+def _unite(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge the neighbouring stretches of each movie and `day`, null being one more such group."""
+    timeline = Window.partitionBy("movie_id", "day").orderBy("first_click")
     pause = F.unix_micros("first_click") - F.unix_micros(F.lag("last_click").over(timeline))
     marked = stretches.withColumn("opens", pause > gap_seconds * 1_000_000)
     numbered = marked.withColumn("spell", F.count_if("opens").over(timeline))
-    united = numbered.groupBy("movie_id", within, "spell").agg(
+    united = numbered.groupBy("movie_id", "day", "spell").agg(
         F.min("first_click").alias("first_click"),
         F.max("last_click").alias("last_click"),
         F.sum("click_count").alias("click_count"),

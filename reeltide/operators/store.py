@@ -16,6 +16,7 @@ from reeltide.functions.text import matches, non_empty
 from reeltide.functions.times import utc_hour
 from reeltide.operators.catalog import with_title
 from reeltide.operators.frames import upsert, with_parsed
+from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import number_rows
 from reeltide.operators.recommendations import (
     LIST_SIZE,
@@ -91,7 +92,7 @@ def list_users(store: DataFrame) -> DataFrame:
 def lookup(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer (request_id, user_key) rows with the entries as the page shows them."""
     asked = requests.select("request_id", requested_key(F.col("user_key")))
-    return _as_shown(asked.join(store, "row_key").select("request_id", "packed"))
+    return _as_shown(join_salted(asked, store, "row_key").select("request_id", "packed"))
 
 
 def lookup_user(store: DataFrame, user_key: str) -> DataFrame:
@@ -113,7 +114,8 @@ def lookup_outcomes(store: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("entries") == 0, "empty")
         .otherwise("served")
     )
-    return with_parsed(answered, entries=entries).groupBy("hour_start", outcome.alias("outcome")).agg(
+    answered = with_parsed(answered, entries=entries)
+    return answered.groupBy("hour_start", outcome.alias("outcome")).agg(
         F.sum("requests").alias("request_count"),
         F.sum(F.col("requests") * F.col("entries")).alias("entry_count"),
     )

@@ -20,7 +20,8 @@ SELECT source, file_name, column_no, column_name,
             WHEN count(try_cast(cell AS BIGINT)) THEN 'bigint'
             ELSE 'double'
         END
-        WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+        WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(cell) AS value_count

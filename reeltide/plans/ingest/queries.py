@@ -1,14 +1,13 @@
 """Queries that take in deliveries and click messages, and audit them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.jobs import ingest
 from reeltide.operators import quality
 from reeltide.operators.clicks import parse_clicks
 from reeltide.operators.deliveries import infer_column_types
-from reeltide.operators.frames import stack
+from reeltide.operators.frames import stack_labelled
 from reeltide.sources.datasets import load, table_path
 from reeltide.sources.scratch import scratch_path
 
@@ -39,11 +38,9 @@ def click_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, to spot files that break the declared schema."""
-    inferred = [
-        infer_column_types(load(spark, data_dir, name)).select(F.lit(name).alias("source"), "*")
-        for name in ("rating_lines", "movie_lines")
-    ]
-    return stack(*inferred)
+    deliveries = ("rating_lines", "movie_lines")
+    inferred = {name: infer_column_types(load(spark, data_dir, name)) for name in deliveries}
+    return stack_labelled("source", inferred)
 
 
 def ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:

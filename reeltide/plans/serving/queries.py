@@ -50,7 +50,8 @@ def store_title_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user's list would change if the run were published."""
-    return refresh_diff(load(spark, data_dir, "rec_store"), load(spark, data_dir, "candidate_lists"))
+    lists = load(spark, data_dir, "candidate_lists")
+    return refresh_diff(load(spark, data_dir, "rec_store"), lists)
 
 
 def recs_flatten_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def recs_nest_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recs_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run in one row: its size, its catalog coverage and the active users it leaves out."""
-    ratings, movies = valid_ratings(load(spark, data_dir, "ratings")), load(spark, data_dir, "movies")
-    return evaluation.run_summary(_top_three(spark, data_dir), ratings, movies)
+    ratings, movies = load(spark, data_dir, "ratings"), load(spark, data_dir, "movies")
+    return evaluation.run_summary(_top_three(spark, data_dir), valid_ratings(ratings), movies)
 
 
 def recs_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

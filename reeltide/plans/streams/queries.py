@@ -6,17 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide import schemas
 from reeltide.functions.times import DAY_SECONDS, span_number
 from reeltide.jobs.trending import run_trending_path
-from reeltide.operators.heavy_hitters import heavy_hitters
 from reeltide.operators.snapshots import compare_snapshots, served_growth
-from reeltide.operators.spells import hot_spells
 from reeltide.sources.datasets import load, table_path
 from reeltide.sources.ranking_tables import FolderRankingTable
 from reeltide.sources.scratch import Scratch, scratch_path
 from reeltide.streaming import clicks, lookups, ratings, trending
-from reeltide.streaming.freshness import measure_freshness
 from reeltide.streaming.replay import Replay, StreamJob, by_arrival, equal_spans, replay
 
 RESTART_AT = datetime(2025, 3, 13, tzinfo=timezone.utc)
@@ -25,7 +21,7 @@ RESTART_AT = datetime(2025, 3, 13, tzinfo=timezone.utc)
 def trending_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last snapshot that the live trending job stores for the click topic."""
     target = _replay_clicks(trending.start_trending, spark, data_dir)
-    return FolderRankingTable(spark, target).latest()
+    return trending.read_latest_snapshot(spark, target)
 
 
 def trending_stream_restart(
@@ -62,19 +58,19 @@ def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-long windows starting every quarter hour, kept current by upserts."""
     job = partial(trending.start_window_upsert, window="1 hour", slide="15 minutes")
-    return trending.current_windows_table(spark, _replay_clicks(job, spark, data_dir)).read()
+    return trending.read_current_windows(spark, _replay_clicks(job, spark, data_dir))
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that trending with bounded memory has closed, after waiting ten minutes."""
     target = _replay_clicks(trending.start_closed_windows, spark, data_dir)
-    return spark.read.schema(schemas.WINDOW_COUNTS).parquet(target)
+    return trending.read_closed_windows(spark, target)
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending categories: streamed clicks per sliding window and catalog category."""
     job = partial(trending.start_category_windows, catalog=table_path(data_dir, "movies"))
-    return trending.category_windows_table(spark, _replay_clicks(job, spark, data_dir)).read()
+    return trending.read_category_windows(spark, _replay_clicks(job, spark, data_dir))
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,32 +87,26 @@ def stream_click_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hot_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of five or more clicks on a movie without a pause of over ten seconds."""
     target = _replay_clicks(clicks.start_spell_tracking, spark, data_dir)
-    return hot_spells(clicks.click_slots_table(spark, target).read())
+    return clicks.read_hot_spells(spark, target)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with about one percent of the streamed clicks or more, from a fixed summary."""
     target = _replay_clicks(clicks.start_heavy_hitters, spark, data_dir)
-    return heavy_hitters(clicks.read_click_summary(spark, target))
-
-
-def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay, rates, backlog and state per batch when the topic's traffic hits the trending job."""
-    return measure_freshness(load(spark, data_dir, "click_messages"), scratch_path(spark))
+    return clicks.read_heavy_hitters(spark, target)
 
 
 def stream_movie_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's raters and mean current rating after the rating files have streamed in."""
     target = _replay_ratings(ratings.start_reputation, spark, data_dir)
-    return ratings.reputation_table(spark, target).read().drop("rating_sum")
+    return ratings.read_reputation(spark, target)
 
 
 def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's top three from the saved movie vectors, refreshed as their ratings stream in."""
     vectors = table_path(data_dir, "movie_vectors")
     job = partial(ratings.start_recommendation_refresh, movie_vectors=vectors)
-    lists = ratings.refreshed_lists_table(spark, _replay_ratings(job, spark, data_dir)).read()
-    return lists.select("user_id", F.inline("recs"))
+    return ratings.read_refreshed_lists(spark, _replay_ratings(job, spark, data_dir))
 
 
 def stream_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +114,7 @@ def stream_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load(spark, data_dir, "rec_requests")
     job = partial(lookups.start_lookup_outcomes, store=table_path(data_dir, "rec_store"))
     target = replay(job, requests, equal_spans(requests, F.unix_micros("requested_at")))
-    return lookups.outcomes_table(spark, target).read()
+    return lookups.read_lookup_outcomes(spark, target)
 
 
 def _replay_clicks(job: StreamJob, spark: SparkSession, data_dir: str) -> str:

@@ -6,6 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
@@ -18,8 +23,8 @@ SQL_DEFAULTS = {
 def build_session(
     name: str = "reeltide", master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Whatever `config` or the cluster sets wins over the defaults."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    """Start or reuse a session. `config` overrides all settings, the cluster the SQL defaults."""
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()

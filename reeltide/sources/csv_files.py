@@ -1,11 +1,14 @@
 """Headed UTF-8 CSV files of ratings, catalog entries and clicks."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltide import schemas
 from reeltide.sources.scratch import materialize
+from reeltide.sources.topics import stream_folder
 
 _DIALECT = {
     "header": True,
@@ -43,7 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     `path` names text files, or a `.parquet` table that already holds their lines. A large file is
     read in many splits at once; only the splits' line counts meet to work out the line numbers.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _holds_lines(path):
         return spark.read.schema(schemas.LINES).parquet(path)
     split = ["file_path", "file_block_start"]
     lines = materialize(
@@ -60,6 +63,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, split).select("file_name", line_no, "line_text")
 
 
+def stream_lines(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """As `read_lines`, for files that keep arriving in a folder. Lines of text get no number."""
+    if _holds_lines(path):
+        return stream_folder(spark, path, schemas.LINES, options)
+    no_number = F.lit(None).cast("bigint").alias("line_no")
+    lines = spark.readStream.options(**options).text(path)
+    return lines.select("_metadata.file_name", no_number, F.col("value").alias("line_text"))
+
+
+def _holds_lines(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _read(spark: SparkSession, path: str, schema: str, infer: bool, options: dict) -> DataFrame:
     """Read with inferred types, or with the declared ones and without the lines that break them."""
     declared = StructType.fromDDL(schema)

@@ -26,9 +26,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names inside the folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
+        # One call into the JVM, as a stream's table can have many thousands of parts.
+        lister = self.spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
+        paths = lister.globPath(self._system, (self / "*")._location).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in paths.splitlines())
 
     def create(self) -> None:
         if not self._system.mkdirs(self._location):

@@ -6,6 +6,7 @@ Whatever is stored here survives the loss of any executor.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,10 @@ class Scratch(Folder):
         """An unused path inside the folder."""
         return f"{self.path}/{uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write the rows and read them back: no lineage, and a size that the optimizer knows."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

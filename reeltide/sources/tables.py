@@ -19,7 +19,8 @@ from reeltide.sources.files import Folder
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    fields = StructType.fromDDL(schema)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(nulls).limit(0)
 
 
@@ -82,6 +83,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.versions.numbers())
 
+    def read(self, schema: str) -> DataFrame:
+        """The newest version; no rows before the first."""
+        return self.versions.latest(schema)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version and return it as read back. `rows` may read the current one."""
         if any(name.endswith(".parquet") for name in self.versions.folder.names()):
@@ -103,9 +108,10 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 def read_or_seed(spark: SparkSession, path: str, seed_from: str | None, schema: str) -> DataFrame:
     """The versioned table at `path`; before its first version, the table `seed_from` or no rows."""
-    if seed_from and not VersionedTable(spark, path).exists():
+    table = VersionedTable(spark, path)
+    if seed_from and not table.exists():
         return read_table(spark, seed_from, schema)
-    return VersionedTable(spark, path).versions.latest(schema)
+    return table.read(schema)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -146,7 +152,7 @@ class KeyedTable:
         """The table as it was before a batch (now, by default), for all or the `matching` keys."""
         rows = self.batches.read(self._live_batches(before), self.schema)
         if matching is not None:
-            wanted = matching.select(self.keys)
+            wanted = matching.select(self.keys).distinct()
             rows = rows.join(wanted, self.keys, "left_semi").select(rows.columns)
         return self._merge(rows)
 

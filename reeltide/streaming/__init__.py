@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-Each `start_*` function takes a `StreamSetup` and returns the running query. All of them resume from
-their checkpoint after a stop, fail on a write error, and store a batch that is delivered twice once.
+Each `start_*` function returns the running query, and the `read_*` function after it returns what
+the job has stored so far. All jobs with a `StreamSetup` resume from their checkpoint after a stop,
+fail on a write error, and store a batch that is delivered twice only once.
 """

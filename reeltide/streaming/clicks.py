@@ -10,13 +10,19 @@ from reeltide import schemas
 from reeltide.functions.times import utc_date
 from reeltide.operators.catalog import with_title
 from reeltide.operators.clicks import ADDRESS, clicks_per_movie
-from reeltide.operators.heavy_hitters import COUNTERS, SUMMARY, merge_summary
-from reeltide.operators.leaderboards import BOARD_SIZE, compare_boards, leaderboard
-from reeltide.operators.spells import GAP_SECONDS, click_slots
+from reeltide.operators.heavy_hitters import COUNTERS, SUMMARY, heavy_hitters, merge_summary
+from reeltide.operators.leaderboards import BOARD_SIZE, leaderboard
+from reeltide.operators.spells import click_slots, hot_spells
 from reeltide.sources.files import Folder
-from reeltide.sources.tables import KeyedTable, NumberedParts, VersionedTable, empty_table, read_table
-from reeltide.streaming.runner import StreamSetup, start_batches
-from reeltide.streaming.trending import click_stream, start_upserts
+from reeltide.sources.tables import (
+    KeyedTable,
+    NumberedParts,
+    VersionedTable,
+    empty_table,
+    read_table,
+)
+from reeltide.streaming.runner import StreamSetup, start_batches, start_upserts
+from reeltide.streaming.trending import click_stream
 
 _BOARD = "place int, movie_id bigint, title string, click_count bigint, medal string"
 _ARCHIVE = (
@@ -27,11 +33,6 @@ _SLOTS = (
 )
 
 
-def read_live_board(spark: SparkSession, path: str) -> DataFrame:
-    """The newest whole board that `start_live_board` has stored."""
-    return VersionedTable(spark, path).versions.latest(_BOARD)
-
-
 def start_live_board(
     spark: SparkSession, setup: StreamSetup, catalog: str, size: int = BOARD_SIZE
 ) -> StreamingQuery:
@@ -39,16 +40,17 @@ def start_live_board(
     table = VersionedTable(spark, setup.target)
 
     def refresh(totals: DataFrame, _batch_id: int) -> None:
-        stored, board = read_live_board(spark, setup.target), leaderboard(totals, size)
-        if not compare_boards(stored, board).where("changed").isEmpty():
-            titled = with_title(board, read_table(spark, catalog, schemas.MOVIES))
-            table.replace(titled.select(stored.columns))
+        stored, movies = table.read(_BOARD), read_table(spark, catalog, schemas.MOVIES)
+        board = with_title(leaderboard(totals, size), movies).select(stored.columns)
+        if set(board.take(size)) != set(stored.take(size + 1)):
+            table.replace(board)
 
-    return start_batches(clicks_per_movie(click_stream(spark, setup)), refresh, setup, mode="complete")
+    totals = clicks_per_movie(click_stream(spark, setup))
+    return start_batches(totals, refresh, setup, mode="complete")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_ARCHIVE).parquet(path)
+def read_live_board(spark: SparkSession, path: str) -> DataFrame:
+    return VersionedTable(spark, path).read(_BOARD)
 
 
 def start_archive(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -62,42 +64,27 @@ def start_archive(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     archive.create()
 
     def append(clicks: DataFrame, _batch_id: int) -> None:
-        new = clicks.dropDuplicates(ADDRESS).join(_archived_near(clicks, archive), ADDRESS, "anti")
-        new.hint("rebalance", "click_day").write.parquet(archive.path, "append", "click_day")
+        new = clicks.distinct().join(_archived_near(clicks, archive), ADDRESS, "left_anti")
+        by_day = new.hint("rebalance", "click_day").write.partitionBy("click_day")
+        by_day.mode("append").parquet(archive.path)
 
     day = utc_date("click_time").alias("click_day")
     clicks = click_stream(spark, setup).select(*ADDRESS, "movie_id", "click_time", day)
     return start_batches(clicks, append, setup)
 
 
-def _archived_near(clicks: DataFrame, archive: Folder) -> DataFrame:
-    """The only archived rows that can be copies of these clicks: same days, same offset range."""
-    days, first, last = clicks.agg(
-        F.collect_set(F.col("click_day").cast("string")), F.min("msg_offset"), F.max("msg_offset")
-    ).first()
-    folders = sorted({f"click_day={day}" for day in days} & set(archive.names()))
-    if not folders:
-        return empty_table(archive.spark, _ARCHIVE)
-    reader = archive.spark.read.schema(_ARCHIVE).option("basePath", archive.path)
-    rows = reader.parquet(*(f"{archive.path}/{name}" for name in folders))
-    return rows.where(F.col("msg_offset").between(first, last))
-
-
-def click_slots_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _SLOTS, ["movie_id", "slot"])
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_ARCHIVE).parquet(path)
 
 
-def start_spell_tracking(
-    spark: SparkSession, setup: StreamSetup, gap_seconds: int = GAP_SECONDS
-) -> StreamingQuery:
-    """Keep the stretches of attention up to date that `hot_spells` unites into spells."""
-    slots = click_slots(click_stream(spark, setup), gap_seconds)
-    return start_upserts(slots, click_slots_table(spark, setup.target), setup)
+def start_spell_tracking(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
+    """Track spells of unbroken attention on a movie. A late click may lengthen or unite them."""
+    slots = click_slots(click_stream(spark, setup))
+    return start_upserts(slots, _slots(spark, setup.target), setup)
 
 
-def read_click_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The newest summary that `start_heavy_hitters` has stored."""
-    return NumberedParts(spark, path, "batch_id").latest(SUMMARY)
+def read_hot_spells(spark: SparkSession, path: str, min_clicks: int = 5) -> DataFrame:
+    return hot_spells(_slots(spark, path).read(), min_clicks=min_clicks)
 
 
 def start_heavy_hitters(
@@ -112,3 +99,24 @@ def start_heavy_hitters(
 
     clicks = click_stream(spark, setup).select("movie_id")
     return start_batches(clicks, merge, setup, target_filled=bool(summaries.numbers()))
+
+
+def read_heavy_hitters(spark: SparkSession, path: str, share: float = 0.01) -> DataFrame:
+    return heavy_hitters(NumberedParts(spark, path, "batch_id").latest(SUMMARY), share)
+
+
+def _slots(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _SLOTS, ["movie_id", "slot"])
+
+
+def _archived_near(clicks: DataFrame, archive: Folder) -> DataFrame:
+    """The only archived rows that can be copies of these clicks: same days, same offset range."""
+    days, first, last = clicks.agg(
+        F.collect_set("click_day").cast("array<string>"), F.min("msg_offset"), F.max("msg_offset")
+    ).first()
+    folders = sorted({f"click_day={day}" for day in days} & set(archive.names()))
+    if not folders:
+        return empty_table(archive.spark, _ARCHIVE)
+    reader = archive.spark.read.schema(_ARCHIVE).option("basePath", archive.path)
+    rows = reader.parquet(*(f"{archive.path}/{name}" for name in folders))
+    return rows.where(F.col("msg_offset").between(first, last))

@@ -13,10 +13,8 @@ from pyspark.sql.types import StructType
 from reeltide.functions.numbers import or_zero
 from reeltide.operators.quality import FRESHNESS_GOAL_SECONDS
 from reeltide.reporting import report
-from reeltide.sources.scratch import Scratch
 from reeltide.sources.tables import NumberedParts
 from reeltide.sources.topics import FolderTopic, KafkaTopic, open_topic
-from reeltide.streaming.replay import REPLAY_BATCHES, WITHOUT_PAUSE, by_arrival
 from reeltide.streaming.runner import StreamSetup
 from reeltide.streaming.trending import ARRIVALS, start_trending
 
@@ -37,15 +35,23 @@ class FreshnessMonitor:
         self.log = NumberedParts(topic.spark, log, "batch_id")
         self.messages_seen = 0
         self._last_batch = -1
+        self._last_report: str | None = None
 
     def watch(self, until_messages: float = float("inf")) -> None:
         """Log batches as they finish, until the query ends or has read so many messages."""
         ended = False
         while not ended and self.messages_seen < until_messages:
             ended = self.query.awaitTermination(_POLL_SECONDS)
-            for progress in self.query.recentProgress:
-                if progress.numInputRows and progress.batchId > self._last_batch:
-                    self._record(progress)
+            for progress in self._unlogged_batches():
+                self._record(progress)
+
+    def _unlogged_batches(self) -> list[StreamingQueryProgress]:
+        latest = self.query.lastProgress
+        if not latest or latest.timestamp == self._last_report:
+            return []
+        self._last_report = latest.timestamp
+        batches = (progress for progress in self.query.recentProgress if progress.numInputRows)
+        return [progress for progress in batches if progress.batchId > self._last_batch]
 
     def _record(self, progress: StreamingQueryProgress) -> None:
         arrivals, state = progress.observedMetrics[ARRIVALS], progress.stateOperators[0]
@@ -95,26 +101,3 @@ def run_monitored_trending(spark: SparkSession, setup: StreamSetup, log: str) ->
     finally:
         query.stop()
     return freshness_report(spark, log)
-
-
-def measure_freshness(messages: DataFrame, log: str, bursts: int = REPLAY_BATCHES) -> DataFrame:
-    """Send recorded traffic through a new trending job and report how fresh it stays.
-
-    Each burst is published while the job is still busy with the one before.
-    """
-    spark = messages.sparkSession
-    burst, published = by_arrival(messages, bursts), 0
-    with Scratch(spark) as scratch:
-        topic = FolderTopic(spark, source := scratch.new_path())
-        setup = StreamSetup(source, scratch.new_path(), scratch.new_path(), WITHOUT_PAUSE)
-        monitor = FreshnessMonitor(start_trending(spark, setup, debug_rows=0), topic, log)
-        try:
-            for number in range(bursts):
-                payloads = messages.where(burst == number).select("payload").toDF("message")
-                sent = topic.publish(payloads)
-                monitor.watch(until_messages=published)
-                published += sent
-            monitor.watch(until_messages=published)
-        finally:
-            monitor.query.stop()
-    return freshness_report(spark, log)

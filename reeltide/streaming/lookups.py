@@ -12,13 +12,9 @@ from reeltide.streaming.runner import StreamSetup, start_batches
 _OUTCOMES = "hour_start timestamp, outcome string, request_count bigint, entry_count bigint"
 
 
-def outcomes_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _OUTCOMES, ["hour_start", "outcome"], additive=True)
-
-
 def start_lookup_outcomes(spark: SparkSession, setup: StreamSetup, store: str) -> StreamingQuery:
     """Serve requests from the store as it is at each batch, and count their outcomes per hour."""
-    table = outcomes_table(spark, setup.target)
+    table = _outcomes(spark, setup.target)
 
     def serve(requests: DataFrame, batch_id: int) -> None:
         cells = read_table(spark, store, schemas.PACKED_STORE)
@@ -26,3 +22,11 @@ def start_lookup_outcomes(spark: SparkSession, setup: StreamSetup, store: str) -
 
     requests = stream_folder(spark, setup.source, schemas.REQUESTS, setup.source_options)
     return start_batches(requests.drop("request_id"), serve, setup, target_filled=table.exists())
+
+
+def read_lookup_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    return _outcomes(spark, path).read()
+
+
+def _outcomes(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _OUTCOMES, ["hour_start", "outcome"], additive=True)

@@ -1,4 +1,4 @@
-"""Streams of rating deliveries. The source is a folder in which Parquet files of lines arrive."""
+"""Streams of rating deliveries. The source is a folder in which ratings files arrive."""
 
 from __future__ import annotations
 
@@ -17,16 +17,14 @@ from reeltide.models.least_squares import (
 from reeltide.operators.deliveries import delivered_ratings
 from reeltide.operators.frames import stack
 from reeltide.operators.ranking import TIE_DECIMALS
-from reeltide.operators.ratings import PAIR, latest_ratings
+from reeltide.operators.ratings import EXACT_SUM, PAIR, latest_ratings, replace_votes
 from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations
+from reeltide.sources.csv_files import stream_lines
 from reeltide.sources.scratch import Scratch
 from reeltide.sources.tables import KeyedTable, read_table
-from reeltide.sources.topics import stream_folder
 from reeltide.streaming.runner import StreamSetup, start_batches
 
-# Sums are decimals, so that taking a replaced rating out again leaves no rounding error behind.
-_EXACT = "decimal(38, 18)"
-_REPUTATION = f"movie_id bigint, rater_count bigint, rating_sum {_EXACT}, mean_rating double"
+_TOTALS = f"movie_id bigint, rater_count bigint, rating_sum {EXACT_SUM}, mean_rating double"
 _LISTS = (
     "user_id bigint, rec_count int, "
     "recs array<struct<rec_rank: int, movie_id: bigint, score: double>>"
@@ -34,48 +32,32 @@ _LISTS = (
 
 
 def rating_stream(spark: SparkSession, setup: StreamSetup) -> DataFrame:
-    return delivered_ratings(stream_folder(spark, setup.source, schemas.LINES, setup.source_options))
-
-
-def reputation_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/movies", _REPUTATION, ["movie_id"])
+    return delivered_ratings(stream_lines(spark, setup.source, setup.source_options))
 
 
 def start_reputation(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Keep each movie's raters and mean rating current; a user's newer rating replaces the older.
 
-    A movie's totals move by the difference between its raters' old and new votes, so a blockbuster's
-    other votes are never added up again. Both tables are read as they were before the batch, which
-    makes a repeated batch come out the same.
+    A movie's totals move by the difference between its raters' old and new votes, so the other
+    votes of a blockbuster are never added up again. Both tables are read as they were before the
+    batch, which makes a repeated batch come out the same.
     """
     votes = KeyedTable(spark, f"{setup.target}/votes", schemas.RATINGS, PAIR)
-    movies = reputation_table(spark, setup.target)
+    movies = _movie_totals(spark, setup.target)
 
     def update(ratings: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            arrived = scratch.store(latest_ratings(ratings))
-            old = scratch.store(votes.read(before=batch_id, matching=arrived))
-            new = latest_ratings(stack(old, arrived))
-            totals = movies.read(before=batch_id, matching=arrived.select("movie_id").distinct())
+            old = scratch.store(votes.read(before=batch_id, matching=ratings))
+            new = latest_ratings(stack(old, ratings))
+            totals = movies.read(before=batch_id, matching=ratings)
             votes.upsert(new, batch_id)
-            movies.upsert(_moved_totals(totals, old, new), batch_id)
+            movies.upsert(replace_votes(totals, old, new), batch_id)
 
     return start_batches(rating_stream(spark, setup), update, setup, target_filled=votes.exists())
 
 
-def _moved_totals(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    def signed(votes: DataFrame, sign: int) -> DataFrame:
-        value = (F.col("rating") * sign).cast(_EXACT)
-        return votes.select("movie_id", F.lit(sign).alias("rater_count"), value.alias("rating_sum"))
-
-    moved = stack(totals, signed(old, -1), signed(new, 1)).groupBy("movie_id").agg(
-        F.sum("rater_count").alias("rater_count"), F.sum("rating_sum").alias("rating_sum")
-    )
-    return moved.withColumn("mean_rating", F.col("rating_sum").cast("double") / F.col("rater_count"))
-
-
-def refreshed_lists_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _LISTS, ["user_id"])
+def read_reputation(spark: SparkSession, path: str) -> DataFrame:
+    return _movie_totals(spark, path).read().drop("rating_sum")
 
 
 def start_recommendation_refresh(
@@ -89,9 +71,10 @@ def start_recommendation_refresh(
     """Refresh the lists of users who rate, from saved movie vectors and without retraining.
 
     The state per user is a fixed set of sums from which their vector is solved, not their history.
+    The sums hold only for these movie vectors, so a new model needs a new checkpoint and target.
     """
     movies = usable_vectors(read_table(spark, movie_vectors, schemas.MOVIE_VECTORS), rank)
-    table = refreshed_lists_table(spark, setup.target)
+    table = _lists(spark, setup.target)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         model = FactorModel(solve_members(changed, rank, regularisation), movies, rank)
@@ -99,3 +82,15 @@ def start_recommendation_refresh(
 
     moments = member_moments(single_cells(rating_stream(spark, setup)), movies, "user_id", rank)
     return start_batches(moments, refresh, setup, mode="update", target_filled=table.exists())
+
+
+def read_refreshed_lists(spark: SparkSession, path: str) -> DataFrame:
+    return _lists(spark, path).read().select("user_id", F.inline("recs"))
+
+
+def _movie_totals(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/movies", _TOTALS, ["movie_id"])
+
+
+def _lists(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _LISTS, ["user_id"])

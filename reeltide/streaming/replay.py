@@ -43,7 +43,7 @@ class Replay:
         self._spark = rows.sparkSession
         self._scratch = Scratch(self._spark)
         self._waiting = NumberedParts(self._spark, self._scratch.new_path(), "segment")
-        self._released = NumberedParts(self._spark, self._scratch.new_path(), "segment")
+        self._released = NumberedParts(self._spark, f"{self._scratch.path}/fed.parquet", "segment")
         self._released.folder.create()
         self._fed = 0
         staged = rows.withColumn("segment", batch).write.partitionBy("segment")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltide.sources.files import Folder
+from reeltide.sources.tables import KeyedTable
 
 TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
@@ -44,15 +45,17 @@ class StreamSetup:
     source_options: dict[str, str] = field(default_factory=dict)
 
 
-def start_writer(spark: SparkSession, writer: DataStreamWriter, setup: StreamSetup) -> StreamingQuery:
+def triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
+    if trigger == AVAILABLE_NOW:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=trigger)
+
+
+def start_sink(spark: SparkSession, writer: DataStreamWriter, setup: StreamSetup) -> StreamingQuery:
     """Start a sink with the setup's trigger and checkpoint."""
-    if setup.trigger == AVAILABLE_NOW:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=setup.trigger)
     mounted = Folder(spark, setup.checkpoint).is_mounted()
     with _defaults(spark, _STATE_DEFAULTS | (_MOUNT_DEFAULTS if mounted else {})):
-        return writer.start(checkpointLocation=setup.checkpoint)
+        return triggered(writer, setup.trigger).start(checkpointLocation=setup.checkpoint)
 
 
 def start_batches(
@@ -81,7 +84,13 @@ def start_batches(
         finally:
             rows.unpersist()
 
-    return start_writer(spark, stream.writeStream.outputMode(mode).foreachBatch(run), setup)
+    return start_sink(spark, stream.writeStream.outputMode(mode).foreachBatch(run), setup)
+
+
+def start_upserts(aggregate: DataFrame, table: KeyedTable, setup: StreamSetup) -> StreamingQuery:
+    """Mirror a streaming aggregate in a keyed table."""
+    filled = table.exists()
+    return start_batches(aggregate, table.upsert, setup, mode="update", target_filled=filled)
 
 
 @contextmanager

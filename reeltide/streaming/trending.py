@@ -14,11 +14,17 @@ from reeltide.reporting import report
 from reeltide.sources.ranking_tables import open_ranking_table
 from reeltide.sources.tables import KeyedTable, read_table
 from reeltide.sources.topics import open_topic
-from reeltide.streaming.runner import StreamSetup, start_batches, start_writer
+from reeltide.streaming.runner import (
+    TRIGGER,
+    StreamSetup,
+    start_batches,
+    start_sink,
+    start_upserts,
+    triggered,
+)
 
 # The name under which the trending job's progress reports carry each batch's arrival times.
 ARRIVALS = "arrivals"
-_CATEGORY_COUNTS = "window_start timestamp, window_end timestamp, category string, click_count bigint"
 
 
 def message_stream(spark: SparkSession, setup: StreamSetup) -> DataFrame:
@@ -62,8 +68,22 @@ def start_trending(
     return start_batches(counts, store, setup, mode="complete", target_filled=filled)
 
 
-def current_windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, schemas.WINDOW_COUNTS, ["window_start", "movie_id"])
+def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return open_ranking_table(spark, path).latest()
+
+
+def start_watching(
+    spark: SparkSession,
+    source: str,
+    window: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    trigger: str = TRIGGER,
+    sink: str = "console",
+) -> StreamingQuery:
+    """Show a topic's window counts after every batch, hottest first, without storing anything."""
+    counts = window_counts(parse_clicks(open_topic(spark, source).stream()), window, slide)
+    writer = hottest_first(counts).writeStream.outputMode("complete").queryName("hottest_windows")
+    return triggered(writer, trigger).start(format=sink, truncate=False)
 
 
 def start_window_upsert(
@@ -71,12 +91,11 @@ def start_window_upsert(
 ) -> StreamingQuery:
     """Keep a table of current window counts, writing only the counts that a batch changes."""
     counts = window_counts(click_stream(spark, setup), window, slide)
-    return start_upserts(counts, current_windows_table(spark, setup.target), setup)
+    return start_upserts(counts, _current_windows(spark, setup.target), setup)
 
 
-def start_upserts(aggregate: DataFrame, table: KeyedTable, setup: StreamSetup) -> StreamingQuery:
-    """Mirror a streaming aggregate in a keyed table."""
-    return start_batches(aggregate, table.upsert, setup, mode="update", target_filled=table.exists())
+def read_current_windows(spark: SparkSession, path: str) -> DataFrame:
+    return _current_windows(spark, path).read()
 
 
 def start_closed_windows(
@@ -96,12 +115,11 @@ def start_closed_windows(
     plausible = click_stream(spark, setup).where(lead <= max_lead_seconds * 1_000_000)
     counts = window_counts(plausible.withWatermark("click_time", lateness), window, slide)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", setup.target)
-    return start_writer(spark, writer, setup)
+    return start_sink(spark, writer, setup)
 
 
-def category_windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    keys = ["window_start", "window_end", "category"]
-    return KeyedTable(spark, path, _CATEGORY_COUNTS, keys, additive=True)
+def read_closed_windows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.WINDOW_COUNTS).parquet(path)
 
 
 def start_category_windows(
@@ -115,13 +133,27 @@ def start_category_windows(
 
     Clicks are counted per movie before they meet the catalog, so a hot movie cannot skew the join.
     """
-    table = category_windows_table(spark, setup.target)
+    table = _category_windows(spark, setup.target)
 
     def add(clicks: DataFrame, batch_id: int) -> None:
-        movies = read_table(clicks.sparkSession, catalog, schemas.MOVIES)
+        movies = read_table(spark, catalog, schemas.MOVIES)
         counts = with_category(window_counts(clicks, window, slide), movies)
         sums = counts.groupBy(table.keys).agg(F.sum("click_count").alias("click_count"))
         table.upsert(sums, batch_id)
 
     clicks = click_stream(spark, setup).select("movie_id", "click_time")
     return start_batches(clicks, add, setup, target_filled=table.exists())
+
+
+def read_category_windows(spark: SparkSession, path: str) -> DataFrame:
+    return _category_windows(spark, path).read()
+
+
+def _current_windows(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schemas.WINDOW_COUNTS, ["window_start", "movie_id"])
+
+
+def _category_windows(spark: SparkSession, path: str) -> KeyedTable:
+    schema = "window_start timestamp, window_end timestamp, category string, click_count bigint"
+    keys = ["window_start", "window_end", "category"]
+    return KeyedTable(spark, path, schema, keys, additive=True)

@@ -81,8 +81,10 @@ def best_matches(
     return found
 
 
-def hit_rate(found: list[tuple], seekers: Vectors, candidates: Vectors, k: int, others: bool) -> float:
-    """Check that the lists are whole, ordered and truly scored; the share of rows in the true top."""
+def hit_rate(
+    found: list[tuple], seekers: Vectors, candidates: Vectors, k: int, others: bool
+) -> float:
+    """The share of rows in the true top `k`. Lists must be whole, ordered and truly scored."""
     lists, hits = defaultdict(list), 0
     for seeker, *entry in sorted(found):
         lists[seeker].append(entry)
@@ -94,7 +96,8 @@ def hit_rate(found: list[tuple], seekers: Vectors, candidates: Vectors, k: int,
         assert places == tuple(range(1, min(k, len(true)) + 1)) and len(set(chosen)) == len(chosen)
         assert entries == sorted(entries, key=lambda entry: (-entry[2], entry[1]))
         assert not (others and seeker in chosen)
-        np.testing.assert_allclose(scores, [candidates[c] @ seekers[seeker] for c in chosen], atol=1e-9)
+        true_scores = [candidates[other] @ seekers[seeker] for other in chosen]
+        np.testing.assert_allclose(scores, true_scores, atol=1e-9)
         hits += (np.array(scores) >= np.sort(true)[-len(scores)] - 1e-9).sum()
     return hits / len(found)
 
@@ -137,7 +140,7 @@ def components(ratings: list[tuple]) -> list[tuple]:
 def split_latest(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     """Training ratings, and the held-out ratings of the movies among them."""
     histories = defaultdict(list)
-    for user, movie, time in select("SELECT user_id, movie_id, rated_at FROM $valid_ratings", data_dir):
+    for user, movie, _, time in select("SELECT * FROM $valid_ratings", data_dir):
         histories[user].append((time is not None, time or 0, movie))
     held = {
         (user, max(history)[2])

@@ -84,12 +84,12 @@ def _click_messages(chance: random.Random) -> list[tuple]:
 
 def _rating_lines(chance: random.Random) -> list[tuple]:
     header = "userId,movieId,rating,timestamp"
-    odd = [
-        *("", header, "1,2", "1,2,3,5,9", '1,"2,3,4', "1,2.0,3,4", "x,2,3,4", "1,2,,4", "1,2,5.5,4"),
-        *("1,2,NaN,4", "1,2,4d,4", "1,2,4,soon", '"1"," 2 ","4.5",""', " +1 , 02 , .5 , -4 "),
-        *("1,2,5.,", "１,2,3,4", f"{2**63},2,3,4"),
-    ]
-    rows = as_lines("a.csv", ["﻿" + header, *odd]) + as_lines("empty.csv", [header])
+    misshapen = ["", header, "1,2", "1,2,3,5,9", '1,"2,3,4']
+    bad_ids = ["1,2.0,3,4", "x,2,3,4", "１,2,3,4", f"{2**63},2,3,4"]
+    bad_values = ["1,2,,4", "1,2,5.5,4", "1,2,NaN,4", "1,2,4d,4", "1,2,4,soon"]
+    unusual = ['"1"," 2 ","4.5",""', " +1 , 02 , .5 , -4 ", "1,2,5.,"]
+    odd = misshapen + bad_ids + bad_values + unusual
+    rows = as_lines("a.csv", ["\ufeff" + header, *odd]) + as_lines("empty.csv", [header])
     for name in ("b.csv", "c.csv", "d.csv", "e.csv"):
         usual = [
             f"{chance.choice(USER_IDS[:9])},{chance.choice(MOVIE_IDS)},{chance.randint(1, 10) / 2},"
@@ -136,9 +136,10 @@ _MOVIES = [
 _CLICK_LOG_LINES = as_lines("only-header.csv", ["movieId,timestamp"]) + as_lines(
     "clicks.csv",
     [
-        *("﻿movieId,timestamp", "movieId,timestamp", "", "5", "5,", ",2025-03-12 10:00:00"),
+        *("\ufeffmovieId,timestamp", "movieId,timestamp", "", "5", "5,", ",2025-03-12 10:00:00"),
         *(["14,2025-03-12 10:00:05"] * 3),
-        *(" 007 , 2025-03-12 07:59:59 ", "-3,2025-03-12 08:00:00", f"{WIDE_ID},2025-03-09 02:30:00"),
+        *(" 007 , 2025-03-12 07:59:59 ", "-3,2025-03-12 08:00:00"),
+        f"{WIDE_ID},2025-03-09 02:30:00",
         *('"5",2025-03-12 10:00:00', "5,2025-03-12T10:00:00", "5,2025-02-29 10:00:00"),
         *("5,2025-03-12 24:00:00", "5,2025-03-12 10:00:00,tv", "5,2025-03-12 10:00:00" * 300),
     ],
@@ -146,7 +147,7 @@ _CLICK_LOG_LINES = as_lines("only-header.csv", ["movieId,timestamp"]) + as_lines
 _MOVIE_LINES = as_lines("B.csv", ["movieId,title,category", "1,Early,Noir", "3e9,x,7"]) + as_lines(
     "a.csv",
     [
-        *("﻿movieId,title,category", "1,First,Drama", "1,,", '200,"Salt, ""Smoke""", Noir '),
+        *("\ufeffmovieId,title,category", "1,First,Drama", "1,,", '200,"Salt, ""Smoke""", Noir '),
         *('201,"Unclosed,Noir', "202,Too,many,fields", "", "m-1,Bad id,Noir", '"203","灯塔",""'),
         '204,"' + 'long "" ' * 3000 + '",Epic',
     ],
@@ -164,12 +165,9 @@ _STORE = [
     ("～", None),
     ("🎞", None),
 ]
-_REQUESTS = [
-    (number, key, at(number * 700))
-    for number, key in enumerate(
-        ["1", " 1 ", "01", "2", "3", "4", "5", "100", "6", "0", "00", "-1", "１", "", None, "qa-1", "1"]
-    )
-]
+_VALID_KEYS = ["1", " 1 ", "01", "2", "3", "4", "5", "100", "6", "1"]
+_INVALID_KEYS = ["0", "00", "-1", "１", "", None, "qa-1"]
+_REQUESTS = [(n, key, at(n * 700)) for n, key in enumerate(_VALID_KEYS + _INVALID_KEYS)]
 _CANDIDATE_LISTS = [
     (1, [(3, 1.0), (2, 4.0), (1, 4.0), (2, 4.5), (WIDE_ID, 4.0)]),
     (2, None),

@@ -53,7 +53,8 @@ def test_activity_quantiles(spark, data_dir):
         (side, pct) for side in ("movie", "user") for pct in (25, 50, 75, 90, 99)
     ]
     for side, pct, value, members in rows:
-        counts = np.array(select(f"SELECT count(*) FROM $valid_ratings GROUP BY {side}_id", data_dir))
+        per_member = f"SELECT count(*) FROM $valid_ratings GROUP BY {side}_id"
+        counts = np.array(select(per_member, data_dir))
         assert members == len(counts) and value in counts
         assert (counts < value).sum() <= (pct + 0.5) / 100 * members + 1
         assert (counts <= value).sum() >= (pct - 0.5) / 100 * members - 1

@@ -59,7 +59,8 @@ def test_a_misspelt_zone_is_refused(spark):
 def test_calendar_fields_are_in_utc_also_before_the_epoch(spark):
     late, early = utc(1969, 12, 31, 23, 59, 59, 500_000), utc(2025, 3, 10, 0, 10)
     check(spark, times.utc_date, "timestamp", {late: date(1969, 12, 31), early: date(2025, 3, 10)})
-    check(spark, times.utc_hour, "timestamp", {late: utc(1969, 12, 31, 23), early: utc(2025, 3, 10)})
+    hours = {late: utc(1969, 12, 31, 23), early: utc(2025, 3, 10)}
+    check(spark, times.utc_hour, "timestamp", hours)
     check(spark, times.utc_text, "timestamp", {late: "1969-12-31 23:59:59"})
 
 
@@ -71,7 +72,7 @@ def test_csv_splitting_undoes_a_standard_writer(spark):
     ]
     csv.writer(text := io.StringIO()).writerows(records)
     lines = text.getvalue().splitlines()
-    parsed = apply(spark, lambda line: F.transform(split_fields(line), field_value), "string", lines)
+    parsed = apply(spark, lambda row: F.transform(split_fields(row), field_value), "string", lines)
     assert parsed == [[field.strip(" ") for field in record] for record in records]
 
 

@@ -33,6 +33,7 @@ def test_peeling_follows_a_chain_to_its_end(spark):
 
 def test_long_chains_are_contracted_into_components(spark):
     movies = random.Random(2).sample(range(-500, 500), 600)
-    pairs = [(user, movie) for user in range(599) if user % 250 for movie in movies[user : user + 2]]
+    users = [user for user in range(599) if user % 250]
+    pairs = [(user, movie) for user in users for movie in movies[user : user + 2]]
     found = graph.components(ratings_of(spark, pairs), last_links=100)
     assert rows_of(found) == brute_force.components(pairs)

@@ -6,7 +6,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reeltide import schemas
 from reeltide.cli import COMMANDS, main
 from reeltide.plans.registry import QUERIES
 from reeltide.sources.datasets import load, table_path
@@ -18,9 +17,9 @@ from tests.builders import WIDE_ID, at, click, listed, rows_of
 
 # Deliveries made up for the tests, each with a broken line.
 FILES = {
-    "clicks.csv": ["movieId,timestamp", *["07,2025-03-12 10:00:00"] * 2, "8,2025-03-12 10:00:05", "8,"],
+    "clicks.csv": ["m,t", *["07,2025-03-12 10:00:00"] * 2, "8,2025-03-12 10:00:05", "8,"],
     "ratings.csv": ["u,m,r,t", "1,7,5,10", "1,8,1,10", f"{WIDE_ID},7,4,", "1,7,3,20", "2,7,11,10"],
-    "catalog.csv": ["﻿movieId,title,category", '7,"灯塔, The",Drama', "x,No id,Drama"],
+    "catalog.csv": ["\ufeffmovieId,title,category", '7,"灯塔, The",Drama', "x,No id,Drama"],
 }
 
 
@@ -97,10 +96,12 @@ def test_a_second_exploration_replaces_the_reports(run, stored, tmp_path):
 
 
 def test_the_recommender_upserts_its_users_and_keeps_the_others(spark, odd_dir, run, stored):
-    inputs = f"--ratings ~/ratings.csv --catalog ~/catalog.csv --seed-from {odd_dir}/rec_store.parquet"
+    seed = table_path(odd_dir, "rec_store")
+    inputs = f"--ratings ~/ratings.csv --catalog ~/catalog.csv --seed-from {seed}"
     progress = run(f"recommend {inputs} --store ~/store --rank 2 --iterations 3").err
     assert "ratings: 5 rows" in progress and "4 recommendations for 2 users" in progress
-    old, new = dict(listed(load(spark, odd_dir, "rec_store"))), dict(stored("store", "row_key", "packed"))
+    old = dict(listed(load(spark, odd_dir, "rec_store")))
+    new = dict(stored("store", "row_key", "packed"))
     for key in ("1", str(WIDE_ID)):
         old.pop(key, None)
         entries = [entry.split(":") for entry in new.pop(key).split("|")]
@@ -115,7 +116,8 @@ def test_the_recommender_follows_each_users_level(spark, small_dir):
     for user, _, rating in brute_force.valid_ratings(small_dir):
         given[user].append(rating)
     titles = dict(brute_force.select("SELECT movie_id, title FROM $catalog", small_dir))
-    for user, rank, movie, title, score in rows_of(QUERIES["recommend_batch_job"](spark, small_dir)):
+    recs = QUERIES["recommend_batch_job"](spark, small_dir)
+    for user, rank, movie, title, score in rows_of(recs):
         assert title == titles.get(movie) and rank == len(lists[user]) + 1
         lists[user].append(score)
     assert set(lists) == set(given)
@@ -125,7 +127,8 @@ def test_the_recommender_follows_each_users_level(spark, small_dir):
 
 
 def test_publishing_twice_gives_the_same_cells(odd_dir, run, stored):
-    lists, movies, seed = (table_path(odd_dir, n) for n in ("candidate_lists", "movies", "rec_store"))
+    tables = ("candidate_lists", "movies", "rec_store")
+    lists, movies, seed = (table_path(odd_dir, name) for name in tables)
     versions = []
     for _ in range(2):
         run(f"publish-run --source {lists} --catalog {movies} --store ~/store --seed-from {seed}")
@@ -138,8 +141,9 @@ def test_publishing_twice_gives_the_same_cells(odd_dir, run, stored):
 
 
 def test_fold_in_completes_the_user_table(spark, odd_dir, run, tmp_path):
-    inputs = [f"--{n.replace('_', '-')} {table_path(odd_dir, n)}" for n in schemas.TABLES if "vec" in n]
-    run(f"fold-in --ratings {table_path(odd_dir, 'ratings')} {' '.join(inputs)} --target ~/users")
+    tables = ("ratings", "user_vectors", "movie_vectors")
+    inputs = " ".join(f"--{name.replace('_', '-')} {table_path(odd_dir, name)}" for name in tables)
+    run(f"fold-in {inputs} --target ~/users")
     users = dict(listed(read_table(spark, str(tmp_path / "users"))))
     known = brute_force.vectors(odd_dir, "user_vectors")
     movies = brute_force.vectors(odd_dir, "movie_vectors")

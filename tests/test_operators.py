@@ -15,8 +15,8 @@ from tests.odd_tables import DAY, MIDNIGHT
 CLICKS = "movie_id bigint, click_time timestamp"
 
 
-def clicks_at(spark, seconds_by_movie):
-    rows = [(movie, at(second)) for movie, seconds in seconds_by_movie.items() for second in seconds]
+def clicks_at(spark, seconds):
+    rows = [(movie, at(second)) for movie in seconds for second in seconds[movie]]
     return frame(spark, CLICKS, rows)
 
 
@@ -67,9 +67,8 @@ def test_rows_are_numbered_across_many_slices(spark):
 
 
 def test_scores_tie_when_they_agree_to_the_given_decimals(spark):
-    scored = frame(
-        spark, "user_id int, movie_id int, score double", [(1, 2, 0.1 + 0.2), (1, 1, 0.3), (1, 3, 0.2)]
-    )
+    rows = [(1, 2, 0.1 + 0.2), (1, 1, 0.3), (1, 3, 0.2)]
+    scored = frame(spark, "user_id int, movie_id int, score double", rows)
     assert rows_of(top_per_user(scored, 2), "rec_rank", "movie_id") == [(1, 2), (2, 1)]
     assert rows_of(top_per_user(scored, 2, decimals=9), "rec_rank", "movie_id") == [(1, 1), (2, 2)]
 
@@ -89,7 +88,8 @@ def test_fillers_skip_a_history_of_any_length(spark):
     rated = [(1, movie) for movie in range(1, 50) if movie != 20] + [(2, 2), (3, None)]
     ratings = frame(spark, schemas.RATINGS, [(*pair, None, None) for pair in rated])
     lists = frame(spark, schemas.CANDIDATE_LISTS, [(2, [(3, 1.0)])])
-    assert rows_of(fill_with_trending(lists, ratings, clicks), "user_id", "rec_rank", "movie_id") == [
+    filled = fill_with_trending(lists, ratings, clicks)
+    assert rows_of(filled, "user_id", "rec_rank", "movie_id") == [
         *[(1, 1, 20), (1, 2, 50)],
         *[(2, 1, 3), (2, 2, 1), (2, 3, 4)],
         *[(3, 1, 1), (3, 2, 2), (3, 3, 3)],
@@ -101,7 +101,10 @@ def test_packing_loses_only_titles_with_separators(spark):
     movies = frame(spark, schemas.MOVIES, [(1, "灯塔", None), (2, "Harbor: Dawn", None)])
     cells = store.pack_recommendations(with_title(rank_lists(lists), movies))
     assert rows_of(cells) == [("5", "1:灯塔:4.0|2:Harbor: Dawn:3.25|3::1.5")]
-    assert rows_of(store.unpack_store(cells)) == [("5", 1, 1, 1, "灯塔", 4.0), ("5", 3, 2, 3, None, 1.5)]
+    assert rows_of(store.unpack_store(cells)) == [
+        ("5", 1, 1, 1, "灯塔", 4.0),
+        ("5", 3, 2, 3, None, 1.5),
+    ]
     assert rows_of(store.unreadable_entries(cells)) == [("5", 2, "2:Harbor: Dawn:3.25")]
     repaired = store.repair_titles(cells, movies).where("recovered")
     assert rows_of(repaired, "stored_title", "retitled") == [("Harbor: Dawn", False)]

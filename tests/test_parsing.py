@@ -77,7 +77,7 @@ def test_rating_lines_get_their_first_fault(spark):
 
 
 def test_column_types_widen_to_fit_every_value(spark):
-    text = ["﻿a,b,c,d,e", f"{2**31 - 1},{2**31},7.0,1,", f'-1, 1 ,{2**63},"x,y",', "x,x"]
+    text = ["\ufeffa,b,c,d,e", f"{2**31 - 1},{2**31},7.0,1,", f'-1, 1 ,{2**63},"x,y",', "x,x"]
     inferred = deliveries.infer_column_types(frame(spark, schemas.LINES, as_lines("f.csv", text)))
     assert rows_of(inferred, "column_name", "inferred_type", "value_count") == [
         ("a", "int", 2),
@@ -98,7 +98,8 @@ def test_line_numbers_survive_splitting_a_file(spark, tmp_path):
 
 
 def test_catalog_files_keep_awkward_titles(spark, tmp_path):
-    titles = ['"', " padded ", "a,b", "two\nlines", "cr\rlf\r\n", "back\\", '\\"', "null", "灯🎞", "#"]
+    titles = ['"', " padded ", "a,b", "two\nlines", "cr\rlf\r\n", "back\\", '\\"']
+    titles += ["null", "灯🎞", "#"]
     movies = [(number, title, title) for number, title in enumerate([None, *titles])]
     csv_files.write_catalog(frame(spark, schemas.MOVIES, movies), path := str(tmp_path / "out"))
     assert rows_of(csv_files.read_catalog(spark, path)) == movies
@@ -106,8 +107,9 @@ def test_catalog_files_keep_awkward_titles(spark, tmp_path):
 
 def test_ratings_files_with_declared_or_inferred_types(spark, tmp_path):
     path = tmp_path / "r.csv"
-    path.write_text(f"﻿userId,movieId,rating,timestamp\n1,{WIDE_ID},4.5,9\n", encoding="utf-8")
-    declared, inferred = (csv_files.read_ratings(spark, str(path), infer) for infer in (False, True))
+    path.write_text(f"\ufeffuserId,movieId,rating,timestamp\n1,{WIDE_ID},4.5,9\n", encoding="utf-8")
+    declared = csv_files.read_ratings(spark, str(path))
+    inferred = csv_files.read_ratings(spark, str(path), infer=True)
     assert rows_of(declared) == rows_of(inferred) == [(1, WIDE_ID, 4.5, 9)]
     assert (declared.dtypes[0], inferred.dtypes[0]) == (("user_id", "bigint"), ("user_id", "int"))
 

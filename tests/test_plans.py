@@ -1,13 +1,16 @@
 """Properties of physical plans that decide whether a query holds up on large data."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from reeltide.operators.catalog import with_category
+from reeltide.operators.joins import join_salted
 from reeltide.operators.store import lookup_user
 from reeltide.plans.registry import QUERIES
 from reeltide.sources.datasets import load
-from tests.builders import settings
+from tests.builders import rows_of, settings
 
 # Nothing may be broadcast, and a few kilobytes already count as a hot partition.
 AS_IF_HUGE = {
@@ -33,11 +36,22 @@ def final_plan(capsys):
 def test_a_hot_movie_is_split_when_the_catalog_cannot_be_broadcast(spark, final_plan):
     movie = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("movie_id")
     ratings = spark.range(90_000).select(F.xxhash64("id").alias("user_id"), movie)
-    movies = spark.range(5000).selectExpr("id as movie_id", "'t' as title", "string(id) as category")
+    movies = spark.range(5000).selectExpr("id as movie_id", "'t' as title", "hex(id) as category")
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(with_category(ratings, movies))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_exact_copies_and_nulls_without_changing_the_join(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    rows = spark.range(30_000, numPartitions=24).select(key)
+    lookup = spark.range(20_000).selectExpr("int(id) as key", "-id as value")
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = rows_of(join_salted(rows, lookup, "key", how).select("*", F.spark_partition_id()))
+    assert [row[:-1] for row in joined] == rows_of(rows.join(lookup, "key", how))
+    assert max(Counter(row[-1] for row in joined).values()) < 4000
+
+
 def test_each_payload_is_parsed_once(spark, small_dir, final_plan):
     plan = final_plan(QUERIES["topic_leaderboard"](spark, small_dir))
     assert plan.count("from_json") == 1
@@ -50,7 +64,8 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small_dir, final_
 
 
 def test_a_single_lookup_is_pushed_into_the_scan(spark, odd_dir, final_plan):
-    assert "EqualTo(row_key,100)" in final_plan(lookup_user(load(spark, odd_dir, "rec_store"), " 100"))
+    answer = lookup_user(load(spark, odd_dir, "rec_store"), " 100")
+    assert "EqualTo(row_key,100)" in final_plan(answer)
 
 
 def test_the_rating_scale_is_pushed_into_a_pruned_scan(spark, small_dir, final_plan):

@@ -43,14 +43,16 @@ def test_best_matches_equal_brute_force(spark, tile_side):
         tile_side=tile_side,
     )
     barred |= {(key, key) for key in seekers}
-    brute_force.assert_close(rows_of(found), brute_force.best_matches(seekers, candidates, 4, barred))
+    expected = brute_force.best_matches(seekers, candidates, 4, barred)
+    brute_force.assert_close(rows_of(found), expected)
 
 
 def test_corated_movies_across_tiles_shards_and_batches(spark, odd_dir):
     votes = mean_votes(valid_ratings(load(spark, odd_dir, "ratings")))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = corated_movies(votes, tile_side=9, task_votes=10).toArrow()
-    assert_same_table(found, run_statement(statement_of(QUERIES["corated_similar_movies"]), odd_dir))
+    expected = run_statement(statement_of(QUERIES["corated_similar_movies"]), odd_dir)
+    assert_same_table(found, expected)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
@@ -68,8 +70,8 @@ def test_the_pilot_grows_when_tastes_are_too_varied_for_it(spark):
     users = random_vectors(12_000, seed=3)
     movies = brute_force.unit_length(random_vectors(3000, seed=4))
     movies = {key: vector.astype("f4").astype("f8") for key, vector in movies.items()}
-    model = FactorModel(vector_frame(spark, users), vector_frame(spark, movies, schemas.MOVIE_VECTORS))
-    found = rows_of(recommend_from_shortlist(model))
+    catalog = vector_frame(spark, movies, schemas.MOVIE_VECTORS)
+    found = rows_of(recommend_from_shortlist(FactorModel(vector_frame(spark, users), catalog)))
     assert 0.95 <= brute_force.hit_rate(found, users, movies, 3, others=False) < 1
 
 
@@ -94,9 +96,9 @@ def test_segments_are_tight_and_measured_from_their_means(spark, medium_dir):
     assert (distances**2).sum() < 0.68 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("distinct", [0, 3, 8])
-def test_segments_are_as_many_as_the_distinct_vectors_allow(spark, distinct):
-    kinds = [*range(distinct), *[0] * (500 if distinct else 0)]
+@pytest.mark.parametrize(("distinct", "copies"), [(0, 0), (1, 0), (3, 500), (8, 500)])
+def test_segments_are_as_many_as_the_distinct_vectors_allow(spark, distinct, copies):
+    kinds = [*range(distinct), *[0] * copies]
     users = {key: np.full(10, 1 + kind * 2.0**-20) for key, kind in enumerate(kinds)}
     rows = rows_of(taste_segments(vector_frame(spark, users)))
     assert len(rows) == len(users)

@@ -79,7 +79,8 @@ def test_ranking_table_shows_each_finished_snapshot_once(spark, ranking_location
         table.append(frame(spark, schemas.WINDOW_COUNTS, second), 2, tag="late")
     assert (table.batch_ids(), table.batch_ids("late")) == ([0, 2], [2])
     assert rows_of(table.latest()) == second
-    for history, board in ((False, [(1, WIDE_ID, 4), (2, 1, 3)]), (True, [(1, 1, 5), (2, WIDE_ID, 4)])):
+    boards = {False: [(1, WIDE_ID, 4), (2, 1, 3)], True: [(1, 1, 5), (2, WIDE_ID, 4)]}
+    for history, board in boards.items():
         served = serve_leaderboard(spark, ranking_location, history=history)
         assert rows_of(served, "place", "movie_id", "click_count") == board
 
@@ -87,7 +88,8 @@ def test_ranking_table_shows_each_finished_snapshot_once(spark, ranking_location
 def test_leaderboard_of_a_database_table_without_batch_ids(spark, database):
     schema = "window_start timestamp, window_end timestamp, movie_id int, click_count int"
     frame(spark, schema, [(at(0), at(10), 7, 2)] * 2).write.jdbc(database, "old_counts")
-    board = serve_leaderboard(spark, database, history=True, source_options={"dbtable": "old_counts"})
+    options = {"dbtable": "old_counts"}
+    board = serve_leaderboard(spark, database, history=True, source_options=options)
     assert rows_of(board) == [(1, 7, 4, "gold", "电影7")]
 
 

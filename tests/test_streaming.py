@@ -8,73 +8,53 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.operators.clicks import parse_clicks
-from reeltide.operators.heavy_hitters import heavy_hitters
-from reeltide.operators.spells import hot_spells
 from reeltide.plans.registry import QUERIES
 from reeltide.plans.statements import statement_of
 from reeltide.sources.datasets import load, table_path
 from reeltide.sources.ranking_tables import FolderRankingTable
+from reeltide.sources.topics import FolderTopic
 from reeltide.streaming import clicks, lookups, ratings, trending
+from reeltide.streaming.freshness import run_monitored_trending
 from reeltide.streaming.runner import AVAILABLE_NOW, StreamSetup
 from tests import brute_force
-from tests.builders import as_messages, at, click, listed, rows_of, write_parquet
+from tests.builders import as_messages, at, click, frame, listed, rows_of, write_parquet
 from tests.comparison import assert_same_table, run_statement
 
-# Per query: its input, its job, the job's further tables, and how to read the job's target.
+TOPIC, LINES, CATALOG = "click_messages", "rating_lines", {"catalog": "movies"}
+# Per query: its input table, its job, the job's reader, and the job's further tables.
 JOBS = {
-    "trending_stream_job": (
-        "click_messages",
-        trending.start_trending,
-        {},
-        lambda *target: FolderRankingTable(*target).latest(),
-    ),
+    "trending_stream_job": (TOPIC, trending.start_trending, trending.read_latest_snapshot, {}),
     "stream_window_upsert": (
-        "click_messages",
+        TOPIC,
         partial(trending.start_window_upsert, window="1 hour", slide="15 minutes"),
+        trending.read_current_windows,
         {},
-        lambda *target: trending.current_windows_table(*target).read(),
     ),
     "stream_category_windows": (
-        "click_messages",
+        TOPIC,
         trending.start_category_windows,
-        {"catalog": "movies"},
-        lambda *target: trending.category_windows_table(*target).read(),
-    ),
-    "stream_leaderboard": (
-        "click_messages",
-        clicks.start_live_board,
-        {"catalog": "movies"},
-        clicks.read_live_board,
-    ),
-    "stream_click_archive": ("click_messages", clicks.start_archive, {}, clicks.read_archive),
-    "stream_hot_spells": (
-        "click_messages",
-        clicks.start_spell_tracking,
-        {},
-        lambda *target: hot_spells(clicks.click_slots_table(*target).read()),
-    ),
-    "stream_movie_reputation": (
-        "rating_lines",
-        ratings.start_reputation,
-        {},
-        lambda *target: ratings.reputation_table(*target).read().drop("rating_sum"),
+        trending.read_category_windows,
+        CATALOG,
     ),
+    "stream_leaderboard": (TOPIC, clicks.start_live_board, clicks.read_live_board, CATALOG),
+    "stream_click_archive": (TOPIC, clicks.start_archive, clicks.read_archive, {}),
+    "stream_hot_spells": (TOPIC, clicks.start_spell_tracking, clicks.read_hot_spells, {}),
+    "stream_movie_reputation": (LINES, ratings.start_reputation, ratings.read_reputation, {}),
     "stream_lookup_outcomes": (
         "rec_requests",
         lookups.start_lookup_outcomes,
+        lookups.read_lookup_outcomes,
         {"store": "rec_store"},
-        lambda *target: lookups.outcomes_table(*target).read(),
     ),
 }
 
 
 @pytest.fixture
 def setup(tmp_path):
-    paths = [str(tmp_path / name) for name in ("source", "target", "checkpoint")]
+    paths = [str(tmp_path / name) for name in ("source.parquet", "target", "checkpoint")]
     return StreamSetup(*paths, trigger=AVAILABLE_NOW)
 
 
@@ -106,7 +86,7 @@ def deliver_with_a_crash(spark, job, setup, data_dir, table):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restart_with_a_repeated_batch_changes_no_result(spark, odd_dir, setup, name):
-    table, job, inputs, read = JOBS[name]
+    table, job, read, inputs = JOBS[name]
     paths = {parameter: table_path(odd_dir, other) for parameter, other in inputs.items()}
     deliver_with_a_crash(spark, partial(job, **paths), setup, odd_dir, table)
     expected = run_statement(statement_of(QUERIES[name]), odd_dir)
@@ -180,9 +160,8 @@ def test_heavy_hitters_keep_their_bounds_with_a_full_summary(spark, setup):
         truth.update(movies)
         deliver(spark, job, setup, as_messages(click(movie, 0) for movie in movies.elements()))
         forget_last_commit(setup)
-    summary = clicks.read_click_summary(spark, setup.target)
-    assert summary.select(F.size("counters")).first()[0] <= 20
-    found = rows_of(heavy_hitters(summary, share=0.1, counters=20))
+    assert clicks.read_heavy_hitters(spark, setup.target, share=0).count() <= 20
+    found = rows_of(clicks.read_heavy_hitters(spark, setup.target, share=0.1))
     assert [movie for movie, *_ in found] == [1, 2]
     for movie, estimate, total in found:
         assert total == truth.total() and 0 < truth[movie] - estimate <= total / 21
@@ -205,21 +184,34 @@ def test_refreshed_lists_equal_a_fit_to_all_lines_at_once(spark, odd_dir, setup)
     vectors = table_path(odd_dir, "movie_vectors")
     job = partial(ratings.start_recommendation_refresh, movie_vectors=vectors)
     deliver_with_a_crash(spark, job, setup, odd_dir, "rating_lines")
-    lists = ratings.refreshed_lists_table(spark, setup.target).read()
-    brute_force.assert_close(rows_of(lists.select("user_id", F.inline("recs"))), expected)
+    brute_force.assert_close(rows_of(ratings.read_refreshed_lists(spark, setup.target)), expected)
     replayed = QUERIES["stream_recommendation_refresh"](spark, odd_dir)
     brute_force.assert_close(rows_of(replayed), expected)
 
 
-def test_freshness_report_accounts_for_all_messages_and_state(spark, odd_dir):
-    batches = QUERIES["stream_freshness_monitor"](spark, odd_dir).orderBy("batch_id").collect()
-    windows = run_statement(statement_of(QUERIES["trending_stream_job"]), odd_dir).num_rows
-    unread = load(spark, odd_dir, "click_messages").count()
-    assert len(batches) > 1
-    for batch in batches:
-        unread -= batch.input_rows
-        assert 0 <= batch.backlog_rows <= unread
-        assert 0 < batch.mean_delay <= batch.max_delay + 0.001
-        assert batch.within_goal == (batch.max_delay <= 5)
-    assert unread == 0
-    assert sum(batch.state_growth for batch in batches) == batches[-1].state_rows == windows
+def test_rating_files_stream_in_as_plain_csv(spark, setup):
+    Path(setup.source).mkdir()
+    for number, lines in enumerate(["1,7,2,10\n2,7,4,10", "1,7,5,20\n2,7,1,5\nbroken"]):
+        Path(setup.source, f"{number}.csv").write_text(f"userId,movieId,rating,timestamp\n{lines}")
+        ratings.start_reputation(spark, setup).awaitTermination()
+    assert rows_of(ratings.read_reputation(spark, setup.target)) == [(7, 2, 4.5)]
+
+
+def test_watching_shows_the_hottest_windows_first(spark, tmp_path):
+    messages = as_messages([click(7, 0), click(7, 5), click(8, 0)])
+    write_parquet(tmp_path / "topic.parquet", schemas.MESSAGES, messages)
+    query = trending.start_watching(spark, str(tmp_path), trigger=AVAILABLE_NOW, sink="memory")
+    query.awaitTermination()
+    assert listed(spark.table(query.name))[:2] == [(at(0), at(10), 7, 2), (at(-5), at(5), 7, 1)]
+
+
+def test_freshness_is_logged_for_every_batch(spark, setup, tmp_path):
+    topic = FolderTopic(spark, setup.source)
+    for burst in ([click(7, 0)] * 3, [click(7, 5), b"{"]):
+        topic.publish(frame(spark, "message binary", [(body,) for body in burst]).coalesce(1))
+    file_by_file = replace(setup, source_options={"maxFilesPerTrigger": "1"})
+    batches = run_monitored_trending(spark, file_by_file, str(tmp_path / "log"))
+    counts = ["batch_id", "input_rows", "backlog_rows", "state_rows", "state_growth"]
+    assert rows_of(batches, *counts) == [(0, 3, 2, 2, 2), (1, 2, 0, 3, 1)]
+    for took, delay, fresh in rows_of(batches, "batch_seconds", "max_delay", "within_goal"):
+        assert 0 < took < delay and fresh == (delay <= 5)

@@ -17,7 +17,7 @@ from reeltide.plans.registry import QUERIES
 from reeltide.sources.datasets import load
 from tests import brute_force
 from tests.brute_force import assert_close
-from tests.builders import frame, listed, rows_of, settings
+from tests.builders import frame, listed, rows_of
 
 QUICK = AlsSettings(rank=3, iterations=2)
 
@@ -38,8 +38,7 @@ def rmse(errors):
 def test_warm_start_equals_plain_alternation(spark, odd_dir):
     start = brute_force.vectors(odd_dir, "movie_vectors")
     expected = brute_force.alternate(brute_force.valid_ratings(odd_dir), start, iterations=10)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_close(rows_of(QUERIES["als_warm_start"](spark, odd_dir)), expected)
+    assert_close(rows_of(QUERIES["als_warm_start"](spark, odd_dir)), expected)
 
 
 def test_fold_in_solves_exactly_the_unknown_users(spark, odd_dir):
@@ -62,11 +61,12 @@ def test_the_objective_is_that_of_mllib(odd_ratings):
     assert_close(rows_of(factor_weights(ours.drop("rating_count"))), expected, tolerance=1e-4)
 
 
-def test_the_seed_decides_the_model_whether_or_not_the_catalog_is_broadcast(odd_ratings):
+def test_the_seed_decides_the_model_however_the_work_is_laid_out(odd_ratings):
     first = weights_of(fit_als(odd_ratings, QUICK))
     assert weights_of(fit_als(odd_ratings.repartition(5), QUICK)) == first
     joined = Trainer(rating_cells(odd_ratings), task_moment_bytes=0).fit(QUICK)
     assert_close(weights_of(joined), first)
+    assert_close(weights_of(Trainer(rating_cells(odd_ratings), block_cells=7).fit(QUICK)), first)
     assert weights_of(fit_als(odd_ratings, AlsSettings(rank=3, iterations=2, seed=1))) != first
 
 
@@ -127,7 +127,8 @@ def test_parameter_search_chooses_the_lowest_held_out_error(spark, medium_dir):
 
 def test_retrained_recommendations_are_unseen_and_as_many_as_remain(spark, odd_dir):
     seen, lists = defaultdict(set), defaultdict(list)
-    for user, movie, _ in brute_force.valid_ratings(odd_dir) + brute_force.delivered_ratings(odd_dir):
+    ratings = brute_force.valid_ratings(odd_dir) + brute_force.delivered_ratings(odd_dir)
+    for user, movie, _ in ratings:
         seen[user].add(movie)
     trained = set().union(*seen.values())
     for user, *entry in rows_of(QUERIES["als_unseen_recommendations"](spark, odd_dir)):
