@@ -22,8 +22,6 @@ from reeltide.streaming import trending as live
 
 def run_query(spark: SparkSession, name: str, data: str, target: str | None = None) -> DataFrame:
     """Run a named query over a data folder, and store its result if a target is given."""
-    if name not in QUERIES:
-        raise ValueError(f"unknown query {name!r}; `reeltide queries` lists them")
     result = QUERIES[name](spark, data)
     return write_table(result, target) if target else result
 
@@ -45,8 +43,6 @@ STREAM_RESULTS = {
 
 def stream_results(spark: SparkSession, of: str, source: str) -> DataFrame:
     """Read what a streaming command has stored so far in its target, given here as the source."""
-    if of not in STREAM_RESULTS:
-        raise ValueError(f"{of!r} is none of {', '.join(STREAM_RESULTS)}")
     return STREAM_RESULTS[of](spark, source)
 
 
@@ -91,6 +87,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         prog="reeltide",
         description="Trending movies, recommendations and rating analytics on Spark.",
@@ -109,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command: wait for its stream to end, or print the first rows of its result."""
     options = build_parser().parse_args(argv)
     if options.command == "queries":
         for name, query in QUERIES.items():
@@ -131,6 +129,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 _PAIRS = {"action": "append", "type": _pair, "default": [], "metavar": "KEY=VALUE"}
+_CHOICES = {"name": QUERIES, "of": STREAM_RESULTS}
 _MAPPINGS = (dict[str, str], dict[str, str] | None)
 
 
@@ -156,7 +155,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif default is inspect.Parameter.empty:
-            command.add_argument(flag, required=True)
+            command.add_argument(flag, required=True, choices=_CHOICES.get(name))
         else:
             convert = kind if kind in (int, float) else str
             command.add_argument(flag, type=convert, default=default, help=f"default: {default}")

@@ -50,6 +50,8 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class AlsSettings:
+    """Factors per vector, passes over the ratings, the penalty per rating, and the random start."""
+
     rank: int = RANK
     iterations: int = 10
     regularisation: float = REGULARISATION

@@ -8,9 +8,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltide.functions.numbers import or_zero
 from reeltide.functions.vectors import components
 from reeltide.models.factors import RANK, FactorModel, unit_vectors
 from reeltide.models.matching import TILE_SIDE, best_matches, match_tiles, merge_matches
+from reeltide.models.tiles import task_count
 from reeltide.operators.frames import stack
 from reeltide.operators.ranking import top_k
 from reeltide.operators.recommendations import LIST_SIZE
@@ -19,6 +21,7 @@ from reeltide.sources.scratch import materialize
 
 _FIRST_PILOT = 1000
 _PILOT_GROWTH = 8
+_TASK_VISITS = 100_000
 # Unit vectors that agree to this many decimals count as one direction.
 _DIRECTION_DECIMALS = 6
 
@@ -36,7 +39,7 @@ def recommend_from_shortlist(
     while True:
         pilot = replace(model, users=model.users.where(_draw("user_id") < fraction))
         winners = materialize(pilot.recommend(k).groupBy("movie_id").count())
-        rare, total = winners.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
+        rare, total = winners.agg(F.count_if(F.col("count") == 1), or_zero(F.sum("count"))).first()
         if fraction >= 1 or rare <= max_miss_rate * total:
             shortlist = model.movies.join(winners, "movie_id", "left_semi")
             return replace(model, movies=shortlist).recommend(k)
@@ -122,6 +125,6 @@ def _cell_tiles(
         F.col("features").alias("vector"),
     )
     rows = stack(seekers, candidates).withColumn("tile", F.xxhash64("pivot", "copy"))
-    visitors = loads.agg(F.sum("visitors")).first()[0] or 0
-    tasks = max(parallelism(users.sparkSession), math.ceil(visitors / (8 * TILE_SIDE)))
+    visitors = nearest.count()
+    tasks = max(parallelism(users.sparkSession), task_count(visitors, _TASK_VISITS))
     return rows.drop("pivot", "copy").repartition(tasks, "tile")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import rounded_key
 from reeltide.models.arrays import to_matrix, top_cells
-from reeltide.models.tiles import MAX_TASKS, hash_block, spread_tiles
+from reeltide.models.tiles import hash_block, spread_tiles, task_count
 from reeltide.operators.frames import stack
 from reeltide.operators.ranking import top_k
 from reeltide.session import parallelism
@@ -98,8 +98,7 @@ def _grid_shape(height: int, width: int, tile_side: int, fewest: float) -> tuple
 def _copy_to_tiles(rows: DataFrame, count: int, first: Column, step: int, copies: int) -> DataFrame:
     """Copy each of `count` rows to its tiles. Many copies are shared among many tasks."""
     if copies > 1 and count * copies > _TASK_COPIES:
-        tasks = min(math.ceil(count * copies / _TASK_COPIES), MAX_TASKS)
-        rows = rows.repartition(tasks, rows.columns[0])
+        rows = rows.repartition(task_count(count * copies, _TASK_COPIES), rows.columns[0])
     tiles = F.sequence(first, first + step * (copies - 1), F.lit(step))
     return rows.withColumn("tile", F.explode(tiles))
 

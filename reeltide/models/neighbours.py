@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltide.models.arrays import ragged_lists, ranges, top_cells, unnest
 from reeltide.models.matching import merge_matches
-from reeltide.models.tiles import hash_block, spread_tiles
+from reeltide.models.tiles import hash_block, spread_tiles, task_count
 from reeltide.operators.frames import stack
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import TIE_DECIMALS, number_rows
@@ -31,6 +31,8 @@ from reeltide.sources.scratch import materialize
 TILE_SIDE = 2048
 # Votes that make another task worth its copy of a tile.
 TASK_VOTES = 250_000
+# Votes per task where each of them passes on to all its movie's neighbours.
+_FANNED_TASK_VOTES = 25_000
 # Products that a task holds at a time.
 _CHUNK_PRODUCTS = 500_000
 _PARTIAL_SUMS = (
@@ -88,8 +90,10 @@ def recommend_from_neighbours(
     # Every movie also links to itself without a similarity, which marks it as voted on.
     itself = votes.select("movie_id", F.col("movie_id").alias("similar_id")).distinct()
     links = materialize(stack(similar.select("movie_id", "similar_id", "similarity"), itself))
-    # Grouping the votes by user before they fan out spares the larger shuffles afterwards.
-    reached = join_salted(votes.repartition("user_id"), links, "movie_id", keys_from=votes)
+    # Grouping the votes by user before they fan out spares the larger shuffles afterwards, but the
+    # partitions have to be sized for the rows that they turn into.
+    by_user = votes.repartition(task_count(votes.count(), _FANNED_TASK_VOTES), "user_id")
+    reached = join_salted(by_user, links, "movie_id", keys_from=votes)
     scored = reached.groupBy("user_id", F.col("similar_id").alias("movie_id")).agg(
         F.sum(F.col("vote") * F.col("similarity")).alias("score"),
         F.bool_or(F.col("similarity").isNull()).alias("voted"),

@@ -1,9 +1,16 @@
 """Cutting work into numbered tiles and dealing them out to tasks."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TASKS = 100_000
+_MAX_TASKS = 100_000
+
+
+def task_count(work: int, per_task: int) -> int:
+    """How many tasks should share the work, within what a stage can sensibly schedule."""
+    return min(max(math.ceil(work / per_task), 1), _MAX_TASKS)
 
 
 def hash_block(ids: str, blocks: int) -> Column:
@@ -18,4 +25,4 @@ def spread_tiles(rows: DataFrame, tiles: int) -> DataFrame:
     one task while others stay idle.
     """
     numbered = rows.withColumn("tile", F.col("tile").cast("int"))
-    return numbered.repartitionById(min(tiles, MAX_TASKS), "tile")
+    return numbered.repartitionById(task_count(tiles, 1), "tile")

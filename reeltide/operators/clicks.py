@@ -80,6 +80,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def clicks_per_movie(clicks: DataFrame) -> DataFrame:
+    """Each movie's real number of clicks."""
     return clicks.groupBy("movie_id").agg(F.count("*").alias("click_count"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.display import medal
 from reeltide.functions.numbers import or_zero
 from reeltide.functions.times import utc_date
-from reeltide.operators.ranking import number_rows, top_k
+from reeltide.operators.ranking import Order, number_rows, top_k
 from reeltide.operators.snapshots import latest_snapshot
 from reeltide.sources.scratch import materialize
 
@@ -22,7 +22,8 @@ def movie_totals(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*within, "movie_id").agg(F.sum("click_count").alias("click_count"))
 
 
-def most_clicked_first() -> list:
+def most_clicked_first() -> Order:
+    """The sort order of every board."""
     return [F.desc("click_count"), "movie_id"]
 
 

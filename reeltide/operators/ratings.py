@@ -21,6 +21,7 @@ def is_on_scale(rating: Column) -> Column:
 
 
 def has_ids() -> Column:
+    """Whether a row names both a user and a movie."""
     return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
 
 

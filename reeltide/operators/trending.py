@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import or_zero
 from reeltide.functions.times import HOUR_SECONDS, span_number, utc_date, utc_hour
 from reeltide.operators.frames import stack
-from reeltide.operators.ranking import number_rows
+from reeltide.operators.ranking import Order, number_rows
 
 # Trending windows are ten seconds long, and a new one starts every five.
 WINDOW_SIZE = "10 seconds"
@@ -69,5 +69,5 @@ def surges(
     )
 
 
-def _heat() -> list:
+def _heat() -> Order:
     return [F.desc("click_count"), "window_start", "movie_id"]

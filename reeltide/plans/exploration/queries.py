@@ -7,7 +7,7 @@ from reeltide.models import graph
 from reeltide.operators import estimates, exploration
 from reeltide.operators.catalog import with_title
 from reeltide.operators.clicks import parse_clicks
-from reeltide.operators.ratings import valid_ratings
+from reeltide.operators.ratings import active_users, valid_ratings
 from reeltide.sources.datasets import exported_as_csv, load
 from reeltide.sources.scratch import scratch_path
 
@@ -33,6 +33,11 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.user_profiles(_ratings(spark, data_dir), load(spark, data_dir, "movies"))
 
 
+def rating_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users with a valid rating: those whom the next training run will serve."""
+    return active_users(_ratings(spark, data_dir))
+
+
 def rating_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty the user-by-movie matrix is, over the catalog and over the rated movies."""
     return exploration.matrix_sparsity(_ratings(spark, data_dir), load(spark, data_dir, "movies"))

@@ -28,12 +28,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    fill_unset(spark, SQL_DEFAULTS | local_defaults(spark))
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core: a stream keeps a state store for each."""
+    if not spark.sparkContext.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+
+
+def fill_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    """Set those of the options that nobody has set yet, and return their names."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    return unset
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

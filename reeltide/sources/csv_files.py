@@ -33,10 +33,12 @@ def read_catalog(spark: SparkSession, path: str, infer: bool = False) -> DataFra
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:
+    """Export ratings as files for `read_ratings`. The folder must not exist yet."""
     _write(ratings, path, schemas.RATINGS, RATINGS_HEADER)
 
 
 def write_catalog(movies: DataFrame, path: str) -> None:
+    """Export movies as files for `read_catalog`. The folder must not exist yet."""
     _write(movies, path, schemas.MOVIES, CATALOG_HEADER)
 
 

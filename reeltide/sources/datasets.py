@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltide import schemas
 from reeltide.sources.csv_files import write_catalog, write_ratings
 from reeltide.sources.scratch import Scratch
+from reeltide.sources.tables import read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,8 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the folder's tables with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one of the folder's tables, plain or versioned, with its declared schema."""
+    return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 @contextmanager

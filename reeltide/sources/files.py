@@ -24,11 +24,11 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The names inside the folder, sorted; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names inside the folder that match a glob, sorted; none if it does not exist."""
         # One call into the JVM, as a stream's table can have many thousands of parts.
         lister = self.spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
-        paths = lister.globPath(self._system, (self / "*")._location).mkString("\n")
+        paths = lister.globPath(self._system, (self / pattern)._location).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in paths.splitlines())
 
     def create(self) -> None:

@@ -22,6 +22,8 @@ _JDBC_DEFAULTS = {"dbtable": "movie_ranking", "numPartitions": "8", "batchsize":
 
 
 class RankingTable(ABC):
+    """What the jobs need of a ranking table, wherever it is kept."""
+
     @abstractmethod
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
@@ -39,6 +41,7 @@ class RankingTable(ABC):
         """The rows of the given snapshots, with their `batch_id`."""
 
     def history(self) -> DataFrame:
+        """The rows of all finished snapshots."""
         return self.read(self.batch_ids())
 
     def latest(self) -> DataFrame:

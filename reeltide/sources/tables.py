@@ -34,9 +34,8 @@ class NumberedParts:
 
     def numbers(self) -> list[int]:
         """The finished parts, oldest first."""
-        prefix = f"{self.column}="
-        names = (name for name in self.folder.names() if name.startswith(prefix))
-        return sorted(int(name.removeprefix(prefix)) for name in names)
+        names = self.folder.names(f"{self.column}=*")
+        return sorted(int(name.partition("=")[2]) for name in names)
 
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
@@ -89,7 +88,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version and return it as read back. `rows` may read the current one."""
-        if any(name.endswith(".parquet") for name in self.versions.folder.names()):
+        if self.versions.folder.names("*.parquet"):
             raise FileExistsError(f"{self.versions.folder.path} holds data that is not versioned")
         number = self.versions.next_number()
         if not self.versions.add(rows, number, partition_by=partition_by):

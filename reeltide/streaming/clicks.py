@@ -50,6 +50,7 @@ def start_live_board(
 
 
 def read_live_board(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole board."""
     return VersionedTable(spark, path).read(_BOARD)
 
 
@@ -74,6 +75,7 @@ def start_archive(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived clicks with their topic addresses."""
     return spark.read.schema(_ARCHIVE).parquet(path)
 
 
@@ -84,6 +86,7 @@ def start_spell_tracking(spark: SparkSession, setup: StreamSetup) -> StreamingQu
 
 
 def read_hot_spells(spark: SparkSession, path: str, min_clicks: int = 5) -> DataFrame:
+    """The spells with at least `min_clicks` clicks, as far as their clicks have arrived."""
     return hot_spells(_slots(spark, path).read(), min_clicks=min_clicks)
 
 
@@ -102,6 +105,7 @@ def start_heavy_hitters(
 
 
 def read_heavy_hitters(spark: SparkSession, path: str, share: float = 0.01) -> DataFrame:
+    """The movies that may have `share` of all clicks so far, with their estimated clicks."""
     return heavy_hitters(NumberedParts(spark, path, "batch_id").latest(SUMMARY), share)
 
 

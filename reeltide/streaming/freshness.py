@@ -27,7 +27,11 @@ _POLL_SECONDS = 0.25
 
 
 class FreshnessMonitor:
-    """Logs one row of measures per batch of a running trending query."""
+    """Logs one row of measures per batch of a running trending query.
+
+    Delays run from a message's arrival at the topic to the end of its batch. The backlog is what
+    has arrived by then, later than the batch's newest message.
+    """
 
     def __init__(self, query: StreamingQuery, topic: FolderTopic | KafkaTopic, log: str):
         self.query = query

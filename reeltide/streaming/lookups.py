@@ -25,6 +25,7 @@ def start_lookup_outcomes(spark: SparkSession, setup: StreamSetup, store: str) -
 
 
 def read_lookup_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Requests and returned entries per hour and outcome."""
     return _outcomes(spark, path).read()
 
 

@@ -32,6 +32,7 @@ _LISTS = (
 
 
 def rating_stream(spark: SparkSession, setup: StreamSetup) -> DataFrame:
+    """The good lines of the arriving files, as ratings."""
     return delivered_ratings(stream_lines(spark, setup.source, setup.source_options))
 
 
@@ -57,6 +58,7 @@ def start_reputation(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
 
 
 def read_reputation(spark: SparkSession, path: str) -> DataFrame:
+    """Each movie's raters and the mean of their current ratings."""
     return _movie_totals(spark, path).read().drop("rating_sum")
 
 
@@ -85,6 +87,7 @@ def start_recommendation_refresh(
 
 
 def read_refreshed_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Each user's newest list, as flat recommendations."""
     return _lists(spark, path).read().select("user_id", F.inline("recs"))
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reeltide.session import fill_unset, local_defaults
 from reeltide.sources.files import Folder
 from reeltide.sources.tables import KeyedTable
 
@@ -46,6 +47,7 @@ class StreamSetup:
 
 
 def triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
+    """Apply an interval, or `available-now`."""
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -53,8 +55,10 @@ def triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
 
 def start_sink(spark: SparkSession, writer: DataStreamWriter, setup: StreamSetup) -> StreamingQuery:
     """Start a sink with the setup's trigger and checkpoint."""
-    mounted = Folder(spark, setup.checkpoint).is_mounted()
-    with _defaults(spark, _STATE_DEFAULTS | (_MOUNT_DEFAULTS if mounted else {})):
+    defaults = _STATE_DEFAULTS | local_defaults(spark)
+    if Folder(spark, setup.checkpoint).is_mounted():
+        defaults |= _MOUNT_DEFAULTS
+    with _defaults(spark, defaults):
         return triggered(writer, setup.trigger).start(checkpointLocation=setup.checkpoint)
 
 
@@ -96,9 +100,7 @@ def start_upserts(aggregate: DataFrame, table: KeyedTable, setup: StreamSetup) -
 @contextmanager
 def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Fill in unset options while a stream starts, which is when it copies the session's."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
+    unset = fill_unset(spark, options)
     try:
         yield
     finally:

@@ -28,10 +28,12 @@ ARRIVALS = "arrivals"
 
 
 def message_stream(spark: SparkSession, setup: StreamSetup) -> DataFrame:
+    """The raw records of the source topic."""
     return open_topic(spark, setup.source, setup.source_options).stream()
 
 
 def click_stream(spark: SparkSession, setup: StreamSetup) -> DataFrame:
+    """The source topic's clicks. Other messages are dropped without an error."""
     return parse_clicks(message_stream(spark, setup))
 
 
@@ -69,6 +71,7 @@ def start_trending(
 
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The window counts of the last finished batch."""
     return open_ranking_table(spark, path).latest()
 
 
@@ -95,6 +98,7 @@ def start_window_upsert(
 
 
 def read_current_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The current count of every window and movie."""
     return _current_windows(spark, path).read()
 
 
@@ -119,6 +123,7 @@ def start_closed_windows(
 
 
 def read_closed_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The final counts of the windows closed so far."""
     return spark.read.schema(schemas.WINDOW_COUNTS).parquet(path)
 
 
@@ -146,6 +151,7 @@ def start_category_windows(
 
 
 def read_category_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The current count of every window and category, null being a category of its own."""
     return _category_windows(spark, path).read()
 
 

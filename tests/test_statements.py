@@ -1,5 +1,9 @@
 """Every query that SQL can state returns what its statement does, by a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 
 from reeltide.plans.registry import QUERIES
@@ -10,12 +14,29 @@ STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected cases, running four at a time: one such small query leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow(), run_statement(statement_of(QUERIES[name]), data_dir)
+
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_query_matches_statement(spark, request, capsys, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_same_table(result.toArrow(), run_statement(statement_of(QUERIES[name]), data_dir))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+def test_query_matches_statement(runs, tables, name):
+    result, actual, expected = runs[name, tables].result()
+    assert_same_table(actual, expected)
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    assert not [step for step in UNWANTED_STEPS if step in plan.getvalue()]

@@ -189,7 +189,8 @@ def test_refreshed_lists_equal_a_fit_to_all_lines_at_once(spark, odd_dir, setup)
     brute_force.assert_close(rows_of(replayed), expected)
 
 
-def test_rating_files_stream_in_as_plain_csv(spark, setup):
+def test_rating_files_stream_in_as_plain_csv(spark, setup, tmp_path):
+    setup = replace(setup, source=str(tmp_path / "deliveries"))
     Path(setup.source).mkdir()
     for number, lines in enumerate(["1,7,2,10\n2,7,4,10", "1,7,5,20\n2,7,1,5\nbroken"]):
         Path(setup.source, f"{number}.csv").write_text(f"userId,movieId,rating,timestamp\n{lines}")
