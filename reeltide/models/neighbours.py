@@ -104,7 +104,8 @@ def recommend_from_neighbours(
 def _partial_sums(votes: DataFrame, blocks: int, side: int, shards: int) -> DataFrame:
     """Per shard of users, each movie's sums against each block of movies.
 
-    A user's votes travel as one basket per block, and only to tiles where they have both baskets.
+    A user's votes travel as one basket of at most `side` votes per block. The join pairs these few
+    baskets, not the votes, so that a user visits only the tiles where they have both baskets.
     """
     entry = F.struct(F.pmod("number", side).cast("int"), F.col("vote") / F.col("length"))
     block = F.floor(F.col("number") / side).alias("block")

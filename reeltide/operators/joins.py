@@ -6,12 +6,14 @@ functions differ in how they spread a hot key when the lookup is larger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with this share of the rows is salted, so at most a hundred are.
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.05
+# The hot keys of a stream are not known in advance, so all its keys are split a little.
+_STREAM_SALTS = 8
 
 
 def join_lookup(
@@ -39,19 +41,26 @@ def join_salted(
     execution, which goes by bytes, can overlook them. The salt is the input partition, which also
     spreads exact copies and is the same when a task is rerun.
     """
-    if rows.isStreaming or _is_broadcast(lookup):
+    if _is_broadcast(lookup):
         return rows.join(lookup, key, how)
-    # Hashing makes null a key like any other, and text gives an int and a bigint the same hash.
-    hashed = F.xxhash64(F.col(key).cast("string"))
-    keys = (rows if keys_from is None else keys_from).select(key).sample(_SAMPLED_SHARE, seed=0)
-    frequent = keys.select(hashed.alias(key)).freqItems([key], _HOT_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hashed.isin(frequent), 4 * partitions).otherwise(1)
+    salts = _salts_per_key(rows if keys_from is None else keys_from, key)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def _salts_per_key(rows: DataFrame, key: str) -> Column:
+    """Into how many pieces to split each key: several per shuffle partition if hot, else one."""
+    if rows.isStreaming:
+        return F.lit(_STREAM_SALTS)
+    # Hashing makes null a key like any other, and text gives an int and a bigint the same hash.
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    sample = rows.select(key).sample(_SAMPLED_SHARE, seed=0)
+    frequent = sample.select(hashed.alias(key)).freqItems([key], _HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(hashed.isin(frequent), 4 * partitions).otherwise(1)
+
+
 def _is_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's estimate of the lookup's size is within the session's broadcast limit."""
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

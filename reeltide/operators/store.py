@@ -103,21 +103,24 @@ def lookup_user(store: DataFrame, user_key: str) -> DataFrame:
 
 def lookup_outcomes(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Per UTC hour, the requests that were `invalid`, `unknown`, `empty` or `served`."""
-    asked = requests.groupBy(
+    keyed = requests.select(
         utc_hour("requested_at").alias("hour_start"), requested_key(F.col("user_key"))
-    ).agg(F.count("*").alias("requests"))
-    answered = asked.join(store.withColumn("known", F.lit(True)), "row_key", "left")
-    entries = or_zero(F.array_size(readable_entries(F.col("packed"))))
+    )
+    asked = keyed.groupBy("hour_start", "row_key").agg(F.count("*").alias("requests"))
+    # Narrowing the store first lets a small batch of requests filter it without shuffling it.
+    cells = store.join(keyed.select("row_key").distinct(), "row_key", "left_semi")
+    sizes = cells.select("row_key", or_zero(F.array_size(readable_entries(F.col("packed")))))
+    entries = F.col("entries")
     outcome = (
         F.when(F.col("row_key").isNull(), "invalid")
-        .when(F.col("known").isNull(), "unknown")
-        .when(F.col("entries") == 0, "empty")
+        .when(entries.isNull(), "unknown")
+        .when(entries == 0, "empty")
         .otherwise("served")
     )
-    answered = with_parsed(answered, entries=entries)
+    answered = asked.join(sizes.toDF("row_key", "entries"), "row_key", "left")
     return answered.groupBy("hour_start", outcome.alias("outcome")).agg(
         F.sum("requests").alias("request_count"),
-        F.sum(F.col("requests") * F.col("entries")).alias("entry_count"),
+        F.sum(F.col("requests") * or_zero(entries)).alias("entry_count"),
     )
 
 

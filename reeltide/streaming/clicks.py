@@ -26,7 +26,8 @@ from reeltide.streaming.trending import click_stream
 
 _BOARD = "place int, movie_id bigint, title string, click_count bigint, medal string"
 _ARCHIVE = (
-    "partition_id bigint, msg_offset bigint, movie_id bigint, click_time timestamp, click_day date"
+    "partition_id bigint, msg_offset bigint, arrived_at timestamp, "
+    "movie_id bigint, click_time timestamp, click_day date"
 )
 _SLOTS = (
     "movie_id bigint, slot bigint, first_click timestamp, last_click timestamp, click_count bigint"
@@ -69,14 +70,13 @@ def start_archive(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         by_day = new.hint("rebalance", "click_day").write.partitionBy("click_day")
         by_day.mode("append").parquet(archive.path)
 
-    day = utc_date("click_time").alias("click_day")
-    clicks = click_stream(spark, setup).select(*ADDRESS, "movie_id", "click_time", day)
+    clicks = click_stream(spark, setup).withColumn("click_day", utc_date("click_time"))
     return start_batches(clicks, append, setup)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived clicks with their topic addresses."""
-    return spark.read.schema(_ARCHIVE).parquet(path)
+    return spark.read.schema(_ARCHIVE).parquet(path).drop("arrived_at")
 
 
 def start_spell_tracking(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -114,13 +114,15 @@ def _slots(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _archived_near(clicks: DataFrame, archive: Folder) -> DataFrame:
-    """The only archived rows that can be copies of these clicks: same days, same offset range."""
-    days, first, last = clicks.agg(
-        F.collect_set("click_day").cast("array<string>"), F.min("msg_offset"), F.max("msg_offset")
+    """The only archived rows that can be copies of these clicks: same days, same arrivals."""
+    arrival = F.unix_micros("arrived_at")
+    days, *span = clicks.agg(
+        F.collect_set("click_day").cast("array<string>"), F.min(arrival), F.max(arrival)
     ).first()
     folders = sorted({f"click_day={day}" for day in days} & set(archive.names()))
     if not folders:
         return empty_table(archive.spark, _ARCHIVE)
     reader = archive.spark.read.schema(_ARCHIVE).option("basePath", archive.path)
     rows = reader.parquet(*(f"{archive.path}/{name}" for name in folders))
-    return rows.where(F.col("msg_offset").between(first, last))
+    first, last = (F.timestamp_micros(F.lit(bound)) for bound in span)
+    return rows.where(F.col("arrived_at").between(first, last))

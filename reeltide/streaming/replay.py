@@ -43,6 +43,7 @@ class Replay:
         self._spark = rows.sparkSession
         self._scratch = Scratch(self._spark)
         self._waiting = NumberedParts(self._spark, self._scratch.new_path(), "segment")
+        # The suffix tells jobs that also take text files what this folder holds.
         self._released = NumberedParts(self._spark, f"{self._scratch.path}/fed.parquet", "segment")
         self._released.folder.create()
         self._fed = 0

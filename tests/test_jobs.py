@@ -72,6 +72,7 @@ def test_logs_reach_the_board_through_topic_and_ranking_table(spark, run, tmp_pa
     assert rows_of(topic, "payload") == [(click(7, 0),), (click(7, 0),), (click(8, 5),)]
     run("publish-clicks --source ~/clicks.csv --target ~/topic")
     run(f"trending {paths.replace('--topic', '--source')} --trigger available-now")
+    assert len(run("results --of trending --source ~/ranking").out.splitlines()) == 5
     for option, total in (("", "8"), ("--history", "12")):
         _, leader = run(f"leaderboard --source ~/ranking --size 1 {option}").out.splitlines()
         assert leader.replace("|", " ").split() == ["1", "7", total, "gold", "电影7"]

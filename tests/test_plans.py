@@ -1,5 +1,6 @@
 """Properties of physical plans that decide whether a query holds up on large data."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltide.operators.catalog import with_category
 from reeltide.operators.joins import join_salted
-from reeltide.operators.store import lookup_user
+from reeltide.operators.store import lookup_outcomes, lookup_user
 from reeltide.plans.registry import QUERIES
 from reeltide.sources.datasets import load
 from tests.builders import rows_of, settings
@@ -68,6 +69,12 @@ def test_a_single_lookup_is_pushed_into_the_scan(spark, odd_dir, final_plan):
     assert "EqualTo(row_key,100)" in final_plan(answer)
 
 
+def test_a_few_requests_filter_a_large_store_where_it_lies(spark, odd_dir, final_plan):
+    store = spark.range(3_000_000).selectExpr("string(id) as row_key", "'1:A:4.0' as packed")
+    plan = final_plan(lookup_outcomes(store, load(spark, odd_dir, "rec_requests")))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
+
+
 def test_the_rating_scale_is_pushed_into_a_pruned_scan(spark, small_dir, final_plan):
     plan = final_plan(QUERIES["category_stats"](spark, small_dir))
     assert "LessThanOrEqual(rating,5.0)" in plan

@@ -20,7 +20,7 @@ from reeltide.streaming import clicks, lookups, ratings, trending
 from reeltide.streaming.freshness import run_monitored_trending
 from reeltide.streaming.runner import AVAILABLE_NOW, StreamSetup
 from tests import brute_force
-from tests.builders import as_messages, at, click, frame, listed, rows_of, write_parquet
+from tests.builders import as_messages, at, click, frame, listed, rows_of, settings, write_parquet
 from tests.comparison import assert_same_table, run_statement
 
 TOPIC, LINES, CATALOG = "click_messages", "rating_lines", {"catalog": "movies"}
@@ -183,7 +183,8 @@ def test_refreshed_lists_equal_a_fit_to_all_lines_at_once(spark, odd_dir, setup)
     expected = brute_force.best_matches(users, movies, 3, decimals=9)
     vectors = table_path(odd_dir, "movie_vectors")
     job = partial(ratings.start_recommendation_refresh, movie_vectors=vectors)
-    deliver_with_a_crash(spark, job, setup, odd_dir, "rating_lines")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver_with_a_crash(spark, job, setup, odd_dir, "rating_lines")
     brute_force.assert_close(rows_of(ratings.read_refreshed_lists(spark, setup.target)), expected)
     replayed = QUERIES["stream_recommendation_refresh"](spark, odd_dir)
     brute_force.assert_close(rows_of(replayed), expected)
