@@ -24,10 +24,12 @@ def with_category(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return _with_entry(rows, movies, "category")
 
 
-def categorise_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """As `with_category`, for stored ratings that have not been summed up per movie."""
+def categorise_ratings(
+    ratings: DataFrame, movies: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """As `with_category`, through `join_salted`: for ratings not yet summed up per movie."""
     categories = catalog_entries(movies).select("movie_id", "category")
-    return join_salted(ratings, categories, "movie_id", "left")
+    return join_salted(ratings, categories, "movie_id", "left", keys_from=keys_from)
 
 
 def with_every_title(rows: DataFrame, movies: DataFrame) -> DataFrame:

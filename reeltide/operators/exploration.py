@@ -14,7 +14,7 @@ from reeltide.operators.catalog import catalog_entries, categorise_ratings, with
 from reeltide.operators.clicks import clicks_per_movie
 from reeltide.operators.frames import both_sides, side_by_side, total_of
 from reeltide.operators.ranking import TIE_DECIMALS, place_by_count, top_k
-from reeltide.operators.ratings import latest_ratings, rated_pairs, rating_cells, with_month
+from reeltide.operators.ratings import PAIR, latest_ratings, rated_pairs, rating_cells, with_month
 from reeltide.sources.scratch import materialize
 
 
@@ -54,11 +54,15 @@ def movie_reputation(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: how much and how generously they rate, and their most rated category."""
-    tastes = categorise_ratings(ratings, movies).groupBy("user_id", "category").agg(
-        *_tally(),
-        F.count_distinct("movie_id").alias("movie_count"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
+    cells = ratings.groupBy(PAIR).agg(
+        *_tally(), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")
+    )
+    # A user has at most one cell per movie, so one shuffle by user can serve both groupings.
+    cells = categorise_ratings(cells, movies, keys_from=ratings).repartition("user_id")
+    sums = [F.sum(name).alias(name) for name in ("rating_count", "rating_sum")]
+    extremes = [F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating")]
+    tastes = cells.groupBy("user_id", "category").agg(
+        *sums, *extremes, F.count("*").alias("movie_count")
     )
     favourite = F.when(F.col("category").isNotNull(), F.struct(-F.col("rating_count"), "category"))
     rating_count, mean_rating = _pooled()
@@ -66,8 +70,7 @@ def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         rating_count,
         F.sum("movie_count").alias("movie_count"),
         mean_rating,
-        F.min("min_rating").alias("min_rating"),
-        F.max("max_rating").alias("max_rating"),
+        *extremes,
         F.min(favourite)["category"].alias("top_category"),
     )
 
