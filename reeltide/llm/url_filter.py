@@ -72,7 +72,7 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .select(
             "host",
             "path",
-            F.call_function("substring_index", "host", F.lit("."), labels).alias("rule_host"),
+            F.call_function("substring_index", "host", F.lit("."), -labels).alias("rule_host"),
             F.left("path", chars).alias("rule_path"),
         )
     )
