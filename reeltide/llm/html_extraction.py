@@ -21,15 +21,16 @@ from reeltide.llm.documents import whole_text
 from reeltide.llm.html_tree import Element, Page
 
 # The tags, and the words in a class, id or role, by which a page declares what is not its article.
-_FRAME_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 _FRAME_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar "
-    "navigation menu menubar breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar "
-    "complementary widget related share sharing social newsletter subscribe cookie cookies consent "
-    "gdpr notice alert dialog popup modal comment comments replies disqus".split()
+    "navigation menu menubar breadcrumb breadcrumbs pagination masthead footer contentinfo aside "
+    "sidebar complementary widget related share sharing social form newsletter subscribe cookie "
+    "cookies consent gdpr notice alert dialog popup modal comment comments replies".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements whose own text counts as paragraphs inside them, as on pages laid out by line breaks.
+_BOXES = {"article", "body", "div", "main", "section", "td"}
 # A container beside the best one continues the article if it has this share of its density sum.
 _CONTINUATION_SHARE = 0.3
 
@@ -68,7 +69,7 @@ def main_text(html: str) -> str:
     """The article of one page. Of equally good containers, the first wins."""
     page = Page(html)
     whole = _tallies(page, page.elements)
-    frame = _with_descendants(page.elements, lambda element: _is_frame(element, whole, page.body))
+    frame = _frame(page.elements, whole)
     elements = [element for element in page.elements if element not in frame]
     tallies = _tallies(page, elements)
     link_share = max(whole[page.body].link_chars, 1) / max(whole[page.body].chars, 1)
@@ -76,6 +77,9 @@ def main_text(html: str) -> str:
         tally.density = _composite_density(tally, link_share)
         if element.parent:
             tallies[element.parent].density_sum += tally.density
+    for element, text in page.texts:
+        if element.tag in _BOXES and element in tallies and (chars := len(text.strip())):
+            tallies[element].density_sum += _composite_density(_Tally(chars), link_share)
     content = _content(elements, tallies)
     shown = (text for element, text in page.texts if element in content or text.isspace())
     return " ".join("".join(shown).split())
@@ -111,7 +115,7 @@ def _composite_density(tally: _Tally, page_link_share: float) -> float:
 
 def _content(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Element]:
     """The maximum-sum subtree, what continues it and its headline, without lists of links."""
-    containers = [element for element in elements if tallies[element].blocks] or elements[:1]
+    containers = [e for e in elements if tallies[e].blocks or e.tag in _BOXES]
     best = max(containers, key=lambda element: tallies[element].density_sum)
     path = list(_path_to_body(best))
     threshold = min(tallies[element].density for element in path)
@@ -145,23 +149,37 @@ def _whole_article(path: list[Element], tallies: dict[Element, _Tally]) -> Eleme
     for element in path[:-1]:
         if element.tag == "main" or tallies[element].landmarks:
             return element
-    return next(element for element in path if element.tag in ("div", "td", "section", "body"))
+    return next(element for element in path if element.tag in _BOXES)
+
+
+def _frame(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Element]:
+    """What the markup itself sets apart from the article. Its wrappers stay, whatever their names.
+
+    Beside an article that has the headline, those without one are comments or teasers.
+    """
+    page = tallies[elements[0]]
+    has_lead = any(e.tag == "article" and tallies[e].landmarks for e in elements)
+
+    def is_frame(element: Element) -> bool:
+        tally = tallies[element]
+        holds_most = 2 * (tally.chars - tally.link_chars) > page.chars - page.link_chars
+        if holds_most and tally.landmarks and tally.blocks > 1:
+            return False
+        is_beside_lead = has_lead and element.tag == "article" and not tally.landmarks
+        return is_beside_lead or _is_declared_frame(element)
+
+    return _with_descendants(elements, is_frame)
 
 
-def _is_frame(element: Element, tallies: dict[Element, _Tally], body: Element) -> bool:
-    """Whether the markup says that an element is not content. Wrappers of the article do not count,
-    whatever they are called."""
-    attributes, tally, page = element.attributes, tallies[element], tallies[body]
+def _is_declared_frame(element: Element) -> bool:
+    attributes = element.attributes
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         return True
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if element.tag == "header" or "header" in words:
-        declared = not any(e.tag in ("article", "main") for e in _path_to_body(element))
-    else:
-        declared = element.tag in _FRAME_TAGS or not words.isdisjoint(_FRAME_WORDS)
-    holds_most = 2 * (tally.chars - tally.link_chars) > page.chars - page.link_chars
-    return declared and not (holds_most and tally.landmarks and tally.blocks > 1)
+    words = {element.tag, *map(str.lower, _NAME_WORD.findall(names))}
+    if "header" in words:
+        return not any(above.tag in ("article", "main") for above in _path_to_body(element))
+    return not words.isdisjoint(_FRAME_WORDS)
 
 
 def _with_descendants(elements: list[Element], chosen: Callable[[Element], bool]) -> set[Element]:

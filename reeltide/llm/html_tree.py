@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -26,6 +27,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 
 @dataclass(eq=False)
@@ -58,7 +60,7 @@ class Page(HTMLParser):
         self.body = self._current = Element("body", {})
         self.elements, self.texts, self._open = [self.body], [], Counter()
         # Browsers read a marked section as a comment, while the base class may reject it.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!-["))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
