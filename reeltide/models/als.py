@@ -3,50 +3,39 @@
 The objective is that of MLlib's ALS. MLlib is not used because it gathers all ratings of a movie in
 one task, takes only 32-bit ids, and cannot continue from saved vectors.
 
-While the catalog passes a size check, ratings are grouped by user once and never shuffled again:
-one scan per iteration solves the users against the broadcast movie vectors and sums up the movies'
-moments. A larger catalog is joined to the ratings instead.
+Ratings are laid out once, in blocks of whole users. An iteration is two shuffles. The first sends
+each block the vectors of just its own movies; the block solves its users and returns its share of
+those movies' moments. The second adds up the shares and solves the movies. So a movie costs one row
+per block however many ratings it has, and no vector is broadcast or collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.models.arrays import to_lists, to_matrix
-from reeltide.models.blocks import BLOCK_CELLS, BlockSide, pack_blocks, unpack_blocks
+from reeltide.functions.numbers import or_zero
+from reeltide.models.arrays import ragged_lists, to_lists, to_matrix
+from reeltide.models.blocks import BLOCK_CELLS, BlockSide, pack_blocks, unpack_block
 from reeltide.models.factors import RANK, FactorModel
-from reeltide.models.least_squares import (
-    REGULARISATION,
-    member_moments,
-    moment_count,
-    solve,
-    solve_members,
-)
-from reeltide.models.tiles import hash_block
+from reeltide.models.least_squares import REGULARISATION, moment_count, solve
+from reeltide.models.tiles import hash_block, spread_tiles, tile_count
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import rating_cells
-from reeltide.session import parallelism
 from reeltide.sources.scratch import Scratch, materialize
 
-# The most memory that a task may spend on the moments of all movies. At rank 10 this allows
-# 258,000 movies, whose vectors make a broadcast of 21 MB.
-TASK_MOMENT_BYTES = 128 << 20
-# Every task of a scan emits a row per movie, so scans use few tasks.
-_SCAN_TASKS_PER_CORE = 4
 _START_SPREAD = 0.3
-_PARTIAL_MOMENTS = "movie_id bigint, rating_count bigint, moments array<double>"
+# Moments that one task adds up.
+_BUCKET_MOMENTS = 4_000_000
+# The movie vectors are stored this often, so that a lost executor repeats only a few iterations.
+_ITERATIONS_PER_PLAN = 5
+_SHARES = "movie_id bigint, block int, rating_count bigint, moments array<double>"
 _SOLVED = "rating_count bigint, features array<double>"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -64,7 +53,8 @@ class AlsSettings:
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model to valid ratings. The same seed gives the same model."""
-    return Trainer(rating_cells(ratings)).fit(settings)
+    with Scratch(ratings.sparkSession) as scratch:
+        return Trainer(rating_cells(ratings), scratch).fit(settings)
 
 
 def continue_als(
@@ -72,48 +62,68 @@ def continue_als(
 ) -> FactorModel:
     """Train on from usable movie vectors, with the valid ratings of those movies."""
     known = join_salted(ratings, movies.select("movie_id"), "movie_id", "left_semi")
-    return Trainer(rating_cells(known)).refine(movies, settings)
+    with Scratch(ratings.sparkSession) as scratch:
+        return Trainer(rating_cells(known), scratch).refine(movies, settings)
 
 
 class Trainer:
-    """Rating cells laid out once, for any number of fits, which may run in parallel threads."""
-
-    def __init__(
-        self,
-        cells: DataFrame,
-        *,
-        task_moment_bytes: int = TASK_MOMENT_BYTES,
-        block_cells: int = BLOCK_CELLS,
-    ):
-        self.cells = materialize(cells.drop("rated_at"))
+    """Rating cells laid out once, for any number of fits, which may run in parallel threads.
+
+    The layout lies in `scratch`; the fitted models outlive it.
+    """
+
+    def __init__(self, cells: DataFrame, scratch: Scratch, *, block_cells: int = BLOCK_CELLS):
+        self._scratch = scratch
+        self.cells = scratch.store(cells.drop("rated_at"))
+        self._block_count = tile_count(scratch.spark, self.cells.count(), block_cells)
+        tiled = self.cells.withColumn("tile", hash_block("user_id", self._block_count).cast("int"))
+        self._blocks = pack_blocks(spread_tiles(tiled, self._block_count), scratch)
         mean = (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating")
-        self._movies = materialize(self.cells.groupBy("movie_id").agg(mean))
-        self._movie_count = self._movies.count()
-        self._task_moment_bytes = task_moment_bytes
-        self._block_cells = block_cells
-        self._blocks: DataFrame | None = None
-        self._lock = Lock()
+        blocks = F.collect_set("tile").alias("blocks")
+        self._movies = scratch.store(tiled.groupBy("movie_id").agg(mean, blocks))
+        self._share_count = self._movies.agg(or_zero(F.sum(F.size("blocks")))).first()[0]
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train from a random start. Users are solved last, against the final movie vectors."""
-        steps = self._steps(settings)
-        movies = steps.advance(self._random_start(settings), settings.iterations)
-        return FactorModel(steps.users(movies), movies, settings.rank)
+        start = self._random_start(settings)
+        movies = materialize(self._advance(start, settings, settings.iterations))
+        return FactorModel(self._users(movies, settings), movies.drop("blocks"), settings.rank)
 
     def refine(self, start: DataFrame, settings: AlsSettings) -> FactorModel:
         """Train from vectors of all the rated movies. Each iteration solves users, then movies."""
-        steps, rated = self._steps(settings), start.join(self._movies, "movie_id", "left_semi")
-        movies = steps.advance(rated, settings.iterations - 1)
-        return FactorModel(steps.users(movies), steps.advance(movies, 1), settings.rank)
-
-    def _steps(self, settings: AlsSettings) -> _BroadcastSteps | _JoinSteps:
-        moment_bytes = self._movie_count * moment_count(settings.rank) * 8
-        if not 0 < moment_bytes <= self._task_moment_bytes:
-            return _JoinSteps(self.cells, settings)
-        with self._lock:
-            if self._blocks is None:
-                self._blocks = pack_blocks(self.cells, self._block_cells)
-        return _BroadcastSteps(self._blocks, settings)
+        rated = start.join(self._movies, "movie_id")
+        before = self._scratch.store(self._advance(rated, settings, settings.iterations - 1))
+        movies = materialize(self._advance(before, settings, 1).drop("blocks"))
+        return FactorModel(self._users(before, settings), movies, settings.rank)
+
+    def _advance(self, movies: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
+        moments = self._share_count * moment_count(settings.rank)
+        buckets = tile_count(self._scratch.spark, moments, _BUCKET_MOMENTS)
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_PLAN == 0:
+                movies = self._scratch.store(movies)
+            shares = self._blocks_with(movies).applyInArrow(
+                lambda block, vectors: _movie_shares(block, vectors, settings), _SHARES
+            )
+            shares = shares.withColumn("tile", hash_block("movie_id", buckets))
+            movies = spread_tiles(shares, buckets).groupBy("tile").applyInArrow(
+                lambda rows: _solve_movies(rows, settings),
+                f"movie_id bigint, {_SOLVED}, blocks array<int>",
+            )
+        return movies
+
+    def _users(self, movies: DataFrame, settings: AlsSettings) -> DataFrame:
+        users = self._blocks_with(movies).applyInArrow(
+            lambda block, vectors: _user_vectors(block, vectors, settings),
+            f"user_id bigint, {_SOLVED}",
+        )
+        return materialize(users)
+
+    def _blocks_with(self, movies: DataFrame):
+        """Each block, grouped with the vectors of the movies that list it in their `blocks`."""
+        sent = movies.select(F.explode("blocks").alias("tile"), "movie_id", "features")
+        blocks, vectors = (spread_tiles(rows, self._block_count) for rows in (self._blocks, sent))
+        return blocks.groupBy("tile").cogroup(vectors.groupBy("tile"))
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         """A first factor that carries the movie's mean, and small others hashed from its id."""
@@ -122,113 +132,50 @@ class Trainer:
             for factor in range(1, settings.rank)
         ]
         features = F.array(F.sqrt("mean_rating"), *draws)
-        return self._movies.select("movie_id", features.alias("features"))
+        return self._movies.select("movie_id", "blocks", features.alias("features"))
 
 
-@dataclass(frozen=True)
-class _JoinSteps:
-    """Iterations for a catalog of any size."""
+def _user_vectors(block: pa.Table, vectors: pa.Table, settings: AlsSettings) -> pa.Table:
+    users, movies = unpack_block(block)
+    solved = to_lists(_solve_users(users, movies, vectors, settings))
+    return pa.table({"user_id": users.ids, "rating_count": users.rating_counts, "features": solved})
 
-    cells: DataFrame
-    settings: AlsSettings
 
-    def users(self, movies: DataFrame) -> DataFrame:
-        return materialize(self._solve("user_id", movies))
+def _movie_shares(block: pa.Table, vectors: pa.Table, settings: AlsSettings) -> pa.Table:
+    users, movies = unpack_block(block)
+    shares = movies.moments(_solve_users(users, movies, vectors, settings))
+    return pa.table(
+        {
+            "movie_id": movies.ids,
+            "block": pa.repeat(block["tile"][0], len(movies.ids)),
+            "rating_count": movies.rating_counts,
+            "moments": to_lists(np.concatenate([moments for _, moments in shares])),
+        }
+    )
 
-    def advance(self, movies: DataFrame, iterations: int) -> DataFrame:
-        for _ in range(0 if self.cells.isEmpty() else iterations):
-            with Scratch(self.cells.sparkSession) as scratch:
-                users = scratch.store(self._solve("user_id", movies))
-                movies = materialize(self._solve("movie_id", users))
-        return movies
-
-    def _solve(self, member: str, partners: DataFrame) -> DataFrame:
-        moments = member_moments(self.cells, partners, member, self.settings.rank)
-        return solve_members(moments, self.settings.rank, self.settings.regularisation)
-
-
-@dataclass(frozen=True)
-class _BroadcastSteps:
-    """Iterations for a catalog that has passed the size check."""
-
-    blocks: DataFrame
-    settings: AlsSettings
-
-    def users(self, movies: DataFrame) -> DataFrame:
-        schema = f"user_id bigint, {_SOLVED}"
-        with self._scan(_Scan.user_vectors, movies.toArrow(), schema) as users:
-            return materialize(users)
-
-    def advance(self, movies: DataFrame, iterations: int) -> DataFrame:
-        settings, vectors = self.settings, movies.toArrow()
-        keys = {"task": F.spark_partition_id(), "bucket": hash_block("movie_id", self._tasks)}
-        for _ in range(iterations):
-            with self._scan(_Scan.movie_moments, vectors, _PARTIAL_MOMENTS) as shares:
-                buckets = shares.withColumns(keys).groupBy("bucket")
-                vectors = buckets.applyInArrow(
-                    lambda rows: _solve_movies(rows, settings), f"movie_id bigint, {_SOLVED}"
-                ).toArrow()
-        return movies.sparkSession.createDataFrame(vectors)
-
-    @property
-    def _tasks(self) -> int:
-        return parallelism(self.blocks.sparkSession) * _SCAN_TASKS_PER_CORE
-
-    @contextmanager
-    def _scan(
-        self, task: Callable[[_Scan, Batches], Batches], movies: pa.Table, schema: str
-    ) -> Iterator[DataFrame]:
-        """What `task` makes of the blocks, for as long as the movie vectors are broadcast."""
-        movies, settings = movies.sort_by("movie_id"), self.settings
-        vectors = np.asarray(movies["movie_id"]), to_matrix(movies["features"])
-        shared = self.blocks.sparkSession.sparkContext.broadcast(vectors)
-        try:
-            yield self.blocks.coalesce(self._tasks).mapInArrow(
-                lambda batches: task(_Scan(*shared.value, settings), batches), schema
-            )
-        finally:
-            shared.destroy()
 
-
-@dataclass(frozen=True)
-class _Scan:
-    """One task's pass over its blocks, given all movies' vectors in the order of their ids."""
-
-    movie_ids: np.ndarray
-    vectors: np.ndarray
-    settings: AlsSettings
-
-    def user_vectors(self, batches: Batches) -> Batches:
-        for users, movies in unpack_blocks(batches):
-            columns = [users.ids, users.rating_counts, to_lists(self._solve_users(users, movies))]
-            yield pa.record_batch(columns, names=["user_id", "rating_count", "features"])
-
-    def movie_moments(self, batches: Batches) -> Batches:
-        counts = np.zeros(len(self.movie_ids), dtype=np.int64)
-        moments = np.zeros((len(self.movie_ids), moment_count(self.settings.rank)))
-        for users, movies in unpack_blocks(batches):
-            rows = np.searchsorted(self.movie_ids, movies.ids)
-            counts[rows] += movies.rating_counts
-            for members, share in movies.moments(self._solve_users(users, movies)):
-                moments[rows[members]] += share
-        rated = counts > 0
-        columns = [self.movie_ids[rated], counts[rated], to_lists(moments[rated])]
-        yield pa.record_batch(columns, names=["movie_id", "rating_count", "moments"])
-
-    def _solve_users(self, users: BlockSide, movies: BlockSide) -> np.ndarray:
-        rank, regularisation = self.settings.rank, self.settings.regularisation
-        rated = self.vectors[np.searchsorted(self.movie_ids, movies.ids)]
-        solved = np.empty((len(users.ids), rank))
-        for members, moments in users.moments(rated):
-            solved[members] = solve(moments, users.rating_counts[members], rank, regularisation)
-        return solved
+def _solve_users(
+    users: BlockSide, movies: BlockSide, vectors: pa.Table, settings: AlsSettings
+) -> np.ndarray:
+    rank, vectors = settings.rank, vectors.sort_by("movie_id")
+    rated = to_matrix(vectors["features"])[np.searchsorted(vectors["movie_id"], movies.ids)]
+    solved = np.empty((len(users.ids), rank))
+    for some, moments in users.moments(rated):
+        solved[some] = solve(moments, users.rating_counts[some], rank, settings.regularisation)
+    return solved
 
 
 def _solve_movies(shares: pa.Table, settings: AlsSettings) -> pa.Table:
-    # Adding in task order makes the result independent of the order in which shuffle blocks arrive.
-    shares = shares.sort_by([("movie_id", "ascending"), ("task", "ascending")])
-    ids, starts = np.unique(shares["movie_id"], return_index=True)
+    # Adding in block order makes the result independent of the order in which the shares arrive.
+    shares = shares.sort_by([("movie_id", "ascending"), ("block", "ascending")])
+    ids, starts, sizes = np.unique(shares["movie_id"], return_index=True, return_counts=True)
     counts = np.add.reduceat(np.asarray(shares["rating_count"]), starts)
     moments = np.add.reduceat(to_matrix(shares["moments"]), starts)
-    vectors = solve(moments, counts, settings.rank, settings.regularisation)
-    return pa.table({"movie_id": ids, "rating_count": counts, "features": to_lists(vectors)})
+    return pa.table(
+        {
+            "movie_id": ids,
+            "rating_count": counts,
+            "features": to_lists(solve(moments, counts, settings.rank, settings.regularisation)),
+            "blocks": ragged_lists(np.asarray(shares["block"]), sizes),
+        }
+    )

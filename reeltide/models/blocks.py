@@ -1,25 +1,27 @@
 """Rating cells packed into blocks of whole users, for training that scans them many times.
 
-A block is sorted and indexed once and stored as a single value, so a later scan spends no time on
-single rows. A hot movie is spread over all blocks, and a user adds at most one cell per movie.
+A block is sorted and indexed once and stored as one row of arrays, so a later scan spends no time on
+single cells. A hot movie is spread over all blocks, and a user adds at most one cell per movie.
 """
 
 from __future__ import annotations
 
-import io
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reeltide.models.arrays import ragged_lists
 from reeltide.models.least_squares import moment_positions
-from reeltide.models.tiles import hash_block, spread_tiles
 from reeltide.sources.scratch import Scratch
 
 BLOCK_CELLS = 250_000
+_SIDE = (
+    "struct<ids: array<bigint>, rating_counts: array<bigint>, sizes: array<bigint>, "
+    "partners: array<int>, counts: array<double>, sums: array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -44,58 +46,45 @@ class BlockSide:
             members = slice(members.stop, members.stop + count)
             cells = slice(cells.stop, cells.stop + size * count)
             vectors = padded.take(self.partners[cells], axis=0).reshape(count, size, -1)
-            weighted = vectors * self.counts[cells].astype(float).reshape(count, size, 1)
+            weighted = vectors * self.counts[cells].reshape(count, size, 1)
             weighted[..., rank] = self.sums[cells].reshape(count, size)
             products = vectors[..., :rank].swapaxes(1, 2) @ weighted
             yield members, products.reshape(count, -1).take(wanted, axis=1)
 
 
-def pack_blocks(cells: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """A stored table with one `block` of about `block_cells` cells per row."""
-    blocks = math.ceil(cells.count() / block_cells)
-    tile = hash_block("user_id", blocks).alias("tile")
-    tiles = cells.select(tile, "user_id", "movie_id", "rating_count", "rating_sum")
-    packed = spread_tiles(tiles, blocks).groupBy("tile").applyInArrow(_pack, "block binary")
+def pack_blocks(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """A stored table with one row for each `tile` of the cells, holding both its sides."""
+    tiles = cells.select("tile", "user_id", "movie_id", "rating_count", "rating_sum")
+    packed = tiles.groupBy("tile").applyInArrow(_pack, f"tile int, users {_SIDE}, movies {_SIDE}")
     # Readers hold a row group at a time, so each of these large rows gets its own.
-    return Scratch(cells.sparkSession).store(packed, {"parquet.block.row.count.limit": "1"})
+    return scratch.store(packed, {"parquet.block.row.count.limit": "1"})
 
 
-def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[BlockSide, BlockSide]]:
-    """The user side and the movie side of each block that a task reads."""
-    for batch in batches:
-        for block in batch["block"]:
-            stream = io.BytesIO(block.as_py())
-            yield _read_side(stream), _read_side(stream)
-
-
-def _read_side(stream: io.BytesIO) -> BlockSide:
-    return BlockSide(*(np.load(stream) for _ in fields(BlockSide)))
+def unpack_block(block: pa.Table) -> list[BlockSide]:
+    """The user side and the movie side of a table of one block."""
+    return [
+        BlockSide(**{name: np.asarray(array.values) for name, array in block[side][0].items()})
+        for side in ("users", "movies")
+    ]
 
 
 def _pack(cells: pa.Table) -> pa.Table:
-    counts = _narrowed(np.asarray(cells["rating_count"]), np.uint8)
-    sums = _narrowed(np.asarray(cells["rating_sum"]), np.float32)
+    counts, sums = (np.asarray(cells[name], float) for name in ("rating_count", "rating_sum"))
     users, movies = _index_by_size(cells["user_id"]), _index_by_size(cells["movie_id"])
-    stream = io.BytesIO()
+    columns = [cells["tile"].slice(0, 1)]
     for (ids, members), (_, partners) in ((users, movies), (movies, users)):
         order = np.argsort(members * len(cells) + partners)
         side = BlockSide(
-            ids=ids,
+            ids=ids.astype(np.int64),
             rating_counts=np.bincount(members, counts).astype(np.int64),
             sizes=np.bincount(members),
-            partners=_narrowed(partners, np.uint16)[order],
+            partners=partners[order].astype(np.int32),
             counts=counts[order],
             sums=sums[order],
         )
-        for field in fields(side):
-            np.save(stream, getattr(side, field.name))
-    return pa.table({"block": [stream.getvalue()]})
-
-
-def _narrowed(values: np.ndarray, dtype: type) -> np.ndarray:
-    """The values in a smaller type, if it holds all of them exactly."""
-    narrow = values.astype(dtype)
-    return narrow if (narrow == values).all() else values
+        arrays = [ragged_lists(values, [len(values)]) for values in vars(side).values()]
+        columns.append(pa.StructArray.from_arrays(arrays, list(vars(side))))
+    return pa.table(columns, names=["tile", "users", "movies"])
 
 
 def _index_by_size(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.session import parallelism
+
 _MAX_TASKS = 100_000
 
 
@@ -13,6 +15,11 @@ def task_count(work: int, per_task: int) -> int:
     return min(max(math.ceil(work / per_task), 1), _MAX_TASKS)
 
 
+def tile_count(spark: SparkSession, work: int, per_tile: int) -> int:
+    """Enough tiles to bound each one's work. To use idle cores, tiles may be a quarter as large."""
+    return max(math.ceil(work / per_tile), min(parallelism(spark), 4 * work // per_tile), 1)
+
+
 def hash_block(ids: str, blocks: int) -> Column:
     """A number below `blocks` that spreads distinct ids evenly, whatever pattern they follow."""
     return F.pmod(F.xxhash64(ids), blocks)

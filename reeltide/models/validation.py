@@ -17,7 +17,7 @@ from reeltide.models.als import AlsSettings, Trainer
 from reeltide.models.factors import FactorModel
 from reeltide.operators.ranking import top_k
 from reeltide.operators.ratings import PAIR, rating_cells
-from reeltide.sources.scratch import materialize
+from reeltide.sources.scratch import Scratch, materialize
 
 _TRIALS = pa.schema(
     {
@@ -31,12 +31,15 @@ _TRIALS = pa.schema(
 )
 
 
-def split_latest(ratings: DataFrame, min_movies: int = 5) -> tuple[DataFrame, DataFrame]:
+def split_latest(
+    ratings: DataFrame, scratch: Scratch, min_movies: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """Rating cells as (training, held out): the movie rated last by each user with enough movies.
 
-    Null is the oldest time, and ties go to the greater movie id.
+    Null is the oldest time, and ties go to the greater movie id. The training cells lie in
+    `scratch`.
     """
-    cells = materialize(rating_cells(ratings))
+    cells = scratch.store(rating_cells(ratings))
     last = F.max(F.struct("rated_at", "movie_id", "rating_count", "rating_sum", "square_sum"))
     users = cells.groupBy("user_id").agg(F.count("*").alias("movies"), last.alias("last"))
     held_out = materialize(users.where(F.col("movies") >= min_movies).select("user_id", "last.*"))
@@ -45,8 +48,9 @@ def split_latest(ratings: DataFrame, min_movies: int = 5) -> tuple[DataFrame, Da
 
 def holdout_predictions(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """(user_id, movie_id, actual, predicted) for the held-out pairs that the model can score."""
-    training, held_out = split_latest(ratings)
-    scored = Trainer(training).fit(settings).score(held_out)
+    with Scratch(ratings.sparkSession) as scratch:
+        training, held_out = split_latest(ratings, scratch)
+        scored = Trainer(training, scratch).fit(settings).score(held_out)
     actual = (F.col("rating_sum") / F.col("rating_count")).alias("actual")
     return scored.select(*PAIR, actual, F.col("score").alias("predicted"))
 
@@ -72,8 +76,6 @@ def search_parameters(
     Ties go to the simpler model. All fits share one split and one layout of the ratings.
     """
     spark = ratings.sparkSession
-    training, held_out = split_latest(ratings)
-    trainer = Trainer(training)
 
     def trial(rank: int, regularisation: float) -> dict:
         model = trainer.fit(replace(base, rank=rank, regularisation=regularisation))
@@ -81,7 +83,9 @@ def search_parameters(
         result = rank, regularisation, train.ratings, test.ratings, train.rmse, test.rmse
         return dict(zip(_TRIALS.names, result))
 
-    with ThreadPoolExecutor(concurrent_fits) as pool:
+    with Scratch(spark) as scratch, ThreadPoolExecutor(concurrent_fits) as pool:
+        training, held_out = split_latest(ratings, scratch)
+        trainer = Trainer(training, scratch)
         running = [
             pool.submit(inheritable_thread_target(spark)(trial), *combination)
             for combination in product(sorted(ranks, reverse=True), regularisations)

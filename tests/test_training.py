@@ -15,6 +15,7 @@ from reeltide.models.validation import split_latest
 from reeltide.operators.ratings import rating_cells, valid_ratings
 from reeltide.plans.registry import QUERIES
 from reeltide.sources.datasets import load
+from reeltide.sources.scratch import Scratch
 from tests import brute_force
 from tests.brute_force import assert_close
 from tests.builders import frame, listed, rows_of
@@ -64,9 +65,9 @@ def test_the_objective_is_that_of_mllib(odd_ratings):
 def test_the_seed_decides_the_model_however_the_work_is_laid_out(odd_ratings):
     first = weights_of(fit_als(odd_ratings, QUICK))
     assert weights_of(fit_als(odd_ratings.repartition(5), QUICK)) == first
-    joined = Trainer(rating_cells(odd_ratings), task_moment_bytes=0).fit(QUICK)
-    assert_close(weights_of(joined), first)
-    assert_close(weights_of(Trainer(rating_cells(odd_ratings), block_cells=7).fit(QUICK)), first)
+    with Scratch(odd_ratings.sparkSession) as scratch:
+        in_small_blocks = Trainer(rating_cells(odd_ratings), scratch, block_cells=7).fit(QUICK)
+    assert_close(weights_of(in_small_blocks), first)
     assert weights_of(fit_als(odd_ratings, AlsSettings(rank=3, iterations=2, seed=1))) != first
 
 
@@ -95,7 +96,8 @@ def test_the_saved_model_fits_and_has_its_users_solved_last(spark, small_dir):
 
 def test_nothing_held_out_is_trained_on(odd_dir, odd_ratings):
     training, _ = brute_force.split_latest(odd_dir)
-    cells = listed(split_latest(odd_ratings)[0], "user_id", "movie_id", "rating_count")
+    with Scratch(odd_ratings.sparkSession) as scratch:
+        cells = listed(split_latest(odd_ratings, scratch)[0], "user_id", "movie_id", "rating_count")
     assert {cell[:2]: cell[2] for cell in cells} == Counter(row[:2] for row in training)
 
 
@@ -141,6 +143,16 @@ def test_retrained_recommendations_are_unseen_and_as_many_as_remain(spark, odd_d
         assert list(scores) == sorted(scores, reverse=True)
 
 
+def test_retrained_recommendations_follow_each_users_level(spark, medium_dir):
+    given = defaultdict(list)
+    for source in (brute_force.valid_ratings, brute_force.delivered_ratings):
+        for user, _, rating in source(medium_dir):
+            given[user].append(rating)
+    firsts = QUERIES["als_unseen_recommendations"](spark, medium_dir).where("rec_rank = 1")
+    pairs = [(score, np.mean(given[user])) for user, score in listed(firsts, "user_id", "score")]
+    assert np.corrcoef(np.transpose(pairs))[0, 1] > 0.7
+
+
 def test_biases_equal_plain_iteration(spark, odd_dir):
     ratings, result = brute_force.valid_ratings(odd_dir), QUERIES["bias_baseline"](spark, odd_dir)
     assert_close(rows_of(result.drop("global_mean")), brute_force.biases(ratings))
