@@ -7,111 +7,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import or_zero
+from reeltide.models.arrays import ranges
+from reeltide.models.tiles import hash_block, spread_tiles, tile_count
+from reeltide.operators.connectivity import connected_labels
 from reeltide.operators.exploration import member_degrees
-from reeltide.operators.frames import both_sides, one_side
+from reeltide.operators.frames import both_sides
 from reeltide.operators.joins import join_salted
-from reeltide.operators.ratings import rated_pairs
+from reeltide.operators.ratings import PAIR, rated_pairs
 from reeltide.sources.scratch import Scratch, materialize
 
 MEMBER = ["side", "member_id"]
-# The most ids of dropped members that are broadcast; more are joined by a shuffle.
-_BROADCAST_IDS = 1_000_000
+TILE_PAIRS = 1_000_000
 
 
-def dense_core(ratings: DataFrame, min_partners: int = 5) -> DataFrame:
+def dense_core(
+    ratings: DataFrame, min_partners: int = 5, *, tile_pairs: int = TILE_PAIRS
+) -> DataFrame:
     """The members of the largest subgraph in which everyone has `min_partners` partners.
 
-    Members below the minimum are peeled off until none is left. The pairs are written once; each
-    step only looks up the partners of the members it drops and lowers their degrees.
+    Each step deals the remaining pairs into tiles of whole users, and every tile peels off members
+    until it can prove no more of them too weak. Only cascades that cross tiles need another step.
     """
-    weak = F.col("core_degree") < min_partners
     with Scratch(ratings.sparkSession) as scratch:
-        pairs = scratch.store(rated_pairs(ratings))
-        degrees = [F.col("degree").alias(name) for name in ("core_degree", "full_degree")]
-        members = scratch.store(member_degrees(pairs).select(*MEMBER, *degrees))
-        while dropped := members.where(weak).count():
-            losses = _lost_partners(pairs, members.where(weak), dropped <= _BROADCAST_IDS)
-            remaining = members.where(~weak).join(losses, MEMBER, "left")
-            lowered = remaining.withColumn("core_degree", F.col("core_degree") - or_zero("count"))
-            members = scratch.store(lowered.drop("count"))
-        return materialize(members)
-
-
-def _lost_partners(pairs: DataFrame, dropped: DataFrame, few: bool) -> DataFrame:
-    """How many of each member's partners are among the dropped."""
-
-    def pairs_of(side: str) -> DataFrame:
-        ids = one_side(dropped, side).select(f"{side}_id")
-        return pairs.join(F.broadcast(ids) if few else ids, f"{side}_id", "left_semi")
-
-    return both_sides(
-        pairs_of("movie").groupBy("user_id").count(), pairs_of("user").groupBy("movie_id").count()
-    )
-
-
-def components(ratings: DataFrame, last_links: int = 10_000) -> DataFrame:
+        pairs = everything = scratch.store(rated_pairs(ratings))
+        while True:
+            degrees = scratch.store(pairs.groupBy("movie_id").agg(F.count("*").alias("degree")))
+            size, weakest = degrees.agg(F.sum("degree"), F.min("degree")).first()
+            # A step leaves no weak user behind, so after one only the movies need a look.
+            if not size or (pairs is not everything and weakest >= min_partners):
+                break
+            tiles = tile_count(scratch.spark, size, tile_pairs)
+            rows = join_salted(pairs, degrees, "movie_id")
+            rows = spread_tiles(rows.withColumn("tile", hash_block("user_id", tiles)), tiles)
+            peeled = rows.groupBy("tile").applyInArrow(
+                lambda tile: _peel(tile, min_partners), pairs.schema
+            )
+            pairs = scratch.store(peeled)
+        core = member_degrees(pairs).withColumnRenamed("degree", "core_degree")
+        full = member_degrees(everything).withColumnRenamed("degree", "full_degree")
+        return materialize(core.join(full, MEMBER))
+
+
+def _peel(tile: pa.Table, min_partners: int) -> pa.Table:
+    """The pairs that survive. A movie keeps at most its `degree` less what it loses in this tile."""
+    users, movies = (np.unique(tile[name], return_inverse=True)[1] for name in PAIR)
+    ends = np.stack([users, movies + users.max() + 1])
+    sizes = np.bincount(ends.ravel())
+    starts, pairs_by_member = np.cumsum(sizes) - sizes, np.argsort(ends.ravel()) % len(tile)
+    degrees, alive = sizes.copy(), np.ones(len(tile), dtype=bool)
+    degrees[ends[1]] = tile["degree"]
+    weak = np.flatnonzero(degrees < min_partners)
+    while len(weak):
+        lost = pairs_by_member[ranges(starts[weak], sizes[weak])]
+        lost = np.unique(lost[alive[lost]])
+        alive[lost] = False
+        members, losses = np.unique(ends[:, lost], return_counts=True)
+        was_strong = degrees[members] >= min_partners
+        degrees[members] -= losses
+        weak = members[was_strong & (degrees[members] < min_partners)]
+    return tile.select(PAIR).filter(alive)
+
+
+def components(ratings: DataFrame) -> DataFrame:
     """Each user's and movie's connected component, named by its smallest user id, with its size.
 
     Users are taken out of the graph first: each hangs on one of their movies, the anchor, and links
     it to their other movies. What is left to solve is only as large as the catalog.
     """
-    anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    links = join_salted(ratings, anchors, "user_id").select("movie_id", "anchor").distinct()
-    movies = _connected_labels(links.toDF("node", "other"), last_links).toDF("movie_id", "label")
-    users = join_salted(anchors, movies.toDF("anchor", "label"), "anchor").drop("anchor")
-    members, is_user = materialize(both_sides(users, movies)), F.col("side") == "user"
-    sizes = members.groupBy("label").agg(
-        F.min(F.when(is_user, F.col("member_id"))).alias("component_id"),
-        F.count_if(is_user).alias("component_users"),
-        F.count_if(~is_user).alias("component_movies"),
-    )
-    return join_salted(members, materialize(sizes), "label").drop("label")
-
-
-def _connected_labels(links: DataFrame, last_links: int) -> DataFrame:
-    """A (node, label) row for every `node` of the links, with one label per component.
-
-    In each step every node merges into the neighbour, or itself, with the smallest hash. That
-    shrinks even a long chain by a constant factor, so the steps grow with the logarithm of the
-    nodes (Bögeholz, Brand and Todor 2020, "In-database connected component analysis"). Once at most
-    `last_links` links are left, one task resolves them, which saves the last few steps.
-    """
-    between_nodes = F.col("node") != F.col("other")
-    with Scratch(links.sparkSession) as scratch:
-        links = scratch.store(links)
-        labels = links.select("node", F.col("node").alias("label")).distinct()
-        links, step = links.where(between_nodes), 0
-        while links.count() > last_links:
-            merges = scratch.store(_choose_leaders(links, seed=step))
-            labels = _relabel(labels, "label", merges)
-            links = _relabel(_relabel(links, "node", merges), "other", merges)
-            links = scratch.store(links.where(between_nodes).distinct())
-            step += 1
-        merges = links.groupBy().applyInArrow(_resolve_links, "follower bigint, leader bigint")
-        return materialize(_relabel(labels, "label", F.broadcast(merges)))
-
-
-def _resolve_links(links: pa.Table) -> pa.Table:
-    """Each node with the smallest node that it is connected to."""
-    both_ends = np.stack([links["node"], links["other"]])
-    nodes, ends = np.unique(both_ends, return_inverse=True)
-    leaders = np.arange(len(nodes))
-    while (leaders[ends[0]] != leaders[ends[1]]).any():
-        np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))
-        while (leaders != leaders[leaders]).any():
-            leaders = leaders[leaders]
-    return pa.table({"follower": nodes, "leader": nodes[leaders]})
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("node", "other")
-    offers = links.select(F.explode(ends).alias("follower"), ends.alias("ends"))
-    offers = offers.select("follower", F.explode("ends").alias("leader"))
-    choice = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return offers.groupBy("follower").agg(choice.alias("leader"))
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("follower", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
+    with Scratch(ratings.sparkSession) as scratch:
+        anchors = scratch.store(ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
+        links = join_salted(ratings, anchors, "user_id").select("movie_id", "anchor").distinct()
+        movies = connected_labels(links.toDF("node", "other"), scratch).toDF("movie_id", "label")
+        users = join_salted(anchors, movies.toDF("anchor", "label"), "anchor").drop("anchor")
+        members, is_user = scratch.store(both_sides(users, movies)), F.col("side") == "user"
+        sizes = members.groupBy("label").agg(
+            F.min(F.when(is_user, F.col("member_id"))).alias("component_id"),
+            F.count_if(is_user).alias("component_users"),
+            F.count_if(~is_user).alias("component_movies"),
+        )
+        return materialize(join_salted(members, scratch.store(sizes), "label").drop("label"))

@@ -31,9 +31,21 @@ def test_peeling_follows_a_chain_to_its_end(spark):
     assert rows_of(graph.dense_core(ratings_of(spark, square), min_partners=3)) == []
 
 
+@pytest.mark.parametrize(("length", "tile_pairs"), [(2000, graph.TILE_PAIRS), (5, 10)])
+def test_long_cascades_are_peeled_within_and_across_tiles(spark, length, tile_pairs):
+    core = [(user, movie) for user in range(-5, 0) for movie in range(-5, 0)]
+    # Every link of the chain has exactly five partners, except the last.
+    chain = [(user, movie) for user in range(length) for movie in (user, user + 1, -1, -2, -3)]
+    chain += [(user, movie) for movie in range(length + 1) for user in (-1, -2, -3)] + [(-4, 0)]
+    found = rows_of(graph.dense_core(ratings_of(spark, core + chain), tile_pairs=tile_pairs))
+    assert [row[:3] for row in found] == [
+        (side, member, 5) for side in ("movie", "user") for member in range(-5, 0)
+    ]
+
+
 def test_long_chains_are_contracted_into_components(spark):
     movies = random.Random(2).sample(range(-500, 500), 600)
     users = [user for user in range(599) if user % 250]
     pairs = [(user, movie) for user in users for movie in movies[user : user + 2]]
-    found = graph.components(ratings_of(spark, pairs), last_links=100)
+    found = graph.components(ratings_of(spark, pairs))
     assert rows_of(found) == brute_force.components(pairs)
