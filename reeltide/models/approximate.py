@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
-from reeltide.functions.vectors import components
-from reeltide.models.factors import RANK, FactorModel, unit_vectors
+from reeltide.functions.vectors import components, dot
+from reeltide.models.factors import RANK, RECOMMENDATION_COLUMNS, FactorModel, unit_vectors
 from reeltide.models.matching import TILE_SIDE, best_matches, match_tiles, merge_matches
 from reeltide.models.tiles import task_count
 from reeltide.operators.frames import stack
@@ -19,31 +18,37 @@ from reeltide.operators.recommendations import LIST_SIZE
 from reeltide.session import parallelism
 from reeltide.sources.scratch import materialize
 
-_FIRST_PILOT = 1000
-_PILOT_GROWTH = 8
 _TASK_VISITS = 100_000
 # Unit vectors that agree to this many decimals count as one direction.
 _DIRECTION_DECIMALS = 6
 
 
-def recommend_from_shortlist(
-    model: FactorModel, k: int = LIST_SIZE, max_miss_rate: float = 0.02
+def recommend_from_cells(
+    model: FactorModel, k: int = LIST_SIZE, *, breadth: float = 2.0, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """Nearly the `k` best movies of every user, scoring most users against a shortlist only.
+    """Nearly the `k` best movies of every user, from the most promising cells of the catalog.
 
-    Few movies ever reach anyone's top, so the shortlist is the exact winners of a pilot group of
-    users. The share of the pilot's winners that won just once estimates how often another user's
-    winner is missing (Good 1953); the pilot grows until that is at most `max_miss_rate`.
+    The n movies are clustered by direction around √n random pivots. A cell promises the score of a
+    vector with its mean direction and its greatest length, and a user searches `breadth` · ⁴√n
+    cells. The share of the catalog that gets scored thus falls as the catalog grows.
     """
-    fraction = _FIRST_PILOT / max(model.users.count(), 1)
-    while True:
-        pilot = replace(model, users=model.users.where(_draw("user_id") < fraction))
-        winners = materialize(pilot.recommend(k).groupBy("movie_id").count())
-        rare, total = winners.agg(F.count_if(F.col("count") == 1), or_zero(F.sum("count"))).first()
-        if fraction >= 1 or rare <= max_miss_rate * total:
-            shortlist = model.movies.join(winners, "movie_id", "left_semi")
-            return replace(model, movies=shortlist).recommend(k)
-        fraction *= _PILOT_GROWTH
+    features, rank = F.col("features"), model.rank
+    users = model.users.select("user_id", "features")
+    # Ties go to the smaller id, so of many movies with one vector only the first can be chosen.
+    movies = top_k(model.movies, k, ["movie_id"], within=["features"])
+    movies = materialize(movies.select("movie_id", "features"))
+    size = max(movies.count(), 1)
+    pivots = _pivots(movies, size**-0.5).withColumn("features", _with_length(features, 1, rank))
+    filed = materialize(_at_pivots(movies, best_matches(movies, pivots, 1, tile_side=tile_side)))
+    cells = filed.groupBy("pivot").agg(
+        F.array(*map(F.avg, components(features, rank))).alias("features"),
+        F.sqrt(F.max(dot(features, features, rank))).alias("length"),
+    )
+    promises = materialize(cells.select("pivot", _with_length(features, F.col("length"), rank)))
+    probes = max(k, math.ceil(breadth * size**0.25))
+    visits = materialize(best_matches(users, promises, probes, tile_side=tile_side).drop("score"))
+    tiles = _cell_tiles(_at_pivots(users, visits), filed, visits, tile_side)
+    return merge_matches(match_tiles(tiles, k), k).toDF(*RECOMMENDATION_COLUMNS)
 
 
 def similar_users(
@@ -70,14 +75,14 @@ def similar_users(
     eligible = materialize(eligible.drop("direction"))
     originals = eligible.where(F.col("copy") == 1).drop("copy")
     layers = [
-        originals.where(_draw("user_id") < fraction)
-        for fraction in _pivot_fractions(originals.count(), cell_size)
+        _pivots(originals, fraction) for fraction in _pivot_fractions(originals.count(), cell_size)
     ]
 
     def search(layer: DataFrame, guide: DataFrame | None, wanted: int, last: bool) -> DataFrame:
         if guide is None:
             return best_matches(users, layer, wanted, skip_self=last, tile_side=tile_side)
-        tiles = _cell_tiles(users, layer, guide, tile_side)
+        homes = guide.where(F.col("place") == 1)
+        tiles = _cell_tiles(_at_pivots(users, guide), _at_pivots(layer, homes), guide, tile_side)
         return merge_matches(match_tiles(tiles, wanted, skip_self=last), wanted)
 
     nearest = None
@@ -87,44 +92,55 @@ def similar_users(
     return found.toDF("user_id", "place", "similar_id", "similarity")
 
 
-def _draw(ids: str) -> Column:
-    """A number in [0, 1) that looks random but is fixed by the id, also when a task is rerun."""
-    return F.shiftrightunsigned(F.xxhash64(ids, F.lit("draw")), 11) / 2.0**53
+def _with_length(vector: Column, length: Column | float, rank: int) -> Column:
+    """The vector scaled to a length, unless it is zero."""
+    factor = or_zero(F.try_divide(F.lit(length), F.sqrt(dot(vector, vector, rank))))
+    return F.array(*(number * factor for number in components(vector, rank))).alias("features")
+
+
+def _pivots(vectors: DataFrame, fraction: float) -> DataFrame:
+    """About a fraction of the rows and at least one, fixed by their ids, also in a rerun task."""
+    draw = F.shiftrightunsigned(F.xxhash64(vectors.columns[0], F.lit("draw")), 11) / 2.0**53
+    return vectors.where(draw <= max(fraction, vectors.agg(F.min(draw)).first()[0] or 0))
 
 
 def _pivot_fractions(directions: int, cell_size: int) -> list[float]:
-    """The share of all directions in each layer of pivots, sparsest first."""
-    fractions, layer = [], directions
-    while layer > cell_size * (4 if fractions else 1):
+    """The share of all directions in each of one or more layers of pivots, sparsest first."""
+    fractions, layer = [], max(directions, 1)
+    while not fractions or layer > 4 * cell_size:
         layer /= min(math.sqrt(layer), cell_size)
-        fractions.insert(0, layer / directions)
+        fractions.insert(0, layer / max(directions, 1))
     return fractions
 
 
+def _at_pivots(vectors: DataFrame, matches: DataFrame) -> DataFrame:
+    """(pivot, member, features) for each pivot that a member of the vectors was matched with."""
+    places = matches.select("candidate", "seeker").toDF("pivot", "member")
+    placed = places.join(vectors.toDF("member", "features"), "member")
+    return placed.select("pivot", "member", "features")
+
+
 def _cell_tiles(
-    users: DataFrame, layer: DataFrame, nearest: DataFrame, tile_side: int
+    visitors: DataFrame, residents: DataFrame, visits: DataFrame, tile_side: int
 ) -> DataFrame:
-    """File the layer under its nearest pivots, and send each user to the cells of all of theirs.
+    """The visitors and the residents of each pivot's cell, as tiles for `match_tiles`.
 
-    A cell with too many visitors, such as a crowd of equal users, is copied to several tiles.
+    A cell with too many `visits`, such as that of a crowd of equal users, is copied to several tiles.
     """
-    nearest = nearest.toDF("user_id", "place", "pivot")
-    loads = materialize(nearest.groupBy("pivot").agg(F.count("*").alias("visitors")))
-    copies = F.ceil(F.col("visitors") / tile_side)
-    visits = nearest.join(loads, "pivot")
-    seekers = visits.join(users, "user_id").select(
+    loads = materialize(visits.groupBy(F.col("candidate").alias("pivot")).count())
+    copies = F.ceil(F.col("count") / tile_side)
+    seekers = visitors.join(loads, "pivot").select(
         "pivot",
-        F.pmod(F.xxhash64("user_id"), copies).alias("copy"),
-        F.col("user_id").alias("seeker"),
+        F.pmod(F.xxhash64("member"), copies).alias("copy"),
+        F.col("member").alias("seeker"),
         F.col("features").alias("vector"),
     )
-    candidates = visits.where(F.col("place") == 1).join(layer, "user_id").select(
+    candidates = residents.join(loads, "pivot").select(
         "pivot",
         F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"),
-        F.col("user_id").alias("candidate"),
+        F.col("member").alias("candidate"),
         F.col("features").alias("vector"),
     )
     rows = stack(seekers, candidates).withColumn("tile", F.xxhash64("pivot", "copy"))
-    visitors = nearest.count()
-    tasks = max(parallelism(users.sparkSession), task_count(visitors, _TASK_VISITS))
+    tasks = max(parallelism(visits.sparkSession), task_count(visits.count(), _TASK_VISITS))
     return rows.drop("pivot", "copy").repartition(tasks, "tile")

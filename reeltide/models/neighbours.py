@@ -2,43 +2,50 @@
 
 Similarity is the cosine of two movies' votes over all users. Joining votes to votes would shuffle
 a row per user and pair of their movies. Instead the movie-by-movie matrix is cut into tiles, and a
-task streams users past one tile and sums into a matrix of fixed size. Each tile is shared by many
-tasks, each with its own users, so a movie that everyone rated is spread over all of them.
+task streams users past a tile and sums the cells that they fill. Tiles are dealt out by their
+measured work: many sparse ones share a task, and that of a blockbuster is shared by many tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.models.arrays import ragged_lists, ranges, top_cells, unnest
+from reeltide.functions.numbers import or_zero
+from reeltide.models.arrays import ragged_lists, ranges, unnest
 from reeltide.models.matching import merge_matches
-from reeltide.models.tiles import hash_block, spread_tiles, task_count
+from reeltide.models.tiles import spread_tiles, task_count, tile_count
 from reeltide.operators.frames import stack
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import TIE_DECIMALS, number_rows
 from reeltide.operators.ratings import PAIR
 from reeltide.operators.recommendations import LIST_SIZE, top_per_user
-from reeltide.session import parallelism
-from reeltide.sources.scratch import materialize
+from reeltide.sources.scratch import Scratch, materialize
 
-# Movies per side of a tile. A task's sums take 16 bytes per cell, 64 MB in all.
+# Movies per side of a tile. A task's sums take 24 bytes per filled cell, 100 MB at most.
 TILE_SIDE = 2048
-# Votes that make another task worth its copy of a tile.
-TASK_VOTES = 250_000
+# The work of a task, and that of bringing a user to a tile, in products of two votes.
+TASK_WORK = 20_000_000
+_VISIT_WORK = 100
 # Votes per task where each of them passes on to all its movie's neighbours.
 _FANNED_TASK_VOTES = 25_000
 # Products that a task holds at a time.
 _CHUNK_PRODUCTS = 500_000
 _PARTIAL_SUMS = (
-    "movie bigint, block bigint, cells array<struct<slot: int, cosine: double, raters: bigint>>"
+    "movie bigint, tile bigint, stripe bigint, "
+    "cells array<struct<slot: int, cosine: double, raters: bigint>>"
 )
 
+# Cell numbers within a tile, with the cosine and the common raters that each has gathered.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def mean_votes(ratings: DataFrame) -> DataFrame:
     """One `vote` per user and movie: the mean of their valid ratings of it."""
@@ -51,7 +58,7 @@ def corated_movies(
     min_raters: int = 2,
     *,
     tile_side: int = TILE_SIDE,
-    task_votes: int = TASK_VOTES,
+    task_work: int = TASK_WORK,
 ) -> DataFrame:
     """Each movie's `k` most similar others among those that share `min_raters` voters with it."""
     movies = votes.groupBy("movie_id").agg(
@@ -60,29 +67,65 @@ def corated_movies(
     # Numbers rise with the id, so ties can go to the smaller number.
     movies = number_rows(movies, ["movie_id"], name="number")
     movies = materialize(movies.withColumn("number", F.col("number") - 1))
-    movie_count, vote_count = movies.agg(F.count("*"), F.sum("votes")).first()
+    movie_count = movies.count()
     blocks = math.ceil(movie_count / tile_side) or 1
     side = math.ceil(movie_count / blocks) or 1
-    tasks = min(4 * parallelism(votes.sparkSession), (vote_count or 1) / task_votes)
-    shards = math.ceil(tasks / blocks**2)
-
-    partial = _partial_sums(join_salted(votes, movies, "movie_id"), blocks, side, shards)
-    tile = F.floor(F.col("movie") / side) * blocks + F.col("block")
-    stripes = partial.withColumn("tile", tile * shards + F.pmod("movie", shards))
-    matches = spread_tiles(stripes, blocks**2 * shards).groupBy("tile").applyInArrow(
-        lambda stripe: _best_of_stripe(stripe, side, k, min_raters),
-        "seeker bigint, place int, candidate bigint, score double, common_raters bigint",
-    )
+
+    def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _sum_tile(batches, blocks, side)
+
+    def best_of_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _best_of_stripe(batches, blocks, side, k, min_raters)
+
+    with Scratch(votes.sparkSession) as scratch:
+        baskets = scratch.store(_baskets(join_salted(votes, movies, "movie_id"), side))
+        visits = deal_visits(baskets, blocks, scratch, task_work)
+        partial = visits.groupBy("task", "tile").applyInArrow(sum_tile, _PARTIAL_SUMS)
+        matches = partial.groupBy("tile", "stripe").applyInArrow(
+            best_of_stripe,
+            "seeker bigint, place int, candidate bigint, score double, common_raters bigint",
+        )
+        best = materialize(merge_matches(matches, k, TIE_DECIMALS))
     ids = movies.select("number", "movie_id")
     return (
-        merge_matches(matches, k, TIE_DECIMALS)
-        .join(ids.toDF("seeker", "movie_id"), "seeker")
+        best.join(ids.toDF("seeker", "movie_id"), "seeker")
         .join(ids.toDF("candidate", "similar_id"), "candidate")
         .withColumnRenamed("score", "similarity")
         .select("movie_id", "place", "similar_id", "similarity", "common_raters")
     )
 
 
+def deal_visits(baskets: DataFrame, blocks: int, scratch: Scratch, task_work: int) -> DataFrame:
+    """A user's visit to each `tile` for which they have both baskets, in tasks of equal work.
+
+    The tiles are laid end to end, each as long as its work, and that line is cut into equal tasks.
+    A visit falls on a point of its tile by a hash of the user. Only one sum per tile is sorted.
+    """
+
+    def paired(rows: DataFrame) -> DataFrame:
+        both = rows.toDF("user_id", "row_block", "rows").join(
+            rows.toDF("user_id", "block", "columns").hint("merge"), "user_id"
+        )
+        tile = (F.col("row_block") * blocks + F.col("block")).alias("tile")
+        return both.select("user_id", tile, "rows", "columns")
+
+    sizes, work = paired(baskets.withColumn("basket", F.size("basket"))), F.col("work")
+    products = F.col("rows").cast("bigint") * F.col("columns")
+    loads = sizes.groupBy("tile").agg(F.sum(products + _VISIT_WORK).alias("work"))
+    loads = scratch.store(loads.withColumn("start", F.sum(work).over(Window.orderBy("tile")) - work))
+    total = loads.agg(or_zero(F.sum(work))).first()[0]
+    tasks = task_count(tile_count(scratch.spark, total, task_work), 1)
+    point, length = F.col("start") + F.pmod(F.xxhash64("user_id", "tile"), work), total // tasks + 1
+    visits = join_salted(paired(baskets), loads, "tile", keys_from=sizes).select(
+        F.floor(point / length).cast("int").alias("task"),
+        "tile",
+        F.ceil(work / length).alias("stripes"),
+        "rows",
+        "columns",
+    )
+    return visits.repartitionById(tasks, "task")
+
+
 def recommend_from_neighbours(
     votes: DataFrame, similar: DataFrame, k: int = LIST_SIZE
 ) -> DataFrame:
@@ -101,54 +144,54 @@ def recommend_from_neighbours(
     return top_per_user(scored.where(~F.col("voted")), k, TIE_DECIMALS)
 
 
-def _partial_sums(votes: DataFrame, blocks: int, side: int, shards: int) -> DataFrame:
-    """Per shard of users, each movie's sums against each block of movies.
-
-    A user's votes travel as one basket of at most `side` votes per block. The join pairs these few
-    baskets, not the votes, so that a user visits only the tiles where they have both baskets.
-    """
+def _baskets(votes: DataFrame, side: int) -> DataFrame:
+    """A user's votes as one `basket` of at most `side` (slot, scaled vote) per block of movies."""
     entry = F.struct(F.pmod("number", side).cast("int"), F.col("vote") / F.col("length"))
     block = F.floor(F.col("number") / side).alias("block")
     entries = votes.select("user_id", block, entry.alias("entry")).repartition("user_id", "block")
-    baskets = entries.groupBy("user_id", "block").agg(F.collect_list("entry"))
-    visits = baskets.toDF("user_id", "row_block", "rows").join(
-        baskets.toDF("user_id", "block", "columns").hint("merge"), "user_id"
-    )
-    tile = F.col("row_block") * blocks + F.col("block")
-    visits = visits.withColumn("tile", tile * shards + hash_block("user_id", shards))
+    return entries.groupBy("user_id", "block").agg(F.collect_list("entry").alias("basket"))
 
-    def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _sum_tile(batches, side)
-
-    tiles = spread_tiles(visits.drop("user_id"), blocks**2 * shards)
-    return tiles.groupBy("tile").applyInArrow(sum_tile, _PARTIAL_SUMS)
-
-
-def _sum_tile(batches: Iterator[pa.RecordBatch], side: int) -> pa.RecordBatch:
-    cosines, raters = np.zeros(side * side), np.zeros(side * side, dtype=np.int64)
-    for batch in batches:
-        row_block, block = batch["row_block"][0].as_py(), batch["block"][0].as_py()
-        for cells, products in _vote_products(batch, side):
-            np.add.at(cosines, cells, products)
-            np.add.at(raters, cells, 1)
-    if row_block == block:
-        raters[:: side + 1] = 0
-    filled = np.flatnonzero(raters)
-    sizes = np.count_nonzero(raters.reshape(side, side), axis=1)
-    slots = np.flatnonzero(sizes)
-    fields = [(filled % side).astype(np.int32), cosines[filled], raters[filled]]
+
+def _sum_tile(batches: Iterator[pa.RecordBatch], blocks: int, side: int) -> pa.RecordBatch:
+    """One task's share of a tile, row by row. The rows of a shared tile fall into stripes."""
+    first = next(batches)
+    tile, stripes = first["tile"][0].as_py(), first["stripes"][0].as_py()
+    chunks = (chunk for batch in chain([first], batches) for chunk in _vote_products(batch, side))
+    cells, cosines, raters = _add_up(chunks, side)
+    slots, sizes = np.unique(cells // side, return_counts=True)
+    fields = [(cells % side).astype(np.int32), cosines, raters.astype(np.int64)]
     sums = pa.StructArray.from_arrays(fields, names=["slot", "cosine", "raters"])
     return pa.record_batch(
         {
-            "movie": row_block * side + slots,
-            "block": np.full(len(slots), block),
-            "cells": ragged_lists(sums, sizes[slots]),
+            "movie": tile // blocks * side + slots,
+            "tile": np.full(len(slots), tile),
+            "stripe": slots % stripes,
+            "cells": ragged_lists(sums, sizes),
         }
     )
 
 
-def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of (cell number, product): each vote of a row basket times the column basket."""
+def _add_up(chunks: Iterable[Sums], side: int) -> Sums:
+    """The sums per distinct cell, in cell order, with memory that follows the filled cells."""
+    pending, size = [], 0
+    for chunk in chunks:
+        pending.append(chunk)
+        size += len(chunk[0])
+        if size > side * side:
+            pending, size = [_fold(pending)], 0
+    return _fold(pending)
+
+
+def _fold(chunks: list[Sums]) -> Sums:
+    cells, *shares = map(np.concatenate, zip(*chunks))
+    distinct = pc.dictionary_encode(cells)
+    order = np.argsort(distinct.dictionary)
+    sums = (np.bincount(distinct.indices, share)[order] for share in shares)
+    return np.asarray(distinct.dictionary)[order], *sums
+
+
+def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[Sums]:
+    """Chunks of single products: each vote of a row basket times the column basket."""
     heights, row_slots, row_votes = unnest(batch["rows"])
     widths, column_slots, column_votes = unnest(batch["columns"])
     # Going through the tile row by row keeps the sums being updated in the processor's cache.
@@ -161,25 +204,33 @@ def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[tuple[np.ndarra
         sizes = widths[votes]
         partners = ranges(starts[votes], sizes)
         cells = np.repeat(row_slots[votes].astype(np.int64) * side, sizes) + column_slots[partners]
-        yield cells, np.repeat(row_votes[votes], sizes) * column_votes[partners]
-
-
-def _best_of_stripe(stripe: pa.Table, side: int, k: int, min_raters: int) -> pa.Table:
-    """Add up all shards' sums for some rows of one tile, and keep each row's best."""
-    movies, rows = np.unique(stripe["movie"], return_inverse=True)
-    sizes, slots, *shares = unnest(stripe["cells"].combine_chunks())
-    cells = np.repeat(rows * side, sizes) + slots
-    cosines, raters = (
-        np.bincount(cells, share, len(movies) * side).reshape(-1, side) for share in shares
-    )
-    ranked = np.where(raters >= max(min_raters, 1), np.rint(cosines * 10.0**TIE_DECIMALS), -np.inf)
-    rows, places, columns = top_cells(ranked, k)
-    return pa.table(
+        products = np.repeat(row_votes[votes], sizes) * column_votes[partners]
+        yield cells, products, np.ones(len(cells))
+
+
+def _best_of_stripe(
+    batches: Iterator[pa.RecordBatch], blocks: int, side: int, k: int, min_raters: int
+) -> pa.RecordBatch:
+    """Add up all tasks' shares of some rows of one tile, and keep each row's best."""
+
+    def shares(batch: pa.RecordBatch) -> Sums:
+        sizes, slots, *sums = unnest(batch["cells"])
+        return np.repeat(np.asarray(batch["movie"]) * side, sizes) + slots, *sums
+
+    first = next(batches)
+    cells, cosines, raters = _add_up(map(shares, chain([first], batches)), side)
+    movies, others = cells // side, first["tile"][0].as_py() % blocks * side + cells % side
+    ranked = np.flatnonzero((raters >= min_raters) & (movies != others))
+    ranked = ranked[np.lexsort((-np.rint(cosines[ranked] * 10.0**TIE_DECIMALS), movies[ranked]))]
+    sizes = np.unique(movies[ranked], return_counts=True)[1]
+    places = ranges(np.ones_like(sizes), sizes)
+    best = ranked[places <= k]
+    return pa.record_batch(
         {
-            "seeker": movies[rows],
-            "place": places,
-            "candidate": stripe["block"][0].as_py() * side + columns,
-            "score": cosines[rows, columns],
-            "common_raters": raters[rows, columns].astype(np.int64),
+            "seeker": movies[best],
+            "place": places[places <= k].astype(np.int32),
+            "candidate": others[best],
+            "score": cosines[best],
+            "common_raters": raters[best].astype(np.int64),
         }
     )

@@ -2,17 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reeltide import schemas
-from reeltide.models.approximate import recommend_from_shortlist, similar_users
+from reeltide.models.approximate import recommend_from_cells, similar_users
 from reeltide.models.factors import FactorModel
 from reeltide.models.matching import best_matches
-from reeltide.models.neighbours import corated_movies, mean_votes
+from reeltide.models.neighbours import corated_movies, deal_visits, mean_votes
 from reeltide.models.segments import taste_segments
 from reeltide.operators.ratings import valid_ratings
 from reeltide.plans.registry import QUERIES
 from reeltide.plans.statements import statement_of
 from reeltide.sources.datasets import load
+from reeltide.sources.scratch import Scratch
 from tests import brute_force
 from tests.builders import frame, rows_of, settings
 from tests.comparison import assert_same_table, run_statement
@@ -50,11 +52,32 @@ def test_best_matches_equal_brute_force(spark, tile_side):
 def test_corated_movies_across_tiles_shards_and_batches(spark, odd_dir):
     votes = mean_votes(valid_ratings(load(spark, odd_dir, "ratings")))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        found = corated_movies(votes, tile_side=9, task_votes=10).toArrow()
+        found = corated_movies(votes, tile_side=9, task_work=10_000).toArrow()
     expected = run_statement(statement_of(QUERIES["corated_similar_movies"]), odd_dir)
     assert_same_table(found, expected)
 
 
+def test_the_tile_of_a_blockbuster_is_shared_by_many_tasks(spark):
+    user, blocks = F.col("id"), 60_000 // 2048 + 1
+    block = F.when(user % 3 == 0, 0).otherwise(F.pmod(F.xxhash64(user), blocks))
+    baskets = spark.range(90_000).select(user, block, F.array(F.struct(F.lit(0), F.lit(1.0))))
+    with Scratch(spark) as scratch:
+        visits = deal_visits(baskets.toDF("user_id", "block", "basket"), blocks, scratch, 200_000)
+        dealt = visits.select("tile", F.spark_partition_id().alias("partition")).toPandas()
+    loads = dealt["partition"].value_counts()
+    assert loads.sum() == 90_000 and loads.max() < 1.2 * loads.median()
+    assert dealt[dealt["tile"] == 0]["partition"].nunique() > len(loads) / 3
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 7])
+def test_approximate_searches_return_all_there_is_of_tiny_tables(spark, size):
+    users = vector_frame(spark, random_vectors(size, seed=6))
+    assert recommend_from_cells(FactorModel(users, users.toDF("movie_id", "features"))).count() == (
+        size * min(size, 3)
+    )
+    assert similar_users(users).count() == size * min(size - 1, 5)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_approximate_queries_find_most_of_the_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -66,12 +89,12 @@ def test_approximate_queries_find_most_of_the_best(spark, request, tables):
     assert brute_force.hit_rate(similar, units, units, 5, others=True) >= 0.8
 
 
-def test_the_pilot_grows_when_tastes_are_too_varied_for_it(spark):
+def test_probing_cells_copes_with_varied_tastes(spark):
     users = random_vectors(12_000, seed=3)
     movies = brute_force.unit_length(random_vectors(3000, seed=4))
     movies = {key: vector.astype("f4").astype("f8") for key, vector in movies.items()}
     catalog = vector_frame(spark, movies, schemas.MOVIE_VECTORS)
-    found = rows_of(recommend_from_shortlist(FactorModel(vector_frame(spark, users), catalog)))
+    found = rows_of(recommend_from_cells(FactorModel(vector_frame(spark, users), catalog)))
     assert 0.95 <= brute_force.hit_rate(found, users, movies, 3, others=False) < 1
 
 
