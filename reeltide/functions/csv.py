@@ -29,6 +29,10 @@ def needs_cleaning(line: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """A field unquoted and then trimmed of spaces."""
+    return F.trim(unquoted(field))
+
+
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.trim(unquoted.otherwise(field))
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

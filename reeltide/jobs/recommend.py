@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide import schemas
+from reeltide.jobs.inputs import InputFiles
 from reeltide.jobs.store import publish_recommendations
 from reeltide.models.als import AlsSettings, fit_als
 from reeltide.models.factors import RANK, FactorModel
@@ -17,30 +18,27 @@ from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import valid_ratings
 from reeltide.operators.recommendations import LIST_SIZE
 from reeltide.reporting import report
-from reeltide.sources.csv_files import read_catalog, read_ratings
-from reeltide.sources.scratch import materialize
+from reeltide.sources.scratch import Scratch, materialize
 from reeltide.sources.tables import read_table, write_table
 
 
 def run_recommender(
     spark: SparkSession,
-    ratings: str,
-    catalog: str,
+    files: InputFiles,
     store: str,
     seed_from: str | None = None,
     size: int = LIST_SIZE,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Train on ratings files and upsert each user's titled best movies into the store."""
-    inputs = {"ratings": read_ratings(spark, ratings), "movies": read_catalog(spark, catalog)}
-    for name, rows in inputs.items():
-        report(f"{name}: {rows.count()} rows", rows, 5)
-    best = fit_als(valid_ratings(inputs["ratings"]), settings).recommend(size)
-    recs = materialize(
-        with_title(best, inputs["movies"]).select(
-            "user_id", "rec_rank", "movie_id", "title", F.col("score").cast("float")
-        )
-    )
+    """Train on ratings files and upsert each user's titled best movies into the store.
+
+    Lines that cannot be read are set aside in the table `quarantine` below the store.
+    """
+    with Scratch(spark) as scratch:
+        ratings, movies = files.load(scratch, f"{store}/quarantine")
+        best = with_title(fit_als(valid_ratings(ratings), settings).recommend(size), movies)
+        score = F.col("score").cast("float")
+        recs = materialize(best.select("user_id", "rec_rank", "movie_id", "title", score))
     made = run_size(recs).first()
     report(f"{made.rec_count} recommendations for {made.users_served} users", recs, 20)
     publish_recommendations(recs, store, seed_from)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.jobs.explore import explore_ratings
+from reeltide.jobs.inputs import InputFiles
 from reeltide.models import graph
 from reeltide.operators import estimates, exploration
 from reeltide.operators.catalog import with_title
@@ -14,8 +15,8 @@ from reeltide.sources.scratch import scratch_path
 
 def rating_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration job's reports: overall and by category, movie and user."""
-    with exported_as_csv(spark, data_dir) as (ratings, catalog):
-        return explore_ratings(spark, ratings, catalog, scratch_path(spark))
+    with exported_as_csv(spark, data_dir) as paths:
+        return explore_ratings(spark, InputFiles(*paths, multi_line=True), scratch_path(spark))
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.jobs import recommend as jobs
+from reeltide.jobs.inputs import InputFiles
 from reeltide.models import approximate, neighbours, validation
 from reeltide.models.als import continue_als, fit_als
 from reeltide.models.baseline import fit_biases
@@ -20,8 +21,8 @@ from reeltide.sources.scratch import scratch_path
 def recommend_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline recommender from files to store: each rater's titled top three."""
     store, old_store = scratch_path(spark), table_path(data_dir, "rec_store")
-    with exported_as_csv(spark, data_dir) as (ratings, catalog):
-        return jobs.run_recommender(spark, ratings, catalog, store, seed_from=old_store)
+    with exported_as_csv(spark, data_dir) as paths:
+        return jobs.run_recommender(spark, InputFiles(*paths, multi_line=True), store, old_store)
 
 
 def als_train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_model_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the saved model's top three per user, at a fraction of the scoring."""
-    return approximate.recommend_from_shortlist(_saved_model(spark, data_dir))
+    return approximate.recommend_from_cells(_saved_model(spark, data_dir))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

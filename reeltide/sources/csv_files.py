@@ -1,12 +1,24 @@
-"""Headed UTF-8 CSV files of ratings, catalog entries and clicks."""
+"""Headed UTF-8 CSV files of ratings, catalog entries and clicks.
 
-from collections.abc import Mapping
+The columns of ratings and catalog files are found by their names in each file's own header, in any
+order and case, and other columns are ignored. A file that lacks a needed column is an error.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltide import schemas
+from reeltide.functions.csv import field_value, split_fields, unquoted
+from reeltide.functions.numbers import to_double, to_long
+from reeltide.functions.text import non_empty
+from reeltide.functions.times import iso_to_instant
+from reeltide.operators.deliveries import OK
+from reeltide.operators.frames import with_parsed
+from reeltide.operators.joins import join_salted
 from reeltide.sources.scratch import materialize
 from reeltide.sources.topics import stream_folder
 
@@ -16,30 +28,86 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Column names in the header line of each kind of file.
-RATINGS_HEADER = ("userId", "movieId", "rating", "timestamp")
-CATALOG_HEADER = ("movieId", "title", "category")
+# What the `check_*` functions add to the typed columns. The text is null for a good line.
+LINE_REPORT = ["file_name", "line_text", "status"]
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A table's schema, its columns' names in a header line, and those that a file may lack."""
+
+    schema: str
+    header: tuple[str, ...]
+    optional: str
+
+    def require(self, names: Collection[str], file: str) -> None:
+        missing = [name for name in self.header if name.lower() not in {*names, self.optional}]
+        if missing:
+            raise ValueError(f"the header of {file} lacks {', '.join(missing)}")
+
+
+_RATINGS = _Layout(schemas.RATINGS, ("userId", "movieId", "rating", "timestamp"), "timestamp")
+_CATALOG = _Layout(schemas.MOVIES, ("movieId", "title", "category"), "category")
+
+
+def check_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of ratings files as (user_id, movie_id, rating, rated_at) and LINE_REPORT.
+
+    Fields may be padded. The time is epoch seconds or an ISO date or time; any other is null, and
+    costs no rating.
+    """
+    user, movie, rating, time = map(F.trim, _RATINGS.header)
+    typed = with_parsed(
+        _fields_by_line(spark, path, _RATINGS),
+        user_id=to_long(user),
+        movie_id=to_long(movie),
+        stars=to_double(rating),
+        rated_at=F.coalesce(to_long(time), F.unix_seconds(iso_to_instant(time))),
+    )
+    fault = F.when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
+    report = _line_report(fault.when(F.isnull("stars"), "bad_rating"))
+    return typed.select("user_id", "movie_id", F.col("stars").alias("rating"), "rated_at", *report)
+
+
+def check_catalog(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Every line of catalog files as (movie_id, title, category) and LINE_REPORT; text unchanged.
+
+    An unclosed quote spoils only its own line. Set `multi_line` for well-formed exports whose
+    quoted text may span lines; each of their files is read by one task.
+    """
+    fields = (_fields_by_record if multi_line else _fields_by_line)(spark, path, _CATALOG)
+    typed = with_parsed(fields, movie_id=to_long(F.trim("movieId")))
+    texts = [non_empty(F.col(name)).alias(name) for name in ("title", "category")]
+    return typed.select("movie_id", *texts, *_line_report(F.when(F.isnull("movie_id"), "bad_id")))
+
+
+def good_rows(checked: DataFrame) -> DataFrame:
+    """The typed columns of the lines without a fault."""
+    return checked.where(F.col("status") == OK).drop(*LINE_REPORT)
 
 
 def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Ratings files as (user_id, movie_id, rating, rated_at). Fields may be padded."""
-    trimmed = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    return _read(spark, path, schemas.RATINGS, infer, trimmed)
+    """The good lines of `check_ratings`, or with `infer` all lines in the types that Spark finds."""
+    return _inferred(spark, path, _RATINGS) if infer else good_rows(check_ratings(spark, path))
 
 
-def read_catalog(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Catalog files as (movie_id, title, category). Text is unchanged and may span lines."""
-    return _read(spark, path, schemas.MOVIES, infer, {"multiLine": True})
+def read_catalog(
+    spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """The good lines of `check_catalog`, or with `infer` all lines in the types that Spark finds."""
+    if infer:
+        return _inferred(spark, path, _CATALOG, multiLine=multi_line)
+    return good_rows(check_catalog(spark, path, multi_line))
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:
     """Export ratings as files for `read_ratings`. The folder must not exist yet."""
-    _write(ratings, path, schemas.RATINGS, RATINGS_HEADER)
+    _write(ratings, path, _RATINGS)
 
 
 def write_catalog(movies: DataFrame, path: str) -> None:
-    """Export movies as files for `read_catalog`. The folder must not exist yet."""
-    _write(movies, path, schemas.MOVIES, CATALOG_HEADER)
+    """Export movies as `multi_line` files for `read_catalog`. The folder must not exist yet."""
+    _write(movies, path, _CATALOG)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,17 +146,61 @@ def _holds_lines(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read(spark: SparkSession, path: str, schema: str, infer: bool, options: dict) -> DataFrame:
-    """Read with inferred types, or with the declared ones and without the lines that break them."""
-    declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**(_DIALECT | options))
-    if infer:
-        return reader.csv(path, inferSchema=True).toDF(*declared.names)
-    rows = reader.csv(path, schema=declared, mode="DROPMALFORMED")
-    # Spark notices surplus fields, as after a decimal comma, only when it reads whole lines.
-    # Passing the rows through a generator keeps it from pruning columns.
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+def _fields_by_line(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
+    """Each line but blank ones and headers: the layout's fields as text, and if it `fits` its header."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line_text"),
+        *(f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start")),
+    )
+    starts = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    firsts = starts.groupBy("file_path").agg(F.min_by("line_text", "place").alias("header"))
+    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(field_value(name)))
+    headers = materialize(firsts.withColumn("names", F.coalesce(names, F.array())))
+    needed = F.lit([name.lower() for name in layout.header if name != layout.optional])
+    for file in headers.where(F.size(F.array_except(needed, "names")) > 0).take(1):
+        layout.require(file.names, file.file_path)
+
+    text, fields = F.col("line_text"), F.col("fields")
+    body = join_salted(lines, headers, "file_path").where(text != F.col("header"))
+    split = with_parsed(body.where(F.trim(text) != ""), fields=split_fields(text))
+    places = {name: F.array_position("names", name.lower()).cast("int") for name in layout.header}
+    return split.select(
+        "file_name",
+        text,
+        F.array_size(fields).eqNullSafe(F.size("names")).alias("fits"),
+        *(unquoted(F.get(fields, place - 1)).alias(name) for name, place in places.items()),
+    )
+
+
+def _fields_by_record(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
+    """As `_fields_by_line`, through Spark's parser, for records that span lines."""
+    rows, fields = _parse(spark, path, layout, multiLine=True)
+    text = F.to_csv(F.struct("*"), {"escape": '"'}).alias("line_text")
+    return rows.select("_metadata.file_name", text, F.lit(True).alias("fits"), *fields)
+
+
+def _inferred(spark: SparkSession, path: str, layout: _Layout, **options: bool) -> DataFrame:
+    rows, fields = _parse(spark, path, layout, inferSchema=True, **options)
+    return rows.select(fields).toDF(*StructType.fromDDL(layout.schema).names)
+
+
+def _parse(
+    spark: SparkSession, path: str, layout: _Layout, **options: bool
+) -> tuple[DataFrame, list[Column]]:
+    """Spark's reading of files, which must all have one header, and the layout's columns in it."""
+    rows = spark.read.options(**_DIALECT, **options).csv(path, enforceSchema=False)
+    columns = {name.strip().lower(): F.col(f"`{name}`") for name in rows.columns}
+    layout.require(columns, path)
+    absent = F.lit(None).cast("string")
+    return rows, [columns.get(name.lower(), absent).alias(name) for name in layout.header]
+
+
+def _line_report(fault: Column) -> list[Column | str]:
+    status = F.when(~F.col("fits"), "field_count").otherwise(F.coalesce(fault, F.lit(OK)))
+    text = F.when(status != OK, F.col("line_text"))
+    return ["file_name", text.alias("line_text"), status.alias("status")]
 
 
-def _write(rows: DataFrame, path: str, schema: str, header: tuple[str, ...]) -> None:
-    rows.select(StructType.fromDDL(schema).names).toDF(*header).write.options(**_DIALECT).csv(path)
+def _write(rows: DataFrame, path: str, layout: _Layout) -> None:
+    named = rows.select(StructType.fromDDL(layout.schema).names).toDF(*layout.header)
+    named.write.options(**_DIALECT).csv(path)

@@ -18,7 +18,12 @@ from tests.builders import WIDE_ID, at, click, listed, rows_of
 # Deliveries made up for the tests, each with a broken line.
 FILES = {
     "clicks.csv": ["m,t", *["07,2025-03-12 10:00:00"] * 2, "8,2025-03-12 10:00:05", "8,"],
-    "ratings.csv": ["u,m,r,t", "1,7,5,10", "1,8,1,10", f"{WIDE_ID},7,4,", "1,7,3,20", "2,7,11,10"],
+    "ratings.csv": [
+        "userId,movieId,rating,timestamp",
+        *["1,7,5,10", "1,8,1,10", f"{WIDE_ID},7,4,", "1,7,3,20", "2,7,11,10"],
+    ],
+    "reordered.csv": ["Rating, movieId,note,userId", "5, 7 ,a,1", "2,008,b, 1", "4,x,c,2", "3,7,d,2"],
+    "unclosed.csv": ["title,movieId", '"Broken,6', " Seven ,7", '"Eight, The", 8'],
     "catalog.csv": ["\ufeffmovieId,title,category", '7,"灯塔, The",Drama', "x,No id,Drama"],
 }
 
@@ -68,6 +73,7 @@ def test_logs_reach_the_board_through_topic_and_ranking_table(spark, run, tmp_pa
     paths = "--topic ~/topic --target ~/ranking --checkpoint ~/checkpoint"
     printed = run(f"trending-from-logs --source ~/clicks.csv {paths}")
     assert "published 3 click messages" in printed.err
+    assert run(f"trending-from-logs --source ~/clicks.csv {paths}").out == printed.out
     topic = FolderTopic(spark, str(tmp_path / "topic")).read()
     assert rows_of(topic, "payload") == [(click(7, 0),), (click(7, 0),), (click(8, 5),)]
     run("publish-clicks --source ~/clicks.csv --target ~/topic")
@@ -89,13 +95,27 @@ def test_a_backfill_is_added_once_even_after_another(spark, run, tmp_path):
 
 
 def test_a_second_exploration_replaces_the_reports(run, stored, tmp_path):
-    (tmp_path / "fewer.csv").write_text("u,m,r,t\n5,9,2,\n")
+    (tmp_path / "fewer.csv").write_text("userId,movieId,rating\n5,9,2\n")
     run("explore --ratings ~/fewer.csv --catalog ~/catalog.csv --target ~/reports")
     run("explore --ratings ~/ratings.csv --catalog ~/catalog.csv --target ~/reports")
     assert stored("reports/all") == [(None, 4, 3.25, 2, 2, 0.25)]
     assert stored("reports/category", "member", "rating_count") == [(None, 1), ("Drama", 3)]
 
 
+def test_jobs_find_columns_by_name_and_set_bad_lines_aside(run, stored):
+    inputs = "--ratings ~/reordered.csv --catalog ~/unclosed.csv"
+    run(f"explore {inputs} --target ~/reports")
+    assert stored("reports/user", "member", "mean_rating") == [("1", 3.5), ("2", 3.0)]
+    progress = run(f"recommend {inputs} --store ~/store --rank 2 --iterations 1").err
+    assert "ratings: 4 rows, 1 of them set aside" in progress
+    [(cell,), _] = stored("store", "packed")
+    assert [entry.split(":")[1] for entry in cell.split("|")] == [" Seven ", "Eight, The"]
+    bad = [("reordered.csv", "4,x,c,2", "bad_id"), ("unclosed.csv", '"Broken,6', "field_count")]
+    assert stored("reports/quarantine") == stored("store/quarantine") == bad
+    with pytest.raises(ValueError, match="catalog.csv lacks userId, rating"):
+        run("recommend --ratings ~/catalog.csv --catalog ~/catalog.csv --store ~/store")
+
+
 def test_the_recommender_upserts_its_users_and_keeps_the_others(spark, odd_dir, run, stored):
     seed = table_path(odd_dir, "rec_store")
     inputs = f"--ratings ~/ratings.csv --catalog ~/catalog.csv --seed-from {seed}"
