@@ -45,8 +45,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     staged = messages.withColumn("_plain", matches(text, _PLAIN_MESSAGE)).withColumn(
         "_envelope", F.when(~plain & F.is_valid_utf8(text), _parse_enveloped(text))
     )
-    one_value = envelope["broken"].isNull() & (F.size(envelope["items"]) == 2)
-    fields = F.when(one_value, F.get(envelope["items"], 0))
+    fields = _sealed_content(envelope, text)
     movie_id, click_time = _cut_up(payload)
     decoded = with_parsed(
         staged,
@@ -98,6 +97,20 @@ def _cut_up(payload: Column) -> tuple[Column, Column]:
 
 
 def _parse_enveloped(text: Column) -> Column:
-    """Parse the text as a list's first item: alone, Spark would ignore junk after the object."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    """Parse the text as a list item between two seals: alone, Spark ignores junk after an object."""
+    seal = F.concat(F.lit('{"movieId":'), _seal(text), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+
+
+def _sealed_content(envelope: Column, text: Column) -> Column:
+    """The one item between intact seals, or else null."""
+    first, content, last = (F.get(envelope["items"], place) for place in range(3))
+    is_sealed = (first["movieId"] == _seal(text)) & (last["movieId"] == first["movieId"])
+    is_whole = envelope["broken"].isNull() & (F.size(envelope["items"]) == 3)
+    return F.when(is_whole & is_sealed, content)
+
+
+def _seal(text: Column) -> Column:
+    """A text that closes or reopens its envelope cannot imitate a seal made from its own hash."""
+    return F.xxhash64(text).cast("string")

@@ -25,6 +25,10 @@ REJECTS = {
     click(7, 0) + b"}": "not_json_object",
     click(7, 0) + b"]}": "not_json_object",
     click(7, 0) + b"," + click(7, 0): "not_json_object",
+    click(7, 0) + b",null]}": "not_json_object",
+    click(7, 0) + b",{}]} junk": "not_json_object",
+    click(7, 0) + b',null],"x":[1': "not_json_object",
+    b'null],"items":[null,' + click(7, 0): "not_json_object",
     click(7, 0).replace(b'"', b"'"): "not_json_object",
     b'{"movieId":07,%s}' % TIME: "not_json_object",
     b'{"movieId":7,%s,"note":"\xff"}' % TIME: "not_json_object",
@@ -102,18 +106,31 @@ def test_catalog_files_keep_awkward_titles(spark, tmp_path):
     titles += ["null", "灯🎞", "#"]
     movies = [(number, title, title) for number, title in enumerate([None, *titles])]
     csv_files.write_catalog(frame(spark, schemas.MOVIES, movies), path := str(tmp_path / "out"))
-    assert rows_of(csv_files.read_catalog(spark, path)) == movies
+    assert rows_of(csv_files.read_catalog(spark, path, multi_line=True)) == movies
 
 
 def test_ratings_files_with_declared_or_inferred_types(spark, tmp_path):
     path = tmp_path / "r.csv"
-    path.write_text(f"\ufeffuserId,movieId,rating,timestamp\n1,{WIDE_ID},4.5,9\n", encoding="utf-8")
+    path.write_text(f"\ufeffmovieId,userId,rating,timestamp\n{WIDE_ID},1,4.5,9\n", encoding="utf-8")
     declared = csv_files.read_ratings(spark, str(path))
     inferred = csv_files.read_ratings(spark, str(path), infer=True)
     assert rows_of(declared) == rows_of(inferred) == [(1, WIDE_ID, 4.5, 9)]
     assert (declared.dtypes[0], inferred.dtypes[0]) == (("user_id", "bigint"), ("user_id", "int"))
 
 
+def test_each_ratings_file_has_its_own_header_and_no_time_costs_a_rating(spark, tmp_path):
+    files = {
+        "a.csv": "rating,userId,movieId\n" + "4,1,2\n" * 300,
+        "b b.csv": "userId,movieId,rating,timestamp\n2,3,1,1970-01-02\n\n3,4,2,soon\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        read = rows_of(csv_files.read_ratings(spark, str(tmp_path)))
+    assert read == [(1, 2, 4, None)] * 300 + [(2, 3, 1, 86_400), (3, 4, 2, None)]
+
+
 def test_ratings_files_may_pad_fields_but_not_add_any(spark, tmp_path):
     path = tmp_path / "r.csv"
     path.write_text("userId,movieId,rating,timestamp\n 1, 2, 4.5, 9\n1,3,3,5,9\n")
