@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.operators import store as cells
 from reeltide.operators.catalog import with_title
-from reeltide.operators.frames import upsert
 from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations, rank_lists
-from reeltide.sources.tables import read_or_seed, read_table, write_table
+from reeltide.sources.tables import BucketedTable, read_table, write_table
 
 
 def publish_recommendations(recs: DataFrame, store: str, seed_from: str | None = None) -> DataFrame:
-    """Upsert flat, titled recommendations as the store's next version.
-
-    Files are sorted by key, so that a lookup reads a single page of each.
-    """
-    current = read_or_seed(recs.sparkSession, store, seed_from, schemas.PACKED_STORE)
-    merged = cells.upsert_recommendations(current, recs)
-    return write_table(merged.sortWithinPartitions("row_key"), store)
+    """Upsert flat, titled recommendations as the store's next version. Other users keep theirs."""
+    table = BucketedTable(recs.sparkSession, store)
+    return table.upsert(cells.pack_recommendations(recs), "row_key", seed_from)
 
 
 def publish_run(
@@ -38,10 +34,8 @@ def build_typed_store(
     spark: SparkSession, source: str, catalog: str, target: str, size: int = LIST_SIZE
 ) -> DataFrame:
     """Upsert candidate lists as one typed record per user, in which titles need no escaping."""
-    current = read_or_seed(spark, target, None, schemas.TYPED_STORE)
     records = nest_recommendations(_titled_run(spark, source, catalog, size))
-    merged = upsert(current, records, ["user_id"]).drop("outcome")
-    return write_table(merged.sortWithinPartitions("user_id"), target)
+    return BucketedTable(spark, target).upsert(records, "user_id").drop("outcome")
 
 
 def import_store(spark: SparkSession, store: str, target: str, quarantine: str) -> DataFrame:
@@ -63,10 +57,17 @@ def look_up(
     """Get the recommendations of one `user`, or answer a table of `requests`."""
     if (user is None) == (requests is None):
         raise ValueError("give either a user or a table of requests")
-    packed = _read_store(spark, store)
     if requests is None:
-        return cells.lookup_user(packed, user)
-    return cells.lookup(packed, read_table(spark, requests, schemas.REQUESTS))
+        asked = spark.range(1, numPartitions=1).select(F.lit(user).alias("user_key"))
+        return cells.lookup_user(read_requested(spark, store, asked), user)
+    asked = read_table(spark, requests, schemas.REQUESTS)
+    return cells.lookup(read_requested(spark, store, asked), asked)
+
+
+def read_requested(spark: SparkSession, store: str, requests: DataFrame) -> DataFrame:
+    """As little of the store as holds the cell for each request's `user_key`."""
+    keys = requests.select(cells.requested_key(F.col("user_key"))).dropna()
+    return read_table(spark, store, schemas.PACKED_STORE, keys)
 
 
 def list_users(spark: SparkSession, store: str) -> DataFrame:

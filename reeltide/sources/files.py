@@ -25,11 +25,12 @@ class Folder:
         return self._system.exists(self._location)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The names inside the folder that match a glob, sorted; none if it does not exist."""
-        # One call into the JVM, as a stream's table can have many thousands of parts.
-        lister = self.spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
-        paths = lister.globPath(self._system, (self / pattern)._location).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in paths.splitlines())
+        """The paths below the folder that match a glob, sorted; none if it does not exist."""
+        # The JVM joins them into one text, as a stream's table can have many thousands of parts.
+        apache, found = self.spark._jvm.org.apache, self._system.globStatus((self / pattern)._location)
+        text = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        root = self._system.makeQualified(self._location).toString()
+        return sorted(f",{text[1:-1]}".split(f",{root}/")[1:])
 
     def create(self) -> None:
         if not self._system.mkdirs(self._location):

@@ -7,14 +7,16 @@ or removed. Each table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltide.sources.files import Folder
+from reeltide.sources.scratch import materialize
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -43,8 +45,10 @@ class NumberedParts:
     def part(self, number: int) -> Folder:
         return self.folder / f"{self.column}={number}"
 
-    def has_tag(self, number: int, tag: str) -> bool:
-        return (self.part(number) / f"_{tag}").exists()
+    def tagged(self, tag: str) -> list[int]:
+        """The finished parts that were stored with the tag, oldest first."""
+        names = self.folder.names(f"{self.column}=*/_{tag}")
+        return sorted(int(name.partition("=")[2].partition("/")[0]) for name in names)
 
     def add(
         self, rows: DataFrame, number: int, tag: str | None = None, partition_by: Sequence[str] = ()
@@ -97,12 +101,106 @@ class VersionedTable:
         return stored.select(rows.columns)
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The newest version of a versioned table, or else the plain Parquet data at `path`."""
-    versions = VersionedTable(spark, path).versions
-    numbers = versions.numbers()
+class BucketedTable:
+    """A versioned table with one row per key, whose gets and puts cost what their keys do.
+
+    Rows lie in buckets by a hash of the key, sorted by key. A version holds only the buckets that it
+    changes, and a bucket is read from the newest version that has it. When the table outgrows its
+    buckets, a version with twice as many or more is written whole.
+    """
+
+    _FEWEST_BUCKETS = 8
+
+    def __init__(self, spark: SparkSession, path: str, bucket_rows: int = 1_000_000):
+        self.spark = spark
+        self.versions = NumberedParts(spark, path, "version")
+        self.bucket_rows = bucket_rows
+
+    def bucket_count(self) -> int:
+        """The number of buckets; 0 if there is no table of this kind at the path."""
+        return self._layout()[1]
+
+    def read(self, schema: str | StructType | None, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of just the buckets that hold the keys in the one column of `keys`."""
+        whole, count = self._layout()
+        return self._read(schema, whole, None if keys is None else _buckets_of(keys, count))
+
+    def upsert(self, changes: DataFrame, key: str, seed_from: str | None = None) -> DataFrame:
+        """Replace or add the rows, one per key, as the next version, and return the whole table.
+
+        The returned `outcome` is `replaced`, `inserted` or `kept`. The first version starts from
+        the table `seed_from`, if given.
+        """
+        changes, (whole, count) = materialize(changes), self._layout()
+        schema = changes.schema.toDDL()
+        touched = _buckets_of(changes.select(key), count) if count else None
+        if count:
+            current = self._read(schema, whole, touched)
+        else:
+            current = read_or_seed(self.spark, self.versions.folder.path, seed_from, schema)
+        # Buckets are about equally full, so the touched ones tell the size of the table.
+        size = (current.count() + changes.count()) * (count / len(touched) if touched else 1)
+        wanted = max(self._FEWEST_BUCKETS, 1 << int(size / self.bucket_rows).bit_length())
+        if wanted > count > 0:
+            current = self._read(schema, whole, None)
+        tag, count = (f"buckets={wanted}", wanted) if wanted > count else (None, count)
+        number = self.versions.next_number()
+        merged = _merge_by_bucket(current, changes, key, count).withColumn("run", F.lit(number))
+        if not self.versions.add(merged, number, tag, partition_by=["bucket"]):
+            raise OSError(f"another writer took {self.versions.part(number).path}")
+        outcome = F.when(F.col("run") == number, F.col("outcome")).otherwise("kept")
+        return self.read(merged.drop("bucket").schema).withColumn("outcome", outcome).drop("run")
+
+    def _layout(self) -> tuple[int, int]:
+        """The last version that was written whole, and its number of buckets."""
+        return max(self._numbered("_buckets"), default=(0, 0))
+
+    def _numbered(self, name: str) -> list[tuple[int, int]]:
+        """(version, number) for everything that is called `NAME=NUMBER` in a version."""
+        found = self.versions.folder.names(f"version=*/{name}=*")
+        return sorted(tuple(map(int, re.findall(r"=(\d+)", path))) for path in found)
+
+    def _read(self, schema: str | StructType | None, whole: int, only: set[int] | None) -> DataFrame:
+        newest = {bucket: version for version, bucket in self._numbered("bucket")}
+        paths = [
+            f"{self.versions.folder.path}/version={version}/bucket={bucket}"
+            for bucket, version in newest.items()
+            if version >= whole and (only is None or bucket in only)
+        ]
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+
+def _bucket(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), count).cast("int").alias("bucket")
+
+
+def _buckets_of(keys: DataFrame, count: int) -> set[int]:
+    return set(keys.agg(F.collect_set(_bucket(keys.columns[0], count))).first()[0])
+
+
+def _merge_by_bucket(current: DataFrame, changes: DataFrame, key: str, count: int) -> DataFrame:
+    """One shuffle both brings a key's old and new row together and lays out the buckets."""
+    rows = current.withColumn("is_new", F.lit(False)).union(changes.withColumn("is_new", F.lit(True)))
+    rows = rows.select(_bucket(key, count), "*").repartitionById(count, "bucket")
+    values = [F.max_by(name, "is_new").alias(name) for name in changes.columns if name != key]
+    outcome = F.when(~F.max("is_new"), "kept").when(F.min("is_new"), "inserted")
+    merged = rows.groupBy("bucket", key).agg(*values, outcome.otherwise("replaced").alias("outcome"))
+    return merged.sortWithinPartitions("bucket", key)
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: str | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """The current rows of a versioned or bucketed table, or else the plain Parquet data at `path`.
+
+    Given the `keys` that the caller is after, a bucketed table leaves out the other buckets.
+    """
+    table = BucketedTable(spark, path)
+    numbers = table.versions.numbers()
+    if numbers and table.bucket_count():
+        return table.read(schema, keys)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(versions.part(numbers[-1]).path if numbers else path)
+    return reader.parquet(table.versions.part(numbers[-1]).path if numbers else path)
 
 
 def read_or_seed(spark: SparkSession, path: str, seed_from: str | None, schema: str) -> DataFrame:
@@ -166,13 +264,9 @@ class KeyedTable:
         self.batches.add(merged, batch_id, self._WHOLE)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for number in reversed(self.batches.numbers()):
-            if before is None or number < before:
-                live.append(number)
-                if self.batches.has_tag(number, self._WHOLE):
-                    break
-        return live
+        earlier = [number for number in self.batches.numbers() if before is None or number < before]
+        whole = max(set(self.batches.tagged(self._WHOLE)).intersection(earlier), default=0)
+        return [number for number in earlier if number >= whole]
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "batch_id"]

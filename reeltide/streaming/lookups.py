@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltide import schemas
+from reeltide.jobs.store import read_requested
 from reeltide.operators.store import lookup_outcomes
-from reeltide.sources.tables import KeyedTable, read_table
+from reeltide.sources.tables import KeyedTable
 from reeltide.sources.topics import stream_folder
 from reeltide.streaming.runner import StreamSetup, start_batches
 
@@ -17,7 +18,7 @@ def start_lookup_outcomes(spark: SparkSession, setup: StreamSetup, store: str) -
     table = _outcomes(spark, setup.target)
 
     def serve(requests: DataFrame, batch_id: int) -> None:
-        cells = read_table(spark, store, schemas.PACKED_STORE)
+        cells = read_requested(spark, store, requests)
         table.upsert(lookup_outcomes(cells, requests), batch_id)
 
     requests = stream_folder(spark, setup.source, schemas.REQUESTS, setup.source_options)
