@@ -44,10 +44,14 @@ def publish_click_log(
     target: str,
     zone: str = UTC,
     target_options: dict[str, str] | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
-    """Publish one keyless JSON message per good line of the click logs, once."""
+    """Publish one keyless JSON message per good line of the click logs, once.
+
+    A folder topic takes only the first publication with a given `tag`, which makes a rerun safe.
+    """
     messages = encode_clicks(deliveries.logged_clicks(read_lines(spark, source), zone))
-    sent = open_topic(spark, target, target_options).publish(messages)
+    sent = open_topic(spark, target, target_options).publish(messages, tag)
     report(f"published {sent} click messages")
     return messages
 

@@ -10,10 +10,10 @@ from reeltide.functions.times import UTC
 from reeltide.jobs.ingest import publish_click_log
 from reeltide.operators.deliveries import logged_clicks
 from reeltide.operators.leaderboards import BOARD_SIZE, leaderboard, movie_totals
-from reeltide.operators.snapshots import add_counts, compact_history, latest_snapshot
+from reeltide.operators.snapshots import add_counts, compact_history
 from reeltide.operators.trending import WINDOW_SIZE, WINDOW_SLIDE, window_counts
 from reeltide.sources.csv_files import read_lines
-from reeltide.sources.ranking_tables import open_ranking_table, read_ranking_rows
+from reeltide.sources.ranking_tables import open_ranking_table, read_board_counts, read_ranking_rows
 from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import write_table
 from reeltide.streaming.runner import AVAILABLE_NOW, StreamSetup
@@ -27,9 +27,12 @@ def serve_leaderboard(
     history: bool = False,
     source_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The board from a ranking table's latest snapshot, or summed over its whole `history`."""
-    rows = read_ranking_rows(spark, source, source_options)
-    board = leaderboard(movie_totals(rows if history else latest_snapshot(rows)), size)
+    """The board from a ranking table's latest snapshot, or summed over its whole `history`.
+
+    A table without batch ids is always summed whole.
+    """
+    counts = read_board_counts(spark, source, history, source_options)
+    board = leaderboard(movie_totals(counts), size)
     return board.withColumn("label", movie_label(F.col("movie_id")))
 
 
@@ -73,8 +76,11 @@ def run_trending_path(
     size: int = BOARD_SIZE,
     target_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Publish click logs, stream the topic into the ranking table, and read the board from it."""
-    publish_click_log(spark, source, topic)
+    """Publish click logs, stream the topic into the ranking table, and read the board from it.
+
+    A rerun does not publish the same files to a folder topic again.
+    """
+    publish_click_log(spark, source, topic, tag=f"logs-{_fingerprint(read_lines(spark, source))}")
     setup = StreamSetup(topic, target, checkpoint, AVAILABLE_NOW)
     start_trending(spark, setup, target_options=target_options).awaitTermination()
     snapshot = open_ranking_table(spark, target, target_options).latest()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide import schemas
+from reeltide.operators.snapshots import latest_snapshot
 from reeltide.sources.files import Folder
 from reeltide.sources.tables import NumberedParts, empty_table
 
@@ -69,8 +70,7 @@ class FolderRankingTable(RankingTable):
         self.snapshots.folder.create()
 
     def batch_ids(self, tag: str | None = None) -> list[int]:
-        numbers = self.snapshots.numbers()
-        return [number for number in numbers if not tag or self.snapshots.has_tag(number, tag)]
+        return self.snapshots.tagged(tag) if tag else self.snapshots.numbers()
 
     def append(self, counts: DataFrame, batch_id: int, tag: str | None = None) -> None:
         self.snapshots.add(counts.select(COUNT_COLUMNS), batch_id, tag)
@@ -126,6 +126,10 @@ class JdbcRankingTable(RankingTable):
         # A task that is retried after its commit inserts its rows again.
         return finished.select("batch_id", *COUNT_COLUMNS).distinct()
 
+    def latest(self) -> DataFrame:
+        newest = self._commits().agg(F.max("batch_id")).first()
+        return self.read([number for number in newest if number is not None]).select(COUNT_COLUMNS)
+
     def _commits(self) -> DataFrame:
         return self.spark.read.load(format="jdbc", url=self.url, **self.commit_options)
 
@@ -153,6 +157,40 @@ def read_ranking_rows(
     return table.history() if "attempt" in rows.columns else rows
 
 
+def read_board_counts(
+    spark: SparkSession, location: str, history: bool, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Rows of (movie_id, click_count) that sum to the latest snapshot, or to the whole `history`.
+
+    A table without batch ids cannot tell its snapshots apart, so all its rows count either way. A
+    database adds those up itself.
+    """
+    table = open_ranking_table(spark, location, options)
+    if isinstance(table, JdbcRankingTable):
+        names = spark.read.load(format="jdbc", url=location, **table.options).columns
+        stored_names = {name.lower(): name for name in names}
+        is_ours = "attempt" in stored_names
+        if not is_ours and (history or "batch_id" not in stored_names):
+            return _summed_by_database(table, stored_names)
+    else:
+        is_ours = bool(table.batch_ids())
+    if is_ours and not history:
+        return table.latest().distinct()
+    rows = read_ranking_rows(spark, location, options)
+    if history or rows.where(F.col("batch_id").isNotNull()).isEmpty():
+        return rows
+    return latest_snapshot(rows)
+
+
+def _summed_by_database(table: JdbcRankingTable, stored_names: Mapping[str, str]) -> DataFrame:
+    dialect = table.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(table.url)
+    movie, count = (dialect.quoteIdentifier(stored_names[name]) for name in COUNT_COLUMNS[2:])
+    sums = f"SELECT {movie}, SUM({count}) AS total FROM {table.options['dbtable']} GROUP BY {movie}"
+    options = table.options | {"dbtable": f"({sums}) totals"}
+    totals = table.spark.read.load(format="jdbc", url=table.url, **options)
+    return totals.select(totals[0].cast("bigint"), totals[1].cast("bigint")).toDF(*COUNT_COLUMNS[2:])
+
+
 def _read_jdbc(spark: SparkSession, url: str, options: Mapping[str, str]) -> DataFrame:
     """Read over `numPartitions` connections, each taking a range of window starts."""
     reader = spark.read.format("jdbc").options(url=url, **options)

@@ -5,7 +5,9 @@ Both give their records as (partition_id, msg_offset, arrived_at, payload).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,10 @@ class FolderTopic:
         self.segments = NumberedParts(spark, path, "segment")
         self.options = options
 
-    def publish(self, messages: DataFrame) -> int:
-        """Send the `message` column and return the number of messages sent."""
+    def publish(self, messages: DataFrame, tag: str | None = None) -> int:
+        """Send the `message` column and return the number sent: none, if the `tag` is not new."""
+        if tag and self.segments.tagged(tag):
+            return 0
         segment = self.segments.next_number()
         first_partition = F.lit(segment * _PARTITIONS_PER_SEGMENT).cast("bigint")
         records = messages.select(
@@ -45,17 +49,22 @@ class FolderTopic:
             F.current_timestamp().alias("arrived_at"),
             F.col("message").cast("binary").alias("payload"),
         )
-        if not self.segments.add(records, segment):
+        if not self.segments.add(records, segment, tag):
             raise OSError(f"another writer took {self.segments.part(segment).path}")
         return self.segments.read([segment], schemas.MESSAGES).count()
 
-    def read(self, since_millis: int | None = None) -> DataFrame:
-        """All records so far, or those that arrived from an epoch time on, as a batch."""
+    def read(self) -> DataFrame:
+        """All records so far, as a batch."""
         reader = self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
-        records = reader.parquet(self.segments.folder.path)
-        if since_millis is None:
-            return records
-        return records.where(F.col("arrived_at") >= F.timestamp_millis(F.lit(since_millis)))
+        return reader.parquet(self.segments.folder.path)
+
+    def unread(self, offset: dict, checkpoint: str) -> DataFrame:
+        """The records beyond a stream's `offset`: those in files that its checkpoint lacks by then."""
+        log = self.spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+        taken = log.where(F.col("batchId") <= offset["logOffset"]).agg(F.collect_set("path"))
+        done = {urlparse(file).path for file in taken.first()[0]}
+        files = [unquote(file) for file in self.read().inputFiles() if urlparse(file).path not in done]
+        return self.spark.read.schema(schemas.MESSAGES).parquet(*files)
 
     def stream(self) -> DataFrame:
         """All records from the earliest on. A consumer may start before the first publisher."""
@@ -79,18 +88,22 @@ class KafkaTopic:
         tolerant = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
         return {"subscribe": self.name, **tolerant, **self.options}
 
-    def publish(self, messages: DataFrame) -> int:
-        """Send the `message` column, at least once, and return the number of messages."""
+    def publish(self, messages: DataFrame, tag: str | None = None) -> int:
+        """Send the `message` column, at least once, and return the number of messages.
+
+        A broker keeps no tags, so it takes a repeated publication again.
+        """
         values = messages.select(F.col("message").alias("value"))
         values.write.format("kafka").options(topic=self.name, **self.options).save()
         return values.count()
 
-    def read(self, since_millis: int | None = None) -> DataFrame:
-        """All records so far, or those that arrived from an epoch time on, as a batch."""
-        options = self.consumer_options
-        if since_millis is not None:
-            options["startingTimestamp"] = str(since_millis)
-            options["startingOffsetsByTimestampStrategy"] = "latest"
+    def read(self) -> DataFrame:
+        """All records so far, as a batch."""
+        return from_kafka(self.spark.read.load(format="kafka", **self.consumer_options))
+
+    def unread(self, offset: dict, checkpoint: str) -> DataFrame:
+        """The records beyond a stream's `offset`."""
+        options = self.consumer_options | {"startingOffsets": json.dumps(offset)}
         return from_kafka(self.spark.read.load(format="kafka", **options))
 
     def stream(self) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltide import schemas
+from reeltide.jobs.store import look_up
 from reeltide.jobs.trending import serve_leaderboard
 from reeltide.sources.ranking_tables import open_ranking_table, read_ranking_rows
 from reeltide.sources.scratch import Scratch
-from reeltide.sources.tables import KeyedTable, read_table, write_table
+from reeltide.sources.tables import BucketedTable, KeyedTable, read_table, write_table
 from reeltide.sources.topics import from_kafka, open_topic
-from tests.builders import WIDE_ID, at, frame, rows_of
+from tests.builders import WIDE_ID, at, frame, rows_of, write_parquet
 
 
 def failing_counts(spark):
@@ -54,6 +55,39 @@ def test_a_table_never_hides_files_that_it_did_not_write(spark, tmp_path):
     assert rows_of(read_table(spark, path)) == [(0,)]
 
 
+def cells(spark, start, end, packed):
+    return spark.range(start, end).selectExpr("string(id) AS row_key", f"{packed} AS packed")
+
+
+def test_a_get_reads_one_bucket_and_a_put_rewrites_only_its_own(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path))
+    table.upsert(cells(spark, 1, 200, "'1:Old:1.0'"), "row_key")
+    with pytest.raises(Exception, match="disk full"):
+        table.upsert(cells(spark, 1, 200, "if(id < 199, '', raise_error('disk full'))"), "row_key")
+    after = table.upsert(cells(spark, 199, 201, "'2:New:2.0'"), "row_key")
+    assert rows_of(after.groupBy("outcome", "packed").count()) == [
+        ("inserted", "2:New:2.0", 1),
+        ("kept", "1:Old:1.0", 198),
+        ("replaced", "2:New:2.0", 1),
+    ]
+    written = [len(list(tmp_path.glob(f"version={n}/*/*.parquet"))) for n in (0, 1)]
+    assert written[0] == 8 and written[1] <= 2
+    for user, label in (("5", "Old"), (" 199", "New")):
+        answer = look_up(spark, str(tmp_path), user=user)
+        assert len(answer.inputFiles()) == 1 and rows_of(answer, "label") == [(label,)]
+    assert rows_of(look_up(spark, str(tmp_path), user="no key")) == []
+
+
+def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), bucket_rows=10)
+    assert table.upsert(cells(spark, 0, 0, "'a'"), "row_key").isEmpty()
+    table.upsert(cells(spark, 0, 30, "string(null)"), "row_key")
+    assert table.bucket_count() == 8
+    grown = table.upsert(cells(spark, 20, 200, "'b'"), "row_key")
+    assert table.bucket_count() == 32
+    assert rows_of(grown.groupBy("packed").count()) == [(None, 20), ("b", 180)]
+
+
 @pytest.mark.parametrize(("additive", "before_last", "last"), [(False, 3, 4), (True, 6, 10)])
 def test_keyed_table_across_repeats_and_compaction(spark, tmp_path, additive, before_last, last):
     schema = "key string, value bigint"
@@ -89,8 +123,14 @@ def test_leaderboard_of_a_database_table_without_batch_ids(spark, database):
     schema = "window_start timestamp, window_end timestamp, movie_id int, click_count int"
     frame(spark, schema, [(at(0), at(10), 7, 2)] * 2).write.jdbc(database, "old_counts")
     options = {"dbtable": "old_counts"}
-    board = serve_leaderboard(spark, database, history=True, source_options=options)
-    assert rows_of(board) == [(1, 7, 4, "gold", "电影7")]
+    for history in (False, True):
+        board = serve_leaderboard(spark, database, history=history, source_options=options)
+        assert rows_of(board) == [(1, 7, 4, "gold", "电影7")]
+
+
+def test_leaderboard_of_a_folder_without_batch_ids(spark, tmp_path):
+    write_parquet(tmp_path / "old.parquet", schemas.WINDOW_COUNTS, [(at(0), at(10), 7, 2)] * 2)
+    assert rows_of(serve_leaderboard(spark, str(tmp_path))) == [(1, 7, 4, "gold", "电影7")]
 
 
 def test_folder_topic_gives_every_message_its_own_address(spark, tmp_path):
