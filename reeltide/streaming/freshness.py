@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from reeltide.functions.numbers import or_zero
 from reeltide.operators.quality import FRESHNESS_GOAL_SECONDS
 from reeltide.reporting import report
 from reeltide.sources.tables import NumberedParts
-from reeltide.sources.topics import FolderTopic, KafkaTopic, open_topic
+from reeltide.sources.topics import open_topic
 from reeltide.streaming.runner import StreamSetup
 from reeltide.streaming.trending import ARRIVALS, start_trending
 
@@ -30,13 +30,14 @@ class FreshnessMonitor:
     """Logs one row of measures per batch of a running trending query.
 
     Delays run from a message's arrival at the topic to the end of its batch. The backlog is what
-    has arrived by then, later than the batch's newest message.
+    has arrived by then and lies beyond the batch's end offset.
     """
 
-    def __init__(self, query: StreamingQuery, topic: FolderTopic | KafkaTopic, log: str):
+    def __init__(self, spark: SparkSession, query: StreamingQuery, setup: StreamSetup, log: str):
         self.query = query
-        self.topic = topic
-        self.log = NumberedParts(topic.spark, log, "batch_id")
+        self.topic = open_topic(spark, setup.source, setup.source_options)
+        self.checkpoint = setup.checkpoint
+        self.log = NumberedParts(spark, log, "batch_id")
         self.messages_seen = 0
         self._last_batch = -1
         self._last_report: str | None = None
@@ -75,7 +76,8 @@ class FreshnessMonitor:
             "state_rows": state.numRowsTotal,
             "state_bytes": state.memoryUsedBytes,
         }
-        unread = self.topic.read(since_millis=arrivals.newest + 1)
+        offset = json.loads(progress.json)["sources"][0]["endOffset"]
+        unread = self.topic.unread(offset, self.checkpoint)
         row = unread.agg(*(F.lit(value).alias(name) for name, value in measures.items()))
         self.log.add(row.to(StructType.fromDDL(_MEASURES)), progress.batchId)
         report(f"batch {progress.batchId}: oldest message stored after {max_delay:.1f} s")
@@ -86,22 +88,25 @@ class FreshnessMonitor:
 def freshness_report(
     spark: SparkSession, log: str, goal_seconds: float = FRESHNESS_GOAL_SECONDS
 ) -> DataFrame:
-    """Per logged batch: delay from message to snapshot, rates, backlog and growth of the state."""
-    parts = NumberedParts(spark, log, "batch_id")
-    batches = parts.read(parts.numbers(), _MEASURES)
-    earlier = batches.select(F.col("batch_id") + 1, "state_rows").toDF("batch_id", "rows_before")
+    """Per logged batch: delay from message to snapshot, rates, backlog and growth of the state.
+
+    Growth is counted from the last logged batch. It is null where the log starts in mid-stream.
+    """
+    parts, state_rows = NumberedParts(spark, log, "batch_id"), F.col("state_rows")
+    last_logged = F.lag(state_rows).over(Window.orderBy("batch_id"))
     derived = {
-        "state_growth": F.col("state_rows") - or_zero("rows_before"),
+        "state_growth": state_rows - F.when(F.col("batch_id") == 0, 0).otherwise(last_logged),
         "within_goal": F.col("max_delay") <= goal_seconds,
     }
-    return batches.join(earlier, "batch_id", "left").withColumns(derived).drop("rows_before")
+    batches = parts.read(parts.numbers(), _MEASURES)
+    return batches.select("batch_id", *batches.columns[:-1]).withColumns(derived)
 
 
 def run_monitored_trending(spark: SparkSession, setup: StreamSetup, log: str) -> DataFrame:
     """Run the trending job until it ends, logging the freshness of every batch."""
     query = start_trending(spark, setup, debug_rows=0)
     try:
-        FreshnessMonitor(query, open_topic(spark, setup.source, setup.source_options), log).watch()
+        FreshnessMonitor(spark, query, setup, log).watch()
     finally:
         query.stop()
     return freshness_report(spark, log)

@@ -69,9 +69,12 @@ def start_batches(
     *,
     mode: str = "append",
     target_filled: bool = False,
+    then: Callable[[DataFrame, int, int], None] = lambda rows, batch_id, size: None,
 ) -> StreamingQuery:
     """Call `handle(rows, batch_id)` for every batch with rows. The rows are computed only once.
 
+    `then` is called afterwards, also with the number of rows.
+
     `target_filled` says that the target holds batches already. A new checkpoint would number its
     batches from 0 again, and the target would take them for repeats, so that is refused.
     """
@@ -83,8 +86,9 @@ def start_batches(
         rows.persist()
         try:
             # Counting runs every partition, which the state store needs in order to commit.
-            if rows.count():
+            if size := rows.count():
                 handle(rows, batch_id)
+                then(rows, batch_id, size)
         finally:
             rows.unpersist()
 

@@ -12,6 +12,7 @@ from reeltide.operators.clicks import parse_clicks
 from reeltide.operators.trending import WINDOW_SIZE, WINDOW_SLIDE, hottest_first, window_counts
 from reeltide.reporting import report
 from reeltide.sources.ranking_tables import open_ranking_table
+from reeltide.sources.scratch import scratch_path
 from reeltide.sources.tables import KeyedTable, read_table
 from reeltide.sources.topics import open_topic
 from reeltide.streaming.runner import (
@@ -53,21 +54,19 @@ def start_trending(
     table = open_ranking_table(spark, setup.target, target_options)
     table.create()
 
-    def store(snapshot: DataFrame, batch_id: int) -> None:
-        table.append(snapshot, batch_id)
+    def announce(snapshot: DataFrame, batch_id: int, size: int) -> None:
         hottest = hottest_first(snapshot) if debug_rows else None
-        report(f"snapshot {batch_id}: {snapshot.count()} rows", hottest, debug_rows)
+        report(f"snapshot {batch_id}: {size} rows", hottest, debug_rows)
 
     arrival = F.unix_millis("arrived_at")
     messages = message_stream(spark, setup).observe(
-        ARRIVALS,
-        F.min(arrival).alias("oldest"),
-        F.avg(arrival).alias("mean"),
-        F.max(arrival).alias("newest"),
+        ARRIVALS, F.min(arrival).alias("oldest"), F.avg(arrival).alias("mean")
     )
     counts = window_counts(parse_clicks(messages), window, slide)
     filled = bool(table.batch_ids())
-    return start_batches(counts, store, setup, mode="complete", target_filled=filled)
+    return start_batches(
+        counts, table.append, setup, mode="complete", target_filled=filled, then=announce
+    )
 
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +85,7 @@ def start_watching(
     """Show a topic's window counts after every batch, hottest first, without storing anything."""
     counts = window_counts(parse_clicks(open_topic(spark, source).stream()), window, slide)
     writer = hottest_first(counts).writeStream.outputMode("complete").queryName("hottest_windows")
+    writer = writer.option("checkpointLocation", scratch_path(spark))
     return triggered(writer, trigger).start(format=sink, truncate=False)
 
 

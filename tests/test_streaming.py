@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.operators.clicks import parse_clicks
@@ -217,3 +218,21 @@ def test_freshness_is_logged_for_every_batch(spark, setup, tmp_path):
     assert rows_of(batches, *counts) == [(0, 3, 2, 2, 2), (1, 2, 0, 3, 1)]
     for took, delay, fresh in rows_of(batches, "batch_seconds", "max_delay", "within_goal"):
         assert 0 < took < delay and fresh == (delay <= 5)
+
+
+def test_the_backlog_is_exact_when_one_publication_spans_three_batches(spark, setup, tmp_path):
+    def publish(seconds):
+        messages = spark.range(12, numPartitions=3).select(F.lit(click(7, seconds)).alias("message"))
+        FolderTopic(spark, setup.source).publish(messages)
+
+    file_by_file = replace(setup, source_options={"maxFilesPerTrigger": "1"})
+    monitored = partial(run_monitored_trending, spark, log=str(tmp_path / "log"))
+    publish(0)
+    monitored(file_by_file)
+    publish(100)
+    trending.start_trending(spark, setup).awaitTermination()
+    publish(200)
+    assert rows_of(monitored(setup), "batch_id", "backlog_rows", "state_growth") == [
+        *[(0, 8, 2), (1, 4, 0), (2, 0, 0)],
+        (4, 0, 4),
+    ]
