@@ -80,15 +80,16 @@ def merge_ratings(history: DataFrame, delivery: DataFrame) -> DataFrame:
     return merged.select(*PAIR, "winner.rating", "winner.rated_at", source, "versions")
 
 
-def replace_votes(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Movies' (rater_count, rating_sum, mean_rating) with the `old` votes out and the `new` in."""
+def replace_votes(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Movies' (rater_count, rating_sum, mean_rating) with each `old_rating` out and `rating` in."""
 
-    def signed(votes: DataFrame, sign: int) -> DataFrame:
-        value = (F.col("rating") * sign).cast(EXACT_SUM)
-        return votes.select("movie_id", F.lit(sign).alias("rater_count"), value.alias("rating_sum"))
+    def signed(rating: str, sign: int) -> DataFrame:
+        value = (F.col(rating) * sign).cast(EXACT_SUM).alias("rating_sum")
+        votes = changes.where(F.col(rating).isNotNull())
+        return votes.select("movie_id", F.lit(sign).alias("rater_count"), value)
 
     raters, total = F.sum("rater_count"), F.sum("rating_sum")
-    movies = stack(totals, signed(old, -1), signed(new, 1)).groupBy("movie_id")
+    movies = stack(totals, signed("old_rating", -1), signed("rating", 1)).groupBy("movie_id")
     return movies.agg(
         raters.alias("rater_count"),
         total.alias("rating_sum"),

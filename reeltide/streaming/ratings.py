@@ -14,13 +14,12 @@ from reeltide.models.least_squares import (
     single_cells,
     solve_members,
 )
+from reeltide.models.votes import vote_changes
 from reeltide.operators.deliveries import delivered_ratings
-from reeltide.operators.frames import stack
 from reeltide.operators.ranking import TIE_DECIMALS
-from reeltide.operators.ratings import EXACT_SUM, PAIR, latest_ratings, replace_votes
+from reeltide.operators.ratings import EXACT_SUM, replace_votes
 from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations
 from reeltide.sources.csv_files import stream_lines
-from reeltide.sources.scratch import Scratch
 from reeltide.sources.tables import KeyedTable, read_table
 from reeltide.streaming.runner import StreamSetup, start_batches
 
@@ -39,22 +38,18 @@ def rating_stream(spark: SparkSession, setup: StreamSetup) -> DataFrame:
 def start_reputation(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Keep each movie's raters and mean rating current; a user's newer rating replaces the older.
 
-    A movie's totals move by the difference between its raters' old and new votes, so the other
-    votes of a blockbuster are never added up again. Both tables are read as they were before the
+    Each current vote is stream state under its own key, so a batch touches only the votes that it
+    changes. The movies' totals move by the differences. They are read as they were before the
     batch, which makes a repeated batch come out the same.
     """
-    votes = KeyedTable(spark, f"{setup.target}/votes", schemas.RATINGS, PAIR)
     movies = _movie_totals(spark, setup.target)
 
-    def update(ratings: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            old = scratch.store(votes.read(before=batch_id, matching=ratings))
-            new = latest_ratings(stack(old, ratings))
-            totals = movies.read(before=batch_id, matching=ratings)
-            votes.upsert(new, batch_id)
-            movies.upsert(replace_votes(totals, old, new), batch_id)
+    def update(changes: DataFrame, batch_id: int) -> None:
+        totals = movies.read(before=batch_id, matching=changes)
+        movies.upsert(replace_votes(totals, changes), batch_id)
 
-    return start_batches(rating_stream(spark, setup), update, setup, target_filled=votes.exists())
+    changes = vote_changes(rating_stream(spark, setup))
+    return start_batches(changes, update, setup, target_filled=movies.exists())
 
 
 def read_reputation(spark: SparkSession, path: str) -> DataFrame:
