@@ -77,7 +77,9 @@ def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def matrix_sparsity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How empty the rating matrix is, by `basis`: over the `rated` movies and the `catalog`."""
-    rated = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
+    # Both counts read the one shuffle that makes the pairs distinct.
+    pairs = rated_pairs(ratings)
+    rated = pairs.groupBy("movie_id").agg(F.count("*").alias("raters"))
     listed = catalog_entries(movies).select("movie_id", F.lit(True).alias("listed"))
     bases = [
         F.struct(
@@ -88,7 +90,7 @@ def matrix_sparsity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         for basis, marker in (("rated", "raters"), ("catalog", "listed"))
     ]
     sizes = side_by_side(
-        ratings.agg(F.count_distinct("user_id").alias("user_count")),
+        pairs.groupBy("user_id").count().agg(F.count_if(F.col("count") > 0).alias("user_count")),
         rated.join(listed, "movie_id", "full").agg(F.array(*bases).alias("bases")),
     ).select("user_count", F.inline("bases"))
     empty = sparsity(F.col("pair_count"), F.col("user_count"), F.col("movie_count"))
@@ -174,8 +176,8 @@ def long_tail(ratings: DataFrame) -> DataFrame:
 def category_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and category: share of their ratings, its lift over everyone's, and the mean gap."""
     categorised = categorise_ratings(ratings, movies).where(F.col("category").isNotNull())
-    tastes = categorised.groupBy("user_id", "category").agg(*_tally())
-    sizes = materialize(categorised.groupBy("category").agg(F.count("*").alias("size")))
+    tastes = materialize(categorised.groupBy("user_id", "category").agg(*_tally()))
+    sizes = materialize(tastes.groupBy("category").agg(F.sum("rating_count").alias("size")))
     usual = sizes.select("category", (F.col("size") / total_of(sizes, "size")).alias("usual_share"))
     user = Window.partitionBy("user_id")
     user_count, user_sum = F.sum("rating_count").over(user), F.sum("rating_sum").over(user)

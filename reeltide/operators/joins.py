@@ -6,6 +6,8 @@ functions differ in how they spread a hot key when the lookup is larger.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def join_salted(
     execution, which goes by bytes, can overlook them. The salt is the input partition, which also
     spreads exact copies and is the same when a task is rerun.
     """
-    if _is_broadcast(lookup):
+    if _is_broadcast(lookup, key):
         return rows.join(lookup, key, how)
     salts = _salts_per_key(rows if keys_from is None else keys_from, key)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -61,8 +63,15 @@ def _salts_per_key(rows: DataFrame, key: str) -> Column:
     return F.when(hashed.isin(frequent), 4 * partitions).otherwise(1)
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark's estimate of the lookup's size is within the session's broadcast limit."""
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `rows.explain()` would print."""
+    # The query's temporary view is made of a copy, as dropping a view also drops its rows' cache.
+    [(plan,)] = rows.sparkSession.sql("EXPLAIN TABLE {rows}", rows=rows.select("*")).collect()
+    return plan
+
+
+def _is_broadcast(lookup: DataFrame, key: str) -> bool:
+    """Whether Spark would broadcast the lookup, by its own estimate, in a join with a huge table."""
+    huge = lookup.sparkSession.range(2**40)
+    plan = physical_plan(huge.join(lookup, huge["id"] == F.xxhash64(lookup[key]), "left"))
+    return re.findall(r"\w+Join", plan)[:1] in ([], ["BroadcastHashJoin"])

@@ -77,7 +77,29 @@ def compare_boards(
 
 def board_changes(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Compare each snapshot's own board with that of the snapshot stored before it."""
-    totals = movie_totals(history.distinct(), within=["batch_id"])
+    return _changes_by_batch(movie_totals(history.distinct(), within=["batch_id"]), size)
+
+
+def served_board_changes(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """As `board_changes`, for the board that sums every row stored up to each snapshot."""
+    totals = materialize(movie_totals(history, within=["batch_id"]))
+    timeline = Window.partitionBy("movie_id").orderBy("batch_id")
+    running = totals.withColumns(
+        {
+            "click_count": F.sum("click_count").over(timeline),
+            "until": F.lead("batch_id").over(timeline),
+            "batches": totals.agg(F.collect_set("batch_id")).scalar(),
+        }
+    )
+    # A movie's total also stands through the snapshots that lack the movie.
+    stands = F.filter(
+        "batches", lambda at: (at >= F.col("batch_id")) & F.coalesce(at < F.col("until"), F.lit(True))
+    )
+    served = running.select(F.explode(stands).alias("batch_id"), "movie_id", "click_count")
+    return _changes_by_batch(served, size)
+
+
+def _changes_by_batch(totals: DataFrame, size: int) -> DataFrame:
     boards = materialize(top_k(totals, size, most_clicked_first(), within=["batch_id"]))
     successors = boards.where(F.col("place") == 1).select(
         "batch_id", F.lead("batch_id").over(Window.orderBy("batch_id")).alias("next_batch")

@@ -26,6 +26,18 @@ def window_counts(
     )
 
 
+def window_totals(
+    clicks: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE
+) -> DataFrame:
+    """Each movie's sum of `window_counts`, from the number of windows around each click."""
+    length, step = (
+        F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {duration}"))
+        for duration in (size, slide)
+    )
+    windows = F.ceil((length - F.pmod(F.unix_micros("click_time"), step)) / step)
+    return clicks.groupBy("movie_id").agg(F.sum(windows).alias("click_count"))
+
+
 def hottest_first(counts: DataFrame) -> DataFrame:
     """Window counts sorted by falling count, then by window and movie."""
     return counts.orderBy(*_heat())

@@ -14,7 +14,7 @@ from reeltide.sources.scratch import scratch_path
 
 def topic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titled top ten by window counts, straight from the stored topic, without a stream."""
-    totals = leaderboards.movie_totals(trending.window_counts(_clicks(spark, data_dir)))
+    totals = trending.window_totals(_clicks(spark, data_dir))
     return with_title(leaderboards.leaderboard(totals), load(spark, data_dir, "movies"))
 
 
@@ -51,6 +51,11 @@ def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.board_changes(load(spark, data_dir, "ranking_history"))
 
 
+def served_board_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored snapshot, which places of the dashboard's all-history board it changed."""
+    return leaderboards.served_board_changes(load(spark, data_dir, "ranking_history"))
+
+
 def ranking_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking table collapsed to one current row per window and movie."""
     source = table_path(data_dir, "ranking_history")

@@ -57,7 +57,11 @@ def test_each_payload_is_parsed_once(spark, small_dir, final_plan):
     plan = final_plan(QUERIES["topic_leaderboard"](spark, small_dir))
     assert plan.count("from_json") == 1
     assert "ReadSchema: struct<payload:binary>" in plan
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" in plan and "Expand" not in plan
+
+
+def test_sparsity_scans_the_ratings_once(spark, small_dir, final_plan):
+    assert final_plan(QUERIES["rating_sparsity"](spark, small_dir)).count("ratings.parquet") == 1
 
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small_dir, final_plan):

@@ -1,11 +1,11 @@
 """Every query that SQL can state returns what its statement does, by a plan that scales."""
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from reeltide.operators.joins import physical_plan
 from reeltide.plans.registry import QUERIES
 from reeltide.plans.statements import statement_of
 from tests.comparison import assert_same_table, run_statement
@@ -14,8 +14,27 @@ STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def require_scalable_plan(rows):
+    plan = physical_plan(rows)
+    assert "Physical Plan" in plan and not [step for step in UNWANTED_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of everything that a query writes, as its result may be a bare file scan."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments):
+        require_scalable_plan(writer._df)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
-def runs(request, spark):
+def runs(request, spark, checked_writes):
     """The selected cases, running four at a time: one such small query leaves most cores idle."""
 
     def run(name, data_dir):
@@ -37,6 +56,4 @@ def runs(request, spark):
 def test_query_matches_statement(runs, tables, name):
     result, actual, expected = runs[name, tables].result()
     assert_same_table(actual, expected)
-    with redirect_stdout(StringIO()) as plan:
-        result.explain()
-    assert not [step for step in UNWANTED_STEPS if step in plan.getvalue()]
+    require_scalable_plan(result)
