@@ -49,6 +49,7 @@ def stream_results(spark: SparkSession, of: str, source: str) -> DataFrame:
 COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "load-ratings": ingest.load_ratings,
     "load-catalog": ingest.load_catalog,
+    "load-by-header": ingest.load_by_header,
     "load-click-log": ingest.load_click_log,
     "merge-ratings": ingest.merge_rating_delivery,
     "merge-catalog": ingest.merge_catalog_delivery,
@@ -66,11 +67,13 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "track-spells": clicks.start_spell_tracking,
     "heavy-hitters": clicks.start_heavy_hitters,
     "leaderboard": trending.serve_leaderboard,
+    "explain-board": trending.explain_leaderboard,
     "compact-ranking": trending.compact_ranking_table,
     "backfill": trending.backfill_clicks,
     "explore": explore.explore_ratings,
     "reputation": ratings.start_reputation,
     "recommend": recommend.run_recommender,
+    "answer-from-files": recommend.answer_from_deliveries,
     "train": recommend.train_model,
     "fold-in": recommend.fold_in_new_users,
     "refresh-lists": ratings.start_recommendation_refresh,
@@ -79,6 +82,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "import-store": store.import_store,
     "repair-store": store.repair_store,
     "lookup": store.look_up,
+    "get": store.get_cells,
+    "put": store.put_cells,
+    "expire-users": store.expire_users,
     "lookup-outcomes": lookups.start_lookup_outcomes,
     "users": store.list_users,
     "results": stream_results,

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltide.jobs.inputs import InputFiles
 from reeltide.operators.exploration import dimension_reports
 from reeltide.operators.frames import stack_labelled
-from reeltide.operators.ratings import valid_ratings
 from reeltide.sources.scratch import Scratch
 from reeltide.sources.tables import write_table
 
@@ -13,10 +12,10 @@ from reeltide.sources.tables import write_table
 def explore_ratings(spark: SparkSession, files: InputFiles, target: str) -> DataFrame:
     """Read ratings and catalog files, and replace one report table per dimension under `target`.
 
-    Lines that cannot be read are set aside in the table `quarantine` beside the reports.
+    Bad lines are set aside in the folder `quarantine` beside the reports.
     """
     with Scratch(spark) as scratch:
         ratings, movies = files.load(scratch, f"{target}/quarantine")
-        reports = dimension_reports(valid_ratings(ratings), movies)
+        reports = dimension_reports(ratings, movies)
         stored = {name: write_table(rows, f"{target}/{name}") for name, rows in reports.items()}
     return stack_labelled("dimension", stored)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.functions.times import UTC, utc_date
+from reeltide.jobs.inputs import InputFiles
 from reeltide.operators import deliveries
-from reeltide.operators.catalog import merge_catalog
+from reeltide.operators.catalog import merge_catalog, with_title
 from reeltide.operators.clicks import encode_clicks, rejected_messages
 from reeltide.operators.frames import stack
 from reeltide.operators.ratings import merge_ratings
 from reeltide.reporting import report
 from reeltide.sources.csv_files import read_lines
-from reeltide.sources.tables import read_or_seed, write_table
+from reeltide.sources.scratch import Scratch
+from reeltide.sources.tables import read_or_seed, read_table, write_table
 from reeltide.sources.topics import open_topic
 
 
@@ -28,6 +30,19 @@ def load_catalog(spark: SparkSession, source: str, target: str, quarantine: str)
     return _load(deliveries.check_catalog_lines(read_lines(spark, source)), target, quarantine)
 
 
+def load_by_header(
+    spark: SparkSession, files: InputFiles, target: str, quarantine: str
+) -> DataFrame:
+    """Load ratings files of any column order into a table, with titles from the catalog files.
+
+    Returns every rating line's status, and its fields if it is good.
+    """
+    with Scratch(spark) as scratch:
+        good = write_table(with_title(*files.load(scratch, quarantine)), target)
+    bad = read_table(spark, f"{quarantine}/ratings", "status string")
+    return stack(bad, good.withColumn("status", F.lit(deliveries.OK)))
+
+
 def load_click_log(
     spark: SparkSession, source: str, target: str, quarantine: str, zone: str = UTC
 ) -> DataFrame:

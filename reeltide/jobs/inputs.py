@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltide.operators.deliveries import OK
-from reeltide.operators.frames import stack
 from reeltide.reporting import report
 from reeltide.sources.csv_files import LINE_REPORT, check_catalog, check_ratings, good_rows
 from reeltide.sources.scratch import Scratch
@@ -17,23 +16,29 @@ from reeltide.sources.tables import write_table
 
 @dataclass(frozen=True)
 class InputFiles:
-    """Where the CSV files are. `multi_line` is for exported catalogs whose titles may span lines."""
+    """Where the CSV files are. `multi_line` is for catalogs whose quoted titles may span lines."""
 
     ratings: str
     catalog: str
     multi_line: bool = False
 
-    def load(self, scratch: Scratch, quarantine: str) -> list[DataFrame]:
-        """The ratings and the movies. Each line is parsed once; bad ones go to `quarantine`."""
-        inputs = {
-            "ratings": check_ratings(scratch.spark, self.ratings),
-            "movies": check_catalog(scratch.spark, self.catalog, self.multi_line),
-        }
-        is_bad, stored = F.col("status") != OK, []
-        counts = F.count("*").alias("lines"), F.count_if(is_bad).alias("bad")
-        for name, checked in inputs.items():
-            stored.append(scratch.store(checked.observe(tally := Observation(), *counts)))
-            summary = "{lines} rows, {bad} of them set aside".format(**tally.get)
-            report(f"{name}: {summary}", good_rows(stored[-1]), 5)
-        write_table(stack(*(rows.where(is_bad).select(LINE_REPORT) for rows in stored)), quarantine)
-        return [good_rows(rows) for rows in stored]
+    def load(self, scratch: Scratch, quarantine: str) -> tuple[DataFrame, DataFrame]:
+        """The valid ratings and the movies. Bad lines go to two tables below `quarantine`."""
+        ratings = check_ratings(scratch.spark, self.ratings)
+        movies = check_catalog(scratch.spark, self.catalog, self.multi_line)
+        return (
+            good_rows(sift_lines("ratings", ratings, scratch, quarantine)),
+            good_rows(sift_lines("movies", movies, scratch, quarantine)),
+        )
+
+
+def sift_lines(name: str, checked: DataFrame, scratch: Scratch, quarantine: str) -> DataFrame:
+    """The good ones of the checked lines, parsed once. The others are counted and set aside."""
+    is_bad, tally = F.col("status") != OK, Observation()
+    counts = F.count("*").alias("lines"), F.count_if(is_bad).alias("bad")
+    lines = scratch.store(checked.observe(tally, *counts))
+    evidence = [column for column in lines.columns if column in (*LINE_REPORT, "line_no")]
+    write_table(lines.where(is_bad).select(evidence), f"{quarantine}/{name}")
+    summary = "{lines} rows, {bad} of them set aside".format(**tally.get)
+    report(f"{name}: {summary}", good_rows(lines), 5)
+    return lines.where(~is_bad)

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide import schemas
-from reeltide.jobs.inputs import InputFiles
-from reeltide.jobs.store import publish_recommendations
+from reeltide.jobs.inputs import InputFiles, sift_lines
+from reeltide.jobs.store import publish_recommendations, read_requested
 from reeltide.models.als import AlsSettings, fit_als
 from reeltide.models.factors import RANK, FactorModel
 from reeltide.models.least_squares import REGULARISATION, fold_in_users
-from reeltide.operators.catalog import with_title
+from reeltide.operators.catalog import last_entries, with_title
+from reeltide.operators.deliveries import check_catalog_lines, check_rating_lines
 from reeltide.operators.evaluation import run_size
 from reeltide.operators.frames import upsert
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import valid_ratings
-from reeltide.operators.recommendations import LIST_SIZE
+from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations
+from reeltide.operators.store import lookup_records
 from reeltide.reporting import report
+from reeltide.sources.csv_files import read_lines
 from reeltide.sources.scratch import Scratch, materialize
-from reeltide.sources.tables import read_table, write_table
+from reeltide.sources.tables import BucketedTable, read_table, write_table
 
 
 def run_recommender(
@@ -32,19 +37,40 @@ def run_recommender(
 ) -> DataFrame:
     """Train on ratings files and upsert each user's titled best movies into the store.
 
-    Lines that cannot be read are set aside in the table `quarantine` below the store.
+    Bad lines are set aside in the folder `quarantine` below the store.
     """
     with Scratch(spark) as scratch:
         ratings, movies = files.load(scratch, f"{store}/quarantine")
-        best = with_title(fit_als(valid_ratings(ratings), settings).recommend(size), movies)
-        score = F.col("score").cast("float")
-        recs = materialize(best.select("user_id", "rec_rank", "movie_id", "title", score))
+        recs = materialize(_titled_best(ratings, movies, size, settings))
     made = run_size(recs).first()
     report(f"{made.rec_count} recommendations for {made.users_served} users", recs, 20)
     publish_recommendations(recs, store, seed_from)
     return recs
 
 
+def answer_from_deliveries(
+    spark: SparkSession,
+    ratings: str,
+    catalog: str,
+    requests: str,
+    store: str,
+    size: int = LIST_SIZE,
+    settings: AlsSettings = AlsSettings(),
+) -> DataFrame:
+    """Train on delivered files, fill a typed store and answer a table of requests from it.
+
+    A movie's last good line gives its title. Bad lines go to the folder `quarantine` of the store.
+    """
+    with Scratch(spark) as scratch:
+        sift = partial(sift_lines, scratch=scratch, quarantine=f"{store}/quarantine")
+        rated = sift("ratings", check_rating_lines(read_lines(spark, ratings)))
+        listed = sift("movies", check_catalog_lines(read_lines(spark, catalog)))
+        records = nest_recommendations(_titled_best(rated, last_entries(listed), size, settings))
+        BucketedTable(spark, store).upsert(records, "user_id")
+    asked = read_table(spark, requests, schemas.REQUESTS)
+    return lookup_records(read_requested(spark, store, asked, schemas.TYPED_STORE), asked)
+
+
 def train_model(
     spark: SparkSession, ratings: str, target: str, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
@@ -72,3 +98,10 @@ def fold_in_new_users(
     changes = folded.select("user_id", F.col("features").cast("array<float>"))
     write_table(upsert(stored, changes, ["user_id"]).drop("outcome"), target)
     return folded
+
+
+def _titled_best(
+    ratings: DataFrame, movies: DataFrame, size: int, settings: AlsSettings
+) -> DataFrame:
+    best = with_title(fit_als(ratings, settings).recommend(size), movies)
+    return best.select("user_id", "rec_rank", "movie_id", "title", F.col("score").cast("float"))

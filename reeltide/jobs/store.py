@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.operators import store as cells
 from reeltide.operators.catalog import with_title
+from reeltide.operators.joins import join_salted
+from reeltide.operators.ratings import valid_ratings
 from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations, rank_lists
+from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import BucketedTable, read_table, write_table
 
 
@@ -58,16 +63,67 @@ def look_up(
     if (user is None) == (requests is None):
         raise ValueError("give either a user or a table of requests")
     if requests is None:
-        asked = spark.range(1, numPartitions=1).select(F.lit(user).alias("user_key"))
-        return cells.lookup_user(read_requested(spark, store, asked), user)
+        return cells.lookup_user(read_requested(spark, store, _one_row(spark, user_key=user)), user)
     asked = read_table(spark, requests, schemas.REQUESTS)
     return cells.lookup(read_requested(spark, store, asked), asked)
 
 
-def read_requested(spark: SparkSession, store: str, requests: DataFrame) -> DataFrame:
+def read_requested(
+    spark: SparkSession, store: str, requests: DataFrame, schema: str = schemas.PACKED_STORE
+) -> DataFrame:
     """As little of the store as holds the cell for each request's `user_key`."""
     keys = requests.select(cells.requested_key(F.col("user_key"))).dropna()
-    return read_table(spark, store, schemas.PACKED_STORE, keys)
+    return read_table(spark, store, schema, keys)
+
+
+def get_cells(
+    spark: SparkSession, store: str, key: str | None = None, requests: str | None = None
+) -> DataFrame:
+    """Get the unchanged cell of one `key`, or that of each `user_key` in a table of `requests`.
+
+    Keys are matched exactly, and a miss gives a null cell. Only the keys' buckets are read.
+    """
+    if (key is None) == (requests is None):
+        raise ValueError("give either a key or a table of requests")
+    asked = read_table(spark, requests) if requests else _one_row(spark, user_key=key)
+    held = read_table(spark, store, schemas.PACKED_STORE, asked.select("user_key"))
+    return join_salted(asked, held.toDF("user_key", "packed"), "user_key", "left")
+
+
+def put_cells(
+    spark: SparkSession,
+    store: str,
+    key: str | None = None,
+    cell: str | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Put one `key` and `cell`, or a `source` table of them. Only their buckets are rewritten."""
+    if (key is None) == (source is None):
+        raise ValueError("give either a key or a source table")
+    changes = _read_store(spark, source) if source else _one_row(spark, row_key=key, packed=cell)
+    return BucketedTable(spark, store).upsert(changes, "row_key")
+
+
+def expire_users(
+    spark: SparkSession,
+    store: str,
+    ratings: str,
+    as_of: str,
+    idle_days: int = 180,
+    seed_from: str | None = None,
+) -> DataFrame:
+    """Remove the users who have not rated for `idle_days` before `as_of`, an ISO time in UTC.
+
+    Returns every key with its outcome and, if kept, its cell as read back.
+    """
+    moment = datetime.fromisoformat(as_of)
+    cutoff = moment.replace(tzinfo=moment.tzinfo or timezone.utc) - timedelta(days=idle_days)
+    table = BucketedTable(spark, store)
+    current = _read_store(spark, store if table.versions.numbers() else seed_from or store)
+    valid = valid_ratings(read_table(spark, ratings, schemas.RATINGS))
+    judged = materialize(cells.judge_idleness(current, valid, int(cutoff.timestamp())))
+    kept = table.replace(judged.where("outcome = 'kept'").select(current.columns), "row_key")
+    return judged.drop("packed").join(kept, "row_key", "left")
 
 
 def list_users(spark: SparkSession, store: str) -> DataFrame:
@@ -75,6 +131,11 @@ def list_users(spark: SparkSession, store: str) -> DataFrame:
     return cells.list_users(_read_store(spark, store))
 
 
+def _one_row(spark: SparkSession, **texts: str | None) -> DataFrame:
+    columns = [F.lit(text).cast("string").alias(name) for name, text in texts.items()]
+    return spark.range(1, numPartitions=1).select(columns)
+
+
 def _read_store(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PACKED_STORE)
 

@@ -9,11 +9,16 @@ from reeltide.functions.display import movie_label
 from reeltide.functions.times import UTC
 from reeltide.jobs.ingest import publish_click_log
 from reeltide.operators.deliveries import logged_clicks
-from reeltide.operators.leaderboards import BOARD_SIZE, leaderboard, movie_totals
+from reeltide.operators.leaderboards import BOARD_SIZE, leaderboard, movie_totals, true_clicks
 from reeltide.operators.snapshots import add_counts, compact_history
 from reeltide.operators.trending import WINDOW_SIZE, WINDOW_SLIDE, window_counts
 from reeltide.sources.csv_files import read_lines
-from reeltide.sources.ranking_tables import open_ranking_table, read_board_counts, read_ranking_rows
+from reeltide.sources.ranking_tables import (
+    aggregate_counts,
+    open_ranking_table,
+    read_board_counts,
+    read_ranking_rows,
+)
 from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import write_table
 from reeltide.streaming.runner import AVAILABLE_NOW, StreamSetup
@@ -36,6 +41,25 @@ def serve_leaderboard(
     return board.withColumn("label", movie_label(F.col("movie_id")))
 
 
+def explain_leaderboard(
+    spark: SparkSession,
+    source: str,
+    size: int = BOARD_SIZE,
+    window_seconds: int = 10,
+    source_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The served board with the real clicks behind its sums, also for a table without batch ids.
+
+    Counts only ever rise, so a window's current count is the greatest that was stored for it.
+    """
+    board = serve_leaderboard(spark, source, size, source_options=source_options)
+    board = materialize(board.select("place", "movie_id", "click_count"))
+    current = aggregate_counts(spark, source, source_options, "max", ["movie_id", "window_start"])
+    on_board = F.col("movie_id").isin([row.movie_id for row in board.collect()])
+    real = current.where(on_board).groupBy("movie_id").agg(true_clicks(window_seconds))
+    return board.join(real, "movie_id").select(*board.columns, "true_clicks")
+
+
 def compact_ranking_table(
     spark: SparkSession, source: str, target: str, source_options: dict[str, str] | None = None
 ) -> DataFrame:

@@ -125,7 +125,7 @@ def _cell_tiles(
 ) -> DataFrame:
     """The visitors and the residents of each pivot's cell, as tiles for `match_tiles`.
 
-    A cell with too many `visits`, such as that of a crowd of equal users, is copied to several tiles.
+    A cell with too many `visits`, as by a crowd of equal users, is copied to several tiles.
     """
     loads = materialize(visits.groupBy(F.col("candidate").alias("pivot")).count())
     copies = F.ceil(F.col("count") / tile_side)

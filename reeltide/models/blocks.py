@@ -1,7 +1,7 @@
 """Rating cells packed into blocks of whole users, for training that scans them many times.
 
-A block is sorted and indexed once and stored as one row of arrays, so a later scan spends no time on
-single cells. A hot movie is spread over all blocks, and a user adds at most one cell per movie.
+A block is sorted and indexed once and stored as one row of arrays, so a later scan spends no time
+on single cells. A hot movie is spread over all blocks, and a user adds at most one cell per movie.
 """
 
 from __future__ import annotations

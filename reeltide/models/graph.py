@@ -49,7 +49,7 @@ def dense_core(
 
 
 def _peel(tile: pa.Table, min_partners: int) -> pa.Table:
-    """The pairs that survive. A movie keeps at most its `degree` less what it loses in this tile."""
+    """The pairs that survive. A movie keeps at most its `degree` less what it loses here."""
     users, movies = (np.unique(tile[name], return_inverse=True)[1] for name in PAIR)
     ends = np.stack([users, movies + users.max() + 1])
     sizes = np.bincount(ends.ravel())

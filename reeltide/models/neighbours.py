@@ -112,7 +112,8 @@ def deal_visits(baskets: DataFrame, blocks: int, scratch: Scratch, task_work: in
     sizes, work = paired(baskets.withColumn("basket", F.size("basket"))), F.col("work")
     products = F.col("rows").cast("bigint") * F.col("columns")
     loads = sizes.groupBy("tile").agg(F.sum(products + _VISIT_WORK).alias("work"))
-    loads = scratch.store(loads.withColumn("start", F.sum(work).over(Window.orderBy("tile")) - work))
+    start = F.sum(work).over(Window.orderBy("tile")) - work
+    loads = scratch.store(loads.withColumn("start", start))
     total = loads.agg(or_zero(F.sum(work))).first()[0]
     tasks = task_count(tile_count(scratch.spark, total, task_work), 1)
     point, length = F.col("start") + F.pmod(F.xxhash64("user_id", "tile"), work), total // tasks + 1

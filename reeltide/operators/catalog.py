@@ -38,12 +38,15 @@ def with_every_title(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return titled.select(*rows.columns, "title")
 
 
-def merge_catalog(movies: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Upsert the good lines of a delivery. An id's last line wins, even with empty fields."""
+def last_entries(delivery: DataFrame) -> DataFrame:
+    """One row per movie of a delivery's good lines. An id's last line wins, even if empty."""
     last = F.max(F.struct("file_name", "line_no", "title", "category")).alias("last")
-    changes = delivery.groupBy("movie_id").agg(last)
-    changes = changes.select("movie_id", "last.title", "last.category")
-    return upsert(catalog_entries(movies), changes, ["movie_id"])
+    return delivery.groupBy("movie_id").agg(last).select("movie_id", "last.title", "last.category")
+
+
+def merge_catalog(movies: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Upsert the `last_entries` of a delivery."""
+    return upsert(catalog_entries(movies), last_entries(delivery), ["movie_id"])
 
 
 def _with_entry(rows: DataFrame, movies: DataFrame, column: str) -> DataFrame:

@@ -97,7 +97,7 @@ def _cut_up(payload: Column) -> tuple[Column, Column]:
 
 
 def _parse_enveloped(text: Column) -> Column:
-    """Parse the text as a list item between two seals: alone, Spark ignores junk after an object."""
+    """Parse the text as a list item between seals: alone, Spark ignores junk after an object."""
     seal = F.concat(F.lit('{"movieId":'), _seal(text), F.lit("}"))
     wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)

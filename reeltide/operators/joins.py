@@ -71,7 +71,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def _is_broadcast(lookup: DataFrame, key: str) -> bool:
-    """Whether Spark would broadcast the lookup, by its own estimate, in a join with a huge table."""
+    """Whether Spark would broadcast the lookup in a join with a huge table."""
     huge = lookup.sparkSession.range(2**40)
     plan = physical_plan(huge.join(lookup, huge["id"] == F.xxhash64(lookup[key]), "left"))
     return re.findall(r"\w+Join", plan)[:1] in ([], ["BroadcastHashJoin"])

@@ -81,7 +81,10 @@ def board_changes(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 
 def served_board_changes(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """As `board_changes`, for the board that sums every row stored up to each snapshot."""
+    """As `board_changes`, for the board that sums every row stored up to each snapshot.
+
+    `redraw` tells whether any place of that snapshot's board changed.
+    """
     totals = materialize(movie_totals(history, within=["batch_id"]))
     timeline = Window.partitionBy("movie_id").orderBy("batch_id")
     running = totals.withColumns(
@@ -92,11 +95,11 @@ def served_board_changes(history: DataFrame, size: int = BOARD_SIZE) -> DataFram
         }
     )
     # A movie's total also stands through the snapshots that lack the movie.
-    stands = F.filter(
-        "batches", lambda at: (at >= F.col("batch_id")) & F.coalesce(at < F.col("until"), F.lit(True))
-    )
+    first, until = F.col("batch_id"), F.col("until")
+    stands = F.filter("batches", lambda at: (at >= first) & (until.isNull() | (at < until)))
     served = running.select(F.explode(stands).alias("batch_id"), "movie_id", "click_count")
-    return _changes_by_batch(served, size)
+    redraw = F.bool_or("changed").over(Window.partitionBy("batch_id"))
+    return _changes_by_batch(served, size).withColumn("redraw", redraw)
 
 
 def _changes_by_batch(totals: DataFrame, size: int) -> DataFrame:
@@ -109,16 +112,19 @@ def _changes_by_batch(totals: DataFrame, size: int) -> DataFrame:
     return compare_boards(previous, boards, within=["batch_id"])
 
 
-def true_click_ranking(history: DataFrame, window_seconds: int = 10) -> DataFrame:
-    """Rank all movies by real clicks, and by the inflated sums over the whole history.
+def true_clicks(window_seconds: int) -> Column:
+    """The real clicks behind a group's current window counts.
 
-    Real clicks come from the latest snapshot's windows that start at a multiple of the window
-    length: these cover every moment exactly once.
+    The windows that start at a multiple of their length cover every moment exactly once.
     """
     tiling = F.pmod(F.unix_micros("window_start"), window_seconds * 1_000_000) == 0
+    return or_zero(F.sum(F.when(tiling, F.col("click_count")))).alias("true_clicks")
+
+
+def true_click_ranking(history: DataFrame, window_seconds: int = 10) -> DataFrame:
+    """Rank all movies by real clicks, and by the inflated sums over the whole history."""
     current = latest_snapshot(history).groupBy("movie_id").agg(
-        F.sum(F.when(tiling, F.col("click_count"))).alias("true_clicks"),
-        F.sum("click_count").alias("snapshot_total"),
+        true_clicks(window_seconds), F.sum("click_count").alias("snapshot_total")
     )
     movies = movie_totals(history).join(current, "movie_id", "left")
     movies = movies.select(

@@ -23,6 +23,46 @@ def compact_history(history: DataFrame) -> DataFrame:
     )
 
 
+def audit_history(history: DataFrame) -> DataFrame:
+    """Per snapshot: repeated rows, skipped batch ids, and how its (window, movie) pairs differ from
+    those of the snapshot before. A sound history repeats, skips, loses and lowers nothing."""
+    count, batch = F.col("click_count"), F.col("batch_id")
+    pairs = history.groupBy("window_start", "movie_id", "batch_id").agg(
+        F.max(count).alias("click_count"), F.count("*").alias("copies")
+    )
+    timeline = Window.partitionBy("window_start", "movie_id").orderBy(batch)
+    pairs = pairs.withColumns(
+        {"last_seen": F.lag(batch).over(timeline), "rise": count - F.lag(count).over(timeline)}
+    )
+    # From here on there are only a few rows per snapshot, one for each that its pairs come from.
+    origins = pairs.groupBy(batch, "last_seen").agg(
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("pairs"),
+        F.count_if(F.col("rise") > 0).alias("raised"),
+        F.count_if(F.col("rise") < 0).alias("lowered"),
+    )
+    in_order = Window.orderBy(batch)
+    before = F.max(batch).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    since_before = [
+        or_zero(F.sum(F.when(F.col("last_seen") == F.col("before"), F.col(name)))).alias(name)
+        for name in ("pairs", "raised", "lowered")
+    ]
+    batches = origins.withColumn("before", before).groupBy(batch, "before").agg(
+        F.sum("rows").alias("stored_rows"), F.sum("pairs").alias("size"), *since_before
+    )
+    size, carried_over = F.col("size"), F.col("pairs")
+    return batches.select(
+        batch,
+        "stored_rows",
+        (F.col("stored_rows") - size).alias("repeated_rows"),
+        or_zero(batch - F.col("before") - 1).alias("skipped_batches"),
+        (size - carried_over).alias("new_pairs"),
+        (or_zero(F.lag(size).over(in_order)) - carried_over).alias("lost_pairs"),
+        F.col("raised").alias("raised_pairs"),
+        F.col("lowered").alias("lowered_pairs"),
+    )
+
+
 def add_counts(snapshot: DataFrame, added: DataFrame) -> DataFrame:
     """A snapshot plus further window counts. Rows that a retried write repeated count once."""
     counts = stack(

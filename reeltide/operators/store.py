@@ -18,6 +18,7 @@ from reeltide.operators.catalog import with_title
 from reeltide.operators.frames import with_parsed
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import number_rows
+from reeltide.operators.ratings import LAST_PLAUSIBLE_SECOND
 from reeltide.operators.recommendations import (
     LIST_SIZE,
     best_first,
@@ -90,6 +91,27 @@ def lookup(store: DataFrame, requests: DataFrame) -> DataFrame:
     return _as_shown(join_salted(asked, store, "row_key").select("request_id", "packed"))
 
 
+def lookup_records(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer (request_id, user_key) rows from a typed store of (user_id, recs)."""
+    asked = requests.select("request_id", requested_key(F.col("user_key")))
+    found = join_salted(asked, store.select(row_key(F.col("user_id")), "*"), "row_key")
+    entries = found.select("request_id", "user_id", F.inline("recs"))
+    return entries.select("request_id", "rec_rank", "user_id", "movie_id", "title", "score")
+
+
+def judge_idleness(store: DataFrame, ratings: DataFrame, cutoff: int) -> DataFrame:
+    """Add each key's `last_rated_at` among the valid ratings, and if it is `kept` or `expired`.
+
+    A key expires if it has no rating, or if its last plausible time lies before the `cutoff`.
+    """
+    time = F.when(F.col("rated_at").between(1, LAST_PLAUSIBLE_SECOND), F.col("rated_at"))
+    raters = ratings.groupBy("user_id").agg(F.max(time).alias("last_rated_at"))
+    is_idle = F.col("user_id").isNull() | (F.col("last_rated_at") < cutoff)
+    judged = store.join(raters.select(row_key(F.col("user_id")), "*"), "row_key", "left")
+    outcome = F.when(is_idle, "expired").otherwise("kept").alias("outcome")
+    return judged.select("row_key", "last_rated_at", outcome, "packed")
+
+
 def lookup_user(store: DataFrame, user_key: str) -> DataFrame:
     """Answer one typed key. The key becomes a filter that reaches the store's files."""
     cell = store.where(F.col("row_key") == requested_key(F.lit(user_key)))

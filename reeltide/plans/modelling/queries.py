@@ -25,6 +25,12 @@ def recommend_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return jobs.run_recommender(spark, InputFiles(*paths, multi_line=True), store, old_store)
 
 
+def rating_files_to_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole offline path: delivered files, model, typed store, and the answered requests."""
+    paths = [table_path(data_dir, name) for name in ("rating_lines", "movie_lines", "rec_requests")]
+    return jobs.answer_from_deliveries(spark, *paths, store=scratch_path(spark))
+
+
 def als_train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and movie vectors of a model trained on all ratings, saved and loaded again."""
     return jobs.train_model(spark, table_path(data_dir, "ratings"), scratch_path(spark))

@@ -1,17 +1,21 @@
 """Queries about a scoring run, given as candidate lists, and about the recommendation store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltide.jobs import store as jobs
+from reeltide.models.tiles import hash_block
 from reeltide.operators import evaluation
-from reeltide.operators.catalog import with_every_title
+from reeltide.operators.catalog import with_every_title, with_title
 from reeltide.operators.clicks import parse_clicks
 from reeltide.operators.deliveries import delivered_ratings
 from reeltide.operators.ratings import valid_ratings
 from reeltide.operators.recommendations import fill_with_trending, flatten_lists, rank_lists
 from reeltide.operators.store import refresh_diff
 from reeltide.sources.datasets import load, table_path
-from reeltide.sources.scratch import scratch_path
+from reeltide.sources.scratch import materialize, scratch_path
+
+EXPIRY_DAY = "2025-03-03"
 
 
 def store_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,28 @@ def recommendation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.look_up(spark, table_path(data_dir, "rec_store"), requests=requests)
 
 
+def store_keyed_get_put(spark: SparkSession, data_dir: str, puts: int = 3) -> DataFrame:
+    """Each request's cell from a keyed copy of the store, before and after the run is put in."""
+    store, requests = scratch_path(spark), table_path(data_dir, "rec_requests")
+
+    def get(name: str) -> DataFrame:
+        cells = jobs.get_cells(spark, store, requests=requests)
+        return cells.select("request_id", F.col("packed").alias(name))
+
+    jobs.put_cells(spark, store, source=table_path(data_dir, "rec_store"))
+    before = get("packed_before")
+    recs = materialize(with_title(_top_three(spark, data_dir), load(spark, data_dir, "movies")))
+    for call in range(puts):
+        jobs.publish_recommendations(recs.where(hash_block("user_id", puts) == call), store)
+    return before.join(get("packed_after"), "request_id")
+
+
+def store_expire_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys leave a copy of the store, as their users have not rated for 180 days."""
+    ratings, old_store = table_path(data_dir, "ratings"), table_path(data_dir, "rec_store")
+    return jobs.expire_users(spark, scratch_path(spark), ratings, EXPIRY_DAY, seed_from=old_store)
+
+
 def store_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of the store with its place in text order."""
     return jobs.list_users(spark, table_path(data_dir, "rec_store"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def statement_of(query: Query) -> str | None:
     """DuckDB SQL for the query's result over tables of the same names, if SQL can state it."""
-    file = resources.files(import_module(query.__module__).__package__) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return expand(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 

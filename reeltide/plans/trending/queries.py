@@ -7,6 +7,7 @@ from reeltide.operators import leaderboards, trending
 from reeltide.operators.catalog import with_title
 from reeltide.operators.clicks import parse_clicks
 from reeltide.operators.deliveries import logged_clicks
+from reeltide.operators.snapshots import audit_history
 from reeltide.sources.datasets import load, table_path
 from reeltide.sources.ranking_tables import FolderRankingTable
 from reeltide.sources.scratch import scratch_path
@@ -56,6 +57,11 @@ def served_board_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.served_board_changes(load(spark, data_dir, "ranking_history"))
 
 
+def ranking_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost, partial and doubled snapshot writes, which distort the served board."""
+    return audit_history(load(spark, data_dir, "ranking_history"))
+
+
 def ranking_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking table collapsed to one current row per window and movie."""
     source = table_path(data_dir, "ranking_history")

@@ -7,6 +7,10 @@ LINES = "file_name string, line_no bigint, line_text string"
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, movie_id bigint, click_count bigint"
 RANKING_HISTORY = f"batch_id bigint, {WINDOW_COUNTS}"
 PACKED_STORE = "row_key string, packed string"
+TYPED_STORE = (
+    "user_id bigint, rec_count int, "
+    "recs array<struct<rec_rank: int, movie_id: bigint, title: string, score: float>>"
+)
 REQUESTS = "request_id bigint, user_key string, requested_at timestamp"
 CANDIDATE_LISTS = "user_id bigint, recs array<struct<movie_id: bigint, score: float>>"
 USER_VECTORS = "user_id bigint, features array<float>"

@@ -15,14 +15,14 @@ from reeltide import schemas
 from reeltide.functions.csv import field_value, split_fields, unquoted
 from reeltide.functions.numbers import to_double, to_long
 from reeltide.functions.text import non_empty
-from reeltide.functions.times import iso_to_instant
 from reeltide.operators.deliveries import OK
 from reeltide.operators.frames import with_parsed
 from reeltide.operators.joins import join_salted
+from reeltide.operators.ratings import is_on_scale
 from reeltide.sources.scratch import materialize
 from reeltide.sources.topics import stream_folder
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -53,8 +53,7 @@ _CATALOG = _Layout(schemas.MOVIES, ("movieId", "title", "category"), "category")
 def check_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Every line of ratings files as (user_id, movie_id, rating, rated_at) and LINE_REPORT.
 
-    Fields may be padded. The time is epoch seconds or an ISO date or time; any other is null, and
-    costs no rating.
+    Fields may be padded. A time that is missing or no integer is null, and costs no rating.
     """
     user, movie, rating, time = map(F.trim, _RATINGS.header)
     typed = with_parsed(
@@ -62,10 +61,10 @@ def check_ratings(spark: SparkSession, path: str) -> DataFrame:
         user_id=to_long(user),
         movie_id=to_long(movie),
         stars=to_double(rating),
-        rated_at=F.coalesce(to_long(time), F.unix_seconds(iso_to_instant(time))),
+        rated_at=to_long(time),
     )
     fault = F.when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
-    report = _line_report(fault.when(F.isnull("stars"), "bad_rating"))
+    report = _line_report(fault.when(~is_on_scale(F.col("stars")), "bad_rating"))
     return typed.select("user_id", "movie_id", F.col("stars").alias("rating"), "rated_at", *report)
 
 
@@ -87,14 +86,14 @@ def good_rows(checked: DataFrame) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """The good lines of `check_ratings`, or with `infer` all lines in the types that Spark finds."""
+    """The good lines of `check_ratings`, or with `infer` all lines in the types Spark finds."""
     return _inferred(spark, path, _RATINGS) if infer else good_rows(check_ratings(spark, path))
 
 
 def read_catalog(
     spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False
 ) -> DataFrame:
-    """The good lines of `check_catalog`, or with `infer` all lines in the types that Spark finds."""
+    """The good lines of `check_catalog`, or with `infer` all lines in the types Spark finds."""
     if infer:
         return _inferred(spark, path, _CATALOG, multiLine=multi_line)
     return good_rows(check_catalog(spark, path, multi_line))
@@ -147,12 +146,13 @@ def _holds_lines(path: str) -> bool:
 
 
 def _fields_by_line(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    """Each line but blank ones and headers: the layout's fields as text, and if it `fits` its header."""
+    """Each line but blank ones and headers: its fields as text, and whether their number `fits`."""
     lines = spark.read.text(path).select(
         F.col("value").alias("line_text"),
         *(f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start")),
     )
-    starts = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    starts = lines.where(F.col("file_block_start") == 0)
+    starts = starts.withColumn("place", F.monotonically_increasing_id())
     firsts = starts.groupBy("file_path").agg(F.min_by("line_text", "place").alias("header"))
     names = F.transform(split_fields(F.col("header")), lambda name: F.lower(field_value(name)))
     headers = materialize(firsts.withColumn("names", F.coalesce(names, F.array())))
@@ -188,7 +188,7 @@ def _parse(
     spark: SparkSession, path: str, layout: _Layout, **options: bool
 ) -> tuple[DataFrame, list[Column]]:
     """Spark's reading of files, which must all have one header, and the layout's columns in it."""
-    rows = spark.read.options(**_DIALECT, **options).csv(path, enforceSchema=False)
+    rows = spark.read.options(**DIALECT, **options).csv(path, enforceSchema=False)
     columns = {name.strip().lower(): F.col(f"`{name}`") for name in rows.columns}
     layout.require(columns, path)
     absent = F.lit(None).cast("string")
@@ -203,4 +203,4 @@ def _line_report(fault: Column) -> list[Column | str]:
 
 def _write(rows: DataFrame, path: str, layout: _Layout) -> None:
     named = rows.select(StructType.fromDDL(layout.schema).names).toDF(*layout.header)
-    named.write.options(**_DIALECT).csv(path)
+    named.write.options(**DIALECT).csv(path)

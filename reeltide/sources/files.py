@@ -27,7 +27,8 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """The paths below the folder that match a glob, sorted; none if it does not exist."""
         # The JVM joins them into one text, as a stream's table can have many thousands of parts.
-        apache, found = self.spark._jvm.org.apache, self._system.globStatus((self / pattern)._location)
+        found = self._system.globStatus((self / pattern)._location)
+        apache = self.spark._jvm.org.apache
         text = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
         root = self._system.makeQualified(self._location).toString()
         return sorted(f",{text[1:-1]}".split(f",{root}/")[1:])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,12 @@ class JdbcRankingTable(RankingTable):
             "createTableColumnTypes": "tag VARCHAR(200)",
         }
 
+    @cached_property
+    def stored_names(self) -> dict[str, str]:
+        """The database's spelling of each column, by its name in lower case."""
+        rows = self.spark.read.load(format="jdbc", url=self.url, **self.options)
+        return {name.lower(): name for name in rows.columns}
+
     def create(self) -> None:
         rows = empty_table(self.spark, f"{schemas.RANKING_HISTORY}, attempt bigint")
         self._insert(rows, self.options)
@@ -162,33 +169,45 @@ def read_board_counts(
 ) -> DataFrame:
     """Rows of (movie_id, click_count) that sum to the latest snapshot, or to the whole `history`.
 
-    A table without batch ids cannot tell its snapshots apart, so all its rows count either way. A
-    database adds those up itself.
+    A table without batch ids cannot tell its snapshots apart, so all its rows count either way.
     """
     table = open_ranking_table(spark, location, options)
+    if history:
+        return aggregate_counts(spark, location, options, "sum", ["movie_id"])
     if isinstance(table, JdbcRankingTable):
-        names = spark.read.load(format="jdbc", url=location, **table.options).columns
-        stored_names = {name.lower(): name for name in names}
-        is_ours = "attempt" in stored_names
-        if not is_ours and (history or "batch_id" not in stored_names):
-            return _summed_by_database(table, stored_names)
+        is_ours, is_batched = (name in table.stored_names for name in ("attempt", "batch_id"))
     else:
         is_ours = bool(table.batch_ids())
-    if is_ours and not history:
+        is_batched = is_ours or not read_ranking_rows(spark, location).dropna().isEmpty()
+    if is_ours:
         return table.latest().distinct()
-    rows = read_ranking_rows(spark, location, options)
-    if history or rows.where(F.col("batch_id").isNotNull()).isEmpty():
-        return rows
-    return latest_snapshot(rows)
+    if is_batched:
+        return latest_snapshot(read_ranking_rows(spark, location, options))
+    return read_board_counts(spark, location, True, options)
 
 
-def _summed_by_database(table: JdbcRankingTable, stored_names: Mapping[str, str]) -> DataFrame:
-    dialect = table.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(table.url)
-    movie, count = (dialect.quoteIdentifier(stored_names[name]) for name in COUNT_COLUMNS[2:])
-    sums = f"SELECT {movie}, SUM({count}) AS total FROM {table.options['dbtable']} GROUP BY {movie}"
-    options = table.options | {"dbtable": f"({sums}) totals"}
-    totals = table.spark.read.load(format="jdbc", url=table.url, **options)
-    return totals.select(totals[0].cast("bigint"), totals[1].cast("bigint")).toDF(*COUNT_COLUMNS[2:])
+def aggregate_counts(
+    spark: SparkSession,
+    location: str,
+    options: Mapping[str, str] | None,
+    function: str,
+    keys: Sequence[str],
+) -> DataFrame:
+    """The `sum` or `max` of all stored click counts per keys, by the database if possible."""
+    table = open_ranking_table(spark, location, options)
+    if not isinstance(table, JdbcRankingTable) or "attempt" in table.stored_names:
+        result = F.call_function(function, "click_count").alias("click_count")
+        return read_ranking_rows(spark, location, options).groupBy(*keys).agg(result)
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(location).quoteIdentifier
+    groups = ", ".join(quote(table.stored_names[key]) for key in keys)
+    result = f"{function}({quote(table.stored_names['click_count'])}) AS total"
+    query = f"(SELECT {groups}, {result} FROM {table.options['dbtable']} GROUP BY {groups}) totals"
+    rows = spark.read.load(format="jdbc", url=location, **table.options | {"dbtable": query})
+    return _widened(rows.toDF(*keys, "click_count"))
+
+
+def _widened(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast("bigint") for name in COUNT_COLUMNS[2:]})
 
 
 def _read_jdbc(spark: SparkSession, url: str, options: Mapping[str, str]) -> DataFrame:
@@ -199,5 +218,4 @@ def _read_jdbc(spark: SparkSession, url: str, options: Mapping[str, str]) -> Dat
     if first is not None:
         reader = reader.options(partitionColumn="window_start", lowerBound=first, upperBound=last)
     rows = reader.load()
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
-    return rows.withColumns({name: F.col(name).cast("bigint") for name in COUNT_COLUMNS[2:]})
+    return _widened(rows.toDF(*(name.lower() for name in rows.columns)))

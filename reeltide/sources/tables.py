@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from reeltide.sources.files import Folder
 from reeltide.sources.scratch import materialize
 
+Schema = str | StructType | None
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
@@ -104,9 +106,9 @@ class VersionedTable:
 class BucketedTable:
     """A versioned table with one row per key, whose gets and puts cost what their keys do.
 
-    Rows lie in buckets by a hash of the key, sorted by key. A version holds only the buckets that it
-    changes, and a bucket is read from the newest version that has it. When the table outgrows its
-    buckets, a version with twice as many or more is written whole.
+    Rows lie in buckets by a hash of the key, sorted by key. A version holds only the buckets that
+    it changes, and a bucket is read from the newest version that has it. When the table outgrows
+    its buckets, a version with twice as many or more is written whole.
     """
 
     _FEWEST_BUCKETS = 8
@@ -120,7 +122,7 @@ class BucketedTable:
         """The number of buckets; 0 if there is no table of this kind at the path."""
         return self._layout()[1]
 
-    def read(self, schema: str | StructType | None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, schema: Schema, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or those of just the buckets that hold the keys in the one column of `keys`."""
         whole, count = self._layout()
         return self._read(schema, whole, None if keys is None else _buckets_of(keys, count))
@@ -140,16 +142,28 @@ class BucketedTable:
             current = read_or_seed(self.spark, self.versions.folder.path, seed_from, schema)
         # Buckets are about equally full, so the touched ones tell the size of the table.
         size = (current.count() + changes.count()) * (count / len(touched) if touched else 1)
-        wanted = max(self._FEWEST_BUCKETS, 1 << int(size / self.bucket_rows).bit_length())
+        wanted = max(self._buckets_for(size), count)
         if wanted > count > 0:
             current = self._read(schema, whole, None)
-        tag, count = (f"buckets={wanted}", wanted) if wanted > count else (None, count)
         number = self.versions.next_number()
-        merged = _merge_by_bucket(current, changes, key, count).withColumn("run", F.lit(number))
-        if not self.versions.add(merged, number, tag, partition_by=["bucket"]):
-            raise OSError(f"another writer took {self.versions.part(number).path}")
+        merged = _merge_by_bucket(current, changes, key, wanted).withColumn("run", F.lit(number))
+        stored = self._add(merged, key, number, wanted if wanted > count else None)
         outcome = F.when(F.col("run") == number, F.col("outcome")).otherwise("kept")
-        return self.read(merged.drop("bucket").schema).withColumn("outcome", outcome).drop("run")
+        return stored.withColumn("outcome", outcome).drop("run")
+
+    def replace(self, rows: DataFrame, key: str) -> DataFrame:
+        """Write the rows, one per key, as a whole new version, and return them as read back."""
+        count = self._buckets_for(rows.count())
+        return self._add(_in_buckets(rows, key, count), key, self.versions.next_number(), count)
+
+    def _buckets_for(self, rows: float) -> int:
+        return max(self._FEWEST_BUCKETS, 1 << int(rows / self.bucket_rows).bit_length())
+
+    def _add(self, rows: DataFrame, key: str, number: int, new_count: int | None) -> DataFrame:
+        tag = new_count and f"buckets={new_count}"
+        if not self.versions.add(rows.sortWithinPartitions("bucket", key), number, tag, ["bucket"]):
+            raise OSError(f"another writer took {self.versions.part(number).path}")
+        return self.read(rows.drop("bucket").schema)
 
     def _layout(self) -> tuple[int, int]:
         """The last version that was written whole, and its number of buckets."""
@@ -160,7 +174,7 @@ class BucketedTable:
         found = self.versions.folder.names(f"version=*/{name}=*")
         return sorted(tuple(map(int, re.findall(r"=(\d+)", path))) for path in found)
 
-    def _read(self, schema: str | StructType | None, whole: int, only: set[int] | None) -> DataFrame:
+    def _read(self, schema: Schema, whole: int, only: set[int] | None) -> DataFrame:
         newest = {bucket: version for version, bucket in self._numbered("bucket")}
         paths = [
             f"{self.versions.folder.path}/version={version}/bucket={bucket}"
@@ -178,14 +192,17 @@ def _buckets_of(keys: DataFrame, count: int) -> set[int]:
     return set(keys.agg(F.collect_set(_bucket(keys.columns[0], count))).first()[0])
 
 
+def _in_buckets(rows: DataFrame, key: str, count: int) -> DataFrame:
+    return rows.select(_bucket(key, count), "*").repartitionById(count, "bucket")
+
+
 def _merge_by_bucket(current: DataFrame, changes: DataFrame, key: str, count: int) -> DataFrame:
     """One shuffle both brings a key's old and new row together and lays out the buckets."""
-    rows = current.withColumn("is_new", F.lit(False)).union(changes.withColumn("is_new", F.lit(True)))
-    rows = rows.select(_bucket(key, count), "*").repartitionById(count, "bucket")
-    values = [F.max_by(name, "is_new").alias(name) for name in changes.columns if name != key]
-    outcome = F.when(~F.max("is_new"), "kept").when(F.min("is_new"), "inserted")
-    merged = rows.groupBy("bucket", key).agg(*values, outcome.otherwise("replaced").alias("outcome"))
-    return merged.sortWithinPartitions("bucket", key)
+    rows = current.withColumn("new", F.lit(False)).union(changes.withColumn("new", F.lit(True)))
+    values = [F.max_by(name, "new").alias(name) for name in changes.columns if name != key]
+    outcome = F.when(~F.max("new"), "kept").when(F.min("new"), "inserted").otherwise("replaced")
+    keys = _in_buckets(rows, key, count).groupBy("bucket", key)
+    return keys.agg(*values, outcome.alias("outcome"))
 
 
 def read_table(

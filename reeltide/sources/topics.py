@@ -59,12 +59,12 @@ class FolderTopic:
         return reader.parquet(self.segments.folder.path)
 
     def unread(self, offset: dict, checkpoint: str) -> DataFrame:
-        """The records beyond a stream's `offset`: those in files that its checkpoint lacks by then."""
+        """The records beyond a stream's `offset`: those in files that it had not taken by then."""
         log = self.spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
         taken = log.where(F.col("batchId") <= offset["logOffset"]).agg(F.collect_set("path"))
         done = {urlparse(file).path for file in taken.first()[0]}
-        files = [unquote(file) for file in self.read().inputFiles() if urlparse(file).path not in done]
-        return self.spark.read.schema(schemas.MESSAGES).parquet(*files)
+        files = [file for file in self.read().inputFiles() if urlparse(file).path not in done]
+        return self.spark.read.schema(schemas.MESSAGES).parquet(*map(unquote, files))
 
     def stream(self) -> DataFrame:
         """All records from the earliest on. A consumer may start before the first publisher."""

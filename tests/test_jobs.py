@@ -6,14 +6,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from reeltide import schemas
 from reeltide.cli import COMMANDS, main
+from reeltide.models.als import fit_als
+from reeltide.operators.deliveries import delivered_ratings
 from reeltide.plans.registry import QUERIES
 from reeltide.sources.datasets import load, table_path
 from reeltide.sources.ranking_tables import FolderRankingTable
 from reeltide.sources.tables import read_table
 from reeltide.sources.topics import FolderTopic
 from tests import brute_force
-from tests.builders import WIDE_ID, at, click, listed, rows_of
+from tests.builders import WIDE_ID, at, click, listed, rows_of, write_parquet
 
 # Deliveries made up for the tests, each with a broken line.
 FILES = {
@@ -22,7 +25,7 @@ FILES = {
         "userId,movieId,rating,timestamp",
         *["1,7,5,10", "1,8,1,10", f"{WIDE_ID},7,4,", "1,7,3,20", "2,7,11,10"],
     ],
-    "reordered.csv": ["Rating, movieId,note,userId", "5, 7 ,a,1", "2,008,b, 1", "4,x,c,2", "3,7,d,2"],
+    "reordered.csv": ["Rating, movieId,note,userId", "5, 7 ,,1", "2,008,b, 1", "4,x,c,2", "3,7,,2"],
     "unclosed.csv": ["title,movieId", '"Broken,6', " Seven ,7", '"Eight, The", 8'],
     "catalog.csv": ["\ufeffmovieId,title,category", '7,"灯塔, The",Drama', "x,No id,Drama"],
 }
@@ -110,8 +113,13 @@ def test_jobs_find_columns_by_name_and_set_bad_lines_aside(run, stored):
     assert "ratings: 4 rows, 1 of them set aside" in progress
     [(cell,), _] = stored("store", "packed")
     assert [entry.split(":")[1] for entry in cell.split("|")] == [" Seven ", "Eight, The"]
-    bad = [("reordered.csv", "4,x,c,2", "bad_id"), ("unclosed.csv", '"Broken,6', "field_count")]
-    assert stored("reports/quarantine") == stored("store/quarantine") == bad
+    for quarantine in ("reports/quarantine", "store/quarantine"):
+        assert stored(f"{quarantine}/ratings") == [("reordered.csv", "4,x,c,2", "bad_id")]
+        assert stored(f"{quarantine}/movies") == [("unclosed.csv", '"Broken,6', "field_count")]
+    run(f"load-by-header {inputs} --target ~/titled --quarantine ~/bad")
+    assert stored("titled")[:2] == [(1, 7, 5, None, " Seven "), (1, 8, 2, None, "Eight, The")]
+    with pytest.raises(ValueError, match="ratings.csv lacks title"):
+        run("explore --ratings ~/ratings.csv --catalog ~/ratings.csv --target ~/reports")
     with pytest.raises(ValueError, match="catalog.csv lacks userId, rating"):
         run("recommend --ratings ~/catalog.csv --catalog ~/catalog.csv --store ~/store")
 
@@ -161,6 +169,33 @@ def test_publishing_twice_gives_the_same_cells(odd_dir, run, stored):
     assert len(stored("entries")) + len(stored("bad")) == entries
 
 
+def test_cells_are_put_got_and_expired(run, stored, tmp_path):
+    day = 86_400
+    ratings = [(1, 7, 4.0, 10 * day), (2, 7, 4.0, 10 * day - 1), (3, 7, 4.0, None)]
+    write_parquet(tmp_path / "ratings.parquet", schemas.RATINGS, ratings)
+    for key in ("1", "01", "2", "3"):
+        run(f"--rows 0 put --store ~/store --key {key} --cell cell-{key}")
+    assert "cell-01" in run("get --store ~/store --key 01").out
+    for expired in (2, 0):
+        when = "--as-of 1970-01-13 --idle-days 2"
+        printed = run(f"expire-users --store ~/store --ratings ~/ratings.parquet {when}")
+        assert printed.out.count("expired") == expired
+        assert stored("store") == [("1", "cell-1"), ("3", "cell-3")]
+    assert "None" in run("get --store ~/store --key 2").out
+
+
+def test_requests_are_answered_from_a_model_of_the_delivered_files(spark, odd_dir):
+    trained = {str(user) for user, *_ in brute_force.delivered_ratings(odd_dir) if user > 0}
+    requests = brute_force.select("SELECT request_id, trim(user_key) FROM rec_requests", odd_dir)
+    answers = rows_of(QUERIES["rating_files_to_lookups"](spark, odd_dir))
+    assert [answer[:3] for answer in answers] == [
+        (number, rank, int(key)) for number, key in requests if key in trained for rank in (1, 2, 3)
+    ]
+    model = fit_als(delivered_ratings(load(spark, odd_dir, "rating_lines")))
+    best = set(listed(model.recommend(), "rec_rank", "user_id", "movie_id"))
+    assert {answer[1:4] for answer in answers} <= best
+
+
 def test_fold_in_completes_the_user_table(spark, odd_dir, run, tmp_path):
     tables = ("ratings", "user_vectors", "movie_vectors")
     inputs = " ".join(f"--{name.replace('_', '-')} {table_path(odd_dir, name)}" for name in tables)

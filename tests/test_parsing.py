@@ -128,7 +128,7 @@ def test_each_ratings_file_has_its_own_header_and_no_time_costs_a_rating(spark,
         (tmp_path / name).write_text(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         read = rows_of(csv_files.read_ratings(spark, str(tmp_path)))
-    assert read == [(1, 2, 4, None)] * 300 + [(2, 3, 1, 86_400), (3, 4, 2, None)]
+    assert read == [(1, 2, 4, None)] * 300 + [(2, 3, 1, None), (3, 4, 2, None)]
 
 
 def test_ratings_files_may_pad_fields_but_not_add_any(spark, tmp_path):

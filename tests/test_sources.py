@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.jobs.store import look_up
-from reeltide.jobs.trending import serve_leaderboard
+from reeltide.jobs.trending import explain_leaderboard, serve_leaderboard
 from reeltide.sources.ranking_tables import open_ranking_table, read_ranking_rows
 from reeltide.sources.scratch import Scratch
 from reeltide.sources.tables import BucketedTable, KeyedTable, read_table, write_table
@@ -126,11 +126,13 @@ def test_leaderboard_of_a_database_table_without_batch_ids(spark, database):
     for history in (False, True):
         board = serve_leaderboard(spark, database, history=history, source_options=options)
         assert rows_of(board) == [(1, 7, 4, "gold", "电影7")]
+    assert rows_of(explain_leaderboard(spark, database, source_options=options)) == [(1, 7, 4, 2)]
 
 
 def test_leaderboard_of_a_folder_without_batch_ids(spark, tmp_path):
     write_parquet(tmp_path / "old.parquet", schemas.WINDOW_COUNTS, [(at(0), at(10), 7, 2)] * 2)
     assert rows_of(serve_leaderboard(spark, str(tmp_path))) == [(1, 7, 4, "gold", "电影7")]
+    assert rows_of(explain_leaderboard(spark, str(tmp_path))) == [(1, 7, 4, 2)]
 
 
 def test_folder_topic_gives_every_message_its_own_address(spark, tmp_path):

@@ -222,8 +222,8 @@ def test_freshness_is_logged_for_every_batch(spark, setup, tmp_path):
 
 def test_the_backlog_is_exact_when_one_publication_spans_three_batches(spark, setup, tmp_path):
     def publish(seconds):
-        messages = spark.range(12, numPartitions=3).select(F.lit(click(7, seconds)).alias("message"))
-        FolderTopic(spark, setup.source).publish(messages)
+        message = F.lit(click(7, seconds)).alias("message")
+        FolderTopic(spark, setup.source).publish(spark.range(12, numPartitions=3).select(message))
 
     file_by_file = replace(setup, source_options={"maxFilesPerTrigger": "1"})
     monitored = partial(run_monitored_trending, spark, log=str(tmp_path / "log"))

@@ -11,12 +11,12 @@ from reeltide.operators import evaluation, exploration, leaderboards, quality, s
 from reeltide.operators.catalog import with_every_title
 from reeltide.operators.ratings import active_users
 from reeltide.operators.recommendations import flatten_lists
-from reeltide.operators.snapshots import compact_history
+from reeltide.operators.snapshots import audit_history, compact_history
 from tests.builders import at, frame, rows_of
 
 CLICKS = "movie_id bigint, click_time timestamp"
 HOUR, DAY = 3600, 86_400
-CATEGORIES = {"Sci-Fi": [101, 102, 105, 106], "Drama": [103, 107], "Romance": [104], "Comedy": [108]}
+GENRES = {"Sci-Fi": [101, 102, 105, 106], "Drama": [103, 107], "Romance": [104], "Comedy": [108]}
 VOTES = {
     1: {101: 5, 102: 4, 106: 4.5},
     2: {101: 4.5, 105: 5, 106: 4},
@@ -46,7 +46,7 @@ def ratings(spark):
 
 @pytest.fixture(scope="module")
 def movies(spark):
-    rows = [(movie, f"Film {movie}", name) for name in CATEGORIES for movie in CATEGORIES[name]]
+    rows = [(movie, f"Film {movie}", name) for name in GENRES for movie in GENRES[name]]
     return frame(spark, schemas.MOVIES, rows)
 
 
@@ -86,8 +86,10 @@ def test_totals_need_no_windows(clicks, slide):
 
 
 def test_true_clicks_against_the_inflated_sums(history):
-    ranking = leaderboards.true_click_ranking(history)
-    assert_rows(ranking, [(101, 8, 16, 24, 1, 1, 3), (102, 4, 8, 12, 2, 2, 3), (105, 4, 8, 12, 3, 3, 3)])
+    assert_rows(
+        leaderboards.true_click_ranking(history),
+        [(101, 8, 16, 24, 1, 1, 3), (102, 4, 8, 12, 2, 2, 3), (105, 4, 8, 12, 3, 3, 3)],
+    )
     assert_rows(
         compact_history(history).where("movie_id = 105"),
         [(at(0), 105, at(10), 4, 0, 1, 2), (at(5), 105, at(15), 4, 0, 1, 2)],
@@ -110,6 +112,15 @@ def test_board_changes_by_snapshot_and_as_served(spark):
     ]
 
 
+def test_the_audit_finds_lost_partial_and_doubled_writes(spark):
+    counts = [(0, 7, 5), (0, 8, 3), (3, 8, 4), (3, 8, 4), (4, 7, 9), (4, 8, 2)]
+    stored = frame(spark, schemas.RANKING_HISTORY, [(b, at(0), at(10), *c) for b, *c in counts])
+    assert_rows(
+        audit_history(stored),
+        [(0, 2, 0, 0, 2, 0, 0, 0), (3, 2, 1, 2, 0, 1, 1, 0), (4, 2, 0, 0, 1, 0, 0, 1)],
+    )
+
+
 def test_daily_boards_and_totals(spark, clicks):
     later, first, second = clicks_at(spark, {105: [DAY] * 3}), date(2025, 3, 12), date(2025, 3, 13)
     boards = leaderboards.daily_boards(clicks.union(later), size=1)
@@ -149,12 +160,14 @@ def test_counts_and_faults_of_the_inputs(spark, ratings, movies):
 def test_categories_movies_and_users(ratings, movies):
     assert_rows(
         exploration.category_stats(ratings, movies).drop("rated_movies"),
-        [("Comedy", 1, 0, None), ("Drama", 2, 1, 5), ("Romance", 1, 1, 4.5), ("Sci-Fi", 4, 12, 51.5 / 12)],
+        [("Comedy", 1, 0, None), ("Drama", 2, 1, 5), ("Romance", 1, 1, 4.5)]
+        + [("Sci-Fi", 4, 12, 51.5 / 12)],
     )
+    reputation = exploration.movie_reputation(ratings, movies)
     assert_rows(
-        exploration.movie_reputation(ratings, movies).select("movie_id", "rating_count", "mean_rating"),
-        [(101, 4, 4.625), (102, 3, 3.5), (103, 1, 5), (104, 1, 4.5), (105, 3, 14 / 3), (106, 2, 4.25)]
-        + [(107, 0, None), (108, 0, None)],
+        reputation.select("movie_id", "rating_count", "mean_rating"),
+        [(101, 4, 4.625), (102, 3, 3.5), (103, 1, 5), (104, 1, 4.5), (105, 3, 14 / 3)]
+        + [(106, 2, 4.25), (107, 0, None), (108, 0, None)],
     )
     assert_rows(
         exploration.user_profiles(ratings, movies).drop("movie_count"),
@@ -173,9 +186,9 @@ def test_the_shape_of_the_matrix(ratings, movies):
     assert_rows(sparsity, [("catalog", 5, 8, 14, 0.65), ("rated", 5, 6, 14, 16 / 30)])
     users = exploration.long_tail(ratings).where("side = 'user'")
     assert_rows(users, [("user", 2, 1, 1, 1), ("user", 3, 4, 4 / 5, 12 / 14)])
-    stars = exploration.star_distribution(ratings, movies).where("overall").drop("overall", "category")
+    stars = exploration.star_distribution(ratings, movies).where("overall")
     counts = {3: 1, 3.5: 1, 4: 3, 4.5: 5, 5: 4}
-    assert_rows(stars, [(level, count, count / 14) for level, count in counts.items()])
+    assert_rows(stars, [(True, None, level, count, count / 14) for level, count in counts.items()])
 
 
 def test_monthly_activity(spark):
