@@ -2,8 +2,8 @@
 
 A task does not merge text by text. It lays the distinct pieces of its partition end to end, one
 Arrow batch at a time, and indexes every position under the rank of the pair that starts there. The
-ranks that occur are then applied in ascending order, each to all its positions at once, and only the
-pairs beside a merge are filed anew.
+ranks that occur are then applied in ascending order, each to all its positions at once, and only
+the pairs beside a merge are filed anew.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row of (doc_id, token_ids), `doc_id` and `text`.
 
-    Null lists are empty, null and unknown ids are skipped, and bytes that are no UTF-8 are replaced.
+    Null lists are empty, null and unknown ids are skipped, and broken UTF-8 is replaced.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +196,7 @@ def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
 
 
 def _byte_of_character() -> dict[str, int]:
-    """Vocabulary files show a printable byte as itself, and the others as characters from 256 on."""
+    """Vocabulary files show a printable byte as itself, the others as characters from 256 on."""
     shown = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in shown]
     return {chr(byte): byte for byte in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}

@@ -30,8 +30,8 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def with_blocks(rows: DataFrame, key: str, member: Column, block_size: int) -> DataFrame:
     """Split the rows of each key into blocks, and drop those that are alone with their key.
 
-    A row falls into its own `block` by a hash of `member`, and is repeated for each `other_block` of
-    its key. So any two rows of a key can meet in a task that holds only two blocks.
+    A row falls into its own `block` by a hash of `member`, and is repeated for each `other_block`
+    of its key. So any two rows of a key can meet in a task that holds only two blocks.
     """
     sizes = rows.groupBy(key).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_size).cast("int")

@@ -1,9 +1,9 @@
 """Finding benchmark passages in training documents, even with some of their words replaced.
 
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The masks
-are lossless: wherever the substitutions of a window fall, some mask fits between them (Kucherov, Noé
-and Roytberg 2005, "Multiseed lossless filtration"). So joining the seeds of both sides and comparing
-the words around each hit finds every overlap. All of it is done by Spark's own functions.
+are lossless: wherever the substitutions of a window fall, some mask fits between them (Kucherov,
+Noé and Roytberg 2005, "Multiseed lossless filtration"). So joining the seeds of both sides and
+comparing the words around each hit finds every overlap. All of it is done by Spark's own functions.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def unboxed(rows: DataFrame, text: Column | None = None) -> DataFrame:
-    """The fields of `row` as columns again. A new `text` also updates `n_chars`, if there is one."""
+    """The fields of `row` as columns again. A new `text` also updates any `n_chars`."""
     row, fields = F.col("row"), rows.schema["row"].dataType
     if text is not None:
         rows = rows.select("row", text.alias("text"))

@@ -47,7 +47,7 @@ def pair_signature(text: Column) -> Column:
     """128 bits, in which each pair of neighbouring characters flips one."""
 
     def folded(hashes: Column, word: int) -> Column:
-        own = F.filter(hashes, lambda h: F.pmod(F.shiftright(h, 6), F.lit(_SIGNATURE_WORDS)) == word)
+        own = F.filter(hashes, lambda h: F.pmod(F.shiftright(h, 6), _SIGNATURE_WORDS) == word)
         return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
     def pair_hashes(chars: Column) -> Column:

@@ -1,9 +1,9 @@
 """The main text of web pages, by composite text density.
 
-An element's density is its characters per tag, weighted against links (Sun, Song and Liao 2011, "DOM
-based content extraction via text density"). The container whose children have the largest sum of
-densities holds the article. The lowest density on the path from there to the body is the threshold
-that further content has to reach.
+An element's density is its characters per tag, weighted against links (Sun, Song and Liao 2011,
+"DOM based content extraction via text density"). The container whose children have the largest sum
+of densities holds the article. The lowest density on the path from there to the body is the
+threshold that further content has to reach.
 """
 
 from __future__ import annotations

@@ -68,7 +68,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = np.minimum(totals.max(axis=1) / np.maximum(np.diff(offsets), 1), 1)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
-    return docs.select("doc_id", identify(_readable(model)).alias("best")).select("doc_id", "best.*")
+    found = docs.select("doc_id", identify(_readable(model)).alias("best"))
+    return found.select("doc_id", "best.*")
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,8 +1,8 @@
 """Prediction by partial matching over bytes, pretrained on a corpus.
 
 A byte is coded in the longest context that has seen it. Each longer context pays an escape, with as
-much weight as it has kinds of symbols, and excludes those symbols from the shorter ones (method C of
-Moffat 1990, "Implementing the PPM data compression scheme").
+much weight as it has kinds of symbols, and excludes those symbols from the shorter ones (method C
+of Moffat 1990, "Implementing the PPM data compression scheme").
 
 The context trie is a pair of tables, so it may be as large as the corpus makes it. A gram packs a
 context and the symbol after it into one number, the symbol in the lowest nine bits.

@@ -106,12 +106,27 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(read(spark, data_dir, "documents"), default_vocabulary()).drop("token_ids")
 
 
+QUERIES = [
+    simhash_near_dedup,
+    benchmark_decontamination,
+    quality_classifier,
+    language_id,
+    url_filter,
+    html_extraction,
+    lm_scoring,
+    quality_rules,
+    line_dedup,
+    bpe_round_trip,
+]
+
+
 def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The documents' token ids, with the digests by which a later reader can check them."""
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_documents(docs, vocabulary, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -68,7 +68,7 @@ def train(
 def gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> Weights:
     """The slopes of the mean cross entropy per byte, by backpropagation through time."""
     runs = [list(_steps(weights, side, windows[order])) for side, order in enumerate(_DIRECTIONS)]
-    states = [np.stack([step.state for step in run])[order] for run, order in zip(runs, _DIRECTIONS)]
+    states = [np.stack([step.state for step in run[way]]) for run, way in zip(runs, _DIRECTIONS)]
     errors = _softmax(sum(out @ state.mT for out, state in zip(weights.output, states)), windows)
     errors[:, labels, np.arange(len(labels))] -= windows != PADDING
     errors /= np.count_nonzero(windows != PADDING)

@@ -71,7 +71,8 @@ def fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
         prints = b"".join(_fingerprint(text.as_py(), settings.shingle_words) for text in texts)
         return pa.array(np.frombuffer(prints, np.int64))
 
-    return docs.select(document_key(), fingerprint(whole_text().cast("binary")).alias("fingerprint"))
+    text = whole_text().cast("binary")
+    return docs.select(document_key(), fingerprint(text).alias("fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

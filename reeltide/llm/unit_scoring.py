@@ -43,7 +43,8 @@ class UnitModel(Protocol):
 
 def normalized(texts: pa.Array) -> pa.Array:
     """The words of binary texts in lower case from A to Z, each followed by one space."""
-    return pa.array([b" ".join([*text.as_py().lower().split(), b""]) for text in texts], pa.binary())
+    spaced = [b" ".join([*text.as_py().lower().split(), b""]) for text in texts]
+    return pa.array(spaced, pa.binary())
 
 
 def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
@@ -63,7 +64,9 @@ def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
     return partial.groupBy("unit").agg(F.sum("n_sum").alias("count"))
 
 
-def score_documents(docs: DataFrame, max_frequent: int = 2_000_000, **models: UnitModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, max_frequent: int = 2_000_000, **models: UnitModel
+) -> DataFrame:
     """Per row, `doc_id` and for each named model a struct of `n_units`, `n_known` (those seen in
     training) and the text's `log_probability` to base 10.
 

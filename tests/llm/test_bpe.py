@@ -55,7 +55,8 @@ def test_the_digests_are_those_of_the_librarys_results(spark, library, medium_di
     for doc_id, text in sorted(listed(read(spark, medium_dir, "documents"), "doc_id", "text")):
         ids = library.encode(text, add_special_tokens=False).ids
         parts = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(p.encode()).hexdigest() for p in parts)))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in parts)
+        expected.append((doc_id, len(ids), *digests))
     assert rows_of(bpe_round_trip(spark, medium_dir)) == expected
 
 

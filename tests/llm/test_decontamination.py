@@ -48,7 +48,7 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
 def test_case_punctuation_scripts_nulls_and_repeats(spark):
     passage, unspaced = words(20, 1), "这部电影讲述了一个关于勇气和友谊的故事"
     items = [(1, " ".join(passage)), (None, unspaced), (2, None), (3, ""), (4, "ka lo")]
-    disguised = f"{prose(30_000, 2)} ({',\n'.join(w.replace('k', 'K') for w in passage)})!"
+    disguised = prose(30_000, 2) + ",\n".join(passage).replace("k", "K") + "!"
     rows = [(1, disguised), (1, disguised), (1, "ka lo"), (None, f"他说：{unspaced}。"), (2, None)]
     docs, benchmark = documents(spark, rows), frame(spark, ITEMS, items)
     assert rows_of(flag_contaminated(docs, benchmark)) == [

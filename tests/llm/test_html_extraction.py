@@ -25,14 +25,14 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td>{OTHER}</table>",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div><b>Title</b><br>{FIRST}<br><br>Short.<br>"
     f"{SECOND}</div><div>Small print.</div>",
-    "long comments": f"<div><h1>Title</h1>{BODY}</div><section id=userComments>{COMMENTS}</section>",
-    "long unnamed comments": f"<article><h1>Title</h1>{BODY}</article><section>{COMMENTS}</section>",
+    "long comments": f"<div><h1>Title</h1>{BODY}</div><div id=userComments>{COMMENTS}</div>",
+    "unnamed comments": f"<article><h1>Title</h1>{BODY}</article><section>{COMMENTS}</section>",
     "named wrapper": f'<form><div class="has-sidebar"><div><h1>Title</h1>{BODY}</div>'
     f'<div class="sidebar"><p>{OTHER}</div></div></form>',
-    "interrupted": f'<div class=part><h1>Title</h1><p>{FIRST}</div><div class="ad-slot">{OTHER}</div>'
+    "interrupted": f"<div class=part><h1>Title</h1><p>{FIRST}</div><div class=ad-slot>{OTHER}</div>"
     f"<div class=part><p>Short.<p>{SECOND}</div><div role=dialog><p>{OTHER}</div>",
-    "inserts": f"<article><h1>Title</h1><ul>{LINKS}</ul><section>{BODY}</section><p hidden>{OTHER}</p>"
-    f"<form><label>Name</label><button>Send</button></form><script>'</p>'</script></article>",
+    "inserts": f"<article><h1>Title</h1><ul>{LINKS}</ul><section>{BODY}</section><p hidden>{OTHER}"
+    f"</p><form><label>Name</label><button>Send</button></form><script>'</p>'</script></article>",
     "bare": f"<title>Site</title><style>p {{}}</style><h1>Title</h2>{BODY}<!-- {OTHER} -->",
 }
 

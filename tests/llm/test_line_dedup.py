@@ -42,9 +42,8 @@ def test_removed_lines_equal_brute_force(spark, match):
     lines = [edited(stem, rng.randint(0, 5), rng) for stem in stems * 4 + stems[-2:] * 40]
     rng.shuffle(lines)
     numbered = frame(spark, "number int, line string", enumerate(lines))
-    is_near = F.expr(
-        f"least(length(a), length(b)) >= {match.min_chars} AND levenshtein(a, b, {match.max_edits}) >= 0"
-    )
+    are_long = F.least(F.length("a"), F.length("b")) >= match.min_chars
+    is_near = are_long & (F.levenshtein("a", "b", match.max_edits) >= 0)
     matches = F.expr("j < i") & (F.expr("a = b") | is_near)
     repeats = dict(listed(numbered.toDF("i", "a").join(numbered.toDF("j", "b"), matches, "semi")))
     rows, expected = [], []

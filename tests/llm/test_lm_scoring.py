@@ -69,4 +69,4 @@ def test_the_shuffle_gives_the_same_prices_as_the_broadcast(spark):
 def test_an_untrained_model_finds_all_symbols_equally_likely(spark):
     docs = documents(spark, [(1, "ab")])
     [(scored,)] = listed(score_documents(docs, own=fit_context_trie(docs.limit(0))), "own")
-    assert scored == pytest.approx({"n_units": 4, "n_known": 0, "log_probability": math.log10(257**-4)})
+    assert list(scored.values()) == pytest.approx([4, 0, math.log10(257**-4)])

@@ -5,7 +5,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reeltide.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, spanning_links
+from reeltide.llm.simhash import (
+    SimHash,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    spanning_links,
+)
 from tests.builders import frame, listed, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, documents, lower_words, prose, words
 
