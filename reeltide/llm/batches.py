@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def runs(sizes: pa.Array, total: int) -> Iterator[slice]:
+    """Consecutive runs of rows whose sizes sum to about `total`, to bound the working memory."""
+    sizes = np.asarray(sizes, dtype=np.int64)
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // total, prepend=-1))
+    return starmap(slice, pairwise([*firsts, len(sizes)]))
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts of about `size` bytes, which bounds the working memory."""
-    lengths = np.asarray(pc.binary_length(texts), dtype=np.int64)
-    firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
-    for first, end in pairwise([*firsts, len(texts)]):
-        yield texts[first:end]
+    """Runs of whole texts of about `size` bytes."""
+    return (texts[run] for run in runs(pc.binary_length(texts), size))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,8 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltide.llm.batches import runs
 from reeltide.llm.buckets import with_blocks
 from reeltide.llm.documents import boxed, document_key, unboxed, whole_text
+from reeltide.models.tiles import task_count
 from reeltide.operators.connectivity import connected_labels
 from reeltide.operators.joins import join_lookup
 from reeltide.sources.scratch import Scratch, materialize
@@ -29,6 +31,8 @@ from reeltide.sources.scratch import Scratch, materialize
 _SEGMENTS = 8
 _CHAIN_LENGTH = 5
 _HASH_SEED = 42
+_TASK_KEYS = 1_000_000
+_FOREST_MEMBERS = 250_000
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 def spanning_links(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """(node, other) links that connect just those fingerprints which near pairs connect.
 
-    A task returns a spanning forest of the pairs it finds, so a dense group gives few rows.
+    A task returns a spanning forest of the pairs it finds, so a dense group gives few rows. A
+    retried task may choose another forest, so store the links before shuffling them.
     """
     keys = []
     for start in range(_SEGMENTS):
@@ -108,13 +113,16 @@ def spanning_links(prints: DataFrame, settings: SimHash = SimHash()) -> DataFram
             # The bits above the chain say where it starts and which mask was laid over it.
             tag = (number * _SEGMENTS + start) << 8 * _CHAIN_LENGTH
             keys.append(chain.bitwiseAND(mask).bitwiseOR(tag))
-    keyed = prints.select("fingerprint").distinct().withColumn("key", F.explode(F.array(*keys)))
+    # The partitions are sized for the keys that the fingerprints turn into.
+    tasks = task_count(prints.count() * len(keys), _TASK_KEYS)
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+    keyed = distinct.withColumn("key", F.explode(F.array(*keys)))
     blocks = with_blocks(keyed, "key", F.col("fingerprint"), settings.block_size)
     tiles = blocks.groupBy(
         "key", F.least("block", "other_block"), F.greatest("block", "other_block")
     ).agg(F.collect_list("fingerprint").alias("members"))
     forests = partial(_forests, settings=settings)
-    return tiles.select("key", "members").mapInArrow(forests, "node long, other long").distinct()
+    return tiles.select("key", "members").mapInArrow(forests, "node long, other long")
 
 
 def _with_first_of_group(docs: DataFrame, settings: SimHash) -> DataFrame:
@@ -137,15 +145,20 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 def _forests(batches: Iterator[pa.RecordBatch], settings: SimHash) -> Iterator[pa.RecordBatch]:
     for tiles in batches:
-        members = np.asarray(tiles["members"].flatten())
-        sizes = np.asarray(tiles["members"].value_lengths())
-        starts = (np.asarray(tiles["key"]) >> 8 * _CHAIN_LENGTH) % _SEGMENTS
-        nodes, node_of = np.unique(members, return_inverse=True)
-        parents = np.arange(len(nodes))
-        for left, right in _near_pairs(members.view(np.uint64), sizes, starts, settings):
-            _unite(parents, node_of[left], node_of[right])
-        roots = nodes[_roots(parents, np.arange(len(nodes)))]
-        yield pa.record_batch({"node": nodes[roots != nodes], "other": roots[roots != nodes]})
+        for run in runs(tiles["members"].value_lengths(), _FOREST_MEMBERS):
+            yield _forest(tiles[run], settings)
+
+
+def _forest(tiles: pa.RecordBatch, settings: SimHash) -> pa.RecordBatch:
+    members = np.asarray(tiles["members"].flatten())
+    sizes = np.asarray(tiles["members"].value_lengths())
+    starts = (np.asarray(tiles["key"]) >> 8 * _CHAIN_LENGTH) % _SEGMENTS
+    nodes, node_of = np.unique(members, return_inverse=True)
+    parents = np.arange(len(nodes))
+    for left, right in _near_pairs(members.view(np.uint64), sizes, starts, settings):
+        _unite(parents, node_of[left], node_of[right])
+    roots = nodes[_roots(parents, np.arange(len(nodes)))]
+    return pa.record_batch({"node": nodes[roots != nodes], "other": roots[roots != nodes]})
 
 
 def _near_pairs(
