@@ -69,7 +69,7 @@ def main_text(html: str) -> str:
     """The article of one page. Of equally good containers, the first wins."""
     page = Page(html)
     whole = _tallies(page, page.elements)
-    frame = _frame(page.elements, whole)
+    frame = _frame(page, whole)
     elements = [element for element in page.elements if element not in frame]
     tallies = _tallies(page, elements)
     link_share = max(whole[page.body].link_chars, 1) / max(whole[page.body].chars, 1)
@@ -152,23 +152,30 @@ def _whole_article(path: list[Element], tallies: dict[Element, _Tally]) -> Eleme
     return next(element for element in path if element.tag in _BOXES)
 
 
-def _frame(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Element]:
-    """What the markup itself sets apart from the article. Its wrappers stay, whatever their names.
+def _frame(page: Page, tallies: dict[Element, _Tally]) -> set[Element]:
+    """What the markup itself sets apart from the article.
 
-    Beside an article that has the headline, those without one are comments or teasers.
+    Beside an article that has the headline, those without one are comments or teasers. A box
+    around the headline and most of the other text is a wrapper, whatever its name.
     """
-    page = tallies[elements[0]]
-    has_lead = any(e.tag == "article" and tallies[e].landmarks for e in elements)
-
-    def is_frame(element: Element) -> bool:
-        tally = tallies[element]
-        holds_most = 2 * (tally.chars - tally.link_chars) > page.chars - page.link_chars
-        if holds_most and tally.landmarks and tally.blocks > 1:
-            return False
-        is_beside_lead = has_lead and element.tag == "article" and not tally.landmarks
-        return is_beside_lead or _is_declared_frame(element)
-
-    return _with_descendants(elements, is_frame)
+    has_lead = any(e.tag == "article" and tallies[e].landmarks for e in page.elements)
+    declared = set(filter(_is_declared_frame, page.elements))
+    wrappers = {
+        element
+        for element in declared
+        if element.tag in {*_BOXES, "form"} and tallies[element].landmarks
+    }
+
+    def is_certain(element: Element) -> bool:
+        is_beside_lead = has_lead and element.tag == "article" and not tallies[element].landmarks
+        return is_beside_lead or (element in declared and element not in wrappers)
+
+    frame = _with_descendants(page.elements, is_certain)
+    if not wrappers:
+        return frame
+    rest = _tallies(page, [element for element in page.elements if element not in frame])
+    minor = {e for e in wrappers - frame if 2 * rest[e].chars <= rest[page.body].chars}
+    return frame | _with_descendants(page.elements, minor.__contains__)
 
 
 def _is_declared_frame(element: Element) -> bool:

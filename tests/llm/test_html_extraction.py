@@ -29,6 +29,8 @@ LAYOUTS = {
     "unnamed comments": f"<article><h1>Title</h1>{BODY}</article><section>{COMMENTS}</section>",
     "named wrapper": f'<form><div class="has-sidebar"><div><h1>Title</h1>{BODY}</div>'
     f'<div class="sidebar"><p>{OTHER}</div></div></form>',
+    "named article": f"<div id=header><h1>Site</h1></div><div class=comments-open><h1>Title</h1>"
+    f"{BODY}</div><div class=comments>{COMMENTS}</div>",
     "interrupted": f"<div class=part><h1>Title</h1><p>{FIRST}</div><div class=ad-slot>{OTHER}</div>"
     f"<div class=part><p>Short.<p>{SECOND}</div><div role=dialog><p>{OTHER}</div>",
     "inserts": f"<article><h1>Title</h1><ul>{LINKS}</ul><section>{BODY}</section><p hidden>{OTHER}"
