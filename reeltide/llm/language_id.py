@@ -34,7 +34,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_windows: int = 16_384, hidden: int = 12, steps: int = 200
+    docs: DataFrame, max_windows: int = 16_384, hidden: int = 16, steps: int = 500
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the documents that have a language and a letter.
 
@@ -107,7 +107,8 @@ def _sample_windows(docs: DataFrame, max_windows: int) -> DataFrame:
     order = F.xxhash64("text", "draw")
     start = F.pmod(order, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1).cast("int")
     window = F.substring("text", start + 1, WINDOW_BYTES).alias("window")
-    windows = drawn.select(order.alias("order"), "lang", window)
+    # Copies of a text share its lot, and must not crowd out the other texts.
+    windows = drawn.select(order.alias("order"), "lang", window).distinct()
     return windows.orderBy("order", "lang").limit(max_windows)
 
 

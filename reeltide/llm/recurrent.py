@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of equally long windows.
 
 A batch is a matrix of bytes with one column per window, filled up at the end with PADDING. Gates
-use the softsign function, which costs a fraction of tanh and lets a CPU read whole corpora.
+are hard sigmoids and the proposal is a softsign. These cost a fraction of exponential functions,
+which lets a CPU read whole corpora.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 PADDING = 256
+_FIRST_RATE = 0.02
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 
@@ -50,14 +52,14 @@ def train(
     random = np.random.default_rng(seed)
     shapes = (2, 3, PADDING + 1, hidden), (2, 3, hidden, hidden), (2, labels.max() + 1, hidden)
     weights = Weights(*(random.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
-    # Update gates start nearly shut, so that the state remembers from the first step on.
-    weights.inputs[:, 0] -= 1
+    # Gates start half open, where they can learn.
+    weights.inputs[:, :2] += 0.5
     weights.inputs[:, :, PADDING] = 0
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.integers(len(labels), size=64)
         slopes = gradients(weights, windows[:, batch], labels[batch])
-        rate = 0.05 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        rate = _FIRST_RATE * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for part, slope, mean, square in zip(weights, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
@@ -89,7 +91,7 @@ def _steps(weights: Weights, side: int, windows: np.ndarray) -> Iterator[_Step]:
     state = np.zeros((windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
     for position in windows:
         seen, recalled = inputs.take(position, axis=1), state @ recurrent
-        update, reset = gates = 0.5 * _softsign(seen[:2] + recalled[:2]) + 0.5
+        update, reset = gates = (seen[:2] + recalled[:2]).clip(0, 1)
         proposal = _softsign(seen[2] + reset * recalled[2])
         before, state = state, state + update * (proposal - state)
         yield _Step(before, gates, recalled[2], proposal, state)
@@ -106,7 +108,7 @@ def _backpropagate(
         by_state = by_state + direct
         found[2] = by_state * update * (1 - np.abs(step.proposal)) ** 2
         found[0], found[1] = by_state * (step.proposal - step.before), found[2] * step.recalled
-        found[:2] *= 0.5 * (1 - np.abs(2 * step.gates - 1)) ** 2
+        found[:2] *= (step.gates > 0) & (step.gates < 1)
         by_recalled = found.copy()
         by_recalled[2] *= reset
         slopes.recurrent[side] += step.before.T @ by_recalled
