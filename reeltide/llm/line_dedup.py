@@ -102,8 +102,7 @@ def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """The first places of the lines that are a few edits away from an earlier, different line."""
-    keyed = _keyed(scratch.store(_suspects(lines, match, scratch)), match)
-    blocks = scratch.store(with_blocks(keyed, "key", F.col("line"), match.block_size))
+    blocks = scratch.store(_in_blocks(_suspects(lines, match, scratch), match))
     probe, entry = blocks.alias("probe"), blocks.where("indexed").alias("entry")
     meet = [
         F.col("probe.key") == F.col("entry.key"),
@@ -120,14 +119,22 @@ def _near_repeats(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataF
 
 
 def _suspects(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """The distinct lines that may share a key with another, with first place and signature."""
+    """The distinct lines that may share a key with another, each with its first place."""
     keyed, line_hash = _keyed(lines, match), F.xxhash64("line")
     is_shared = (F.min(line_hash) != F.max(line_hash)).alias("is_shared")
     shared = scratch.store(keyed.groupBy("key").agg(is_shared).where("is_shared").select("key"))
     suspects = possibly_among(keyed, shared, "key").groupBy("line")
-    return suspects.agg(
-        F.min("place").alias("place"), pair_signature(F.col("line")).alias("signature")
-    )
+    return scratch.store(suspects.agg(F.min("place").alias("place")))
+
+
+def _in_blocks(suspects: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that do share a key, under each such key and block, with their `signature`."""
+    keys = _keyed(suspects, match).drop("line")
+    blocks = with_blocks(keys, "key", F.col("place"), match.block_size)
+    listed = F.collect_list(F.struct(*blocks.drop("place").columns)).alias("blocks")
+    sharing = suspects.join(blocks.groupBy("place").agg(listed), "place")
+    signed = with_parsed(sharing, signature=pair_signature(F.col("line")))
+    return signed.select("place", "line", "signature", F.inline("blocks"))
 
 
 def _keyed(lines: DataFrame, match: LineMatch) -> DataFrame:
