@@ -1 +1,5 @@
-"""Batch jobs from paths to paths. Each returns its result as read back and is safe to rerun."""
+"""Batch jobs from paths to paths.
+
+Each returns its result as read back and is safe to rerun. The exception is publishing messages,
+which is only safe with a tag and a folder topic.
+"""
