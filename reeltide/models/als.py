@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
 from reeltide.models.arrays import ragged_lists, to_lists, to_matrix
-from reeltide.models.blocks import BLOCK_CELLS, BlockSide, pack_blocks, unpack_block
+from reeltide.models.blocks import BLOCK_CELLS, BlockSide, movies_of, pack_blocks, unpack_block
 from reeltide.models.factors import RANK, FactorModel
 from reeltide.models.least_squares import REGULARISATION, moment_count, solve
 from reeltide.models.tiles import hash_block, spread_tiles, tile_count
@@ -30,7 +30,7 @@ from reeltide.sources.scratch import Scratch, materialize
 
 _START_SPREAD = 0.3
 # Moments that one task adds up.
-_BUCKET_MOMENTS = 4_000_000
+_BUCKET_MOMENTS = 1_000_000
 # The movie vectors are stored this often, so that a lost executor repeats only a few iterations.
 _ITERATIONS_PER_PLAN = 5
 _SHARES = "movie_id bigint, block int, rating_count bigint, moments array<double>"
@@ -76,11 +76,9 @@ class Trainer:
         self._scratch = scratch
         self.cells = scratch.store(cells.drop("rated_at"))
         self._block_count = tile_count(scratch.spark, self.cells.count(), block_cells)
-        tiled = self.cells.withColumn("tile", hash_block("user_id", self._block_count).cast("int"))
+        tiled = self.cells.withColumn("tile", hash_block("user_id", self._block_count))
         self._blocks = pack_blocks(spread_tiles(tiled, self._block_count), scratch)
-        mean = (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating")
-        blocks = F.collect_set("tile").alias("blocks")
-        self._movies = scratch.store(tiled.groupBy("movie_id").agg(mean, blocks))
+        self._movies = scratch.store(movies_of(self._blocks))
         self._share_count = self._movies.agg(or_zero(F.sum(F.size("blocks")))).first()[0]
 
     def fit(self, settings: AlsSettings) -> FactorModel:

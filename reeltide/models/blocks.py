@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltide.models.arrays import ragged_lists
 from reeltide.models.least_squares import moment_positions
@@ -19,8 +20,8 @@ from reeltide.sources.scratch import Scratch
 
 BLOCK_CELLS = 250_000
 _SIDE = (
-    "struct<ids: array<bigint>, rating_counts: array<bigint>, sizes: array<bigint>, "
-    "partners: array<int>, counts: array<double>, sums: array<double>>"
+    "struct<ids: array<bigint>, rating_counts: array<bigint>, rating_sums: array<double>, "
+    "sizes: array<bigint>, partners: array<int>, counts: array<double>, sums: array<double>>"
 )
 
 
@@ -30,6 +31,7 @@ class BlockSide:
 
     ids: np.ndarray
     rating_counts: np.ndarray
+    rating_sums: np.ndarray
     sizes: np.ndarray
     # Per cell: the partner's position in the other side, and the number and sum of the ratings.
     partners: np.ndarray
@@ -60,6 +62,15 @@ def pack_blocks(cells: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(packed, {"parquet.block.row.count.limit": "1"})
 
 
+def movies_of(blocks: DataFrame) -> DataFrame:
+    """Each `movie_id` with its `mean_rating` and the `blocks` in which it is rated."""
+    totals = F.arrays_zip("movies.ids", "movies.rating_counts", "movies.rating_sums")
+    return blocks.select("tile", F.inline(totals)).groupBy(F.col("ids").alias("movie_id")).agg(
+        (F.sum("rating_sums") / F.sum("rating_counts")).alias("mean_rating"),
+        F.collect_list("tile").alias("blocks"),
+    )
+
+
 def unpack_block(block: pa.Table) -> list[BlockSide]:
     """The user side and the movie side of a table of one block."""
     return [
@@ -77,6 +88,7 @@ def _pack(cells: pa.Table) -> pa.Table:
         side = BlockSide(
             ids=ids.astype(np.int64),
             rating_counts=np.bincount(members, counts).astype(np.int64),
+            rating_sums=np.bincount(members, sums),
             sizes=np.bincount(members),
             partners=partners[order].astype(np.int32),
             counts=counts[order],
