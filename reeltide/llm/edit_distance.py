@@ -63,6 +63,12 @@ def may_be_within_edits(left: Column, right: Column, max_edits: int) -> Column:
     return flipped <= 4 * max_edits
 
 
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many characters the texts share at their start."""
+    equal = F.zip_with(_characters(left), _characters(right), lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+
+
 def _characters(text: Column) -> Column:
     return F.array_remove(F.split(text, ""), "")
 

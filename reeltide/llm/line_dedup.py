@@ -1,13 +1,9 @@
 """Removing every line that repeats an earlier line of the corpus, exactly or within a few edits.
 
-A line is cut into `max_edits + 1` segments, so that one of them survives the edits, and is shifted
-by no more than the segments on either side of it (Li, Deng, Wang and Feng 2011, "Pass-Join"). Lines
-are indexed by their segments, probe that index with the substrings at those shifts, and candidates
-are verified by bit-parallel edit distance. All of it is done by Spark's own functions.
-
-Only hashes of all lines are shuffled; text follows for the few lines that share a key with a
-different line. Exact copies are folded before they meet, and no pairs are produced: a line only
-asks whether it has an earlier match.
+Candidates come from a join on line segments and are verified by bit-parallel edit distance, all by
+Spark's own functions. Only hashes of all lines are shuffled; text follows for the few lines that
+share a key with a different line. Exact copies are folded before they meet, crowded keys are cut
+finer and then tiled, and no pairs are produced: a line only asks whether it has an earlier match.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import functions as F
 from reeltide.llm.buckets import possibly_among, with_blocks
 from reeltide.llm.documents import WHITE_SPACE, boxed, document_key, let, unboxed
 from reeltide.llm.edit_distance import may_be_within_edits, pair_signature, within_edits
+from reeltide.llm.line_segments import segment_keys, thinned_out
 from reeltide.operators.frames import with_parsed
 from reeltide.operators.joins import join_lookup
 from reeltide.sources.scratch import Scratch, materialize
@@ -47,7 +44,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     Lines are split at line feeds and compared without the white space around them. A line goes if
     it matches an earlier one, in its own or an earlier document, whether or not that one stays.
     Blank lines always stay, a null text stays null, and repeated rows do not count against each
-    other.
+    other. Lines of any length are compared whole, extra columns are ignored, and an empty table
+    gives no rows.
     """
     return _with_removed_lines(docs, match).select(
         "row.doc_id",
@@ -58,7 +56,10 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """The rows with the text that `dedup_lines` leaves, except those that it leaves blank."""
+    """The rows with the text that `dedup_lines` leaves, except those that it leaves blank.
+
+    Rows that were null or blank before stay, repeats stay repeated, and all columns are kept.
+    """
     rows = with_parsed(_with_removed_lines(docs, match), remaining=_remaining_text())
     is_emptied = F.col("removed").isNotNull() & ~F.col("remaining").rlike(f"[^{WHITE_SPACE}]")
     return unboxed(rows.where(~is_emptied), F.col("remaining"))
@@ -102,7 +103,7 @@ def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """The first places of the lines that are a few edits away from an earlier, different line."""
-    blocks = scratch.store(_in_blocks(_suspects(lines, match, scratch), match))
+    blocks = scratch.store(_in_blocks(_suspects(lines, match, scratch), match, scratch))
     probe, entry = blocks.alias("probe"), blocks.where("indexed").alias("entry")
     meet = [
         F.col("probe.key") == F.col("entry.key"),
@@ -120,46 +121,20 @@ def _near_repeats(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataF
 
 def _suspects(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """The distinct lines that may share a key with another, each with its first place."""
-    keyed, line_hash = _keyed(lines, match), F.xxhash64("line")
+    keyed, line_hash = segment_keys(lines, match.max_edits, match.min_chars), F.xxhash64("line")
     is_shared = (F.min(line_hash) != F.max(line_hash)).alias("is_shared")
     shared = scratch.store(keyed.groupBy("key").agg(is_shared).where("is_shared").select("key"))
     suspects = possibly_among(keyed, shared, "key").groupBy("line")
     return scratch.store(suspects.agg(F.min("place").alias("place")))
 
 
-def _in_blocks(suspects: DataFrame, match: LineMatch) -> DataFrame:
+def _in_blocks(suspects: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """The lines that do share a key, under each such key and block, with their `signature`."""
-    keys = _keyed(suspects, match).drop("line")
+    keys = segment_keys(suspects, match.max_edits, match.min_chars)
+    keys = thinned_out(keys, match.max_edits, match.block_size, scratch)
     blocks = with_blocks(keys, "key", F.col("place"), match.block_size)
     listed = F.collect_list(F.struct(*blocks.drop("place").columns)).alias("blocks")
     sharing = suspects.join(blocks.groupBy("place").agg(listed), "place")
     signed = with_parsed(sharing, signature=pair_signature(F.col("line")))
-    return signed.select("place", "line", "signature", F.inline("blocks"))
-
-
-def _keyed(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """A row for each `key` with which a line probes; under those marked `indexed` it is filed.
-
-    Segments are as wide as the line's length class allows, so that lines of nearly the same length
-    use the same few substrings. The first half of the segments is counted from the line's start and
-    the second from its end.
-    """
-    edits, length, width = match.max_edits, F.col("length"), F.col("width")
-    partners = (F.greatest(length + k, F.lit(match.min_chars)) for k in range(-edits, edits + 1))
-    widths = F.array_distinct(F.array(*(_segment_width(size, edits) for size in partners)))
-    is_own_width, keys = width == _segment_width(length, edits), []
-    for segment in range(edits + 1):
-        behind = edits - segment
-        start = segment * width if segment <= behind else length - (behind + 1) * width
-        for shift in range(-min(segment, behind), min(segment, behind) + 1):
-            key = F.xxhash64(F.lit(segment), F.substring("line", start + shift + 1, width))
-            keys.append(F.struct(key.alias("key"), (is_own_width & (shift == 0)).alias("indexed")))
-    long_lines = with_parsed(lines, length=F.length("line")).where(length >= match.min_chars)
-    by_width = long_lines.withColumn("width", F.explode(widths))
-    return by_width.select(*long_lines.columns, F.inline(F.array(*keys)))
-
-
-def _segment_width(length: Column, max_edits: int) -> Column:
-    """An equal share of the length, after rounding that down to a square number."""
-    root = F.floor(F.sqrt(length))
-    return F.floor(root * root / (max_edits + 1)).cast("int")
+    length = F.length("line").alias("length")
+    return signed.select("place", "line", length, "signature", F.inline("blocks"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.edit_distance import may_be_within_edits, pair_signature, within_edits
 from reeltide.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
+from reeltide.llm.line_segments import segment_keys, thinned_out
+from reeltide.sources.scratch import Scratch
 from tests.builders import frame, listed, rows_of, settings
 from tests.llm.corpus import documents, prose
 
@@ -40,6 +42,8 @@ def test_removed_lines_equal_brute_force(spark, match):
     rng = random.Random(3)
     stems = ["".join(rng.choices(ALPHABET, k=size)) for size in [*range(12, 70), 99, 100, 400]]
     lines = [edited(stem, rng.randint(0, 5), rng) for stem in stems * 4 + stems[-2:] * 40]
+    fields = ["".join(rng.choices(ALPHABET, k=rng.randint(0, 9))) for _ in range(120)]
+    lines += [f"Posted in the forum by {field} today." for field in fields]
     rng.shuffle(lines)
     numbered = frame(spark, "number int, line string", enumerate(lines))
     are_long = F.least(F.length("a"), F.length("b")) >= match.min_chars
@@ -56,6 +60,16 @@ def test_removed_lines_equal_brute_force(spark, match):
         assert rows_of(dedup_lines(documents(spark, rows), match)) == expected
 
 
+def test_lines_of_one_template_do_not_crowd_a_key(spark):
+    number = F.substring(F.md5(F.col("id").cast("string")), 1, 12)
+    line = F.format_string("Thank you for your order, which has the number %s.", number)
+    lines = spark.range(20_000).select(F.col("id").alias("place"), line.alias("line"))
+    with Scratch(spark) as scratch:
+        keys = thinned_out(segment_keys(lines, 2, 20), 2, 512, scratch)
+        sizes = [size for _, size in listed(keys.groupBy("key").count())]
+    assert max(sizes) <= 512 and sum(size**2 for size in sizes) < 20_000**2 / 100
+
+
 def test_blank_lines_nulls_repeats_and_emptied_documents(spark):
     long_line = prose(8_000, 1)
     rows = [
