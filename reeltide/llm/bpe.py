@@ -62,7 +62,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     """Per row, `doc_id` and `token_ids`, which are empty for a null or empty text.
 
     Added tokens that stand in a text get their ids, and none is added. With `decode`, the ids are
-    turned back into a `decoded` text in the same pass, to check the round trip.
+    turned back into a `decoded` text in the same pass, to check the round trip. Of overlapping
+    equal pairs the left one merges. Long texts are encoded whole, null ids and repeats are passed
+    on, extra columns are ignored, and an empty table gives no rows.
     """
     kinds = character_kinds()
 

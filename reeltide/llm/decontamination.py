@@ -74,7 +74,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row: `doc_id`, `contaminated`, `n_items` leaked and `n_windows` of its words that leak.
 
-    Null and empty texts are clean, and so is everything if the benchmark is empty.
+    Null and empty texts are clean, and so is everything if the benchmark is empty. Each row is
+    judged by its own whole text, even if its id is null or repeated. Extra columns are ignored, and
+    an empty table gives no rows.
     """
     leaks = (
         _verified_windows(docs, benchmark, overlap)
@@ -94,7 +96,7 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows that `flag_contaminated` finds clean, unchanged."""
+    """The rows that `flag_contaminated` finds clean, with all their columns and repeats."""
     leaks = _verified_windows(docs, benchmark, overlap).select("document").distinct()
     return unboxed(boxed(docs).join(materialize(leaks), "document", "left_anti"))
 

@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined in page order, and all white space becomes single spaces. Null or empty HTML,
     and a page of nothing but menus and the like, gives an empty text. Broken markup is read as far
-    as it goes, at any length and depth. Null ids and URLs and repeated rows are passed on.
+    as it goes, at any length and depth. Null ids and URLs and repeated rows are passed on, extra
+    columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

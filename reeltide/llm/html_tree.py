@@ -27,6 +27,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 
@@ -59,8 +60,9 @@ class Page(HTMLParser):
         super().__init__()
         self.body = self._current = Element("body", {})
         self.elements, self.texts, self._open = [self.body], [], Counter()
-        # Browsers read a marked section as a comment, while the base class may reject it.
-        self.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!-["))
+        # The base class may reject marked sections and overlong numbers; read them as browsers do.
+        html = _OVERLONG_REFERENCE.sub("&#xFFFD", html.replace("<![", "<!-["))
+        self.feed(_CUT_OFF_TAG.sub("", html))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

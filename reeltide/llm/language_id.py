@@ -54,7 +54,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `lang_pred`, and as `score` its probability averaged over all bytes.
 
     A tie goes to the first language in the alphabet. A text without a letter, and any text under a
-    model that learned nothing, is `und` with score 0.
+    model that learned nothing, is `und` with score 0; so are null and empty texts. Long texts are
+    read whole, null ids and repeats are passed on, extra columns are ignored, and an empty table
+    gives no rows.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -84,6 +84,8 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """Per row, `doc_id` and the `statistics` named in STATISTICS; all zero for a blank text.
 
     Sizes are taken as logarithms and shares as square roots, which makes them more nearly Gaussian.
+    A null text is blank and a long one is measured whole. Null ids and repeats are passed on, extra
+    columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("array<double>")

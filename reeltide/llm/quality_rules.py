@@ -72,14 +72,15 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     that equal an earlier line) and `n_repeat_words` (words in five-word windows that occur twice).
     `base_failed` marks too few or too repetitive words, and so every null or blank text. `kept`
     also needs the `n_removed_lines` to hold few enough of the characters (`removed_chars`). A value
-    exactly at its limit passes.
+    exactly at its limit passes. Each row is judged by its own whole text, even if its id is null or
+    repeated. Extra columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(boxed(docs), rules)
     return judged.select("row.doc_id", *judged.drop("row").columns)
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_documents` keeps, with the failing lines taken out of their text."""
+    """The rows that `judge_documents` keeps, with all their columns but not their failing lines."""
     judged = _judged(boxed(docs), rules)
     return unboxed(judged.where("kept"), F.col("clean_text"))
 

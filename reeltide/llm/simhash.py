@@ -83,6 +83,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """Per row: `doc_id`, `fingerprint` in hex, and as `component_id` the smallest id it can reach.
 
     Blank texts are linked like any others. A group in which no row has an id has a null id.
+    Repeated rows each get their result, long texts are hashed whole, extra columns are ignored, and
+    an empty table gives no rows.
     """
     return _with_first_of_group(docs, settings).select(
         "document.doc_id",
@@ -92,7 +94,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each group: that of its first document, even if that row is repeated."""
+    """Exactly one row of each group: that of its first document, even if that row is repeated.
+
+    Null and blank texts form one group, a null id loses to any other, and all columns are kept.
+    """
     firsts = _with_first_of_group(docs, settings).where(F.col("document") == F.col("first"))
     repeats = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
     once = boxed(docs).withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1)

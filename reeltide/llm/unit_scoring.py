@@ -70,6 +70,9 @@ def score_documents(
     """Per row, `doc_id` and for each named model a struct of `n_units`, `n_known` (those seen in
     training) and the text's `log_probability` to base 10.
 
+    A null or empty text is scored as a lone end, and a long one whole. Null ids and repeats are
+    passed on, extra columns are ignored, and an empty table gives no rows.
+
     A unit is frequent if it makes up more than one in `max_frequent` training units, so fewer than
     that many are. The limit moves work between broadcast and shuffle and never changes a result.
     """

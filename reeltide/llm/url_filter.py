@@ -25,7 +25,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The host is what follows the first `://`, with A to Z in lower case. A null URL, or one without
     `://`, has an empty host and path. A rule's null path is empty, and rules with a null host or
-    verdict are ignored. Repeated pages stay repeated, and repeated rules count once.
+    verdict are ignored. Repeated pages stay repeated, and repeated rules count once. URLs may be of
+    any length, extra columns are ignored, and no pages give no rows.
     """
     url = F.coalesce("url", F.lit(""))
     addresses = with_parsed(

@@ -54,8 +54,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>un<b>bro</b>ken<br>line</p><p><a href=x>A link</a></p>", "unbroken line A link"),
         ("<p>x < y</i></div> <![odd]> z<p>cut <a href=", "x < y z cut"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_odd_markup(page, text):
     assert main_text(page) == text
