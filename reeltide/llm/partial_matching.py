@@ -65,7 +65,7 @@ class ContextTrie:
         return priced.groupBy("unit").agg(F.sum("price").alias("log_probability"))
 
 
-def fit_context_trie(docs: DataFrame, max_order: int = 4) -> ContextTrie:
+def fit_context_trie(docs: DataFrame, max_order: int = 5) -> ContextTrie:
     """Count every byte of the documents after its contexts of up to `max_order` bytes.
 
     A text is read as its lower-cased words, each followed by a space, and an end symbol. Every row

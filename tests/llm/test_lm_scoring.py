@@ -41,7 +41,7 @@ def test_both_scores_equal_brute_force(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", "doc_id long, text string", rows)
     training = [text for doc_id, text in rows if not is_held_out(doc_id, 10)]
     counts = Counter(token for text in training for token in [*lower_words(text), END])
-    total, score, expected = counts.total(), matcher(training, 4), []
+    total, score, expected = counts.total(), matcher(training, 5), []
     for doc_id, text in rows:
         own = [counts[token] for token in [*lower_words(text), END]]
         base = sum(math.log10((n + 0.1) / (total + 0.1 * (len(counts) + 1))) for n in own)
