@@ -31,6 +31,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements whose own text counts as paragraphs inside them, as on pages laid out by line breaks.
 _BOXES = {"article", "body", "div", "main", "section", "td"}
+# In the box of a headline a density sum counts this many times, so short articles can still win.
+_HEADLINE_WEIGHT = 6
 # A container beside the best one continues the article if it has this share of its density sum.
 _CONTINUATION_SHARE = 0.3
 
@@ -100,10 +102,15 @@ def _tallies(page: Page, elements: list[Element]) -> dict[Element, _Tally]:
         above.tags += own.tags + 1
         above.links += own.links + element.is_link()
         above.blocks += own.blocks + (element.is_block and own.chars > 0)
-        above.landmarks += own.landmarks + (element.tag in ("main", "h1"))
+        above.landmarks += own.landmarks + (element.tag == "main" or _is_headline(element, own))
     return tallies
 
 
+def _is_headline(element: Element, tally: _Tally) -> bool:
+    """A top heading, unless it is all link, as a site's name usually is."""
+    return element.tag == "h1" and tally.link_chars < tally.chars
+
+
 def _composite_density(tally: _Tally, page_link_share: float) -> float:
     if not tally.chars:
         return 0.0
@@ -116,14 +123,13 @@ def _composite_density(tally: _Tally, page_link_share: float) -> float:
 
 def _content(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Element]:
     """The maximum-sum subtree, what continues it and its headline, without lists of links."""
-    containers = [e for e in elements if tallies[e].blocks or e.tag in _BOXES]
-    best = max(containers, key=lambda element: tallies[element].density_sum)
+    best = _densest_container(elements, tallies)
     path = list(_path_to_body(best))
     threshold = min(tallies[element].density for element in path)
     least_sum = _CONTINUATION_SHARE * tallies[best].density_sum
     root = _whole_article(path, tallies)
-    before = elements[: elements.index(root)]
-    headlines = [e for e in before if e.tag == "h1" and not tallies[root].landmarks][-1:]
+    before = [] if tallies[root].landmarks else elements[: elements.index(root)]
+    headlines = [e for e in before if _is_headline(e, tallies[e])][-1:]
 
     def is_article(element: Element) -> bool:
         tally = tallies[element]
@@ -132,7 +138,8 @@ def _content(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Ele
         if element.parent is not root.parent or tally.density < threshold:
             return False
         is_twin = (element.tag, element.attributes) == (root.tag, root.attributes)
-        return is_twin and tally.density_sum >= least_sum
+        is_named = bool(root.attributes) or root.tag == "section"
+        return is_twin and is_named and tally.density_sum >= least_sum
 
     def is_link_list(element: Element) -> bool:
         tally = tallies[element]
@@ -142,6 +149,13 @@ def _content(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Ele
     return _with_descendants(elements, is_article) - _with_descendants(elements, is_link_list)
 
 
+def _densest_container(elements: list[Element], tallies: dict[Element, _Tally]) -> Element:
+    boxes = {_box_of(element) for element in elements if _is_headline(element, tallies[element])}
+    headed = _with_descendants(elements[1:], boxes.__contains__)
+    containers = [e for e in elements if tallies[e].blocks or e.tag in _BOXES]
+    return max(containers, key=lambda e: tallies[e].density_sum * _HEADLINE_WEIGHT ** (e in headed))
+
+
 def _whole_article(path: list[Element], tallies: dict[Element, _Tally]) -> Element:
     """The densest container may be one section, list or quotation of the article; go up to that."""
     for element in path:
@@ -150,7 +164,7 @@ def _whole_article(path: list[Element], tallies: dict[Element, _Tally]) -> Eleme
     for element in path[:-1]:
         if element.tag == "main" or tallies[element].landmarks:
             return element
-    return next(element for element in path if element.tag in _BOXES)
+    return _box_of(path[0])
 
 
 def _frame(page: Page, tallies: dict[Element, _Tally]) -> set[Element]:
@@ -198,6 +212,10 @@ def _with_descendants(elements: list[Element], chosen: Callable[[Element], bool]
     return found
 
 
+def _box_of(element: Element) -> Element:
+    return next(above for above in _path_to_body(element) if above.tag in _BOXES)
+
+
 def _path_to_body(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

@@ -62,7 +62,8 @@ class Page(HTMLParser):
         self.elements, self.texts, self._open = [self.body], [], Counter()
         # The base class may reject marked sections and overlong numbers; read them as browsers do.
         html = _OVERLONG_REFERENCE.sub("&#xFFFD", html.replace("<![", "<!-["))
-        self.feed(_CUT_OFF_TAG.sub("", html))
+        # An empty last comment ends what is left open, which would be searched again and again.
+        self.feed(_CUT_OFF_TAG.sub("", html) + "<!---->")
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

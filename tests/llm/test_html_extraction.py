@@ -14,6 +14,7 @@ BODY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 ARTICLE = f"Title {FIRST} Short. {SECOND}"
 LINKS = "".join(f'<li><a href="/{k}">Page {k}</a>' for k in range(8))
 COMMENTS = "".join(f"<article><p>{prose(150, k)}</p></article>" for k in range(4))
+REPLY = f"<div><b>Reader</b><p>{OTHER}</p></div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article><header>"
     f"<h1>Title</h1></header>{BODY}<footer>Tags</footer></article></main><aside>{OTHER}</aside>",
@@ -27,6 +28,9 @@ LAYOUTS = {
     f"{SECOND}</div><div>Small print.</div>",
     "long comments": f"<div><h1>Title</h1>{BODY}</div><div id=userComments>{COMMENTS}</div>",
     "unnamed comments": f"<article><h1>Title</h1>{BODY}</article><section>{COMMENTS}</section>",
+    "nothing named": f"<div><div><h1><a href=/>Site</a></h1></div><div><h1>Title</h1>{BODY}</div>"
+    f"<div>{REPLY * 12}</div></div>",
+    "linked site name": f"<div><h1><a href=/>Site</a></h1><div><h2>Title</h2>{BODY}</div>{OTHER}",
     "named wrapper": f'<form><div class="has-sidebar"><div><h1>Title</h1>{BODY}</div>'
     f'<div class="sidebar"><p>{OTHER}</div></div></form>',
     "named article": f"<div id=header><h1>Site</h1></div><div class=comments-open><h1>Title</h1>"
@@ -55,8 +59,10 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>x < y</i></div> <![odd]> z<p>cut <a href=", "x < y z cut"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
+        ("never closed" + "<a " * 50_000, "never closed"),
+        ("never closed" + "<!--x>" * 50_000, "never closed"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_odd_markup(page, text):
     assert main_text(page) == text
