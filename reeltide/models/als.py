@@ -23,7 +23,7 @@ from reeltide.models.arrays import ragged_lists, to_lists, to_matrix
 from reeltide.models.blocks import BLOCK_CELLS, BlockSide, movies_of, pack_blocks, unpack_block
 from reeltide.models.factors import RANK, FactorModel
 from reeltide.models.least_squares import REGULARISATION, moment_count, solve
-from reeltide.models.tiles import hash_block, spread_tiles, tile_count
+from reeltide.models.tiles import hash_block, spread_tiles, task_count, tile_count
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import rating_cells
 from reeltide.sources.scratch import Scratch, materialize
@@ -75,10 +75,12 @@ class Trainer:
     def __init__(self, cells: DataFrame, scratch: Scratch, *, block_cells: int = BLOCK_CELLS):
         self._scratch = scratch
         self.cells = scratch.store(cells.drop("rated_at"))
-        self._block_count = tile_count(scratch.spark, self.cells.count(), block_cells)
-        tiled = self.cells.withColumn("tile", hash_block("user_id", self._block_count))
-        self._blocks = pack_blocks(spread_tiles(tiled, self._block_count), scratch)
-        self._movies = scratch.store(movies_of(self._blocks))
+        block_count = tile_count(scratch.spark, self.cells.count(), block_cells)
+        self._tasks = task_count(block_count, 1)
+        tiled = self.cells.withColumn("tile", hash_block("user_id", block_count))
+        blocks = pack_blocks(spread_tiles(tiled, block_count), scratch)
+        self._blocks = spread_tiles(blocks, block_count).groupBy("tile")
+        self._movies = scratch.store(movies_of(blocks))
         self._share_count = self._movies.agg(or_zero(F.sum(F.size("blocks")))).first()[0]
 
     def fit(self, settings: AlsSettings) -> FactorModel:
@@ -120,8 +122,7 @@ class Trainer:
     def _blocks_with(self, movies: DataFrame):
         """Each block, grouped with the vectors of the movies that list it in their `blocks`."""
         sent = movies.select(F.explode("blocks").alias("tile"), "movie_id", "features")
-        blocks, vectors = (spread_tiles(rows, self._block_count) for rows in (self._blocks, sent))
-        return blocks.groupBy("tile").cogroup(vectors.groupBy("tile"))
+        return self._blocks.cogroup(sent.repartitionById(self._tasks, "tile").groupBy("tile"))
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         """A first factor that carries the movie's mean, and small others hashed from its id."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import or_zero
 from reeltide.models.arrays import ragged_lists, ranges, unnest
 from reeltide.models.matching import merge_matches
-from reeltide.models.tiles import spread_tiles, task_count, tile_count
+from reeltide.models.tiles import task_count, tile_count
 from reeltide.operators.frames import stack
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ranking import TIE_DECIMALS, number_rows
