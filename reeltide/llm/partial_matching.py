@@ -10,6 +10,7 @@ context and the symbol after it into one number, the symbol in the lowest nine b
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,8 +35,8 @@ _ALPHABET = 257
 class ContextTrie:
     """A `UnitModel` whose units are the grams of the longest order.
 
-    `edges` has the `count` of each (order, gram). `nodes` has for each (order, context) the `total`
-    and the `kinds` of its symbols, and how much of its parent's total they make up (`excluded`).
+    `edges` has the `log_probability` of each (order, gram), and `nodes` the log of what an `escape`
+    from each (order, context) multiplies the shorter context's probabilities by.
     """
 
     split: Splitter
@@ -46,23 +47,18 @@ class ContextTrie:
     nodes: DataFrame
 
     def price_unseen(self, units: DataFrame) -> DataFrame:
-        """Walk each gram down from its longest context to the one that knows its symbol.
-
-        A context's symbols are all among its parent's, so only the last escape matters for the
-        exclusion. Below the empty context, the symbols never seen are equally likely.
-        """
+        """Escape from each context that lacks a gram's symbol, down to the longest that has it."""
         steps = _suffixes(units, self.max_order).withColumn("context", _context())
-        steps = steps.join(self.nodes, ["order", "context"], "left")
-        steps = steps.join(self.edges, ["order", "gram"], "left")
-        longer = Window.partitionBy("unit").orderBy(F.desc("order"))
-        count, kinds = F.col("count"), F.col("kinds")
-        weight = F.col("total") + kinds - or_zero(F.lag("excluded").over(longer))
-        is_visited = F.lag("count").over(longer).isNull()
-        in_context = F.when(is_visited, F.log10(F.coalesce(count, kinds) / weight))
-        is_novel = (F.col("order") == 0) & count.isNull()
-        as_novel = F.when(is_novel, -F.log10(_ALPHABET - or_zero(kinds)))
-        priced = steps.select("unit", (or_zero(in_context) + or_zero(as_novel)).alias("price"))
-        return priced.groupBy("unit").agg(F.sum("price").alias("log_probability"))
+        # The two lowest orders would be hot keys, but have at most 257 · 258 edges.
+        is_low, price = F.col("order") < 2, F.col("log_probability")
+        low, high = steps.where(is_low), steps.where(~is_low)
+        for table, key in ((self.nodes, "context"), (self.edges, "gram")):
+            low = low.join(F.broadcast(table.where(is_low)), ["order", key], "left")
+            high = high.join(table, ["order", key], "left")
+        escapes = F.sum(F.when(price.isNull(), F.col("escape")))
+        found = F.max_by(price, F.when(price.isNotNull(), F.col("order")))
+        total = F.coalesce(escapes + found, escapes, found, F.lit(-math.log10(_ALPHABET)))
+        return low.unionByName(high).groupBy("unit").agg(total.alias("log_probability"))
 
 
 def fit_context_trie(docs: DataFrame, max_order: int = 5) -> ContextTrie:
@@ -75,27 +71,31 @@ def fit_context_trie(docs: DataFrame, max_order: int = 5) -> ContextTrie:
         raise ValueError("max_order must be from 0 to 5, for a gram to fit a number")
     split, order, count = partial(_grams, max_order=max_order), F.col("order"), F.col("count")
     suffixes = _suffixes(count_units(docs, split, "long"), max_order)
-    edges = materialize(suffixes.groupBy("order", "gram").agg(F.sum(count).alias("count")))
-    # At most 257 edges share a parent or a context, so neither key can be hot.
-    parents = edges.select(order + 1, "gram", count).toDF("order", "parent", "in_parent")
+    counts = suffixes.groupBy("order", "gram").agg(F.sum(count).alias("count"))
+    # At most 257 edges share a context or a parent, so neither key can be hot.
+    weight = F.sum(count + 1).over(Window.partitionBy("order", _context()))
+    weighed = materialize(counts.withColumn("weight", weight))
+    edges = weighed.withColumn("log_probability", F.log10(count / F.col("weight"))).drop("weight")
+    seen = edges.where(order == max_order).drop("order").withColumnRenamed("gram", "unit")
+    total = edges.where(order == 0).agg(or_zero(F.sum(count))).first()[0]
+    return ContextTrie(split, total, seen, max_order, edges, materialize(_escapes(weighed)))
+
+
+def _escapes(edges: DataFrame) -> DataFrame:
+    """Each context's escape probability, times what its parent gains by excluding its symbols.
+
+    A context's symbols are all among its parent's, so only the last escape matters for the
+    exclusion. Below the empty context, the symbols never seen are equally likely.
+    """
+    order, kinds, parent_weight = F.col("order"), F.count("*"), F.max("parent_weight")
+    parents = edges.select(order + 1, "gram", "count", "weight")
+    parents = parents.toDF("order", "parent", "parent_count", "parent_weight")
     linked = edges.withColumn("parent", _last_symbols(F.col("gram"), order))
-    nodes = materialize(
-        linked.join(parents, ["order", "parent"], "left")
-        .groupBy("order", _context().alias("context"))
-        .agg(
-            F.sum(count).alias("total"),
-            F.count("*").alias("kinds"),
-            F.sum("in_parent").alias("excluded"),
-        )
-    )
-    longest = edges.where(order == max_order).withColumn("context", _context())
-    seen = longest.join(nodes, ["order", "context"]).select(
-        F.col("gram").alias("unit"),
-        count,
-        F.log10(count / (F.col("total") + F.col("kinds"))).alias("log_probability"),
-    )
-    total = nodes.where(order == 0).agg(or_zero(F.sum("total"))).first()[0]
-    return ContextTrie(split, total, materialize(seen), max_order, edges, nodes)
+    exclusion = parent_weight / (parent_weight - F.sum("parent_count"))
+    novelty = F.try_divide(F.lit(1), _ALPHABET - kinds)
+    escape = kinds / F.max("weight") * F.coalesce(exclusion, novelty)
+    contexts = linked.join(parents, ["order", "parent"], "left").groupBy(order, _context())
+    return contexts.agg(F.log10(escape)).toDF("order", "context", "escape")
 
 
 def _suffixes(units: DataFrame, max_order: int) -> DataFrame:

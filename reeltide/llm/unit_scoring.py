@@ -13,17 +13,18 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
-from reeltide.llm.batches import portions
+from reeltide.llm.batches import portions, runs
 from reeltide.llm.documents import whole_text
 from reeltide.models.arrays import ragged_lists
 from reeltide.sources.scratch import Scratch, materialize
 
 # From texts to their lists of units, each with at least one.
 Splitter = Callable[[pa.Array], pa.ListArray]
+Batches = Iterator[pa.RecordBatch]
 
 _PORTION_BYTES = 2 << 20
 _LONGEST_FREQUENT_UNIT = 32
@@ -50,18 +51,19 @@ def normalized(texts: pa.Array) -> pa.Array:
 def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
     """Each `unit` of the documents with its `count`. Tasks sum a batch before they pass it on."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(texts: pa.Array) -> pa.Table:
+        units = pa.table({"unit": split(texts).flatten()})
+        return units.group_by("unit", use_threads=False).aggregate([([], "count_all")])
+
+    def count(batches: Batches) -> Batches:
         for batch in batches:
-            tallies = [
-                pa.table(pc.value_counts(split(texts).flatten()).flatten(), ["unit", "n"])
-                for texts in portions(batch["text"], _PORTION_BYTES)
-            ]
-            summed = pa.concat_tables(tallies).group_by("unit", use_threads=False)
-            yield from summed.aggregate([("n", "sum")]).to_batches()
+            tallies = pa.concat_tables(map(tally, portions(batch["text"], _PORTION_BYTES)))
+            summed = tallies.group_by("unit", use_threads=False).aggregate([("count_all", "sum")])
+            yield from summed.rename_columns(["unit", "count"]).to_batches()
 
     texts = docs.select(whole_text().cast("binary").alias("text"))
-    partial = texts.mapInArrow(count, f"unit {unit_type}, n_sum long")
-    return partial.groupBy("unit").agg(F.sum("n_sum").alias("count"))
+    partial = texts.mapInArrow(count, f"unit {unit_type}, count long")
+    return partial.groupBy("unit").agg(F.sum("count").alias("count"))
 
 
 def score_documents(
@@ -77,11 +79,9 @@ def score_documents(
     that many are. The limit moves work between broadcast and shuffle and never changes a result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        scans = (_price_frequent(m, max_frequent).alias(name) for name, m in models.items())
+        scanned = _price_frequent(docs, models, max_frequent)
         # Row numbers tell repeated rows apart. They are used only once they are stored.
-        scanned = docs.select("doc_id", *scans).withColumn("row", F.monotonically_increasing_id())
-        scanned = scratch.store(scanned)
-        scores = scanned
+        scores = scanned = scratch.store(scanned.withColumn("row", F.monotonically_increasing_id()))
         for name, model in models.items():
             rare = scanned.select("row", F.explode(f"{name}.rare").alias("unit"))
             own, n_units = F.col(name), F.col(name)["n_units"]
@@ -96,20 +96,28 @@ def score_documents(
         return materialize(scores.drop("row"))
 
 
-def _price_frequent(model: UnitModel, max_frequent: int) -> Column:
-    """A text's number of units, the summed prices of its frequent units, and its `rare` ones."""
+def _price_frequent(docs: DataFrame, models: dict[str, UnitModel], max_frequent: int) -> DataFrame:
+    """Per model: a text's number of units, the summed prices of the frequent, and the `rare`."""
     is_short = F.octet_length(F.col("unit").cast("string")) <= _LONGEST_FREQUENT_UNIT
-    frequent = model.seen.where((F.col("count") > model.total / max_frequent) & is_short)
-    prices = frequent.select("unit", "log_probability").toArrow()
-    shared, split = frequent.sparkSession.sparkContext.broadcast(prices), model.split
-    unit_type = dict(frequent.dtypes)["unit"]
-
-    @F.arrow_udf(f"n_units long, log_probability double, rare array<{unit_type}>")
-    def price(texts: pa.Array) -> pa.Array:
-        parts = portions(texts, _PORTION_BYTES)
-        return pa.concat_arrays([_sum_prices(split(part), shared.value) for part in parts])
-
-    return price(whole_text().cast("binary"))
+    fields, price_lists = [f"doc_id {dict(docs.dtypes)['doc_id']}"], {}
+    for name, model in models.items():
+        frequent = model.seen.where((F.col("count") > model.total / max_frequent) & is_short)
+        prices = frequent.select("unit", "log_probability").toArrow()
+        price_lists[name] = model.split, docs.sparkSession.sparkContext.broadcast(prices)
+        rare = f"rare array<{dict(frequent.dtypes)['unit']}>"
+        fields.append(f"{name} struct<n_units long, log_probability double, {rare}>")
+
+    def price(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs(pc.binary_length(batch["text"]), _PORTION_BYTES):
+                sums = {
+                    name: _sum_prices(split(batch["text"][run]), shared.value)
+                    for name, (split, shared) in price_lists.items()
+                }
+                yield pa.record_batch({"doc_id": batch["doc_id"][run], **sums})
+
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(price, ", ".join(fields))
 
 
 def _sum_prices(lists: pa.ListArray, prices: pa.Table) -> pa.StructArray:
