@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltide.operators.frames import with_parsed
 from reeltide.operators.joins import join_lookup
+from reeltide.sources.scratch import materialize
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -52,10 +53,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The short prefixes, a few bytes per rule, weed out nearly all expressions before the rest
     are confirmed against the full digests."""
-    hashed = _with_hashes(rules.distinct())
-    expressions = _with_hashes(_expressions(addresses, rules)).drop("rule_host", "rule_path")
-    hits = join_lookup(expressions, hashed.select("prefix").distinct(), "prefix", "left_semi")
-    return join_lookup(hits.drop("prefix"), hashed.drop("prefix"), "digest", "inner")
+    # Once the rules are stored, Spark knows their size and broadcasts them if they are few.
+    hashed = materialize(_with_hashes(rules.distinct()))
+    expressions = _with_hashes(_expressions(addresses, hashed)).drop("rule_host", "rule_path")
+    hits = expressions.join(hashed.select("prefix"), "prefix", "left_semi")
+    return hits.drop("prefix").join(hashed.drop("prefix"), "digest")
 
 
 def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     labels, chars = F.col("labels"), F.col("chars")
     return (
         addresses.withColumn("shapes", shapes)
-        .select("host", "path", F.inline("shapes"))
+        .select("host", "path", F.inline_outer("shapes"))
         .where((labels <= _labels("host")) & (chars <= F.length("path")))
         .select(
             "host",
