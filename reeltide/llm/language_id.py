@@ -18,11 +18,11 @@ from reeltide.llm.batches import portions, text_bytes
 from reeltide.llm.documents import whole_text
 from reeltide.llm.recurrent import PADDING, Weights, label_probabilities, train
 from reeltide.models.arrays import ragged_lists, ranges
-from reeltide.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 _WINDOWS_PER_BATCH = 1024
+_MAX_LANGUAGES = 1000
 
 
 @dataclass(frozen=True)
@@ -100,11 +100,14 @@ def _readable(model: LanguageModel) -> Column:
 def _sample_windows(docs: DataFrame, max_windows: int) -> DataFrame:
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     texts = labelled.select("lang", whole_text().cast("binary").alias("text"))
-    counts = texts.groupBy("lang").count()
+    counts = dict(texts.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    if len(counts) > _MAX_LANGUAGES:
+        raise ValueError(f"lang has over {_MAX_LANGUAGES} values, too many to be languages")
     # A document gives its share of its language's windows, rounded up or down by lot.
-    share = max_windows / counts.agg(F.count("*")).scalar() / F.col("count")
+    shares = [max_windows / len(counts) / count for count in counts.values()]
+    share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")] if counts else 0
     lot = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    drawn = join_lookup(texts, counts, "lang", "inner").withColumn("draws", F.floor(share + lot))
+    drawn = texts.withColumn("draws", F.floor(share + lot))
     drawn = drawn.where("draws > 0").withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
     order = F.xxhash64("text", "draw")
     start = F.pmod(order, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1).cast("int")
