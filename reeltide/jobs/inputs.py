@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,12 +27,16 @@ class InputFiles:
 
     def load(self, scratch: Scratch, quarantine: str) -> tuple[DataFrame, DataFrame]:
         """The valid ratings and the movies. Bad lines go to two tables below `quarantine`."""
-        ratings = check_ratings(scratch.spark, self.ratings)
-        movies = check_catalog(scratch.spark, self.catalog, self.multi_line)
-        return (
-            good_rows(sift_lines("ratings", ratings, scratch, quarantine)),
-            good_rows(sift_lines("movies", movies, scratch, quarantine)),
-        )
+        spark = scratch.spark
+
+        @inheritable_thread_target(spark)
+        def good(name: str, check: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+            return good_rows(sift_lines(name, check(spark, *arguments), scratch, quarantine))
+
+        with ThreadPoolExecutor() as pool:
+            ratings = pool.submit(good, "ratings", check_ratings, self.ratings)
+            movies = pool.submit(good, "movies", check_catalog, self.catalog, self.multi_line)
+        return ratings.result(), movies.result()
 
 
 def sift_lines(name: str, checked: DataFrame, scratch: Scratch, quarantine: str) -> DataFrame:

@@ -4,6 +4,8 @@ The columns of ratings and catalog files are found by their names in each file's
 order and case, and other columns are ignored. A file that lacks a needed column is an error.
 """
 
+import csv
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -16,8 +18,7 @@ from reeltide.functions.csv import field_value, split_fields, unquoted
 from reeltide.functions.numbers import to_double, to_long
 from reeltide.functions.text import non_empty
 from reeltide.operators.deliveries import OK
-from reeltide.operators.frames import with_parsed
-from reeltide.operators.joins import join_salted
+from reeltide.operators.frames import stack, with_parsed
 from reeltide.operators.ratings import is_on_scale
 from reeltide.sources.scratch import materialize
 from reeltide.sources.topics import stream_folder
@@ -151,25 +152,29 @@ def _fields_by_line(spark: SparkSession, path: str, layout: _Layout) -> DataFram
         F.col("value").alias("line_text"),
         *(f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start")),
     )
+    text, fields, parts = F.col("line_text"), F.col("fields"), []
+    files_of = _files_by_header(lines) or {",".join(layout.header): [path]}
+    for header, files in files_of.items():
+        names = [name.strip().lower() for name in next(csv.reader([header]))]
+        layout.require(names, files[0])
+        own = lines.where(F.col("file_path").isin(files)) if len(files_of) > 1 else lines
+        body = own.where((text != header) & (F.trim(text) != ""))
+        places = {name: [*names, name.lower()].index(name.lower()) for name in layout.header}
+        values = [unquoted(F.get(fields, place)).alias(name) for name, place in places.items()]
+        fits = F.array_size(fields).eqNullSafe(len(names)).alias("fits")
+        split = with_parsed(body, fields=split_fields(text))
+        parts.append(split.select("file_name", text, fits, *values))
+    return stack(*parts)
+
+
+def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
+    """The files under each distinct first line, which is no more than Spark's own list of them."""
     starts = lines.where(F.col("file_block_start") == 0)
     starts = starts.withColumn("place", F.monotonically_increasing_id())
-    firsts = starts.groupBy("file_path").agg(F.min_by("line_text", "place").alias("header"))
-    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(field_value(name)))
-    headers = materialize(firsts.withColumn("names", F.coalesce(names, F.array())))
-    needed = F.lit([name.lower() for name in layout.header if name != layout.optional])
-    for file in headers.where(F.size(F.array_except(needed, "names")) > 0).take(1):
-        layout.require(file.names, file.file_path)
-
-    text, fields = F.col("line_text"), F.col("fields")
-    body = join_salted(lines, headers, "file_path").where(text != F.col("header"))
-    split = with_parsed(body.where(F.trim(text) != ""), fields=split_fields(text))
-    places = {name: F.array_position("names", name.lower()).cast("int") for name in layout.header}
-    return split.select(
-        "file_name",
-        text,
-        F.array_size(fields).eqNullSafe(F.size("names")).alias("fits"),
-        *(unquoted(F.get(fields, place - 1)).alias(name) for name, place in places.items()),
-    )
+    files_of = defaultdict(list)
+    for file, header in starts.groupBy("file_path").agg(F.min_by("line_text", "place")).collect():
+        files_of[header].append(file)
+    return files_of
 
 
 def _fields_by_record(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:

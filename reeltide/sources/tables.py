@@ -141,7 +141,7 @@ class BucketedTable:
         else:
             current = read_or_seed(self.spark, self.versions.folder.path, seed_from, schema)
         # Buckets are about equally full, so the touched ones tell the size of the table.
-        size = (current.count() + changes.count()) * (count / len(touched) if touched else 1)
+        size = current.union(changes).count() * (count / len(touched) if touched else 1)
         wanted = max(self._buckets_for(size), count)
         if wanted > count > 0:
             current = self._read(schema, whole, None)
