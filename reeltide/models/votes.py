@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reeltide.operators.ratings import PAIR
 
@@ -16,30 +15,24 @@ _PRECEDENCE = ["is_dated", "rated_at", "rating"]
 
 
 def vote_changes(ratings: DataFrame) -> DataFrame:
-    """A (movie_id, old_rating, rating) row whenever a vote is cast, with no old rating, or changed.
+    """In update mode, (movie_id, old_rating, rating) per pair of a batch: its vote before and now.
 
-    Each task first keeps only its newest rating of a pair, so that no pair can be a hot key.
+    A pair's state is its ratings, each stamped with its batch, which keeps the state in Spark's own
+    aggregation. Tasks first keep only their newest rating of a pair, so the state grows with the
+    batches that name the pair and not with its rows.
     """
     dated = ratings.withColumn("is_dated", F.col("rated_at").isNotNull()).fillna(0, "rated_at")
-    return dated.mapInPandas(_newest_of_pairs, dated.schema).groupBy(PAIR).applyInPandasWithState(
-        _follow_vote,
-        "movie_id bigint, old_rating double, rating double",
-        "is_dated boolean, rated_at bigint, rating double",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    # All rows of a batch see the same time, also when the batch is repeated after a stop.
+    stamp = {"batch": F.current_timestamp()}
+    newest = dated.mapInPandas(_newest_of_pairs, dated.schema).withColumns(stamp)
+    pairs = newest.groupBy(PAIR).agg(F.collect_set(F.struct(*_PRECEDENCE, "batch")).alias("votes"))
+    earlier = F.filter("votes", lambda vote: vote["batch"] != F.col("batch"))
+    return pairs.withColumns(stamp).select(
+        "movie_id",
+        F.array_max(earlier)["rating"].alias("old_rating"),
+        F.array_max("votes")["rating"].alias("rating"),
     )
 
 
 def _newest_of_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return (rows.sort_values(_PRECEDENCE).drop_duplicates(PAIR, keep="last") for rows in batches)
-
-
-def _follow_vote(
-    pair: tuple[int, int], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    newest = max(vote for rows in batches for vote in zip(*(rows[name] for name in _PRECEDENCE)))
-    current = state.getOption
-    if current is None or newest > tuple(current):
-        state.update(newest)
-        old = current[-1] if current else float("nan")
-        yield pd.DataFrame({"movie_id": [pair[1]], "old_rating": [old], "rating": [newest[-1]]})

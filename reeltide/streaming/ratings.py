@@ -49,7 +49,7 @@ def start_reputation(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         movies.upsert(replace_votes(totals, changes), batch_id)
 
     changes = vote_changes(rating_stream(spark, setup))
-    return start_batches(changes, update, setup, target_filled=movies.exists())
+    return start_batches(changes, update, setup, mode="update", target_filled=movies.exists())
 
 
 def read_reputation(spark: SparkSession, path: str) -> DataFrame:
