@@ -45,7 +45,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     staged = messages.withColumn("_plain", matches(text, _PLAIN_MESSAGE)).withColumn(
         "_envelope", F.when(~plain & F.is_valid_utf8(text), _parse_enveloped(text))
     )
-    fields = _sealed_content(envelope, text)
+    staged, fields = staged.withColumn("_fields", _sealed_content(envelope, text)), F.col("_fields")
     movie_id, click_time = _cut_up(payload)
     decoded = with_parsed(
         staged,
@@ -53,7 +53,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         click_time=F.when(plain, click_time).otherwise(iso_to_instant(fields["timestamp"])),
         is_object=F.when(plain, True).otherwise(fields.isNotNull()),
     )
-    return decoded.drop("_plain", "_envelope")
+    return decoded.drop("_plain", "_envelope", "_fields")
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:
