@@ -23,11 +23,9 @@ def is_held_out(folds: int) -> Column:
 
 def document_key() -> Column:
     """The `document` column: never null, equal for repeated rows, and in document order."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias("document")
+    key = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"))
+    # With the type that a stored key has, a join needs no cast and so keeps its partitioning.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>").alias("document")
 
 
 def boxed(docs: DataFrame) -> DataFrame:
