@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltide import schemas
-from reeltide.functions.csv import field_value, split_fields, unquoted
+from reeltide.functions.csv import split_fields, unquoted
 from reeltide.functions.numbers import to_double, to_long
 from reeltide.functions.text import non_empty
 from reeltide.operators.deliveries import OK
