@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.llm.documents import whole_text
-from reeltide.llm.html_tree import Element, Page
+from reeltide.llm.html_tree import BOXES, HEADINGS, Element, Page
 
 # The tags, and the words in a class, id or role, by which a page declares what is not its article.
 _FRAME_WORDS = set(
@@ -29,12 +29,12 @@ _FRAME_WORDS = set(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Elements whose own text counts as paragraphs inside them, as on pages laid out by line breaks.
-_BOXES = {"article", "body", "div", "main", "section", "td"}
 # In the box of a headline a density sum counts this many times, so short articles can still win.
 _HEADLINE_WEIGHT = 6
 # A container beside the best one continues the article if it has this share of its density sum.
 _CONTINUATION_SHARE = 0.3
+# Up to this many characters are a label, such as an author with a date, rather than prose.
+_LABEL_CHARS = 80
 
 
 @dataclass
@@ -46,6 +46,8 @@ class _Tally:
     tags: int = 0
     links: int = 0
     blocks: int = 0
+    paragraphs: int = 0
+    headings: int = 0
     landmarks: int = 0
     density: float = 0.0
     density_sum: float = 0.0
@@ -81,7 +83,7 @@ def main_text(html: str) -> str:
         if element.parent:
             tallies[element.parent].density_sum += tally.density
     for element, text in page.texts:
-        if element.tag in _BOXES and element in tallies and (chars := len(text.strip())):
+        if element.tag in BOXES and element in tallies and (chars := len(text.strip())):
             tallies[element].density_sum += _composite_density(_Tally(chars), link_share)
     content = _content(elements, tallies)
     shown = (text for element, text in page.texts if element in content or text.isspace())
@@ -102,6 +104,8 @@ def _tallies(page: Page, elements: list[Element]) -> dict[Element, _Tally]:
         above.tags += own.tags + 1
         above.links += own.links + element.is_link()
         above.blocks += own.blocks + (element.is_block and own.chars > 0)
+        above.paragraphs += own.paragraphs + (element.tag == "p")
+        above.headings += own.headings + (element.tag in HEADINGS)
         above.landmarks += own.landmarks + (element.tag == "main" or _is_headline(element, own))
     return tallies
 
@@ -129,7 +133,8 @@ def _content(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Ele
     least_sum = _CONTINUATION_SHARE * tallies[best].density_sum
     root = _whole_article(path, tallies)
     before = [] if tallies[root].landmarks else elements[: elements.index(root)]
-    headlines = [e for e in before if _is_headline(e, tallies[e])][-1:]
+    title = _title_above(root, tallies)
+    headlines = [title, *[e for e in before if _is_headline(e, tallies[e])][-1:]]
 
     def is_article(element: Element) -> bool:
         tally = tallies[element]
@@ -138,24 +143,45 @@ def _content(elements: list[Element], tallies: dict[Element, _Tally]) -> set[Ele
         if element.parent is not root.parent or tally.density < threshold:
             return False
         is_twin = (element.tag, element.attributes) == (root.tag, root.attributes)
-        is_named = bool(root.attributes) or root.tag == "section"
-        return is_twin and is_named and tally.density_sum >= least_sum
+        is_part = bool(root.attributes or title) or root.tag == "section"
+        return is_twin and is_part and tally.density_sum >= least_sum
 
     def is_link_list(element: Element) -> bool:
         tally = tallies[element]
         is_sparse = tally.density < threshold and tally.link_chars > 0.7 * tally.chars
-        return is_sparse and element.is_block and element.tag != "p" and tally.links > 1
+        # A box that is one link is an advert or a teaser; a linked heading, item or cell is not.
+        is_banner = element.tag == "div" and not tally.headings
+        is_list = element.is_block and element.tag != "p" and tally.links > 1
+        return is_sparse and (is_banner or is_list)
 
     return _with_descendants(elements, is_article) - _with_descendants(elements, is_link_list)
 
 
 def _densest_container(elements: list[Element], tallies: dict[Element, _Tally]) -> Element:
-    boxes = {_box_of(element) for element in elements if _is_headline(element, tallies[element])}
+    boxes = {_headed_box(e, tallies) for e in elements if _is_headline(e, tallies[e])}
     headed = _with_descendants(elements[1:], boxes.__contains__)
-    containers = [e for e in elements if tallies[e].blocks or e.tag in _BOXES]
+    containers = [e for e in elements if tallies[e].blocks or e.tag in BOXES]
     return max(containers, key=lambda e: tallies[e].density_sum * _HEADLINE_WEIGHT ** (e in headed))
 
 
+def _headed_box(headline: Element, tallies: dict[Element, _Tally]) -> Element:
+    """The nearest box around a headline that holds more than it and its labels."""
+    box, most = headline.box, tallies[headline].chars + _LABEL_CHARS
+    while box.tag == "div" and not tallies[box].paragraphs and tallies[box].chars <= most:
+        box = box.parent.box
+    return box
+
+
+def _title_above(root: Element, tallies: dict[Element, _Tally]) -> Element | None:
+    """The heading that opens the box around the article, unless the article has as high a one."""
+    if tallies[root].landmarks or not (root.parent and tallies[root].chars):
+        return None
+    first, own = _with_text(root.parent, tallies)[0], _with_text(root, tallies)[:1]
+    is_outranked = any(e.tag in HEADINGS and e.tag <= first.tag for e in own)
+    is_plain = tallies[first].link_chars < tallies[first].chars
+    return first if first.tag in HEADINGS and is_plain and not is_outranked else None
+
+
 def _whole_article(path: list[Element], tallies: dict[Element, _Tally]) -> Element:
     """The densest container may be one section, list or quotation of the article; go up to that."""
     for element in path:
@@ -164,21 +190,22 @@ def _whole_article(path: list[Element], tallies: dict[Element, _Tally]) -> Eleme
     for element in path[:-1]:
         if element.tag == "main" or tallies[element].landmarks:
             return element
-    return _box_of(path[0])
+    return path[0].box
 
 
 def _frame(page: Page, tallies: dict[Element, _Tally]) -> set[Element]:
     """What the markup itself sets apart from the article.
 
-    Beside an article that has the headline, those without one are comments or teasers. A box
-    around the headline and most of the other text is a wrapper, whatever its name.
+    Beside an article that has the headline, those without one are comments or teasers. So is a
+    thread of signed posts. A box around the headline and most of the other text is a wrapper,
+    whatever its name.
     """
     has_lead = any(e.tag == "article" and tallies[e].landmarks for e in page.elements)
     declared = set(filter(_is_declared_frame, page.elements))
     wrappers = {
         element
         for element in declared
-        if element.tag in {*_BOXES, "form"} and tallies[element].landmarks
+        if element.tag in {*BOXES, "form"} and tallies[element].landmarks
     }
 
     def is_certain(element: Element) -> bool:
@@ -186,6 +213,7 @@ def _frame(page: Page, tallies: dict[Element, _Tally]) -> set[Element]:
         return is_beside_lead or (element in declared and element not in wrappers)
 
     frame = _with_descendants(page.elements, is_certain)
+    frame |= _comment_threads(page, frame, tallies)
     if not wrappers:
         return frame
     rest = _tallies(page, [element for element in page.elements if element not in frame])
@@ -193,6 +221,39 @@ def _frame(page: Page, tallies: dict[Element, _Tally]) -> set[Element]:
     return frame | _with_descendants(page.elements, minor.__contains__)
 
 
+def _comment_threads(
+    page: Page, frame: set[Element], tallies: dict[Element, _Tally]
+) -> set[Element]:
+    """Boxes of nothing but signed posts and a label, unless no prose comes before the first."""
+
+    def is_thread(element: Element) -> bool:
+        if len(element.children) < 2 or tallies[element].landmarks:
+            return False
+        posts = [tallies[e].chars for e in element.children if _is_signed_post(e, tallies)]
+        return len(posts) > 1 and tallies[element].chars - sum(posts) <= _LABEL_CHARS
+
+    threads, prose = _with_descendants(page.elements[1:], is_thread) - frame, 0
+    for element, text in page.texts:
+        if element in threads:
+            break
+        if not (element in frame or element.in_link or element.block.tag in HEADINGS):
+            prose += len(text.strip())
+    return threads if prose > _LABEL_CHARS else set()
+
+
+def _is_signed_post(element: Element, tallies: dict[Element, _Tally]) -> bool:
+    """A box that opens with a label: a linked name with a date, or any name if a link closes it."""
+    if element.tag not in ("article", "div", "li"):
+        return False
+    parts = _with_text(element, tallies)
+    if len(parts) < 2 or parts[0].tag in HEADINGS:
+        return False
+    label, last = tallies[parts[0]], tallies[parts[-1]]
+    is_dated = 0 < label.link_chars < label.chars or parts[1].tag == "time"
+    can_be_answered = len(parts) > 2 and last.link_chars == last.chars <= _LABEL_CHARS
+    return label.chars <= _LABEL_CHARS and not label.headings and (is_dated or can_be_answered)
+
+
 def _is_declared_frame(element: Element) -> bool:
     attributes = element.attributes
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
@@ -200,7 +261,7 @@ def _is_declared_frame(element: Element) -> bool:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     words = {element.tag, *map(str.lower, _NAME_WORD.findall(names))}
     if "header" in words:
-        return not any(above.tag in ("article", "main") for above in _path_to_body(element))
+        return not element.in_article
     return not words.isdisjoint(_FRAME_WORDS)
 
 
@@ -212,8 +273,8 @@ def _with_descendants(elements: list[Element], chosen: Callable[[Element], bool]
     return found
 
 
-def _box_of(element: Element) -> Element:
-    return next(above for above in _path_to_body(element) if above.tag in _BOXES)
+def _with_text(parent: Element, tallies: dict[Element, _Tally]) -> list[Element]:
+    return [child for child in parent.children if child in tallies and tallies[child].chars]
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:

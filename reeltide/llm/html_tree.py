@@ -17,7 +17,9 @@ _UNSEEN = set(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
     "template textarea title video".split()
 )
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose own text counts as paragraphs inside them, as on pages laid out by line breaks.
+BOXES = {"article", "body", "div", "main", "section", "td"}
 # The open elements that a start tag ends without an end tag, beside a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -33,18 +35,25 @@ _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 @dataclass(eq=False)
 class Element:
-    """An element, the nearest `block` that it is or lies in, and whether it lies in a link."""
+    """An element with its visible `children`, the nearest `block` and `box` that it is or lies in,
+    and whether it lies in a link or an article."""
 
     tag: str
     attributes: dict[str, str | None]
     parent: Element | None = None
 
     def __post_init__(self) -> None:
+        self.children: list[Element] = []
         self.is_block = self.tag not in _INLINE and self.tag not in _VOID
         self.block = self if self.is_block else self.parent.block
+        self.box = self if self.tag in BOXES else self.parent.box
+        self.in_article = self.is_article() or bool(self.parent and self.parent.in_article)
         self.in_link = self.is_link() or bool(self.parent and self.parent.in_link)
         self.is_unseen = self.tag in _UNSEEN or bool(self.parent and self.parent.is_unseen)
 
+    def is_article(self) -> bool:
+        return self.tag in ("article", "main")
+
     def is_link(self) -> bool:
         return self.tag == "a" and "href" in self.attributes
 
@@ -77,13 +86,14 @@ class Page(HTMLParser):
         element = Element(tag, dict(attrs), self._current)
         if not element.is_unseen:
             self.elements.append(element)
+            self._current.children.append(element)
             self._mark_edge(tag)
         if tag not in _VOID:
             self._current = element
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS and self._current.block.tag in _HEADINGS:
+        if tag in HEADINGS and self._current.block.tag in HEADINGS:
             tag = self._current.block.tag
         if not self._current.is_unseen:
             self._mark_edge(tag)

@@ -15,6 +15,8 @@ ARTICLE = f"Title {FIRST} Short. {SECOND}"
 LINKS = "".join(f'<li><a href="/{k}">Page {k}</a>' for k in range(8))
 COMMENTS = "".join(f"<article><p>{prose(150, k)}</p></article>" for k in range(4))
 REPLY = f"<div><b>Reader</b><p>{OTHER}</p></div>"
+SIGNED = f"<div><div><a href=/u>Reader</a> on 3 May</div><p>{prose(200, 4)}</p></div>"
+ANSWERABLE = f"<li><b>Reader</b><p>{OTHER}</p><a href=#reply>Reply</a>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article><header>"
     f"<h1>Title</h1></header>{BODY}<footer>Tags</footer></article></main><aside>{OTHER}</aside>",
@@ -39,6 +41,12 @@ LAYOUTS = {
     f"<div class=part><p>Short.<p>{SECOND}</div><div role=dialog><p>{OTHER}</div>",
     "inserts": f"<article><h1>Title</h1><ul>{LINKS}</ul><section>{BODY}</section><p hidden>{OTHER}"
     f"</p><form><label>Name</label><button>Send</button></form><script>'</p>'</script></article>",
+    "unnamed banner": f"<div><h1>Title</h1><div><a href=/buy><img>{OTHER}</a></div>{BODY}</div>",
+    "thread inside": f"<div><h1>Title</h1>{BODY}<ol>{ANSWERABLE * 3}</ol></div>",
+    "thread longer than the article": f"<div><h2>Title</h2>{BODY}</div>"
+    f"<div><h3>9 answers</h3>{SIGNED * 9}</div>",
+    "lesser heading above two parts": f"<ul>{LINKS}</ul><div><h2>Title</h2><div><p>{FIRST}</div>"
+    f"<div><p>Short.<p>{SECOND}</div></div><div><p>{OTHER}</div>",
     "bare": f"<title>Site</title><style>p {{}}</style><h1>Title</h2>{BODY}<!-- {OTHER} -->",
 }
 
@@ -48,6 +56,27 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_headline_in_a_box_of_its_own_does_not_displace_a_short_article():
+    title = prose(12, 5)
+    page = f"<div><div><h1>{title}</h1></div><div><p>{OTHER}</div></div><div><p>{SECOND}</div>"
+    assert main_text(page) == f"{title} {OTHER}"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div>{SIGNED * 3}</div>",
+        f"{BODY}<div>{f'<div><b>A question?</b><p>{OTHER}</div>' * 3}</div>",
+        f"{BODY}<ul>{f'<li><a href=/film>A film</a><p>{OTHER}' * 3}</ul>",
+        f"{BODY}<div><h2><a href=#end>The end</a></h2></div><table><td><a href=/x>Cell</a></table>",
+    ],
+    ids=["forum", "questions", "linked items", "linked heading and cell"],
+)
+def test_what_only_resembles_comments_or_adverts_stays(body):
+    page = f"<div><h1>Title</h1>{body}</div>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -61,8 +90,10 @@ def test_the_article_is_found_whole_and_alone(layout):
         (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ("never closed" + "<a " * 50_000, "never closed"),
         ("never closed" + "<!--x>" * 50_000, "never closed"),
+        ("<main>" + "<div class=header>" * 30_000 + "deep", "deep"),
+        ("<b>" * 20_000 + "<h1>x</h1>" * 20_000, " ".join("x" * 20_000)),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_odd_markup(page, text):
     assert main_text(page) == text
