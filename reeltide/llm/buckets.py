@@ -31,12 +31,13 @@ def with_blocks(rows: DataFrame, key: str, member: Column, block_size: int) -> D
     """Split the rows of each key into blocks, and drop those that are alone with their key.
 
     A row falls into its own `block` by a hash of `member`, and is repeated for each `other_block`
-    of its key. So any two rows of a key can meet in a task that holds only two blocks.
+    of its key. So it can meet each of its `partners` in a task that holds only two blocks.
     """
     sizes = rows.groupBy(key).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_size).cast("int")
     return join_lookup(rows, sizes, key, "inner").select(
         *rows.columns,
+        (F.col("count") - 1).alias("partners"),
         F.pmod(F.hash(member), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,13 +16,22 @@ _SIGNATURE_WORDS = 2
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """Whether `max_edits` insertions, deletions and substitutions turn one text into the other.
 
-    This is the bit-parallel algorithm on a diagonal band (Hyyrö 2003, "A bit-vector algorithm for
-    computing Levenshtein and Damerau edit distances"). One word holds the vertical differences of
-    the band's `2 * max_edits + 1` cells, and slides down one row for each character of `right`.
-    The distance is followed along the diagonal that ends in the last cell, where it never falls.
+    A shared start or end needs no edit, so only what lies between them is compared.
     """
     if not 0 <= max_edits <= 30:
         raise ValueError("max_edits must be from 0 to 30, for the band to fit a word")
+    middles = _without_common_ends(left, right)
+    return let(middles, lambda texts: _band_within_edits(texts[0], texts[1], max_edits))
+
+
+def _band_within_edits(left: Column, right: Column, max_edits: int) -> Column:
+    """The bit-parallel algorithm on a diagonal band (Hyyrö 2003, "A bit-vector algorithm for
+    computing Levenshtein and Damerau edit distances").
+
+    One word holds the vertical differences of the band's `2 * max_edits + 1` cells, and slides down
+    one row for each character of `right`. The distance is followed along the diagonal that ends in
+    the last cell, where it never falls.
+    """
     surplus = F.length(left) - F.length(right)
     bound = F.struct(_characters(left).alias("rows"), bit(surplus + max_edits).alias("goal"))
     # Before the first character, the distance rises below row 0 and, mirrored, falls down to it.
@@ -58,15 +68,41 @@ def pair_signature(text: Column) -> Column:
 
 
 def may_be_within_edits(left: Column, right: Column, max_edits: int) -> Column:
-    """False only if the signatures prove a larger distance: an edit flips at most four bits."""
+    """False only if two signatures prove a larger distance: an edit flips at most four bits."""
     flipped = sum(F.bit_count(left[k].bitwiseXOR(right[k])) for k in range(_SIGNATURE_WORDS))
-    return flipped <= 4 * max_edits
+    return F.coalesce(flipped <= 4 * max_edits, F.lit(True))
 
 
 def common_prefix_length(left: Column, right: Column) -> Column:
     """How many characters the texts share at their start."""
-    equal = F.zip_with(_characters(left), _characters(right), lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+    return _longest(F.length(left), lambda size: right.startswith(F.substring(left, 1, size)))
+
+
+def _without_common_ends(left: Column, right: Column) -> Column:
+    """An array of the two texts, each without the start and the end that they share."""
+
+    def middles(head: Column) -> Column:
+        def cut(tail: Column) -> Column:
+            return F.array(*(t.substr(head + 1, F.length(t) - head - tail) for t in (left, right)))
+
+        room = F.least(F.length(left), F.length(right)) - head
+        return let(_longest(room, lambda size: right.endswith(left.substr(-size, size))), cut)
+
+    return let(common_prefix_length(left, right), middles)
+
+
+def _longest(limit: Column, fits: Callable[[Column], Column]) -> Column:
+    """The largest size up to `limit` that `fits`, by bisection; all smaller ones must fit too."""
+
+    def bisect(most: Column) -> Column:
+        def extend(size: Column, step: Column) -> Column:
+            longer = size + step
+            return F.when(longer > most, size).when(fits(longer), longer).otherwise(size)
+
+        steps = F.expr(f"array{tuple(1 << power for power in reversed(range(31)))}")
+        return F.aggregate(steps, F.lit(0), extend)
+
+    return let(limit, bisect)
 
 
 def _characters(text: Column) -> Column:

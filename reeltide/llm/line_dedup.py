@@ -8,7 +8,9 @@ finer and then tiled, and no pairs are produced: a line only asks whether it has
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from reeltide.operators.frames import with_parsed
 from reeltide.operators.joins import join_lookup
 from reeltide.sources.scratch import Scratch, materialize
 
+# A signature only spares comparisons, and costs about as much as this many of them.
+_SIGNATURE_COST = 16
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -88,10 +93,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its `place` in the corpus."""
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = docs.select(document_key(), "text").select("document", numbered)
-    trimmed = F.btrim("line", F.lit(WHITE_SPACE)).alias("line")
+    trimmed = _trimmed(F.col("line")).alias("line")
     return lines.select(F.struct("document", "number").alias("place"), trimmed).where("line != ''")
 
 
+def _trimmed(line: Column) -> Column:
+    # Spark's trim first indexes every character, so it gets only the lines that need it.
+    padded = (line.startswith(space) | line.endswith(space) for space in WHITE_SPACE)
+    return F.when(reduce(operator.or_, padded), F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+
+
 def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The places of all but the first of equal lines, which are told apart by 128 bits of hash."""
     digest = {f"hash{seed}": F.xxhash64(F.lit(seed), "line") for seed in (0, 1)}
@@ -129,12 +140,13 @@ def _suspects(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame
 
 
 def _in_blocks(suspects: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """The lines that do share a key, under each such key and block, with their `signature`."""
+    """The lines that do share a key, under each such key and block, some with a `signature`."""
     keys = segment_keys(suspects, match.max_edits, match.min_chars)
     keys = thinned_out(keys, match.max_edits, match.block_size, scratch)
     blocks = with_blocks(keys, "key", F.col("place"), match.block_size)
-    listed = F.collect_list(F.struct(*blocks.drop("place").columns)).alias("blocks")
-    sharing = suspects.join(blocks.groupBy("place").agg(listed), "place")
-    signed = with_parsed(sharing, signature=pair_signature(F.col("line")))
+    listed = F.collect_list(F.struct(*blocks.drop("place", "partners").columns)).alias("blocks")
+    is_busy = (F.sum("partners") > _SIGNATURE_COST).alias("is_busy")
+    sharing = suspects.join(blocks.groupBy("place").agg(listed, is_busy), "place")
+    signed = with_parsed(sharing, signature=F.when(F.col("is_busy"), pair_signature(F.col("line"))))
     length = F.length("line").alias("length")
     return signed.select("place", "line", length, "signature", F.inline("blocks"))

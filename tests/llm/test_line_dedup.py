@@ -1,9 +1,15 @@
 import random
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
-from reeltide.llm.edit_distance import may_be_within_edits, pair_signature, within_edits
+from reeltide.llm.edit_distance import (
+    common_prefix_length,
+    may_be_within_edits,
+    pair_signature,
+    within_edits,
+)
 from reeltide.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
 from reeltide.llm.line_segments import segment_keys, thinned_out
 from reeltide.sources.scratch import Scratch
@@ -37,6 +43,16 @@ def test_the_bit_parallel_band_equals_levenshtein(spark, max_edits):
     assert outcomes - {(False, False, True)} == {(True, True, True), (False, False, False)}
 
 
+def test_bisection_finds_the_common_start(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(ALPHABET, k=size)) for size in [*range(70), 1023, 1024, 70_000]]
+    pairs = [(text, edited(text, edits, rng)) for text in texts for edits in range(3)]
+    found = frame(spark, "a string, b string", pairs).select(
+        common_prefix_length(F.col("a"), F.col("b"))
+    )
+    assert listed(found) == [(len(commonprefix(pair)),) for pair in pairs]
+
+
 @pytest.mark.parametrize("match", [LineMatch(block_size=4), LineMatch(3, 16, 512)], ids=str)
 def test_removed_lines_equal_brute_force(spark, match):
     rng = random.Random(3)
