@@ -38,13 +38,18 @@ def single_cells(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "movie_id", one, F.col("rating").alias("rating_sum"))
 
 
-def member_moments(cells: DataFrame, partners: DataFrame, member: str, rank: int) -> DataFrame:
-    """(member, rating_count, moments) over the cells whose partner has a vector; also streams."""
+def member_moments(
+    cells: DataFrame, partners: DataFrame, member: str, rank: int, so_far: DataFrame | None = None
+) -> DataFrame:
+    """(member, rating_count, moments) over the cells whose partner has a vector.
+
+    The cells may be a stream, whose hot partners are then taken from the ratings `so_far`.
+    """
     partner = "movie_id" if member == "user_id" else "user_id"
     vector = components(F.col("features"), rank)
     weighted = [*(number * F.col("rating_count") for number in vector), F.col("rating_sum")]
     sums = [F.sum(vector[row] * weighted[column]) for row, column in zip(*moment_positions(rank))]
-    joined = join_salted(cells, partners.select(partner, "features"), partner)
+    joined = join_salted(cells, partners.select(partner, "features"), partner, keys_from=so_far)
     return joined.groupBy(member).agg(
         F.sum("rating_count").alias("rating_count"), F.array(*sums).alias("moments")
     )

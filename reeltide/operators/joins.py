@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A key with this share of the rows is salted, so at most a hundred are.
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.05
-# The hot keys of a stream are not known in advance, so all its keys are split a little.
+# A key of a stream may only turn hot after the start, so all its keys are split a little.
 _STREAM_SALTS = 8
 
 
@@ -42,25 +42,28 @@ def join_salted(
     This is for narrow rows such as ratings. Their hot partitions compress so well that adaptive
     execution, which goes by bytes, can overlook them. The salt is the input partition, which also
     spreads exact copies and is the same when a task is rerun.
+
+    A stream cannot be read ahead, so its `keys_from` should be the rows that have arrived so far.
     """
     if _is_broadcast(lookup, key):
         return rows.join(lookup, key, how)
-    salts = _salts_per_key(rows if keys_from is None else keys_from, key)
+    usual = _STREAM_SALTS if rows.isStreaming else 1
+    salts = _salts_per_key(rows if keys_from is None else keys_from, key, usual)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(rows: DataFrame, key: str) -> Column:
-    """Into how many pieces to split each key: several per shuffle partition if hot, else one."""
+def _salts_per_key(rows: DataFrame, key: str, usual: int) -> Column:
+    """Into how many pieces to split each key: several per shuffle partition if known to be hot."""
     if rows.isStreaming:
-        return F.lit(_STREAM_SALTS)
+        return F.lit(usual)
     # Hashing makes null a key like any other, and text gives an int and a bigint the same hash.
     hashed = F.xxhash64(F.col(key).cast("string"))
     sample = rows.select(key).sample(_SAMPLED_SHARE, seed=0)
     frequent = sample.select(hashed.alias(key)).freqItems([key], _HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(hashed.isin(frequent), 4 * partitions).otherwise(1)
+    return F.when(hashed.isin(frequent), 4 * partitions).otherwise(usual)
 
 
 def physical_plan(rows: DataFrame) -> str:

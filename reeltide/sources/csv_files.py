@@ -137,8 +137,19 @@ def stream_lines(spark: SparkSession, path: str, options: Mapping[str, str]) ->
     """As `read_lines`, for files that keep arriving in a folder. Lines of text get no number."""
     if _holds_lines(path):
         return stream_folder(spark, path, schemas.LINES, options)
+    return _unnumbered(spark.readStream.options(**options).text(path))
+
+
+def arrived_lines(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """What `stream_lines` would find in the folder now, as a table."""
+    reader = spark.read.options(**options)
+    if _holds_lines(path):
+        return reader.schema(schemas.LINES).parquet(path, recursiveFileLookup=True)
+    return _unnumbered(reader.text(path))
+
+
+def _unnumbered(lines: DataFrame) -> DataFrame:
     no_number = F.lit(None).cast("bigint").alias("line_no")
-    lines = spark.readStream.options(**options).text(path)
     return lines.select("_metadata.file_name", no_number, F.col("value").alias("line_text"))
 
 

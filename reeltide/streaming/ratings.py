@@ -19,7 +19,7 @@ from reeltide.operators.deliveries import delivered_ratings
 from reeltide.operators.ranking import TIE_DECIMALS
 from reeltide.operators.ratings import EXACT_SUM, replace_votes
 from reeltide.operators.recommendations import LIST_SIZE, nest_recommendations
-from reeltide.sources.csv_files import stream_lines
+from reeltide.sources.csv_files import arrived_lines, stream_lines
 from reeltide.sources.tables import KeyedTable, read_table
 from reeltide.streaming.runner import StreamSetup, start_batches
 
@@ -69,6 +69,7 @@ def start_recommendation_refresh(
 
     The state per user is a fixed set of sums from which their vector is solved, not their history.
     The sums hold only for these movie vectors, so a new model needs a new checkpoint and target.
+    If the vectors are too many to broadcast, the files present at the start tell the hot movies.
     """
     movies = usable_vectors(read_table(spark, movie_vectors, schemas.MOVIE_VECTORS), rank)
     table = _lists(spark, setup.target)
@@ -77,7 +78,9 @@ def start_recommendation_refresh(
         model = FactorModel(solve_members(changed, rank, regularisation), movies, rank)
         table.upsert(nest_recommendations(model.recommend(size, decimals=TIE_DECIMALS)), batch_id)
 
-    moments = member_moments(single_cells(rating_stream(spark, setup)), movies, "user_id", rank)
+    cells = single_cells(rating_stream(spark, setup))
+    so_far = delivered_ratings(arrived_lines(spark, setup.source, setup.source_options))
+    moments = member_moments(cells, movies, "user_id", rank, so_far)
     return start_batches(moments, refresh, setup, mode="update", target_filled=table.exists())
 
 

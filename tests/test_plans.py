@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reeltide.operators.catalog import with_category
-from reeltide.operators.joins import join_salted
+from reeltide.operators.joins import join_salted, physical_plan
 from reeltide.operators.store import lookup_outcomes, lookup_user
 from reeltide.plans.registry import QUERIES
+from reeltide.sources.csv_files import arrived_lines, stream_lines
 from reeltide.sources.datasets import load
 from tests.builders import rows_of, settings
 
@@ -34,6 +36,20 @@ def final_plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all the Parquet tables that the test writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 def test_a_hot_movie_is_split_when_the_catalog_cannot_be_broadcast(spark, final_plan):
     movie = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("movie_id")
     ratings = spark.range(90_000).select(F.xxhash64("id").alias("user_id"), movie)
@@ -53,6 +69,35 @@ def test_salting_spreads_exact_copies_and_nulls_without_changing_the_join(spark,
     assert max(Counter(row[-1] for row in joined).values()) < 4000
 
 
+@pytest.mark.parametrize(("known", "fewest_tasks"), [("lines", 12), ("nothing", 4)])
+def test_a_streams_hot_key_is_spread_most_if_known(spark, tmp_path, known, fewest_tasks):
+    for folder in ("lines", "nothing"):
+        (tmp_path / folder).mkdir()
+    for number in range(32):
+        (tmp_path / "lines" / f"{number}.csv").write_text("hot\n" * 100)
+    lookup = spark.range(1).selectExpr("if(id = 0, 'hot', 'cold') as line_text")
+    stream = stream_lines(spark, str(tmp_path / "lines"), {})
+    so_far = arrived_lines(spark, str(tmp_path / known), {})
+    file_tasks = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, AS_IF_HUGE | file_tasks):
+        joined = join_salted(stream, lookup, "line_text", keys_from=so_far)
+        writer = joined.select(F.spark_partition_id()).writeStream.trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+        writer.start(format="memory", queryName="joining_tasks").awaitTermination()
+    tasks = rows_of(spark.table("joining_tasks"))
+    assert len(tasks) == 3200 and len(set(tasks)) >= fewest_tasks
+
+
+def test_affinity_scans_the_ratings_once(spark, small_dir, written_plans):
+    result = physical_plan(QUERIES["user_category_affinity"](spark, small_dir))
+    assert "".join([*written_plans, result]).count("ratings.parquet") == 1
+
+
+def test_the_recommender_parses_the_ratings_once(spark, small_dir, written_plans):
+    QUERIES["recommend_batch_job"](spark, small_dir)
+    assert "".join(written_plans).count("FileScan text") == 1
+
+
 def test_each_payload_is_parsed_once(spark, small_dir, final_plan):
     plan = final_plan(QUERIES["topic_leaderboard"](spark, small_dir))
     assert plan.count("from_json") == 1
