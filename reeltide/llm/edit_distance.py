@@ -24,6 +24,18 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     return let(middles, lambda texts: _band_within_edits(texts[0], texts[1], max_edits))
 
 
+def within_many_edits(left: Column, right: Column, max_edits: Column) -> Column:
+    """Like `within_edits`, for a threshold of any size that may differ from row to row.
+
+    Such a band need not fit a word, so Spark's own banded distance takes over.
+    """
+
+    def is_within(texts: Column) -> Column:
+        return F.call_function("levenshtein", texts[0], texts[1], max_edits) >= 0
+
+    return let(_without_common_ends(left, right), is_within)
+
+
 def _band_within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """The bit-parallel algorithm on a diagonal band (Hyyrö 2003, "A bit-vector algorithm for
     computing Levenshtein and Damerau edit distances").

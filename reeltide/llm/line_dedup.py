@@ -1,9 +1,10 @@
 """Removing every line that repeats an earlier line of the corpus, exactly or within a few edits.
 
-Candidates come from a join on line segments and are verified by bit-parallel edit distance, all by
-Spark's own functions. Only hashes of all lines are shuffled; text follows for the few lines that
-share a key with a different line. Exact copies are folded before they meet, crowded keys are cut
-finer and then tiled, and no pairs are produced: a line only asks whether it has an earlier match.
+The edits allowed grow with a line's length. Candidates come from a join on line segments and are
+verified by banded edit distance, all by Spark's own functions. Only hashes of all lines are
+shuffled; text follows for the candidates. Exact copies are folded before they meet. Each line first
+tries the earliest line of each of its keys, which settles a group of near copies without pairing
+all its members. The lines left try all their candidates, with crowded keys cut finer and tiled.
 """
 
 from __future__ import annotations
@@ -17,30 +18,41 @@ from pyspark.sql import functions as F
 
 from reeltide.llm.buckets import possibly_among, with_blocks
 from reeltide.llm.documents import WHITE_SPACE, boxed, document_key, let, unboxed
-from reeltide.llm.edit_distance import may_be_within_edits, pair_signature, within_edits
-from reeltide.llm.line_segments import segment_keys, thinned_out
+from reeltide.llm.edit_distance import (
+    may_be_within_edits,
+    pair_signature,
+    within_edits,
+    within_many_edits,
+)
+from reeltide.llm.line_segments import rest_of_line, segment_keys, thinned_out
 from reeltide.operators.frames import with_parsed
 from reeltide.operators.joins import join_lookup
 from reeltide.sources.scratch import Scratch, materialize
 
-# A signature only spares comparisons, and costs about as much as this many of them.
-_SIGNATURE_COST = 16
-
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines match if they are equal, or if both have `min_chars` and are `max_edits` apart at most.
+    """Lines match if they are equal, or if both have `min_chars` and are few enough edits apart.
 
+    That is `max_edits`, or `edit_percent` of the longer line's length if that is more.
     `block_size` is how many distinct lines of one crowded key form a block.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     block_size: int = 512
+    edit_percent: int = 5
 
     def __post_init__(self) -> None:
         if self.min_chars < 4 * (self.max_edits + 1):
             raise ValueError("min_chars must leave each segment four characters")
+        if not 0 <= self.edit_percent <= 20:
+            raise ValueError("edit_percent must be from 0 to 20, for segments to tell lines apart")
+
+    def allowed_edits(self, length: Column) -> Column:
+        """How far apart two lines may be if the longer one has this length."""
+        share = (length.cast("long") * self.edit_percent / 100).cast("int")
+        return F.greatest(share, F.lit(self.max_edits))
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -73,7 +85,8 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Data
 def _with_removed_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
     lines = _lines(docs)
     with Scratch(docs.sparkSession) as scratch:
-        places = _exact_repeats(lines, scratch).union(_near_repeats(lines, match, scratch))
+        copies = scratch.store(_exact_repeats(lines, scratch))
+        places = copies.union(_near_repeats(lines, copies, match, scratch))
         numbers = F.collect_set("number").alias("removed")
         removed = materialize(places.select("place.*").groupBy("document").agg(numbers))
     return boxed(docs).join(removed, "document", "left")
@@ -112,41 +125,90 @@ def _exact_repeats(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return repeated.where(F.col("place") != F.col("first")).select("place")
 
 
-def _near_repeats(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """The first places of the lines that are a few edits away from an earlier, different line."""
-    blocks = scratch.store(_in_blocks(_suspects(lines, match, scratch), match, scratch))
-    probe, entry = blocks.alias("probe"), blocks.where("indexed").alias("entry")
-    meet = [
-        F.col("probe.key") == F.col("entry.key"),
-        F.col("probe.block") == F.col("entry.other_block"),
-        F.col("probe.other_block") == F.col("entry.block"),
-    ]
-    is_candidate = (
-        (F.abs(F.col("probe.length") - F.col("entry.length")) <= match.max_edits)
-        & may_be_within_edits(F.col("probe.signature"), F.col("entry.signature"), match.max_edits)
-        & (F.col("entry.place") < F.col("probe.place"))
+def _near_repeats(
+    lines: DataFrame, copies: DataFrame, match: LineMatch, scratch: Scratch
+) -> DataFrame:
+    """The first places of the lines that are near an earlier, different line."""
+    # In here a place ends with its line's length, which rules out most pairs without their text.
+    sized = F.col("place").withField("length", F.length("line"))
+    bare = F.col("place").dropFields("length")
+    lines = with_parsed(lines, sized=sized, text=F.col("line"), line_hash=F.xxhash64("line"))
+    lines = lines.selectExpr("sized AS place", "text AS line", "line_hash")
+    keys = _shared_keys(lines, match, scratch)
+    keys = scratch.store(keys.join(copies.toDF("copy"), bare == F.col("copy"), "left_anti"))
+    settled = scratch.store(_matched(_earliest_pairs(keys), lines, match, scratch))
+    others = _matched(_open_pairs(keys, settled, lines, match, scratch), lines, match, scratch)
+    return settled.union(others).select(bare.alias("place"))
+
+
+def _shared_keys(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
+    """The keys under which a line may meet a different one, once each and without any text.
+
+    `at` is null if the line holds the key's substring at several positions.
+    """
+    keyed = segment_keys(lines, match.max_edits, match.min_chars, match.edit_percent)
+    hits = possibly_among(keyed, keyed.where("indexed"), "key")
+    is_shared = F.bool_or("indexed") & (F.min("line_hash") != F.max("line_hash"))
+    shared = hits.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared")
+    sharing = possibly_among(keyed, scratch.store(shared.select("key")), "key")
+    at = F.when(F.count("*") == 1, F.min("at")).alias("at")
+    return sharing.groupBy("place", "key", "width").agg(F.bool_or("indexed").alias("indexed"), at)
+
+
+def _earliest_pairs(keys: DataFrame) -> DataFrame:
+    """Each `place` with the earliest `partner` that is indexed under each of its keys."""
+    earliest = keys.where("indexed").groupBy("key").agg(F.min("place").alias("partner"))
+    return join_lookup(keys, earliest, "key", "inner").select("place", "partner")
+
+
+def _open_pairs(
+    keys: DataFrame, settled: DataFrame, lines: DataFrame, match: LineMatch, scratch: Scratch
+) -> DataFrame:
+    """Each `place` that is not settled with every `partner` that can be near it."""
+    asked = scratch.store(keys.join(settled, "place", "left_anti").groupBy("key").count())
+    # A line that repeats itself has no single rest to be cut again, so its keys are only tiled.
+    repeating = keys.where(F.col("at").isNull()).select("key").distinct()
+    crowds = asked.where(F.col("count") > match.block_size).join(repeating, "key", "left_anti")
+    crowds = scratch.store(crowds)
+    wanted = keys.join(asked.join(crowds, "key", "left_anti"), "key", "left_semi")
+    wanted = wanted.select("place", "key", "indexed")
+    if not crowds.isEmpty():
+        members = keys.join(crowds, "key", "left_semi")
+        members = members.join(_lines_at(lines, members), "place")
+        members = scratch.store(members.select("place", "key", "indexed", rest_of_line()))
+        edits = match.allowed_edits(F.col("place.length"))
+        finer = thinned_out(members, edits, match.block_size, scratch)
+        wanted = wanted.union(finer.groupBy("place", "key").agg(F.bool_or("indexed")))
+    blocks = scratch.store(with_blocks(wanted, "key", F.col("place"), match.block_size))
+    entries = blocks.where("indexed").selectExpr(
+        "key", "place AS partner", "other_block AS block", "block AS other_block"
+    )
+    probes = blocks.join(settled, "place", "left_anti")
+    return probes.join(entries, ["key", "block", "other_block"]).select("place", "partner")
+
+
+def _matched(pairs: DataFrame, lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
+    """The places whose line is near that of an earlier partner. Each pair is compared once."""
+    own, other = F.col("place.length"), F.col("partner.length")
+    allowed = match.allowed_edits(F.greatest(own, other))
+    is_candidate = (F.abs(own - other) <= allowed) & (F.col("partner") < F.col("place"))
+    pairs = scratch.store(pairs.where(is_candidate).distinct())
+    texts = _lines_at(lines, pairs.select(F.explode(F.array("place", "partner")).alias("place")))
+    signature = F.when(match.allowed_edits(own) == match.max_edits, pair_signature(F.col("line")))
+    texts = scratch.store(texts.withColumn("signature", signature))
+    line, earlier = F.col("line"), F.col("earlier")
+    may_be_near = may_be_within_edits(F.col("signature"), F.col("signed"), match.max_edits)
+    is_near = F.when(allowed > match.max_edits, within_many_edits(earlier, line, allowed)).when(
+        may_be_near, within_edits(earlier, line, match.max_edits)
+    )
+    partners = pairs.toDF("asker", "partner").join(
+        texts.toDF("partner", "earlier", "signed"), "partner"
     )
-    is_near = within_edits(F.col("entry.line"), F.col("probe.line"), match.max_edits)
-    return probe.join(entry, [*meet, F.when(is_candidate, is_near)], "left_semi").select("place")
-
-
-def _suspects(lines: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """The distinct lines that may share a key with another, each with its first place."""
-    keyed, line_hash = segment_keys(lines, match.max_edits, match.min_chars), F.xxhash64("line")
-    is_shared = (F.min(line_hash) != F.max(line_hash)).alias("is_shared")
-    shared = scratch.store(keyed.groupBy("key").agg(is_shared).where("is_shared").select("key"))
-    suspects = possibly_among(keyed, shared, "key").groupBy("line")
-    return scratch.store(suspects.agg(F.min("place").alias("place")))
-
-
-def _in_blocks(suspects: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
-    """The lines that do share a key, under each such key and block, some with a `signature`."""
-    keys = segment_keys(suspects, match.max_edits, match.min_chars)
-    keys = thinned_out(keys, match.max_edits, match.block_size, scratch)
-    blocks = with_blocks(keys, "key", F.col("place"), match.block_size)
-    listed = F.collect_list(F.struct(*blocks.drop("place", "partners").columns)).alias("blocks")
-    is_busy = (F.sum("partners") > _SIGNATURE_COST).alias("is_busy")
-    sharing = suspects.join(blocks.groupBy("place").agg(listed, is_busy), "place")
-    signed = with_parsed(sharing, signature=F.when(F.col("is_busy"), pair_signature(F.col("line"))))
-    length = F.length("line").alias("length")
-    return signed.select("place", "line", length, "signature", F.inline("blocks"))
+    is_asker = F.col("place") == F.col("asker")
+    return texts.join(partners, is_asker & is_near, "left_semi").select("place")
+
+
+def _lines_at(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at these places, and a few others."""
+    lines, places = (rows.withColumn("spot", F.xxhash64("place")) for rows in (lines, places))
+    return possibly_among(lines, places, "spot").select("place", "line")

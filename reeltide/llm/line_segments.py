@@ -1,8 +1,9 @@
 """Keys under which lines that are a few edits apart are sure to meet.
 
-A line is cut into `max_edits + 1` segments, so that one of them survives the edits, and is shifted
-by no more than the segments on either side of it (Li, Deng, Wang and Feng 2011, "Pass-Join"). A
-line is `indexed` under its segments, and probes with the substrings at those shifts.
+A line is cut into one segment more than it may have edits, so that one of them survives, and is
+shifted by no more than the segments on either side of it (Li, Deng, Wang and Feng 2011,
+"Pass-Join"). A line is `indexed` under its segments, and probes with the substrings at those
+shifts.
 """
 
 from __future__ import annotations
@@ -16,81 +17,148 @@ from reeltide.operators.frames import stack, with_parsed
 from reeltide.sources.scratch import Scratch
 
 _RECUTS = 3
+# With more edits, cutting again multiplies the keys so much that it pays only for a short core.
+_FEW_EDITS = 3
+# So many segments at either end have numbers of their own. Those between them share one.
+_OUTER = 9
+_MIDDLE = -1
 
 
-def segment_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """A row for each `key` of each `line` of `min_chars` or more, with the `rest` of that line.
+def segment_keys(
+    lines: DataFrame, max_edits: int | Column, min_chars: int | Column, percent: int = 0
+) -> DataFrame:
+    """A row for each `key` of each `line` of `min_chars` or more: `at`, `width` and the `rest`.
 
-    Segments are as wide as the line's length class allows, so that lines of nearly the same length
-    use the same few substrings. The first half of the segments is counted from the line's start and
-    the second from its end.
+    Two lines meet if they are within `max_edits`, or within `percent` of the longer one's length.
+    Segments are as wide as the line's length class allows. Even ones are counted from the line's
+    start and odd ones from its end. In the middle of a long line, where the shifts of neighbours
+    overlap, all segments share one number, so that a line probes once per character and class.
     """
-    length, width = F.col("length"), F.col("width")
-    partners = (F.greatest(length + k, F.lit(min_chars)) for k in range(-max_edits, max_edits + 1))
-    widths = F.array_distinct(F.array(*(_segment_width(size, max_edits) for size in partners)))
-    is_own_width, probes = width == _segment_width(length, max_edits), []
-    for segment in range(max_edits + 1):
-        behind = max_edits - segment
-        before = segment * width if segment <= behind else length - (behind + 1) * width
-        for shift in range(-min(segment, behind), min(segment, behind) + 1):
-            start, indexed = before + shift + 1, is_own_width & (shift == 0)
-            key = F.xxhash64(F.lit(segment), F.substring("line", start, width))
-            probes.append(F.struct(key.alias("key"), indexed.alias("indexed"), start.alias("at")))
-    long_lines = with_parsed(lines, length=F.length("line")).where(length >= min_chars)
-    by_width = long_lines.withColumn("width", F.explode(widths))
-    probing = by_width.select("*", F.inline(F.array(*probes)))
-    rest = F.overlay("line", F.lit(""), "at", width).alias("rest")
-    return probing.select(*lines.columns, "key", "indexed", rest)
-
-
-def thinned_out(keys: DataFrame, max_edits: int, crowd: int, scratch: Scratch) -> DataFrame:
+    length, edits, size_class = F.col("length"), F.col("most_edits"), F.col("size_class")
+    width, segment, at = F.col("width"), F.col("segment"), F.col("at")
+    most_edits = F.greatest(F.lit(max_edits), _share(length, percent, 100 - percent))
+    sized = with_parsed(lines, length=F.length("line")).where(length >= min_chars)
+    partners = (F.greatest(length - edits, F.lit(min_chars)), length + edits)
+    classes = F.explode(F.sequence(*(_length_class(size, max_edits) for size in partners)))
+    classed = with_parsed(sized, most_edits=most_edits).withColumn("size_class", classes)
+    classed = with_parsed(
+        classed,
+        width=_segment_width(size_class, max_edits, percent),
+        is_own=size_class == _length_class(length, max_edits),
+    )
+
+    rank = F.shiftright(segment, 1)
+    is_outer, margin = rank < _OUTER, _OUTER * (width - 1)
+    # Past the outer segments, each number stands for one stretch of the middle.
+    stretches = _share(length - 2 * margin, 1, width)
+    last = F.when(edits < 2 * _OUTER, edits).otherwise(2 * _OUTER + stretches - 1)
+    home = F.when(segment % 2 == 0, rank * width).otherwise(length - (rank + 1) * width)
+    stretch = margin + (segment - 2 * _OUTER) * width
+    low = F.when(is_outer, home - rank).otherwise(stretch)
+    high = F.when(is_outer, home + rank).otherwise(stretch + width - 1)
+    first, final = F.greatest(low, F.lit(0)) + 1, F.least(high, length - width) + 1
+    windows = with_parsed(
+        classed.withColumn("segment", F.explode(F.sequence(F.lit(0), last))),
+        first=first,
+        final=final,
+        window=F.substring("line", first, final - first + width),
+        label=F.xxhash64(size_class, F.when(is_outer, segment).otherwise(_MIDDLE)),
+        home=F.when(is_outer, home + 1),
+    ).where("first <= final")
+
+    def is_middle_segment(offset: Column, side: int) -> Column:
+        return (offset % width == 0) & (2 * offset <= (edits - side) * width)
+
+    in_middle = is_middle_segment(at - 1, 0) | is_middle_segment(length - width - at + 1, 1)
+    key = F.xxhash64("label", F.substring("window", at - F.col("first") + 1, width))
+    return windows.withColumn("at", F.explode(F.sequence("first", "final"))).select(
+        *lines.columns,
+        key.alias("key"),
+        (F.col("is_own") & F.coalesce(at == F.col("home"), in_middle)).alias("indexed"),
+        "at",
+        "width",
+        rest_of_line(),
+    )
+
+
+def rest_of_line() -> Column:
+    """The `rest` column: the `line` without the substring that a key stands for."""
+    return F.overlay("line", F.lit(""), "at", "width").alias("rest")
+
+
+def thinned_out(
+    keys: DataFrame, max_edits: int | Column, crowd: int, scratch: Scratch
+) -> DataFrame:
     """(place, key, indexed), with finer keys in place of those that over `crowd` lines share.
 
     Such lines mostly fill in one template. Without the shared segment, and the start and end that
-    all of them have, near lines are still near, so what is left is cut into segments again. Keys
-    that stay crowded are kept as they are.
+    all of them have, near lines are still near, so what is left is cut into segments again, for the
+    largest `max_edits` of the crowd. Keys that stay crowded are kept as they are.
     """
-    settled = []
+    settled, keys, edits = [], keys.withColumn("edits", F.lit(max_edits)), F.col("edits")
     for _ in range(_RECUTS):
         sizes = keys.groupBy("key").agg(
             F.count("*").alias("size"),
             F.min(F.length("rest")).alias("shortest"),
             F.bool_or("indexed").alias("can_match"),
+            F.max(edits).alias("edits"),
         )
-        is_crowded = (F.col("size") > crowd) & (F.col("shortest") > max_edits)
-        crowds = scratch.store(sizes.where(is_crowded))
+        crowds = scratch.store(sizes.where((F.col("size") > crowd) & (F.col("shortest") > edits)))
         if crowds.isEmpty():
             break
-        settled.append(keys.join(crowds, "key", "left_anti"))
-        members = possibly_among(keys, crowds, "key").drop("line").join(crowds, "key")
-        cores = _cores(scratch.store(members.where("can_match")), max_edits, scratch)
-        keys = segment_keys(cores, max_edits, max_edits + 1).select(
+        members = possibly_among(keys, crowds, "key").drop("line", "edits").join(crowds, "key")
+        members = scratch.store(members.where("can_match"))
+        ends = scratch.store(_ends_worth_cutting(members))
+        settled += [keys.join(crowds, "key", "left_anti"), members.join(ends, "key", "left_anti")]
+        keys = segment_keys(scratch.store(_cores(members, ends)), edits, edits + 1).select(
             "place",
             F.xxhash64("parent", "key").alias("key"),
             (F.col("parent_indexed") & F.col("indexed")).alias("indexed"),
             "rest",
+            "edits",
         )
     return stack(*(rows.select("place", "key", "indexed") for rows in [*settled, keys]))
 
 
-def _cores(members: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """Each member's rest without its crowd's common ends, but with a character for each segment."""
-    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
-    spare = F.min("shortest") - (max_edits + 1)
+def _ends_worth_cutting(members: DataFrame) -> DataFrame:
+    """The sizes of each crowd's common `head` and `tail`, leaving a character for each segment."""
+    rest, shortest, edits = F.col("rest"), F.min("shortest"), F.max("edits")
+    spare = shortest - (edits + 1)
     start = F.least(common_prefix_length(F.min(rest), F.max(rest)), spare)
     backwards = F.reverse(rest)
     end = F.least(common_prefix_length(F.min(backwards), F.max(backwards)), spare - start)
-    ends = members.groupBy("key").agg(start.alias("head"), end.alias("tail"))
-    cores = members.join(scratch.store(ends), "key").select(
+    needed = F.when(edits > _FEW_EDITS, shortest / 2).otherwise(0).alias("needed")
+    ends = members.groupBy("key").agg(start.alias("head"), end.alias("tail"), needed)
+    return ends.where("head + tail >= needed")
+
+
+def _cores(members: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each member's rest without its crowd's common ends."""
+    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
+    return members.join(ends, "key").select(
         "place",
+        "edits",
         F.col("key").alias("parent"),
         F.col("indexed").alias("parent_indexed"),
         F.substring(rest, head + 1, F.length(rest) - head - tail).alias("line"),
     )
-    return scratch.store(cores)
 
 
-def _segment_width(length: Column, max_edits: int) -> Column:
-    """An equal share of the length, which from 16 on is first rounded down to a square number."""
-    root = F.floor(F.sqrt(length))
-    return (F.when(length < 16, length).otherwise(root * root) / (max_edits + 1)).cast("int")
+def _length_class(length: Column, max_edits: int | Column) -> Column:
+    """By the length per segment: a class for each up to 8, and then two for each doubling."""
+    share = _share(length, 1, max_edits + 1)
+    bits = F.length(F.bin(share))
+    leading = F.call_function("shiftright", share, bits - 2)
+    return F.when(share < 8, share).otherwise(2 * bits + leading - 2)
+
+
+def _segment_width(size_class: Column, max_edits: int | Column, percent: int) -> Column:
+    """A width at which every line of the class holds one segment more than it may have edits."""
+    doubled = F.call_function("shiftleft", 2 + size_class % 2, F.shiftright(size_class, 1) - 2)
+    share = F.when(size_class < 8, size_class).otherwise(doubled)
+    shortest = share.cast("long") * (max_edits + 1)
+    return F.least(share, _share(shortest, 100 - percent, shortest * percent + 100 - percent))
+
+
+def _share(length: Column, numerator: int, denominator: int | Column) -> Column:
+    return (length.cast("long") * numerator / denominator).cast("int")

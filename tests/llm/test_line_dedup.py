@@ -14,7 +14,7 @@ from reeltide.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
 from reeltide.llm.line_segments import segment_keys, thinned_out
 from reeltide.sources.scratch import Scratch
 from tests.builders import frame, listed, rows_of, settings
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words
 
 ALPHABET = "abcé电\N{POPCORN}"
 
@@ -53,7 +53,9 @@ def test_bisection_finds_the_common_start(spark):
     assert listed(found) == [(len(commonprefix(pair)),) for pair in pairs]
 
 
-@pytest.mark.parametrize("match", [LineMatch(block_size=4), LineMatch(3, 16, 512)], ids=str)
+@pytest.mark.parametrize(
+    "match", [LineMatch(block_size=4), LineMatch(3, 16, 512), LineMatch(edit_percent=0)], ids=str
+)
 def test_removed_lines_equal_brute_force(spark, match):
     rng = random.Random(3)
     stems = ["".join(rng.choices(ALPHABET, k=size)) for size in [*range(12, 70), 99, 100, 400]]
@@ -63,7 +65,8 @@ def test_removed_lines_equal_brute_force(spark, match):
     rng.shuffle(lines)
     numbered = frame(spark, "number int, line string", enumerate(lines))
     are_long = F.least(F.length("a"), F.length("b")) >= match.min_chars
-    is_near = are_long & (F.levenshtein("a", "b", match.max_edits) >= 0)
+    share = F.greatest(F.length("a"), F.length("b")) * match.edit_percent / 100
+    is_near = are_long & (F.levenshtein("a", "b") <= F.greatest(share, F.lit(match.max_edits)))
     matches = F.expr("j < i") & (F.expr("a = b") | is_near)
     repeats = dict(listed(numbered.toDF("i", "a").join(numbered.toDF("j", "b"), matches, "semi")))
     rows, expected = [], []
@@ -76,6 +79,28 @@ def test_removed_lines_equal_brute_force(spark, match):
         assert rows_of(dedup_lines(documents(spark, rows), match)) == expected
 
 
+def test_long_lines_go_up_to_a_twentieth_of_their_length_in_edits(spark):
+    # The lines and their corrupted copies are made up for the test.
+    rng, cases = random.Random(5), []
+    for count in (87, 2_000):
+        original = words(count, count)
+        reworded = ["changed" if k % 60 == 30 else word for k, word in enumerate(original)]
+        cases.append((" ".join(original), " ".join(reworded), 1))
+    for size in (60, 64, 99, 128, 200, 340, 385, 400, 770, 3_100):
+        for extra in (0, 1):
+            edits = size // 20 + extra
+            for step in (1, 14, 17, 18, 19):
+                for filler, order in (("#", 1), ("", 1), ("", -1)):
+                    line = "".join(rng.choices(ALPHABET, k=size))
+                    hit = range(0, edits * step, step)
+                    copy = "".join(filler if k in hit else char for k, char in enumerate(line))
+                    way = rng.choice([1, -1])
+                    cases.append((*(line[::way], copy[::way])[::order], 1 - extra))
+    docs = documents(spark, [(k, f"{a}\n{b}") for k, (a, b, _) in enumerate(cases)])
+    removed = rows_of(dedup_lines(docs), "doc_id", "n_removed_lines")
+    assert removed == [(k, goes) for k, (_, _, goes) in enumerate(cases)]
+
+
 def test_lines_of_one_template_do_not_crowd_a_key(spark):
     number = F.substring(F.md5(F.col("id").cast("string")), 1, 12)
     line = F.format_string("Thank you for your order, which has the number %s.", number)
