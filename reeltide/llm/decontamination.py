@@ -8,6 +8,7 @@ comparing the words around each hit finds every overlap. All of it is done by Sp
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,6 +21,8 @@ from reeltide.llm.documents import boxed, document_key, unboxed, whole_text
 from reeltide.operators.joins import join_lookup
 from reeltide.sources.scratch import materialize
 
+_LOG = logging.getLogger(__name__)
+
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
@@ -33,15 +36,19 @@ def _ones(mask: str) -> list[int]:
 class Overlap:
     """What counts as a leak: `window` aligned words with at most `substitutions` differences.
 
-    An item shorter than the window has to occur whole and unchanged. One shorter than every mask is
-    too short to prove a leak and never matches.
+    An item shorter than the window has to occur whole, with its share of the substitutions, rounded
+    down. One of fewer than `min_words` is too short to prove a leak and never matches; a warning in
+    the log says how many there are.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    min_words: int = 3
 
     def __post_init__(self) -> None:
+        if not 1 <= self.min_words <= self.window:
+            raise ValueError("min_words must be from 1 to the size of the window")
         placements = [
             {start + place for place in _ones(mask)}
             for mask in self.masks
@@ -54,7 +61,12 @@ class Overlap:
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        short = (size - len(self.short_mask(size)) for size in range(self.min_words, self.window))
+        return max([self.window - min(map(len, self.masks)), *short])
+
+    def short_mask(self, size: int) -> str:
+        """A run of words that is sure to stay unchanged in an item shorter than the window."""
+        return "1" * (size // (size * self.substitutions // self.window + 1))
 
 
 def benchmark_overlaps(
@@ -102,8 +114,10 @@ def drop_contaminated(
 
 
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    item_seeds = _seeds(benchmark, F.col("item_id"), overlap)
-    doc_seeds = possibly_among(_seeds(docs, document_key(), overlap), item_seeds, "seed")
+    masks = _item_masks(benchmark, overlap)
+    item_seeds = _seeds(benchmark, F.col("item_id"), masks)
+    doc_seeds = _seeds(docs, document_key(), dict.fromkeys(masks, F.lit(True)))
+    doc_seeds = possibly_among(doc_seeds, item_seeds, "seed")
     # A seed takes only the few words around it into the join, with nulls beyond the text's ends.
     position = F.col("position")
     around = F.array(*(F.get("words", position + k) for k in range(-overlap.reach, overlap.window)))
@@ -124,7 +138,8 @@ def _verified_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
         )
         for k in range(overlap.window)
     )
-    allowed = F.when(item_words >= overlap.window, overlap.substitutions).otherwise(0)
+    compared = F.least(item_words, F.lit(overlap.window))
+    allowed = F.floor(compared * overlap.substitutions / overlap.window)
     return (
         hits.withColumn("skipped", F.explode(F.lit(list(range(overlap.reach + 1)))))
         .withColumn("substitutions", sum(differences))
@@ -139,17 +154,38 @@ def _verified_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     )
 
 
-def _seeds(texts: DataFrame, owner: Column, overlap: Overlap) -> DataFrame:
+def _item_masks(benchmark: DataFrame, overlap: Overlap) -> dict[str, Column]:
+    """The masks that the benchmark needs, each with the condition on an item's `words` to use it.
+
+    Every mask costs a seed per word of the corpus, so sizes that no item has get none.
+    """
+    sizes = benchmark.select(F.size(_words()).alias("size")).where(F.col("size") < overlap.window)
+    counts = dict(sizes.groupBy("size").count().collect())
+    if too_short := sum(count for size, count in counts.items() if size < overlap.min_words):
+        message = "%d benchmark items have fewer than %d words and are not searched"
+        _LOG.warning(message, too_short, overlap.min_words)
+    masks = dict.fromkeys(overlap.masks, F.size("words") >= overlap.window)
+    for size in sorted(size for size in counts if size >= overlap.min_words):
+        mask = overlap.short_mask(size)
+        masks[mask] = masks.get(mask, F.lit(False)) | (F.size("words") == size)
+    return masks
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+
+
+def _seeds(texts: DataFrame, owner: Column, masks: dict[str, Column]) -> DataFrame:
     """A row for each mask at each `position` where it fits: its `seed` and all hashed `words`."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
-    hashed = texts.select(owner, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    words = F.transform(_words(), lambda word: F.xxhash64(word))
+    hashed = texts.select(owner, words.alias("words"))
     position = F.col("position")
     seeds = (
         F.when(
-            position + len(mask) <= F.size("words"),
+            is_used & (position + len(mask) <= F.size("words")),
             F.xxhash64(F.lit(number), *(F.get("words", position + k) for k in _ones(mask))),
         )
-        for number, mask in enumerate(overlap.masks)
+        for number, (mask, is_used) in enumerate(masks.items())
     )
     # An inner explode would make Spark split every text a second time, to filter out empty ones.
     placed = hashed.select("*", F.posexplode_outer("words").alias("position", "word"))

@@ -24,8 +24,8 @@ def test_overlaps_equal_brute_force_without_a_broadcast_join(spark):
     )
     expected = []
     for item_id, item in items:
-        size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        for doc_id, doc in docs if size >= 7 else []:
+        size, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+        for doc_id, doc in docs if size >= 3 else []:
             for start in range(len(doc) - size + 1):
                 for first in range(len(item) - size + 1):
                     changed = sum(doc[start + k] != item[first + k] for k in range(size))
@@ -45,6 +45,21 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
     assert rows_of(flags, "doc_id", "contaminated") == list(enumerate(len(c) == 2 for c in changes))
 
 
+def test_short_items_match_with_their_share_of_substitutions(spark, caplog):
+    # The items and their altered copies are made up for the test.
+    items = {size: [f"item{size}word{k}" for k in range(size)] for size in range(1, 13)}
+    cases = [(size, at) for size in items for n in range(3) for at in combinations(range(size), n)]
+    texts = [
+        " ".join("x" if k in at else word for k, word in enumerate(items[size]))
+        for size, at in cases
+    ]
+    benchmark = frame(spark, ITEMS, [(size, " ".join(item)) for size, item in items.items()])
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    expected = [size >= 3 and len(at) <= (1 if size >= 7 else 0) for size, at in cases]
+    assert rows_of(flags, "doc_id", "contaminated") == list(enumerate(expected))
+    assert "2 benchmark items have fewer than 3 words" in caplog.text
+
+
 def test_case_punctuation_scripts_nulls_and_repeats(spark):
     passage, unspaced = words(20, 1), "这部电影讲述了一个关于勇气和友谊的故事"
     items = [(1, " ".join(passage)), (None, unspaced), (2, None), (3, ""), (4, "ka lo")]
