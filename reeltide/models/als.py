@@ -3,19 +3,24 @@
 The objective is that of MLlib's ALS. MLlib is not used because it gathers all ratings of a movie in
 one task, takes only 32-bit ids, and cannot continue from saved vectors.
 
-Ratings are laid out once, in blocks of whole users. An iteration is two shuffles. The first sends
-each block the vectors of just its own movies; the block solves its users and returns its share of
-those movies' moments. The second adds up the shares and solves the movies. So a movie costs one row
-per block however many ratings it has, and no vector is broadcast or collected.
+Ratings are laid out once, in blocks of whole users, and a task takes a tile of several blocks. An
+iteration is two shuffles. The first sends each tile the vectors of just its own movies; the tile
+solves its users block by block and returns its share of those movies' moments. The second adds up
+the shares and solves the movies. So a movie costs one row per tile however many ratings it has, and
+no vector is broadcast or collected.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import or_zero
@@ -24,16 +29,20 @@ from reeltide.models.blocks import BLOCK_CELLS, BlockSide, movies_of, pack_block
 from reeltide.models.factors import RANK, FactorModel
 from reeltide.models.least_squares import REGULARISATION, moment_count, solve
 from reeltide.models.tiles import hash_block, spread_tiles, task_count, tile_count
+from reeltide.operators.frames import stack
 from reeltide.operators.joins import join_salted
 from reeltide.operators.ratings import rating_cells
+from reeltide.session import parallelism
 from reeltide.sources.scratch import Scratch, materialize
 
 _START_SPREAD = 0.3
+# The most blocks whose moments a task pools before they are shuffled.
+_TILE_BLOCKS = 32
 # Moments that one task adds up.
 _BUCKET_MOMENTS = 1_000_000
 # The movie vectors are stored this often, so that a lost executor repeats only a few iterations.
 _ITERATIONS_PER_PLAN = 5
-_SHARES = "movie_id bigint, block int, rating_count bigint, moments array<double>"
+_SHARES = "movie_id bigint, sender int, rating_count bigint, moments array<double>"
 _SOLVED = "rating_count bigint, features array<double>"
 
 
@@ -74,27 +83,55 @@ class Trainer:
 
     def __init__(self, cells: DataFrame, scratch: Scratch, *, block_cells: int = BLOCK_CELLS):
         self._scratch = scratch
-        self.cells = scratch.store(cells.drop("rated_at"))
-        block_count = tile_count(scratch.spark, self.cells.count(), block_cells)
-        self._tasks = task_count(block_count, 1)
-        tiled = self.cells.withColumn("tile", hash_block("user_id", block_count))
-        blocks = pack_blocks(spread_tiles(tiled, block_count), scratch)
-        self._blocks = spread_tiles(blocks, block_count).groupBy("tile")
-        self._movies = scratch.store(movies_of(blocks))
-        self._share_count = self._movies.agg(or_zero(F.sum(F.size("blocks")))).first()[0]
+        self._cells = scratch.store(cells.drop("rated_at"))
+        self._block_count = tile_count(scratch.spark, self._cells.count(), block_cells)
+        tiled = self._cells.withColumn("tile", hash_block("user_id", self._block_count))
+        self._blocks = pack_blocks(spread_tiles(tiled, self._block_count), scratch)
+        self._movies = scratch.store(movies_of(self._blocks))
+        sizes = self._movies.agg(F.count("*"), or_zero(F.sum(F.size("blocks"))))
+        movie_count, listings = sizes.first()
+        self._tile_count = self._tiles_for(movie_count, listings)
+        self._share_count = min(listings, movie_count * self._tile_count)
+        self._tiles = self._in_tiles(self._tile_count)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train from a random start. Users are solved last, against the final movie vectors."""
         start = self._random_start(settings)
         movies = materialize(self._advance(start, settings, settings.iterations))
-        return FactorModel(self._users(movies, settings), movies.drop("blocks"), settings.rank)
+        users = materialize(self._users(movies, settings).drop("misfit"))
+        return FactorModel(users, movies.drop("tiles"), settings.rank)
+
+    def try_out(self, settings: AlsSettings, scratch: Scratch) -> tuple[FactorModel, Row]:
+        """The model of `fit`, in `scratch`, with its number of `ratings` and its `rmse` on them.
+
+        The error is summed while the users are solved, so no rating is joined to a vector.
+        """
+        start = self._random_start(settings)
+        movies = scratch.store(self._advance(start, settings, settings.iterations))
+        users = scratch.store(self._users(movies, settings))
+        squared, count = F.sum("misfit") + F.sum("square_sum"), F.sum("rating_count")
+        error = stack(users, self._cells.select("square_sum")).agg(
+            or_zero(count).alias("ratings"),
+            F.sqrt(F.greatest(squared, F.lit(0.0)) / count).alias("rmse"),
+        )
+        return FactorModel(users.drop("misfit"), movies.drop("tiles"), settings.rank), error.first()
 
     def refine(self, start: DataFrame, settings: AlsSettings) -> FactorModel:
         """Train from vectors of all the rated movies. Each iteration solves users, then movies."""
-        rated = start.join(self._movies, "movie_id")
+        rated = start.join(self._routes(self._tile_count), "movie_id")
         before = self._scratch.store(self._advance(rated, settings, settings.iterations - 1))
-        movies = materialize(self._advance(before, settings, 1).drop("blocks"))
-        return FactorModel(self._users(before, settings), movies, settings.rank)
+        movies = materialize(self._advance(before, settings, 1).drop("tiles"))
+        users = materialize(self._users(before, settings).drop("misfit"))
+        return FactorModel(users, movies, settings.rank)
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the tiles on the executors meanwhile, so that many fits shuffle them once."""
+        try:
+            self._tiles.persist(StorageLevel.DISK_ONLY).count()
+            yield
+        finally:
+            self._tiles.unpersist()
 
     def _advance(self, movies: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
         moments = self._share_count * moment_count(settings.rank)
@@ -102,27 +139,40 @@ class Trainer:
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_PLAN == 0:
                 movies = self._scratch.store(movies)
-            shares = self._blocks_with(movies).applyInArrow(
-                lambda block, vectors: _movie_shares(block, vectors, settings), _SHARES
+            shares = _with_vectors(self._tiles, self._tile_count, movies).applyInArrow(
+                lambda tile, vectors: _movie_shares(tile, vectors, settings), _SHARES
             )
             shares = shares.withColumn("tile", hash_block("movie_id", buckets))
             movies = spread_tiles(shares, buckets).groupBy("tile").applyInArrow(
                 lambda rows: _solve_movies(rows, settings),
-                f"movie_id bigint, {_SOLVED}, blocks array<int>",
+                f"movie_id bigint, {_SOLVED}, tiles array<int>",
             )
         return movies
 
     def _users(self, movies: DataFrame, settings: AlsSettings) -> DataFrame:
-        users = self._blocks_with(movies).applyInArrow(
+        """Solved with a block per tile, which bounds the vectors that a task returns at once."""
+        count = self._block_count
+        routed = movies.select("movie_id", "features").join(self._routes(count), "movie_id")
+        return _with_vectors(self._in_tiles(count), count, routed).applyInArrow(
             lambda block, vectors: _user_vectors(block, vectors, settings),
-            f"user_id bigint, {_SOLVED}",
+            f"user_id bigint, {_SOLVED}, misfit double",
         )
-        return materialize(users)
 
-    def _blocks_with(self, movies: DataFrame):
-        """Each block, grouped with the vectors of the movies that list it in their `blocks`."""
-        sent = movies.select(F.explode("blocks").alias("tile"), "movie_id", "features")
-        return self._blocks.cogroup(sent.repartitionById(self._tasks, "tile").groupBy("tile"))
+    def _tiles_for(self, movie_count: int, listings: int) -> int:
+        """The fewest tiles that keep all cores busy, with no more movies than a block may have."""
+        pooled, cores = _TILE_BLOCKS, parallelism(self._scratch.spark)
+        if movie_count > BLOCK_CELLS:
+            pooled = min(max(BLOCK_CELLS * self._block_count // listings, 1), pooled)
+        return min(cores * math.ceil(self._block_count / (pooled * cores)), self._block_count)
+
+    def _in_tiles(self, count: int) -> DataFrame:
+        tile = (F.col("block") % count).alias("tile")
+        return spread_tiles(self._blocks.select(tile, "block", "sides"), count)
+
+    def _routes(self, count: int) -> DataFrame:
+        """Each movie with those of `count` `tiles` in which it is rated."""
+        tiles = F.array_distinct(F.transform("blocks", lambda block: block % count))
+        return self._movies.withColumn("tiles", tiles).drop("blocks")
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         """A first factor that carries the movie's mean, and small others hashed from its id."""
@@ -131,33 +181,56 @@ class Trainer:
             for factor in range(1, settings.rank)
         ]
         features = F.array(F.sqrt("mean_rating"), *draws)
-        return self._movies.select("movie_id", "blocks", features.alias("features"))
+        movies = self._routes(self._tile_count)
+        return movies.select("movie_id", "tiles", features.alias("features"))
+
+
+def _with_vectors(tiles: DataFrame, count: int, movies: DataFrame):
+    """Each of `count` tiles, grouped with the vectors of the movies that list it in `tiles`."""
+    sent = movies.select(F.explode("tiles").alias("tile"), "movie_id", "features")
+    sent = sent.repartitionById(task_count(count, 1), "tile")
+    return tiles.groupBy("tile").cogroup(sent.groupBy("tile"))
 
 
 def _user_vectors(block: pa.Table, vectors: pa.Table, settings: AlsSettings) -> pa.Table:
-    users, movies = unpack_block(block)
-    solved = to_lists(_solve_users(users, movies, vectors, settings))
-    return pa.table({"user_id": users.ids, "rating_count": users.rating_counts, "features": solved})
+    """A user's `misfit` is their squared error less the squares of their ratings."""
+    (users, movies), vectors = unpack_block(block["sides"][0]), vectors.sort_by("movie_id")
+    rated = to_matrix(vectors["features"])[np.searchsorted(vectors["movie_id"], movies.ids)]
+    solved = _solve_users(users, rated, settings)
+    owners = np.repeat(np.arange(len(solved)), users.sizes)
+    scores = np.einsum("ij,ij->i", solved[owners], rated[users.partners])
+    return pa.table(
+        {
+            "user_id": users.ids,
+            "rating_count": users.rating_counts,
+            "features": to_lists(solved),
+            "misfit": np.bincount(owners, scores * (users.counts * scores - 2 * users.sums)),
+        }
+    )
 
 
-def _movie_shares(block: pa.Table, vectors: pa.Table, settings: AlsSettings) -> pa.Table:
-    users, movies = unpack_block(block)
-    shares = movies.moments(_solve_users(users, movies, vectors, settings))
+def _movie_shares(tile: pa.Table, vectors: pa.Table, settings: AlsSettings) -> pa.Table:
+    vectors = vectors.sort_by("movie_id")
+    ids, features = np.asarray(vectors["movie_id"], np.int64), to_matrix(vectors["features"])
+    counts, sums = np.zeros_like(ids), np.zeros((len(ids), moment_count(settings.rank)))
+    for block in np.argsort(np.asarray(tile["block"])):
+        users, movies = unpack_block(tile["sides"][block])
+        rated = np.searchsorted(ids, movies.ids)
+        counts[rated] += movies.rating_counts
+        for some, moments in movies.moments(_solve_users(users, features[rated], settings)):
+            sums[rated[some]] += moments
     return pa.table(
         {
-            "movie_id": movies.ids,
-            "block": pa.repeat(block["tile"][0], len(movies.ids)),
-            "rating_count": movies.rating_counts,
-            "moments": to_lists(np.concatenate([moments for _, moments in shares])),
+            "movie_id": ids,
+            "sender": pa.repeat(tile["tile"][0], len(ids)),
+            "rating_count": counts,
+            "moments": to_lists(sums),
         }
     )
 
 
-def _solve_users(
-    users: BlockSide, movies: BlockSide, vectors: pa.Table, settings: AlsSettings
-) -> np.ndarray:
-    rank, vectors = settings.rank, vectors.sort_by("movie_id")
-    rated = to_matrix(vectors["features"])[np.searchsorted(vectors["movie_id"], movies.ids)]
+def _solve_users(users: BlockSide, rated: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    rank = settings.rank
     solved = np.empty((len(users.ids), rank))
     for some, moments in users.moments(rated):
         solved[some] = solve(moments, users.rating_counts[some], rank, settings.regularisation)
@@ -165,8 +238,8 @@ def _solve_users(
 
 
 def _solve_movies(shares: pa.Table, settings: AlsSettings) -> pa.Table:
-    # Adding in block order makes the result independent of the order in which the shares arrive.
-    shares = shares.sort_by([("movie_id", "ascending"), ("block", "ascending")])
+    # Adding in tile order makes the result independent of the order in which the shares arrive.
+    shares = shares.sort_by([("movie_id", "ascending"), ("sender", "ascending")])
     ids, starts, sizes = np.unique(shares["movie_id"], return_index=True, return_counts=True)
     counts = np.add.reduceat(np.asarray(shares["rating_count"]), starts)
     moments = np.add.reduceat(to_matrix(shares["moments"]), starts)
@@ -175,6 +248,6 @@ def _solve_movies(shares: pa.Table, settings: AlsSettings) -> pa.Table:
             "movie_id": ids,
             "rating_count": counts,
             "features": to_lists(solve(moments, counts, settings.rank, settings.regularisation)),
-            "blocks": ragged_lists(np.asarray(shares["block"]), sizes),
+            "tiles": ragged_lists(np.asarray(shares["sender"]), sizes),
         }
     )

@@ -1,7 +1,7 @@
 """Rating cells packed into blocks of whole users, for training that scans them many times.
 
-A block is sorted and indexed once and stored as one row of arrays, so a later scan spends no time
-on single cells. A hot movie is spread over all blocks, and a user adds at most one cell per movie.
+A block is sorted and indexed once and stored as one compressed value, so Spark spends no time on
+single cells. A hot movie is spread over all blocks, and a user adds at most one cell per movie.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from reeltide.models.least_squares import moment_positions
 from reeltide.sources.scratch import Scratch
 
 BLOCK_CELLS = 250_000
-_SIDE = (
-    "struct<ids: array<bigint>, rating_counts: array<bigint>, rating_sums: array<double>, "
-    "sizes: array<bigint>, partners: array<int>, counts: array<double>, sums: array<double>>"
+_TOTALS = ("ids", "rating_counts", "rating_sums")
+_BLOCKS = (
+    "block int, sides binary, "
+    "movies struct<ids: array<bigint>, rating_counts: array<bigint>, rating_sums: array<double>>"
 )
 
 
@@ -55,9 +56,9 @@ class BlockSide:
 
 
 def pack_blocks(cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """A stored table with one row for each `tile` of the cells, holding both its sides."""
+    """A stored table with one `block` for each `tile` of the cells, holding both its `sides`."""
     tiles = cells.select("tile", "user_id", "movie_id", "rating_count", "rating_sum")
-    packed = tiles.groupBy("tile").applyInArrow(_pack, f"tile int, users {_SIDE}, movies {_SIDE}")
+    packed = tiles.groupBy("tile").applyInArrow(_pack, _BLOCKS)
     # Readers hold a row group at a time, so each of these large rows gets its own.
     return scratch.store(packed, {"parquet.block.row.count.limit": "1"})
 
@@ -65,14 +66,15 @@ def pack_blocks(cells: DataFrame, scratch: Scratch) -> DataFrame:
 def movies_of(blocks: DataFrame) -> DataFrame:
     """Each `movie_id` with its `mean_rating` and the `blocks` in which it is rated."""
     totals = F.arrays_zip("movies.ids", "movies.rating_counts", "movies.rating_sums")
-    return blocks.select("tile", F.inline(totals)).groupBy(F.col("ids").alias("movie_id")).agg(
+    return blocks.select("block", F.inline(totals)).groupBy(F.col("ids").alias("movie_id")).agg(
         (F.sum("rating_sums") / F.sum("rating_counts")).alias("mean_rating"),
-        F.collect_list("tile").alias("blocks"),
+        F.collect_list("block").alias("blocks"),
     )
 
 
-def unpack_block(block: pa.Table) -> list[BlockSide]:
-    """The user side and the movie side of a table of one block."""
+def unpack_block(sides: pa.BinaryScalar) -> list[BlockSide]:
+    """The user side and the movie side of a block."""
+    block = pa.ipc.open_stream(sides.as_buffer()).read_all()
     return [
         BlockSide(**{name: np.asarray(array.values) for name, array in block[side][0].items()})
         for side in ("users", "movies")
@@ -82,7 +84,7 @@ def unpack_block(block: pa.Table) -> list[BlockSide]:
 def _pack(cells: pa.Table) -> pa.Table:
     counts, sums = (np.asarray(cells[name], float) for name in ("rating_count", "rating_sum"))
     users, movies = _index_by_size(cells["user_id"]), _index_by_size(cells["movie_id"])
-    columns = [cells["tile"].slice(0, 1)]
+    columns = []
     for (ids, members), (_, partners) in ((users, movies), (movies, users)):
         order = np.argsort(members * len(cells) + partners)
         side = BlockSide(
@@ -96,7 +98,16 @@ def _pack(cells: pa.Table) -> pa.Table:
         )
         arrays = [ragged_lists(values, [len(values)]) for values in vars(side).values()]
         columns.append(pa.StructArray.from_arrays(arrays, list(vars(side))))
-    return pa.table(columns, names=["tile", "users", "movies"])
+    sides = _compressed(pa.table(columns, names=["users", "movies"]))
+    totals = pa.StructArray.from_arrays([columns[1].field(name) for name in _TOTALS], _TOTALS)
+    return pa.table({"block": cells["tile"].slice(0, 1), "sides": [sides], "movies": totals})
+
+
+def _compressed(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _index_by_size(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

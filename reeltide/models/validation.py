@@ -78,19 +78,22 @@ def search_parameters(
     spark = ratings.sparkSession
 
     def trial(rank: int, regularisation: float) -> dict:
-        model = trainer.fit(replace(base, rank=rank, regularisation=regularisation))
-        train, test = prediction_error(model, trainer.cells), prediction_error(model, held_out)
+        settings = replace(base, rank=rank, regularisation=regularisation)
+        with Scratch(spark) as vectors:
+            model, train = trainer.try_out(settings, vectors)
+            test = prediction_error(model, held_out)
         result = rank, regularisation, train.ratings, test.ratings, train.rmse, test.rmse
         return dict(zip(_TRIALS.names, result))
 
     with Scratch(spark) as scratch, ThreadPoolExecutor(concurrent_fits) as pool:
         training, held_out = split_latest(ratings, scratch)
         trainer = Trainer(training, scratch)
-        running = [
-            pool.submit(inheritable_thread_target(spark)(trial), *combination)
-            for combination in product(sorted(ranks, reverse=True), regularisations)
-        ]
-        results = pa.Table.from_pylist([fit.result() for fit in running], _TRIALS)
+        with trainer.cached():
+            running = [
+                pool.submit(inheritable_thread_target(spark)(trial), *combination)
+                for combination in product(sorted(ranks, reverse=True), regularisations)
+            ]
+            results = pa.Table.from_pylist([fit.result() for fit in running], _TRIALS)
     trials = spark.createDataFrame(results)
     order = [F.asc_nulls_last("test_rmse"), "model_rank", F.desc("regularisation")]
     ranked = top_k(trials, len(results), order)

@@ -11,9 +11,11 @@ from reeltide import schemas
 from reeltide.models.als import AlsSettings, Trainer, fit_als
 from reeltide.models.factors import factor_weights
 from reeltide.models.least_squares import fold_in_users
-from reeltide.models.validation import split_latest
+from reeltide.models.tiles import spread_tiles
+from reeltide.models.validation import prediction_error, split_latest
 from reeltide.operators.ratings import rating_cells, valid_ratings
 from reeltide.plans.registry import QUERIES
+from reeltide.session import parallelism
 from reeltide.sources.datasets import load
 from reeltide.sources.scratch import Scratch
 from tests import brute_force
@@ -32,6 +34,12 @@ def weights_of(model):
     return rows_of(factor_weights(model.members()))
 
 
+def full_matrix(spark, users, movies):
+    ids = f"id div {movies} as user_id", f"id % {movies} as movie_id"
+    values = "1 + id % 7 / 2 as rating", "0L as rated_at"
+    return rating_cells(spark.range(users * movies).selectExpr(*ids, *values))
+
+
 def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
@@ -71,6 +79,28 @@ def test_the_seed_decides_the_model_however_the_work_is_laid_out(odd_ratings):
     assert weights_of(fit_als(odd_ratings, AlsSettings(rank=3, iterations=2, seed=1))) != first
 
 
+def test_a_movies_moments_are_pooled_over_blocks_before_the_shuffle(spark, monkeypatch):
+    cores, shares = parallelism(spark), []
+
+    def counted(rows, tiles):
+        if "moments" in rows.columns:
+            shares.append(rows.count())
+        return spread_tiles(rows, tiles)
+
+    monkeypatch.setattr("reeltide.models.als.spread_tiles", counted)
+    with Scratch(spark) as scratch:
+        trainer = Trainer(full_matrix(spark, 60 * cores, 5), scratch, block_cells=100)
+        trainer.fit(AlsSettings(rank=2, iterations=1))
+    assert shares == [5 * cores]
+
+
+def test_the_error_of_a_trial_equals_that_of_its_predictions(spark, odd_ratings):
+    cells = rating_cells(odd_ratings)
+    with Scratch(spark) as scratch:
+        model, error = Trainer(cells, scratch).try_out(QUICK, scratch)
+        assert tuple(error) == pytest.approx(tuple(prediction_error(model, cells)), rel=1e-9)
+
+
 def test_no_ratings_give_no_recommendations(spark):
     assert rows_of(fit_als(frame(spark, schemas.RATINGS, []), QUICK).recommend()) == []
 
