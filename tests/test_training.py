@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltide import schemas
 from reeltide.models.als import AlsSettings, Trainer, fit_als
+from reeltide.models.blocks import pack_blocks, unpack_block
 from reeltide.models.factors import factor_weights
 from reeltide.models.least_squares import fold_in_users
 from reeltide.models.tiles import spread_tiles
@@ -101,6 +102,14 @@ def test_the_error_of_a_trial_equals_that_of_its_predictions(spark, odd_ratings)
         assert tuple(error) == pytest.approx(tuple(prediction_error(model, cells)), rel=1e-9)
 
 
+def test_a_block_takes_a_few_bytes_per_cell(spark):
+    cells = full_matrix(spark, 500, 40).withColumn("tile", F.lit(0))
+    with Scratch(spark) as scratch:
+        blocks = pack_blocks(cells, scratch).toArrow()
+    assert blocks.nbytes < 8 * 20_000
+    assert [len(side.partners) for side in unpack_block(blocks["sides"][0])] == [20_000] * 2
+
+
 def test_no_ratings_give_no_recommendations(spark):
     assert rows_of(fit_als(frame(spark, schemas.RATINGS, []), QUICK).recommend()) == []
 
