@@ -164,11 +164,11 @@ def _fields_by_line(spark: SparkSession, path: str, layout: _Layout) -> DataFram
         *(f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start")),
     )
     text, fields, parts = F.col("line_text"), F.col("fields"), []
-    files_of = _files_by_header(lines) or {",".join(layout.header): [path]}
-    for header, files in files_of.items():
+    headers = _headers(lines) or [(",".join(layout.header), path, [])]
+    for header, example, files in headers:
         names = [name.strip().lower() for name in next(csv.reader([header]))]
-        layout.require(names, files[0])
-        own = lines.where(F.col("file_path").isin(files)) if len(files_of) > 1 else lines
+        layout.require(names, example)
+        own = lines.where(F.xxhash64("file_path").isin(files)) if len(headers) > 1 else lines
         body = own.where((text != header) & (F.trim(text) != ""))
         places = {name: [*names, name.lower()].index(name.lower()) for name in layout.header}
         values = [unquoted(F.get(fields, place)).alias(name) for name, place in places.items()]
@@ -178,14 +178,19 @@ def _fields_by_line(spark: SparkSession, path: str, layout: _Layout) -> DataFram
     return stack(*parts)
 
 
-def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
-    """The files under each distinct first line, which is no more than Spark's own list of them."""
-    starts = lines.where(F.col("file_block_start") == 0)
-    starts = starts.withColumn("place", F.monotonically_increasing_id())
-    files_of = defaultdict(list)
-    for file, header in starts.groupBy("file_path").agg(F.min_by("line_text", "place")).collect():
-        files_of[header].append(file)
-    return files_of
+def _headers(lines: DataFrame) -> list[tuple[str, str, list[int]]]:
+    """Each distinct first line, with the path of one of its files and the hashed paths of all."""
+    starts, file = lines.where(F.col("file_block_start") == 0), F.xxhash64("file_path")
+    numbered = starts.withColumn("place", F.monotonically_increasing_id())
+    # Spark would sort all the lines to pick a text, but picks a number as they stream by.
+    firsts = numbered.groupBy(file).agg(F.min_by(F.xxhash64("line_text"), "place"))
+    alike = defaultdict(list)
+    for file_hash, header_hash in firsts.collect():
+        alike[header_hash].append(file_hash)
+    return [
+        (*starts.where(file == files[0]).select("line_text", "file_path").first(), files)
+        for files in alike.values()
+    ]
 
 
 def _fields_by_record(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:

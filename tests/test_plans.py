@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reeltide.jobs.ingest import load_by_header
+from reeltide.jobs.inputs import InputFiles
 from reeltide.operators.catalog import with_category
 from reeltide.operators.joins import join_salted, physical_plan
 from reeltide.operators.store import lookup_outcomes, lookup_user
@@ -50,6 +52,36 @@ def written_plans(spark, monkeypatch):
         yield plans
 
 
+@pytest.fixture
+def fetched_text_plans(spark, monkeypatch):
+    """The plans of all that the test collects from text files."""
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def note_and_collect(rows):
+        if rows.columns != ["plan"] and "FileScan text" in (plan := physical_plan(rows)):
+            plans.append(plan)
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", note_and_collect)
+    return plans
+
+
+@pytest.fixture
+def files(tmp_path):
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "a.csv").write_text("userId,movieId,rating\n1,7,4\n2,7,3\n")
+    (tmp_path / "ratings" / "b c.csv").write_text("rating,movieId,userId\n5,7,3\n")
+    (tmp_path / "movies.csv").write_text("movieId,title,category\n7,Seven,Drama\n")
+    return InputFiles(str(tmp_path / "ratings"), str(tmp_path / "movies.csv"))
+
+
+def test_headers_are_found_without_sorting_lines(spark, tmp_path, files, fetched_text_plans):
+    loaded = load_by_header(spark, files, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert rows_of(loaded, "user_id", "rating") == [(1, 4.0), (2, 3.0), (3, 5.0)]
+    assert fetched_text_plans and "Sort" not in "".join(fetched_text_plans)
+
+
 def test_a_hot_movie_is_split_when_the_catalog_cannot_be_broadcast(spark, final_plan):
     movie = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("movie_id")
     ratings = spark.range(90_000).select(F.xxhash64("id").alias("user_id"), movie)
