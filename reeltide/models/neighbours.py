@@ -4,6 +4,7 @@ Similarity is the cosine of two movies' votes over all users. Joining votes to v
 a row per user and pair of their movies. Instead the movie-by-movie matrix is cut into tiles, and a
 task streams users past a tile and sums the cells that they fill. Tiles are dealt out by their
 measured work: many sparse ones share a task, and that of a blockbuster is shared by many tasks.
+The matrix is symmetric, so only the cells above its diagonal are summed and shuffled.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ from reeltide.sources.scratch import Scratch, materialize
 
 # Movies per side of a tile. A task's sums take 24 bytes per filled cell, 100 MB at most.
 TILE_SIDE = 2048
-# The work of a task, and that of bringing a user to a tile, in products of two votes.
-TASK_WORK = 20_000_000
+# The work of a task, and that of bringing a user to a tile, in products of two votes. A task has
+# many products per cell of a tile, or else its sums would be nearly as many as its products.
+TASK_WORK = 20 * TILE_SIDE**2
 _VISIT_WORK = 100
 # Votes per task where each of them passes on to all its movie's neighbours.
 _FANNED_TASK_VOTES = 25_000
@@ -100,14 +102,16 @@ def deal_visits(baskets: DataFrame, blocks: int, scratch: Scratch, task_work: in
 
     The tiles are laid end to end, each as long as its work, and that line is cut into equal tasks.
     A visit falls on a point of its tile by a hash of the user. Only one sum per tile is sorted.
+    Tiles below the diagonal get no visits. On it both baskets are one, so `columns` is left empty.
     """
 
     def paired(rows: DataFrame) -> DataFrame:
         both = rows.toDF("user_id", "row_block", "rows").join(
             rows.toDF("user_id", "block", "columns").hint("merge"), "user_id"
         )
-        tile = (F.col("row_block") * blocks + F.col("block")).alias("tile")
-        return both.select("user_id", tile, "rows", "columns")
+        down, across = F.col("row_block"), F.col("block")
+        tile, on_diagonal = (down * blocks + across).alias("tile"), (down == across).alias("same")
+        return both.where(down <= across).select("user_id", tile, on_diagonal, "rows", "columns")
 
     sizes, work = paired(baskets.withColumn("basket", F.size("basket"))), F.col("work")
     products = F.col("rows").cast("bigint") * F.col("columns")
@@ -117,12 +121,13 @@ def deal_visits(baskets: DataFrame, blocks: int, scratch: Scratch, task_work: in
     total = loads.agg(or_zero(F.sum(work))).first()[0]
     tasks = task_count(tile_count(scratch.spark, total, task_work), 1)
     point, length = F.col("start") + F.pmod(F.xxhash64("user_id", "tile"), work), total // tasks + 1
+    columns = F.when(F.col("same"), F.slice("columns", 1, 0)).otherwise(F.col("columns"))
     visits = join_salted(paired(baskets), loads, "tile", keys_from=sizes).select(
         F.floor(point / length).cast("int").alias("task"),
         "tile",
         F.ceil(work / length).alias("stripes"),
         "rows",
-        "columns",
+        columns.alias("columns"),
     )
     return visits.repartitionById(tasks, "task")
 
@@ -157,10 +162,11 @@ def _sum_tile(batches: Iterator[pa.RecordBatch], blocks: int, side: int) -> pa.R
     """One task's share of a tile, row by row. The rows of a shared tile fall into stripes."""
     first = next(batches)
     tile, stripes = first["tile"][0].as_py(), first["stripes"][0].as_py()
-    chunks = (chunk for batch in chain([first], batches) for chunk in _vote_products(batch, side))
-    cells, cosines, raters = _add_up(chunks, side)
+    on_diagonal = tile // blocks == tile % blocks
+    chunks = (_vote_products(batch, side, on_diagonal) for batch in chain([first], batches))
+    cells, cosines, raters = _add_up(chain.from_iterable(chunks), side)
     slots, sizes = np.unique(cells // side, return_counts=True)
-    fields = [(cells % side).astype(np.int32), cosines, raters.astype(np.int64)]
+    fields = [(cells % side).astype(np.int32), cosines.astype(float), raters.astype(np.int64)]
     sums = pa.StructArray.from_arrays(fields, names=["slot", "cosine", "raters"])
     return pa.record_batch(
         {
@@ -191,10 +197,10 @@ def _fold(chunks: list[Sums]) -> Sums:
     return np.asarray(distinct.dictionary)[order], *sums
 
 
-def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[Sums]:
+def _vote_products(batch: pa.RecordBatch, side: int, on_diagonal: bool) -> Iterator[Sums]:
     """Chunks of single products: each vote of a row basket times the column basket."""
     heights, row_slots, row_votes = unnest(batch["rows"])
-    widths, column_slots, column_votes = unnest(batch["columns"])
+    widths, column_slots, column_votes = unnest(batch["rows" if on_diagonal else "columns"])
     # Going through the tile row by row keeps the sums being updated in the processor's cache.
     order = np.argsort(row_slots)
     starts = np.repeat(np.cumsum(widths) - widths, heights)
@@ -204,15 +210,19 @@ def _vote_products(batch: pa.RecordBatch, side: int) -> Iterator[Sums]:
     for votes in np.split(order, cuts):
         sizes = widths[votes]
         partners = ranges(starts[votes], sizes)
-        cells = np.repeat(row_slots[votes].astype(np.int64) * side, sizes) + column_slots[partners]
+        rows, columns = np.repeat(row_slots[votes].astype(np.int64), sizes), column_slots[partners]
+        cells = rows * side + columns
         products = np.repeat(row_votes[votes], sizes) * column_votes[partners]
+        if on_diagonal:
+            above = np.flatnonzero(rows < columns)
+            cells, products = cells[above], products[above]
         yield cells, products, np.ones(len(cells))
 
 
 def _best_of_stripe(
     batches: Iterator[pa.RecordBatch], blocks: int, side: int, k: int, min_raters: int
 ) -> pa.RecordBatch:
-    """Add up all tasks' shares of some rows of one tile, and keep each row's best."""
+    """Add up all tasks' shares of some rows of one tile, and keep each row's and column's best."""
 
     def shares(batch: pa.RecordBatch) -> Sums:
         sizes, slots, *sums = unnest(batch["cells"])
@@ -221,8 +231,10 @@ def _best_of_stripe(
     first = next(batches)
     cells, cosines, raters = _add_up(map(shares, chain([first], batches)), side)
     movies, others = cells // side, first["tile"][0].as_py() % blocks * side + cells % side
-    ranked = np.flatnonzero((raters >= min_raters) & (movies != others))
-    ranked = ranked[np.lexsort((-np.rint(cosines[ranked] * 10.0**TIE_DECIMALS), movies[ranked]))]
+    kept = np.flatnonzero(raters >= min_raters)
+    movies, others = np.append(movies[kept], others[kept]), np.append(others[kept], movies[kept])
+    cosines, raters = np.tile(cosines[kept], 2).astype(float), np.tile(raters[kept], 2)
+    ranked = np.lexsort((others, -np.rint(cosines * 10.0**TIE_DECIMALS), movies))
     sizes = np.unique(movies[ranked], return_counts=True)[1]
     places = ranges(np.ones_like(sizes), sizes)
     best = ranked[places <= k]

@@ -16,7 +16,7 @@ from reeltide.plans.statements import statement_of
 from reeltide.sources.datasets import load
 from reeltide.sources.scratch import Scratch
 from tests import brute_force
-from tests.builders import frame, rows_of, settings
+from tests.builders import frame, listed, rows_of, settings
 from tests.comparison import assert_same_table, run_statement
 
 
@@ -69,6 +69,15 @@ def test_the_tile_of_a_blockbuster_is_shared_by_many_tasks(spark):
     assert dealt[dealt["tile"] == 0]["partition"].nunique() > len(loads) / 3
 
 
+def test_a_basket_is_shuffled_once_per_block_of_its_user(spark):
+    basket = F.array(F.struct(F.lit(0), F.lit(1.0))).alias("basket")
+    baskets = spark.range(300).selectExpr("id div 3 as user_id", "id % 3 as block")
+    with Scratch(spark) as scratch:
+        visits = deal_visits(baskets.select("*", basket), 3, scratch, 200_000)
+        sent = listed(visits.groupBy("tile").agg(F.sum(F.size("rows") + F.size("columns"))))
+    assert dict(sent) == {0: 100, 1: 200, 2: 200, 4: 100, 5: 200, 8: 100}
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7])
 def test_approximate_searches_return_all_there_is_of_tiny_tables(spark, size):
     users = vector_frame(spark, random_vectors(size, seed=6))
