@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reeltide.jobs.explore import explore_ratings
 from reeltide.jobs.ingest import load_by_header
 from reeltide.jobs.inputs import InputFiles
 from reeltide.operators.catalog import with_category
@@ -82,6 +83,12 @@ def test_headers_are_found_without_sorting_lines(spark, tmp_path, files, fetched
     assert fetched_text_plans and "Sort" not in "".join(fetched_text_plans)
 
 
+def test_exploration_sorts_no_lines(spark, tmp_path, files, fetched_text_plans):
+    reports = explore_ratings(spark, files, str(tmp_path / "reports"))
+    assert rows_of(reports.where("dimension = 'all'"), "rating_count", "mean_rating") == [(3, 4.0)]
+    assert fetched_text_plans and "Sort" not in "".join(fetched_text_plans)
+
+
 def test_a_hot_movie_is_split_when_the_catalog_cannot_be_broadcast(spark, final_plan):
     movie = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("movie_id")
     ratings = spark.range(90_000).select(F.xxhash64("id").alias("user_id"), movie)
