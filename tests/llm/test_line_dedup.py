@@ -4,6 +4,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
+from reeltide.llm.buckets import sharing_a_key
 from reeltide.llm.edit_distance import (
     common_prefix_length,
     may_be_within_edits,
@@ -111,6 +112,18 @@ def test_lines_of_one_template_do_not_crowd_a_key(spark):
     assert max(sizes) <= 512 and sum(size**2 for size in sizes) < 20_000**2 / 100
 
 
+def test_only_keys_of_two_owners_are_shared(spark):
+    def rows(indexed, first, last, owner):
+        columns = "xxhash64(id) as key", f"{owner} as owner", f"{indexed} as indexed", "id"
+        return spark.range(first, last).selectExpr(*columns)
+
+    entries = rows(True, 0, 20_000, "id").union(rows(True, 0, 10, "-1L"))
+    probes = rows(False, 19_990, 400_000, "-1L").union(rows(False, 100, 5_000, "id"))
+    with Scratch(spark) as scratch:
+        found = rows_of(sharing_a_key(entries, probes, "owner", 20_010, scratch), "id")
+    assert found == [(key,) for key in sorted([*range(10), *range(19_990, 20_000)] * 2)]
+
+
 def test_blank_lines_nulls_repeats_and_emptied_documents(spark):
     long_line = prose(8_000, 1)
     rows = [
