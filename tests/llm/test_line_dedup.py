@@ -4,6 +4,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
+from reeltide.llm import line_dedup
 from reeltide.llm.buckets import sharing_a_key
 from reeltide.llm.edit_distance import (
     common_prefix_length,
@@ -124,6 +125,22 @@ def test_only_keys_of_two_owners_are_shared(spark):
     assert found == [(key,) for key in sorted([*range(10), *range(19_990, 20_000)] * 2)]
 
 
+def test_lines_meet_across_the_length_classes_of_separate_filters(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test. A class ends at 191.
+    first, second = prose(80, 1).replace(" ", "_")[:190], prose(80, 2).replace(" ", "_")[:194]
+    texts = [first, second, f"{first[:90]}####{first[90:]}", second[:90] + second[94:], first]
+    searches = []
+
+    def noted(*arguments):
+        searches.append(arguments)
+        return sharing_a_key(*arguments)
+
+    monkeypatch.setattr(line_dedup, "FILTER_KEYS", 25)
+    monkeypatch.setattr(line_dedup, "sharing_a_key", noted)
+    kept = rows_of(drop_repeated_lines(documents(spark, list(enumerate(texts)))))
+    assert kept == [(0, first), (1, second)] and len(searches) == 2
+
+
 def test_blank_lines_nulls_repeats_and_emptied_documents(spark):
     long_line = prose(8_000, 1)
     rows = [
