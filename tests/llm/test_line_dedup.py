@@ -8,9 +8,11 @@ from reeltide.llm import line_dedup
 from reeltide.llm.buckets import sharing_a_key
 from reeltide.llm.edit_distance import (
     common_prefix_length,
+    edits_by_pieces,
     may_be_within_edits,
     pair_signature,
     within_edits,
+    within_many_edits,
 )
 from reeltide.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines
 from reeltide.llm.line_segments import segment_keys, thinned_out
@@ -141,6 +143,41 @@ def test_lines_meet_across_the_length_classes_of_separate_filters(spark, monkeyp
     assert kept == [(0, first), (1, second)] and len(searches) == 2
 
 
+def test_pieces_bound_the_distance_of_long_texts_closely(spark):
+    # The texts and their corrupted copies are made up for the test.
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(ALPHABET[: 1 + k % 6], k=100 + 3 * k)) for k in range(400)]
+    pairs = [(t, edited(t, rng.randint(0, 40), rng), rng.randint(3, 30)) for t in texts]
+    pair = F.col("a"), F.col("b"), F.col("limit")
+    found = frame(spark, "a string, b string, limit int", pairs).select(
+        "limit", F.levenshtein("a", "b"), edits_by_pieces(*pair), within_many_edits(*pair)
+    )
+    rows = listed(found)
+    assert all(bound >= min(truth, limit + 1) for limit, truth, bound, _ in rows)
+    assert all(verdict == (truth <= limit) for limit, truth, _, verdict in rows)
+    proven = [bound <= limit for limit, truth, bound, _ in rows if truth <= limit]
+    assert sum(proven) > 0.7 * len(proven)
+
+
+def test_a_pair_is_compared_once_and_not_for_one_common_phrase(spark, monkeypatch):
+    # The lines are made up for the test: all share a phrase, and the last starts like the first.
+    rng, compared, matched = random.Random(7), [], line_dedup._matched
+
+    def noise(size):
+        return "".join(rng.choices(ALPHABET, k=size))
+
+    def noted(pairs, *arguments):
+        compared.append(pairs.count())
+        return matched(pairs, *arguments)
+
+    texts = [f"{noise(990)}one common phrase.{noise(992)}" for _ in range(30)]
+    texts.append(texts[0][:1500] + noise(500))
+    monkeypatch.setattr(line_dedup, "_matched", noted)
+    rows = list(enumerate(texts))
+    assert rows_of(drop_repeated_lines(documents(spark, rows))) == rows
+    assert sum(compared) == 1
+
+
 def test_blank_lines_nulls_repeats_and_emptied_documents(spark):
     long_line = prose(8_000, 1)
     rows = [
