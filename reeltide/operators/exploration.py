@@ -1,7 +1,7 @@
 """Exploration of the ratings by category, movie, user and month.
 
 Every operator expects valid ratings and the raw catalog. Ratings are summed up before they are
-shuffled, or else salted, so one blockbuster or one tireless user never fills a task.
+shuffled, or else salted or spread by pair, so no blockbuster or tireless user fills a task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import or_zero
 from reeltide.operators.catalog import catalog_entries, categorise_ratings, with_category
 from reeltide.operators.clicks import clicks_per_movie
-from reeltide.operators.frames import both_sides, side_by_side, total_of
+from reeltide.operators.frames import both_sides, in_bounded_tasks, side_by_side, total_of
 from reeltide.operators.ranking import TIE_DECIMALS, place_by_count, top_k
 from reeltide.operators.ratings import PAIR, latest_ratings, rated_pairs, rating_cells, with_month
 from reeltide.sources.scratch import materialize
@@ -209,20 +209,22 @@ def attention_and_reputation(clicks: DataFrame, ratings: DataFrame) -> DataFrame
 def dimension_reports(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The same measures for `all` ratings and per `category`, `movie` and `user`.
 
-    The ratings are read once. Distinct counts add up from two small tables, because a movie has
-    one category: totals per movie, and totals per user and category.
+    The ratings are summed up once. Distinct counts add up from two smaller tables, because a movie
+    has one category: totals per movie, and totals per user and category.
     """
-    cells = rating_cells(ratings).select("user_id", "movie_id", "rating_count", "rating_sum")
-    cells = categorise_ratings(materialize(cells), movies).withColumn("pair_count", F.lit(1))
+    cells = materialize(rating_cells(ratings).select(*PAIR, "rating_count", "rating_sum"))
+    cell_count = cells.count()
+    cells = categorise_ratings(cells, movies).withColumn("pair_count", F.lit(1))
     sums = [F.sum(name).alias(name) for name in ("rating_count", "rating_sum", "pair_count")]
     per_movie = materialize(cells.groupBy("movie_id", "category").agg(*sums))
-    per_taste = materialize(cells.groupBy("user_id", "category").agg(*sums))
+    by_user = in_bounded_tasks(cells, "user_id", count=cell_count)
+    per_taste = materialize(by_user.groupBy("user_id", "category").agg(*sums))
 
     user_count, movie_count = F.count("*").alias("user_count"), F.count("*").alias("movie_count")
     raters = per_taste.groupBy(F.col("category").alias("rated_category")).agg(user_count)
     categories = per_movie.groupBy("category").agg(*sums, movie_count)
     categories = categories.join(raters, F.col("category").eqNullSafe(F.col("rated_category")))
-    users = per_taste.groupBy("user_id").agg(*sums)
+    users = materialize(in_bounded_tasks(per_taste, "user_id").groupBy("user_id").agg(*sums))
     everything = side_by_side(per_movie.agg(*sums, movie_count), users.agg(user_count))
     one, pairs = F.lit(1).cast("bigint"), F.col("pair_count")
     counted = F.col("user_count"), F.col("movie_count")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.times import utc_date
-from reeltide.operators.frames import stack
+from reeltide.operators.frames import in_bounded_tasks, stack
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 PAIR = ["user_id", "movie_id"]
@@ -45,7 +45,7 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 
     A user has at most one cell per movie, however many rows they have.
     """
-    return ratings.groupBy(PAIR).agg(
+    return in_bounded_tasks(ratings, *PAIR).groupBy(PAIR).agg(
         F.count("*").alias("rating_count"),
         F.sum("rating").alias("rating_sum"),
         F.sum(F.col("rating") * F.col("rating")).alias("square_sum"),

@@ -11,7 +11,9 @@ from reeltide.jobs.explore import explore_ratings
 from reeltide.jobs.ingest import load_by_header
 from reeltide.jobs.inputs import InputFiles
 from reeltide.operators.catalog import with_category
+from reeltide.operators.exploration import dimension_reports
 from reeltide.operators.joins import join_salted, physical_plan
+from reeltide.operators.ratings import rating_cells
 from reeltide.operators.store import lookup_outcomes, lookup_user
 from reeltide.plans.registry import QUERIES
 from reeltide.sources.csv_files import arrived_lines, stream_lines
@@ -127,6 +129,24 @@ def test_a_streams_hot_key_is_spread_most_if_known(spark, tmp_path, known, fewes
     assert len(tasks) == 3200 and len(set(tasks)) >= fewest_tasks
 
 
+def many_ratings(spark, count):
+    columns = "id as user_id", "id % 9 as movie_id", "4d as rating", "id as rated_at"
+    return spark.range(count, numPartitions=2).selectExpr(*columns)
+
+
+def test_the_cells_of_one_task_stay_few_however_few_partitions_are_set(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        cells = rating_cells(many_ratings(spark, 1_500_000))
+        sizes = [size for _, size in rows_of(cells.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_500_000 and max(sizes) < 550_000
+
+
+def test_reports_group_by_user_only_in_tasks_sized_by_rows(spark, small_dir, written_plans):
+    dimension_reports(many_ratings(spark, 300_000), load(spark, small_dir, "movies"))
+    shuffles = re.findall(r"Exchange hashpartitioning\(user_id.*", "".join(written_plans))
+    assert len(shuffles) == 3 and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+
+
 def test_affinity_scans_the_ratings_once(spark, small_dir, written_plans):
     result = physical_plan(QUERIES["user_category_affinity"](spark, small_dir))
     assert "".join([*written_plans, result]).count("ratings.parquet") == 1
