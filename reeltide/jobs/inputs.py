@@ -31,7 +31,9 @@ class InputFiles:
 
         @inheritable_thread_target(spark)
         def good(name: str, check: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-            return good_rows(sift_lines(name, check(spark, *arguments), scratch, quarantine))
+            if_bad = F.when(F.col("status") != OK, F.col("file_name"))
+            checked = check(spark, *arguments).withColumn("file_name", if_bad)
+            return good_rows(sift_lines(name, checked, scratch, quarantine))
 
         with ThreadPoolExecutor() as pool:
             ratings = pool.submit(good, "ratings", check_ratings, self.ratings)

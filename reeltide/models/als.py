@@ -40,6 +40,8 @@ _START_SPREAD = 0.3
 _TILE_BLOCKS = 32
 # Moments that one task adds up.
 _BUCKET_MOMENTS = 1_000_000
+# Users come in groups of equally many ratings. Small groups are pooled up to this size.
+_SOLVED_TOGETHER = 1024
 # The movie vectors are stored this often, so that a lost executor repeats only a few iterations.
 _ITERATIONS_PER_PLAN = 5
 _SHARES = "movie_id bigint, sender int, rating_count bigint, moments array<double>"
@@ -63,7 +65,7 @@ class AlsSettings:
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model to valid ratings. The same seed gives the same model."""
     with Scratch(ratings.sparkSession) as scratch:
-        return Trainer(rating_cells(ratings), scratch).fit(settings)
+        return Trainer(rating_cells(ratings).drop("square_sum"), scratch).fit(settings)
 
 
 def continue_als(
@@ -230,10 +232,14 @@ def _movie_shares(tile: pa.Table, vectors: pa.Table, settings: AlsSettings) -> p
 
 
 def _solve_users(users: BlockSide, rated: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    rank = settings.rank
+    rank, first, waiting = settings.rank, 0, []
     solved = np.empty((len(users.ids), rank))
-    for some, moments in users.moments(rated):
-        solved[some] = solve(moments, users.rating_counts[some], rank, settings.regularisation)
+    for group, moments in users.moments(rated):
+        waiting.append(moments)
+        if group.stop - first >= _SOLVED_TOGETHER or group.stop == len(solved):
+            some, pooled = slice(first, group.stop), np.concatenate(waiting)
+            solved[some] = solve(pooled, users.rating_counts[some], rank, settings.regularisation)
+            first, waiting = group.stop, []
     return solved
 
 

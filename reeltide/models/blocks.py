@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.models.arrays import ragged_lists
+from reeltide.models.arrays import ragged_lists, unnest
 from reeltide.models.least_squares import moment_positions
 from reeltide.sources.scratch import Scratch
 
@@ -57,8 +57,9 @@ class BlockSide:
 
 def pack_blocks(cells: DataFrame, scratch: Scratch) -> DataFrame:
     """A stored table with one `block` for each `tile` of the cells, holding both its `sides`."""
-    tiles = cells.select("tile", "user_id", "movie_id", "rating_count", "rating_sum")
-    packed = tiles.groupBy("tile").applyInArrow(_pack, _BLOCKS)
+    # Spark hands a long list to Python much faster than as many rows.
+    listed = F.collect_list(F.struct("user_id", "movie_id", "rating_count", "rating_sum"))
+    packed = cells.groupBy("tile").agg(listed.alias("cells")).mapInArrow(_pack_tiles, _BLOCKS)
     # Readers hold a row group at a time, so each of these large rows gets its own.
     return scratch.store(packed, {"parquet.block.row.count.limit": "1"})
 
@@ -81,12 +82,17 @@ def unpack_block(sides: pa.BinaryScalar) -> list[BlockSide]:
     ]
 
 
-def _pack(cells: pa.Table) -> pa.Table:
-    counts, sums = (np.asarray(cells[name], float) for name in ("rating_count", "rating_sum"))
-    users, movies = _index_by_size(cells["user_id"]), _index_by_size(cells["movie_id"])
+def _pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_pack(tiles.slice(row, 1)) for tiles in batches for row in range(len(tiles)))
+
+
+def _pack(tile: pa.RecordBatch) -> pa.RecordBatch:
+    _, user_ids, movie_ids, *numbers = unnest(tile["cells"])
+    counts, sums = (np.asarray(values, float) for values in numbers)
+    users, movies = _index_by_size(user_ids), _index_by_size(movie_ids)
     columns = []
     for (ids, members), (_, partners) in ((users, movies), (movies, users)):
-        order = np.argsort(members * len(cells) + partners)
+        order = np.argsort(members * len(counts) + partners)
         side = BlockSide(
             ids=ids.astype(np.int64),
             rating_counts=np.bincount(members, counts).astype(np.int64),
@@ -100,7 +106,7 @@ def _pack(cells: pa.Table) -> pa.Table:
         columns.append(pa.StructArray.from_arrays(arrays, list(vars(side))))
     sides = _compressed(pa.table(columns, names=["users", "movies"]))
     totals = pa.StructArray.from_arrays([columns[1].field(name) for name in _TOTALS], _TOTALS)
-    return pa.table({"block": cells["tile"].slice(0, 1), "sides": [sides], "movies": totals})
+    return pa.record_batch({"block": tile["tile"], "sides": [sides], "movies": totals})
 
 
 def _compressed(table: pa.Table) -> bytes:
@@ -110,7 +116,7 @@ def _compressed(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _index_by_size(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _index_by_size(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids from the rarest on, and each cell's position among them."""
     distinct, positions, sizes = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(sizes, kind="stable")

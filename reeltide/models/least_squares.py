@@ -21,6 +21,8 @@ from reeltide.models.factors import RANK
 from reeltide.operators.joins import join_salted
 
 REGULARISATION = 0.1
+# Systems eliminated side by side, few enough to stay in the processor's cache.
+_BATCH_SYSTEMS = 2048
 
 
 def moment_positions(rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,9 +77,27 @@ def fold_in_users(
 
 def solve(moments: np.ndarray, counts: np.ndarray, rank: int, regularisation: float) -> np.ndarray:
     """One vector per row of `moments`, for members with `counts` ratings."""
-    # Mirror the triangle: each entry of the full system is the moment at (upper, right).
-    rows, columns = np.ogrid[:rank, : rank + 1]
-    upper, right = np.minimum(rows, columns), np.maximum(rows, columns)
-    system = moments.take(upper * (2 * rank + 1 - upper) // 2 + right, axis=1)
-    system[:, rows, rows] += regularisation * counts[:, None, None]
-    return np.linalg.solve(system[..., :rank], system[..., rank:])[..., 0]
+    solved = np.empty((len(moments), rank))
+    for first in range(0, len(moments), _BATCH_SYSTEMS):
+        some = slice(first, first + _BATCH_SYSTEMS)
+        solved[some] = _eliminate(moments[some].T.copy(), regularisation * counts[some], rank).T
+    return solved
+
+
+def _eliminate(triangles: np.ndarray, penalties: np.ndarray, rank: int) -> np.ndarray:
+    """Gaussian elimination of one system per column, which is overwritten.
+
+    The penalty makes each system positive definite, so none needs pivoting and all take the same
+    steps. For systems this small, that is several times faster than a LAPACK call for each.
+    """
+    rows = np.split(triangles, np.cumsum(np.arange(rank + 1, 2, -1)))
+    for number, row in enumerate(rows):
+        row[0] += penalties
+        scaled = row[1:] / row[0]
+        for step, below in enumerate(rows[number + 1 :]):
+            below -= row[step + 1] * scaled[step:]
+        row[1:] = scaled
+    solved = np.empty((rank, len(penalties)))
+    for number, row in reversed(list(enumerate(rows))):
+        solved[number] = row[-1] - sum(row[1:-1] * solved[number + 1 :])
+    return solved

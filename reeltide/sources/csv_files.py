@@ -6,7 +6,7 @@ order and case, and other columns are ignored. A file that lacks a needed column
 
 import csv
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from reeltide import schemas
 from reeltide.functions.csv import split_fields, unquoted
 from reeltide.functions.numbers import to_double, to_long
-from reeltide.functions.text import non_empty
+from reeltide.functions.text import matches, non_empty
 from reeltide.operators.deliveries import OK
 from reeltide.operators.frames import stack, with_parsed
 from reeltide.operators.ratings import is_on_scale
@@ -56,13 +56,20 @@ def check_ratings(spark: SparkSession, path: str) -> DataFrame:
 
     Fields may be padded. A time that is missing or no integer is null, and costs no rating.
     """
-    user, movie, rating, time = map(F.trim, _RATINGS.header)
+
+    def number(name: str, kind: str, strictly: Callable[[Column], Column]) -> Column:
+        # Among digits and points a cast forgives nothing, so one test serves the whole line.
+        cast = non_empty(F.col(name)).try_cast(kind)
+        return F.when(F.col("is_plain"), cast).otherwise(strictly(F.trim(name)))
+
+    user, movie, rating, time = _RATINGS.header
+    is_plain = matches(F.col("line_text"), "[0123456789.,]*")
     typed = with_parsed(
-        _fields_by_line(spark, path, _RATINGS),
-        user_id=to_long(user),
-        movie_id=to_long(movie),
-        stars=to_double(rating),
-        rated_at=to_long(time),
+        with_parsed(_fields_by_line(spark, path, _RATINGS), is_plain=is_plain),
+        user_id=number(user, "bigint", to_long),
+        movie_id=number(movie, "bigint", to_long),
+        stars=number(rating, "double", to_double),
+        rated_at=number(time, "bigint", to_long),
     )
     fault = F.when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
     report = _line_report(fault.when(~is_on_scale(F.col("stars")), "bad_rating"))

@@ -11,7 +11,7 @@ from reeltide import schemas
 from reeltide.models.als import AlsSettings, Trainer, fit_als
 from reeltide.models.blocks import pack_blocks, unpack_block
 from reeltide.models.factors import factor_weights
-from reeltide.models.least_squares import fold_in_users
+from reeltide.models.least_squares import fold_in_users, moment_positions, solve
 from reeltide.models.tiles import spread_tiles
 from reeltide.models.validation import prediction_error, split_latest
 from reeltide.operators.ratings import rating_cells, valid_ratings
@@ -110,6 +110,18 @@ def test_a_block_takes_a_few_bytes_per_cell(spark):
     assert [len(side.partners) for side in unpack_block(blocks["sides"][0])] == [20_000] * 2
 
 
+@pytest.mark.parametrize("rank", [1, 2, 10])
+def test_many_members_are_solved_without_a_lapack_call_for_each(rank, monkeypatch):
+    rng = np.random.default_rng(rank)
+    rated, counts = rng.normal(size=(5_000, 4, rank + 1)), rng.integers(1, 9, 5_000)
+    systems = rated[..., :rank].swapaxes(1, 2) @ rated
+    penalised = systems[..., :rank] + 0.1 * counts[:, None, None] * np.eye(rank)
+    expected = np.linalg.solve(penalised, systems[..., rank:])[..., 0]
+    monkeypatch.delattr(np.linalg, "solve")
+    rows, columns = moment_positions(rank)
+    assert np.abs(solve(systems[:, rows, columns], counts, rank, 0.1) - expected).max() < 1e-11
+
+
 def test_no_ratings_give_no_recommendations(spark):
     assert rows_of(fit_als(frame(spark, schemas.RATINGS, []), QUICK).recommend()) == []
 
