@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from reeltide.llm import line_dedup
@@ -41,3 +42,54 @@ def test_variants_of_one_line_are_compared_without_listing_their_pairs(spark, mo
         assert rows_of(drop_repeated_lines(docs, LineMatch(block_size=32))) == expected
     assert 30 < len(expected) < 130
     assert sum(listed_pairs) < 2_000 and not recut
+
+
+def without_near_repeats(docs):
+    is_repeat = F.expr("j < i AND 20 * levenshtein(a, b) <= greatest(length(a), length(b))")
+    return rows_of(docs.toDF("i", "a").join(docs.toDF("j", "b"), is_repeat, "anti"))
+
+
+@pytest.mark.parametrize("lengths", [1, 50])
+def test_lines_with_a_common_passage_are_not_paired_under_its_keys(spark, monkeypatch, lengths):
+    # The lines and their corrupted copies are made up for the test.
+    rng, joined, open_pairs = random.Random(9), [], line_dedup._open_pairs
+    passage = "".join(rng.choices(ALPHABET, k=80))
+    texts = ["".join(rng.choices(ALPHABET, k=140 + k % lengths)) + passage for k in range(100)]
+    texts += [f"#{text[1:70]}{text[73:]}" for text in texts[50:60]]
+
+    def noted(*arguments):
+        pairs = open_pairs(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_open_pairs", noted)
+    rows = list(enumerate(texts))
+    assert rows_of(drop_repeated_lines(documents(spark, rows))) == rows[:100]
+    assert sum(joined) < len(texts)
+
+
+def test_no_match_depends_on_who_is_in_which_family(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    rng, texts, likeliest = random.Random(10), [], line_dedup._likeliest
+    for size in (40, 100, 190, 400):
+        original = rng.choices(ALPHABET, k=size)
+        for _ in range(30):
+            chars = list(original)
+            for _ in range(rng.randint(1, 2 + size // 50)):
+                place, cut = rng.randrange(len(chars)), rng.randint(0, 4)
+                chars[place : place + cut] = rng.choices(ALPHABET, k=rng.randint(1, 4))
+            texts.append("".join(chars))
+            original = rng.choice([original, chars])
+    rng.shuffle(texts)
+
+    def arbitrary_families(met, scratch):
+        dealt = met.select("rank").distinct().withColumn("family", F.pmod(F.hash("rank"), 4))
+        members = dealt.where("family < 2")
+        return members.selectExpr("*", "1 AS segments", "1 AS size", "false AS is_variant")
+
+    monkeypatch.setattr(line_dedup, "families_of", arbitrary_families)
+    monkeypatch.setattr(line_dedup, "_likeliest", lambda pairs: likeliest(pairs).limit(0))
+    docs = documents(spark, list(enumerate(texts)))
+    expected = without_near_repeats(docs)
+    assert rows_of(drop_repeated_lines(docs, LineMatch(block_size=1))) == expected
+    assert 20 < len(expected) < 100
